@@ -1,0 +1,263 @@
+"""Parquet datasets that change all at once.
+
+``mode("overwrite")`` deletes the old files before the new ones are complete, and can't write to what it
+reads. Here Spark writes every change to a new folder, and one journal record then names the folders that
+make up the table. A failed job leaves only a folder that nobody reads.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tunelake.functions import clock
+from tunelake.operators.combine import join_null_safe
+from tunelake.sources import files
+from tunelake.sources.journal import Journal
+
+Partition = str | None
+Partitioning = Callable[[DataFrame], Column]
+Progress = Mapping[str, int]
+
+APPEND, OVERWRITE, COMPACT = "append", "overwrite", "replace"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_PART = "part"
+
+
+def by_day(column: str) -> Partitioning:
+    """One partition per UTC date of a time column."""
+    return lambda rows: clock.day_of(clock.utc_column(rows, column))
+
+
+def by_month(column: str) -> Partitioning:
+    """One partition per UTC month, for summaries that have few rows a day."""
+    return lambda rows: F.trunc(by_day(column)(rows), "month")
+
+
+def by_hash(column: str, buckets: int) -> Partitioning:
+    """A fixed number of partitions for a key that has no natural ranges."""
+    return lambda rows: F.pmod(F.xxhash64(column), F.lit(buckets))
+
+
+class ConcurrentChange(RuntimeError):
+    """Another job replaced the same folders first. Nothing was changed; run again."""
+
+
+@dataclass(frozen=True)
+class Folder:
+    """The files that one commit wrote for one partition."""
+
+    path: str
+    partition: Partition
+    version: int = 0
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The table after one commit. ``progress`` holds the last applied batch number of each input."""
+
+    schema: dict
+    version: int = 1
+    operation: str = "create"
+    committed_at: str = clock.EPOCH.isoformat()
+    folders: list[Folder] = field(default_factory=list)
+    added: list[Folder] = field(default_factory=list)
+    removed: list[Folder] = field(default_factory=list)
+    progress: dict[str, int] = field(default_factory=dict)
+    oldest_kept: int = 1
+
+    def includes(self, progress: Progress | None) -> bool:
+        """Whether these batches have been applied already."""
+        return bool(progress) and all(self.progress.get(name, -1) >= n for name, n in progress.items())
+
+    def folders_of(self, partitions: Iterable[Partition]) -> list[Folder]:
+        wanted = set(partitions)
+        return [folder for folder in self.folders if folder.partition in wanted]
+
+
+class VersionedTable:
+    """A table below ``root``. With ``keep_versions``, each commit expires all but that many snapshots."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partition_by: Partitioning | None = None,
+        keep_versions: int | None = None,
+    ) -> None:
+        self.spark = spark
+        self.root = files.qualify(spark, root)
+        self.partition_by = partition_by
+        self.keep_versions = keep_versions
+        self.journal = Journal(spark, f"{self.root}/log")
+        self._own: set[str] = set()
+        self._own_retired_in: dict[str, int] = {}
+
+    def exists(self) -> bool:
+        return self.journal.last_number() > 0
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The newest snapshot, or the one with the given version."""
+        version = version or self.journal.last_number()
+        if not version:
+            raise FileNotFoundError(f"There is no table in {self.root}.")
+        record = self.journal.read(version)
+        lists = {name: [Folder(**f) for f in record[name]] for name in ("folders", "added", "removed")}
+        return Snapshot(**{**record, **lists})
+
+    def location(self, folder: Folder) -> str:
+        return f"{self.root}/{folder.path}"
+
+    def read(self, partitions: Iterable[Partition] | None = None, version: int | None = None) -> DataFrame:
+        """The table's rows, optionally of some partitions only or as of an earlier version."""
+        snapshot = self.snapshot()
+        if version is not None:
+            if version < snapshot.oldest_kept:
+                raise ValueError(f"Version {version} of {self.root} has expired.")
+            snapshot = self.snapshot(version)
+        folders = snapshot.folders if partitions is None else snapshot.folders_of(partitions)
+        return self.read_folders(folders, snapshot)
+
+    def read_folders(self, folders: Collection[Folder], snapshot: Snapshot) -> DataFrame:
+        schema = T.StructType.fromJson(snapshot.schema)
+        if not folders:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        return self.spark.read.schema(schema).parquet(*map(self.location, folders), recursiveFileLookup=True)
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The stored partitions that ``rows`` fall into."""
+        return self.partitions_among(rows.select(self.partition_by(rows))) if self.partition_by else {None}
+
+    def partitions_among(self, values: DataFrame) -> set[Partition]:
+        """The stored partitions that occur in a single column. One value per partition is collected."""
+        stored = {folder.partition for folder in self.snapshot().folders}
+        if not stored:
+            return stored
+        return stored & {value for (value,) in values.distinct().select(values[0].cast("string")).collect()}
+
+    def create(self, schema: T.StructType) -> VersionedTable:
+        """Create the table if it is absent."""
+        if not self.exists():
+            self.journal.try_write(1, asdict(Snapshot(schema.toNullable().jsonValue())))
+        return self
+
+    def append(
+        self,
+        rows: DataFrame,
+        progress: Progress | None = None,
+        at: datetime | None = None,
+        rebalance: bool = True,
+    ) -> None:
+        """Add rows, unless the table already includes the batch that ``progress`` names."""
+        self.commit(rows, [], APPEND, progress, at, rebalance)
+
+    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Replace the whole table, columns included, creating it if it is absent."""
+        self.create(rows.schema).commit(rows, None, OVERWRITE, progress)
+
+    def rewrite(
+        self,
+        partitions: Iterable[Partition],
+        change: Callable[[DataFrame], DataFrame],
+        progress: Progress | None = None,
+    ) -> None:
+        """Replace some partitions by ``change`` of their rows. Rows appended meanwhile are kept."""
+        snapshot = self.snapshot()
+        old = snapshot.folders_of(partitions)
+        self.commit(change(self.read_folders(old, snapshot)), old, OVERWRITE, progress)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
+        """Replace the stored rows that have the keys of ``rows``. The keys must determine the partition."""
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return join_null_safe(stored, rows, keys, "left_anti").unionByName(rows)
+
+        self.rewrite(self.partitions_of(rows), merge, progress)
+
+    def commit(
+        self,
+        rows: DataFrame,
+        instead_of: list[Folder] | None,
+        operation: str,
+        progress: Progress | None = None,
+        at: datetime | None = None,
+        rebalance: bool = True,
+    ) -> None:
+        """Write ``rows`` and put them in the place of some folders, or of all if those are ``None``."""
+        head = self.snapshot()
+        if head.includes(progress):
+            return
+        if instead_of is not None:
+            rows = rows.to(T.StructType.fromJson(head.schema))
+        written = self._write(rows, rebalance)
+        while not (head := self.snapshot()).includes(progress):
+            removed = set(head.folders if instead_of is None else instead_of)
+            if not removed.issubset(head.folders):
+                raise ConcurrentChange(self.root)
+            version = head.version + 1
+            added = [replace(folder, version=version) for folder in written]
+            snapshot = Snapshot(
+                schema=rows.schema.toNullable().jsonValue(),
+                version=version,
+                operation=operation,
+                committed_at=max(head.committed_at, clock.naive_utc(at or clock.utc_now()).isoformat()),
+                folders=[folder for folder in head.folders if folder not in removed] + added,
+                added=added,
+                removed=[folder for folder in head.folders if folder in removed],
+                progress={**head.progress, **(progress or {})},
+                oldest_kept=max(head.oldest_kept, version + 1 - (self.keep_versions or version)),
+            )
+            if self.journal.try_write(version, asdict(snapshot)):
+                self._own_retired_in.update({f.path: version for f in removed if f.path in self._own})
+                self._remove_own_expired(snapshot.oldest_kept)
+                break
+        self.publish()
+
+    def expire_before(self, version: int) -> list[str]:
+        """Give up the snapshots before ``version`` and return the folders removed as a result.
+
+        Only folders that this object wrote are removed. Those of earlier runs stay for the storage's owner.
+        """
+        while (head := self.snapshot()).oldest_kept < version:
+            changes = {"version": head.version + 1, "operation": "expire", "added": [], "removed": []}
+            self.journal.try_write(head.version + 1, asdict(replace(head, oldest_kept=version, **changes)))
+        return self._remove_own_expired(version)
+
+    def publish(self) -> None:
+        """Runs after each commit. Tables that have a catalog name bring it up to date here."""
+
+    def _write(self, rows: DataFrame, rebalance: bool) -> list[Folder]:
+        path = f"data/{uuid.uuid4().hex}"
+        target = f"{self.root}/{path}"
+        if self.partition_by is None:
+            rows.write.parquet(target)
+            written = [Folder(path, None)]
+        else:
+            rows = rows.withColumn(_PART, self.partition_by(rows))
+            # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
+            (rows.hint("rebalance", _PART) if rebalance else rows).write.partitionBy(_PART).parquet(target)
+            names = [name for name in files.child_names(self.spark, target) if name.startswith(f"{_PART}=")]
+            written = [Folder(f"{path}/{name}", _partition_in(name)) for name in names]
+        self._own.update(folder.path for folder in written)
+        return written
+
+    def _remove_own_expired(self, oldest_kept: int) -> list[str]:
+        freed = [path for path, version in self._own_retired_in.items() if version <= oldest_kept]
+        for path in freed:
+            files.remove_own_folder(self.spark, f"{self.root}/{path}")
+            self._own.remove(path)
+            del self._own_retired_in[path]
+        return freed
+
+
+def _partition_in(folder_name: str) -> Partition:
+    value = unquote(folder_name.partition("=")[2])
+    return None if value == NULL_FOLDER else value
