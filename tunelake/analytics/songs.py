@@ -10,7 +10,7 @@ from tunelake.functions import clock
 from tunelake.functions.events import SONG, present
 from tunelake.operators.cooccurrence import MIN_SHARED, top_partners
 from tunelake.operators.graph import page_rank
-from tunelake.operators.ordered import hourly, with_next
+from tunelake.operators.ordered import hourly, with_next, with_position
 
 PLAY = ("sessionid", "ts", *SONG)
 
@@ -22,6 +22,19 @@ def consecutive_plays(listens: DataFrame, *details: Column) -> DataFrame:
     return with_next(plays, ["sessionid"], ["ts", *SONG], hourly())
 
 
+def nearby_plays(listens: DataFrame, reach: int) -> DataFrame:
+    """Each distinct play with the up to ``reach`` plays after it in its session, and their ``distance``."""
+    plays = listens.where(present(*PLAY)).select(*PLAY).distinct()
+    placed = with_position(plays, ["sessionid"], ["ts", *SONG], hourly(), "place")
+    placed = workspace.materialize(placed.select("sessionid", "place", *SONG))
+    return (
+        placed.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(reach))))
+        .withColumn("place", F.col("place") + F.col("distance"))
+        .join(placed.toDF("sessionid", "place", "other_artist", "other_song"), ["sessionid", "place"])
+        .drop("sessionid", "place")
+    )
+
+
 def plays_with_outcome(listens: DataFrame, *details: Column) -> DataFrame:
     """The plays of known length that another follows. One is ``skipped`` if that comes before half-time."""
     plays = consecutive_plays(listens, F.max("duration").alias("length"), *details)

@@ -14,6 +14,7 @@ from tunelake.maintenance import planning, upkeep
 from tunelake.maintenance.lake import BY_YEAR, compact_lake, lake_inventory
 from tunelake.operators.combine import join_null_safe, stack
 from tunelake.sources.datasets import read_table
+from tunelake.sources.day_table import ParquetDayTable
 from tunelake.sources.queries import stored_listens
 from tunelake.sources.warehouse import Warehouse
 from tunelake.streaming.queries import ingested_lake
@@ -62,6 +63,23 @@ def compact_lake_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maintain_and_compare(table: ParquetDayTable, now: datetime) -> DataFrame:
+    """Run the nightly upkeep on a listens table; show each day's totals and its files before and after."""
+
+    def file_counts(name: str) -> DataFrame:
+        return upkeep.data_files(table).groupBy("event_day").agg(F.count("*").alias(name))
+
+    before = workspace.checkpoint(file_counts("files_before"))
+    upkeep.run_daily(table, now)
+    days = table.read().groupBy(clock.day_of("ts").alias("event_day"))
+    totals = days.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("userid").alias("users"),
+        F.sum(played_seconds()).alias("seconds"),
+    )
+    return join_null_safe(join_null_safe(totals, before, ["event_day"]), file_counts("files_after"), ["event_day"])
+
+
 def backfill_table_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day of the listens table before and after the holiday week has been cleared of replays."""
     table = stored_listens(Warehouse.fresh(spark, "backfill"), data_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tunelake.functions import clock
 
 SLICE = "_slice"
+_ID_BUCKETS = 1024
 
 
 def hourly(ts: str = "ts") -> Column:
@@ -91,8 +92,17 @@ def with_running(
     )
 
 
-def with_dense_ids(rows: DataFrame, keys: Sequence[str], name: str, buckets: int = 4096) -> DataFrame:
-    """Number rows that are distinct in ``keys`` from 0, in a way that doesn't depend on their layout."""
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    counted = with_running(rows.withColumn("_one", F.lit(1)), [], keys, bucket, F.sum, {name: "_one"})
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, name: str) -> DataFrame:
+    """Number each key's rows from 0. Rows must be distinct in ``keys`` and ``order``."""
+    counted = with_running(rows.withColumn("_one", F.lit(1)), keys, order, slice_by, F.sum, {name: "_one"})
     return counted.withColumn(name, F.col(name) - 1).drop("_one")
+
+
+def with_dense_ids(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Give rows that are distinct in ``keys`` the 32-bit ids from 0 up.
+
+    The ids depend on the set of rows only, not on how it is stored or partitioned.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_ID_BUCKETS))
+    numbered = with_position(rows, [], keys, bucket, name)
+    return numbered.withColumn(name, F.col(name).cast("int"))

@@ -17,7 +17,9 @@ from tunelake.plans import dimensions as dim
 from tunelake.plans.facts import MATCH_ON, fact_streams
 from tunelake.plans.star import StarInputs
 from tunelake.plans.wide import FACT, WIDE, wide_streams_query
-from tunelake.sources import catalog
+from tunelake.sources import catalog, seeds, sinks
+from tunelake.sources.datasets import stream_parquet
+from tunelake.sources.journal import exclusive_run
 from tunelake.sources.staging import as_staged
 from tunelake.sources.versioned import COMPACT, Partition, Progress, Snapshot, VersionedTable, by_day
 from tunelake.sources.warehouse import Warehouse
@@ -36,9 +38,9 @@ class IncrementalStar:
         self.dimensions = {name: warehouse.replaceable(name) for name in dim.KEYS}
         self._activity = VersionedTable(self._spark, warehouse.location("user_activity"), by_day("first_ts"))
 
-    def add(self, listens: DataFrame, source: str, number: int = 0) -> None:
-        """Take in batch ``number`` of ``source``. A batch that has been taken in before is ignored."""
-        self.listens.append(as_staged(listens), {source: number})
+    def add(self, listens: DataFrame, batch: Progress) -> None:
+        """Take in a batch, named as ``{source: number}``. One that has been taken in before is ignored."""
+        self.listens.append(as_staged(listens), batch)
 
     def merge_users(self) -> DataFrame:
         """Bring the user dimension up to date and return it."""
@@ -152,5 +154,16 @@ class IncrementalStar:
         return self.facts.partitions_of(self.listens.read().join(places, list(match_on), "left_semi"))
 
 
+def refresh_from_lake(
+    warehouse: Warehouse, listens_folder: str, state_codes: DataFrame, run_date: date | None = None
+) -> None:
+    """The incremental counterpart of the hourly job: take in the lake's new files once, then refresh."""
+    with exclusive_run(warehouse.spark, warehouse.checkpoint("hourly_lease")):
+        model = IncrementalStar(warehouse)
+        new_listens = stream_parquet(warehouse.spark, listens_folder, schemas.staging_schema(schemas.LISTENS))
+        sinks.await_streams([sinks.write_batches(new_listens, model.add, warehouse.checkpoint("refresh"))])
+        model.refresh(warehouse.read(seeds.SONGS), state_codes, run_date or clock.utc_now().date())
+
+
 def _progress_of(table: VersionedTable) -> Progress:
     return table.snapshot().progress if table.exists() else {}

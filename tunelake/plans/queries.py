@@ -134,16 +134,16 @@ def topic_to_wide_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user dimension after the listens on the broker have been merged into it."""
     model = IncrementalStar(Warehouse.fresh(spark, "incremental"))
-    model.add(read_table(spark, data_dir, schemas.LISTENS), "lake")
+    model.add(read_table(spark, data_dir, schemas.LISTENS), {"lake": 0})
     model.merge_users()
-    model.add(_listens_on_broker(spark, data_dir), "broker")
+    model.add(_listens_on_broker(spark, data_dir), {"broker": 0})
     return model.merge_users()
 
 
 def refresh_fact_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after the listens on the broker have been applied to it."""
     model, inputs = IncrementalStar(Warehouse.fresh(spark, "incremental")), star_inputs(spark, data_dir)
-    model.add(inputs.listens, "lake")
+    model.add(inputs.listens, {"lake": 0})
     model.refresh(inputs.songs, inputs.state_codes, RUN_DATE)
-    model.add(_listens_on_broker(spark, data_dir), "broker")
+    model.add(_listens_on_broker(spark, data_dir), {"broker": 0})
     return model.refresh(inputs.songs, inputs.state_codes, RUN_DATE)
