@@ -27,7 +27,7 @@ _AGENT = r'^[ "]*([A-Za-z]+)/[0-9]+\.[0-9]+ \(([A-Za-z]+) [0-9.]+; ([A-Za-z]+)\)
 
 def strip_marks(name: Column | str) -> Column:
     """``name`` without double quotes and backslashes, which producers and the catalogue use differently."""
-    return F.translate(name, '"\\', "")
+    return F.replace(F.replace(name, F.lit('"')), F.lit("\\"))
 
 
 def fold(text: Column | str) -> Column:
@@ -46,7 +46,7 @@ def _token_as_hex(token: Column) -> Column:
     fixed = F.create_map(*(F.lit(text) for pair in _FIXED_ESCAPES.items() for text in pair))
     return (
         F.when(token.rlike(r"^\\[0-7]"), byte(token.substr(2, 3), 8))
-        .when(token.isin(r"\x", r"\u"), invalid)
+        .when(token.isin("\\", r"\x", r"\u"), invalid)
         .when(token.rlike(r"^\\[xu]"), byte(token.substr(3, 4), 16))
         .otherwise(F.hex(F.encode(F.coalesce(F.try_element_at(fixed, token), token), "ISO-8859-1")))
     )
