@@ -1,8 +1,8 @@
 """Turning observations of a changing value into the runs for which it held.
 
 A key's observations are ordered by ``ts``, value and attributes, nulls last. A *change* is a value that
-differs from the one before, neither being null. Changes are first counted inside each hour of a key, then
-shifted by the changes of the hours before. So a key with very many observations, or one that changes all
+differs from the one before, neither being null. Runs are first found inside each hour of a key, and only
+the hours' ends are then joined up. So a key with very many observations, or one that changes all
 the time, is never held by one task, and new observations invalidate only the hours they fall into.
 """
 
@@ -10,71 +10,78 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions import clock
-from tunelake.operators.combine import join_null_safe
 from tunelake.operators.ordered import hourly, with_next
 
 _RUNS_PER_SLICE = 1 << 16
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def run_pieces(
-    observations: DataFrame, keys: Sequence[str], value: str, attributes: Sequence[str] = ()
-) -> DataFrame:
+def run_pieces(observations: DataFrame, keys: Sequence[str], value: str, attributes: Sequence[str] = ()) -> DataFrame:
     """Summarise distinct observations as the runs inside each ``hour`` of a key.
 
-    A piece has its ``first_ts``, its number of ``observations``, the hour's ``changes`` up to it, and the
-    hour's ``opening`` and ``closing`` value.
+    A piece has its ``first_ts``, its number of ``observations``, the hour's ``changes`` up to it, all
+    ``hour_changes``, and the hour's ``opening`` and ``closing`` value.
     """
     in_hour = Window.partitionBy(*keys, "hour")
     in_order = in_hour.orderBy(*map(F.asc_nulls_last, ("ts", value, *attributes)))
-    whole_hour = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_time = in_hour.orderBy(F.asc_nulls_last("ts"))
     marks = {
         "changed": F.lag(value).over(in_order) != F.col(value),
-        "opening": F.first(value).over(whole_hour),
-        "closing": F.last(value).over(whole_hour),
+        "opening": F.first(value).over(in_order.rowsBetween(*_ALL_ROWS)),
+        "closing": F.last(value).over(in_order.rowsBetween(*_ALL_ROWS)),
     }
     return (
         observations.withColumn("hour", hourly())
         .withColumns(marks)
-        .withColumn("changes", F.count_if("changed").over(in_hour.orderBy(F.asc_nulls_last("ts"))))
+        .withColumn("changes", F.count_if("changed").over(by_time))
         .groupBy(*keys, "hour", "opening", "closing", "changes", value, *attributes)
         .agg(F.min("ts").alias("first_ts"), F.count("*").alias("observations"))
+        .withColumn("hour_changes", F.max("changes").over(in_hour))
     )
 
 
-def stitch_runs(
-    pieces: DataFrame, keys: Sequence[str], value: str, attributes: Sequence[str] = ()
-) -> DataFrame:
-    """One row per key, run, value and attributes, with its ``first_ts`` and number of ``observations``.
+def is_brief() -> Column:
+    """The piece is a whole run, and the next run begins in the same hour."""
+    return (F.col("changes") > 0) & (F.col("changes") < F.col("hour_changes"))
 
-    ``run`` counts the key's changes up to the run's times, ties included, and ``is_last_run`` marks the
-    highest. ``pieces`` is read twice.
+
+def lasting_runs(pieces: DataFrame, keys: Sequence[str], value: str, attributes: Sequence[str] = ()) -> DataFrame:
+    """One row per key, value, attributes and run that isn't brief, with its ``first_ts``.
+
+    ``run`` orders these runs but doesn't count the brief ones between them. At most two runs of each hour
+    take part, so a key's task stays small, and the result is partitioned by ``keys`` for further windows.
     """
-    by_hour = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("hour"))
-    all_hours = by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("hour"), "changes")
+    place = F.struct("hour", "changes")
+    after_change = (F.col("changes") > 0) | (F.lag("closing").over(in_order) != F.col("opening"))
+    return (
+        pieces.where(~is_brief())
+        .withColumn("opens_run", after_change & (F.lag(place).over(in_order) != place))
+        .withColumn("run", F.count_if("opens_run").over(in_order))
+        .groupBy(*keys, "run", value, *attributes)
+        .agg(F.min("first_ts").alias("first_ts"))
+    )
+
+
+def numbered_runs(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Every run, numbered from 0 in ``run``, with its ``first_ts``, its ``observations`` and the struct ``next``.
+
+    There must have been one observation per key and instant. ``pieces`` is read twice.
+    """
+    by_hour = Window.partitionBy(*keys).orderBy("hour")
     change_at_border = F.when(F.lag("closing").over(by_hour) != F.col("opening"), 1).otherwise(0)
     shifts = (
-        pieces.groupBy(*keys, "hour", "opening", "closing")
-        .agg(F.max("changes").alias("inside"))
-        .withColumn("in_all", F.col("inside") + change_at_border)
-        .select(
-            *keys,
-            "hour",
-            (F.sum("in_all").over(by_hour) - F.col("inside")).alias("shift"),
-            F.sum("in_all").over(all_hours).alias("last_run"),
-        )
+        pieces.where(F.col("changes") == 0)
+        .withColumn("in_all", F.col("hour_changes") + change_at_border)
+        .select(*keys, "hour", (F.sum("in_all").over(by_hour) - F.col("hour_changes")).alias("shift"))
     )
-    return (
-        join_null_safe(pieces, shifts, [*keys, "hour"])
-        .withColumn("run", F.col("shift") + F.col("changes"))
-        .groupBy(*keys, "run", (F.col("run") == F.col("last_run")).alias("is_last_run"), value, *attributes)
+    runs = (
+        pieces.join(shifts, [*keys, "hour"])
+        .groupBy(*keys, (F.col("shift") + F.col("changes")).alias("run"), value)
         .agg(F.min("first_ts").alias("first_ts"), F.sum("observations").alias("observations"))
     )
-
-
-def with_next_run(runs: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
-    """Add the struct ``next`` to stitched runs: the key's following row by ``run``, then by ``ties``."""
-    return with_next(runs, keys, ["run", *ties], clock.floor_div("run", _RUNS_PER_SLICE))
+    return with_next(runs, keys, ["run"], clock.floor_div("run", _RUNS_PER_SLICE))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelake import workspace
@@ -13,7 +13,8 @@ from tunelake.functions import clock
 from tunelake.functions.events import ANONYMOUS_USER, known_user, present
 from tunelake.functions.keys import coordinate_text, surrogate_key
 from tunelake.functions.text import strip_marks
-from tunelake.operators.history import run_pieces, stitch_runs, with_next_run
+from tunelake.operators.combine import union
+from tunelake.operators.history import is_brief, lasting_runs, run_pieces
 
 USERS = "dim_users"
 ARTISTS = "dim_artists"
@@ -99,26 +100,27 @@ def users_from_activity(activity: DataFrame, placeholder_history: bool = True) -
     """The user dimension for the people in ``activity``; see :func:`dim_users`."""
     is_placeholder = F.col("userId").isin(*PLACEHOLDER_USERS)
     described = (*PERSON, "level", "registration")
+    activation = clock.day_of("first_ts")
 
-    tracked = activity.where(known_user() if placeholder_history else ~is_placeholder)
-    runs = stitch_runs(tracked, PERSON, "level", ["registration"]).select(
-        *described, "run", "is_last_run", clock.day_of("first_ts").alias("rowActivationDate")
-    )
-    expiration = F.when(F.col("next").isNull(), END_OF_TIME).otherwise(F.col("next.rowActivationDate"))
-    versions = with_next_run(runs, PERSON, ["rowActivationDate", "registration", "level"]).select(
-        *described,
-        "rowActivationDate",
-        expiration.alias("rowExpirationDate"),
-        F.col("is_last_run").cast("int").alias("currentRow"),
-    )
+    def versions(runs: DataFrame, expiration: Column, is_current: Column) -> DataFrame:
+        return runs.select(
+            *described,
+            activation.alias("rowActivationDate"),
+            expiration.alias("rowExpirationDate"),
+            is_current.cast("int").alias("currentRow"),
+        )
 
-    always_current = (
-        activity.where(is_placeholder)
-        .groupBy(*described)
-        .agg(clock.day_of(F.min("first_ts")).alias("rowActivationDate"))
-        .withColumns({"rowExpirationDate": F.lit(END_OF_TIME), "currentRow": F.lit(1)})
+    tracked = activity.where(known_user() if placeholder_history else ~is_placeholder)
+    person = Window.partitionBy(*PERSON)
+    in_order = person.orderBy("run", *map(F.asc_nulls_last, (activation, "registration", "level")))
+    lasting = versions(
+        lasting_runs(tracked, PERSON, "level", ["registration"]),
+        F.when(F.lead("run").over(in_order).isNull(), END_OF_TIME).otherwise(F.lead(activation).over(in_order)),
+        F.col("run") == F.max("run").over(person),
     )
-    return _finish(USERS, versions.unionByName(always_current))
+    brief = versions(tracked.where(is_brief()), activation, F.lit(False))
+    placeholders = activity.where(is_placeholder).groupBy(*described).agg(F.min("first_ts").alias("first_ts"))
+    return _finish(USERS, union([lasting, brief, versions(placeholders, F.lit(END_OF_TIME), F.lit(True))]))
 
 
 def dim_users(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake import workspace
 from tunelake.functions.events import known_user, present
-from tunelake.operators.history import run_pieces, stitch_runs, with_next_run
+from tunelake.operators.history import numbered_runs, run_pieces
 
 
 def level_observations(events: DataFrame) -> DataFrame:
@@ -19,12 +19,12 @@ def level_observations(events: DataFrame) -> DataFrame:
 def level_periods(events: DataFrame) -> DataFrame:
     """One row per unbroken run of a user's level. A user's periods follow each other without a gap."""
     pieces = workspace.materialize(run_pieces(level_observations(events), ["userid"], "level"))
-    return with_next_run(stitch_runs(pieces, ["userid"], "level"), ["userid"]).select(
+    return numbered_runs(pieces, ["userid"], "level").select(
         "userid",
         (F.col("run") + 1).cast("int").alias("version"),
         "level",
         F.col("first_ts").alias("valid_from"),
         F.col("next.first_ts").alias("valid_to"),
-        F.col("is_last_run").alias("is_current"),
+        F.col("next").isNull().alias("is_current"),
         "observations",
     )
