@@ -72,7 +72,7 @@ def factorize(entries: DataFrame, rank: int, iterations: int, nonnegative: bool
     entries = workspace.materialize(entries.select("row", "column", "strength"))
     count = entries.count()
     if not count:
-        nothing = entries.select(F.col("row").alias("id"), F.array().cast("array<float>").alias("vector"))
+        nothing = entries.select(F.col("row").alias("id"), F.lit(None).cast("array<float>").alias("vector"))
         return nothing, nothing
     blocks = max(min(spark.sparkContext.defaultParallelism, 1 + count // 20_000), count // _ENTRIES_PER_BLOCK)
     als = ALS(

@@ -34,15 +34,18 @@ def find_communities(edges: DataFrame, seeds: int = 256, max_passes: int = 20) -
     Parts of the graph that no seed reaches become one community per connected component.
     """
     degrees = workspace.materialize(edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")))
+    degrees = degrees.withColumn("volume", F.col("degree") / (degrees.agg(F.sum("degree")).first()[0] or 1))
     labels = top(degrees, [F.desc("degree"), "node"], seeds).select("node", (F.col("position") - 1).alias("label"))
-    between = _weights_between(edges, labels, seeds)
+    between = _shares_between(edges, labels, seeds)
     best = -1.0
     for number in range(max_passes):
-        labels = labels.withColumn("label", F.lit(_merged_labels(between))[F.col("label")])
-        labels = workspace.materialize(_move_nodes(edges, degrees, labels, number))
-        covered, between = between.sum(), _weights_between(edges, labels, seeds)
+        merged = _merged_labels(between)
+        volumes = np.bincount(merged, between[:-1].sum(axis=1), seeds)
+        labels = labels.withColumn("label", F.lit(merged)[F.col("label")])
+        labels = workspace.materialize(_move_nodes(edges, degrees, labels, volumes, number))
+        uncovered, between = between[-1].sum(), _shares_between(edges, labels, seeds)
         previous, best = best, float(np.trace(_surplus(between)))
-        if best - previous < _MIN_IMPROVEMENT and between.sum() <= covered:
+        if best - previous < _MIN_IMPROVEMENT and np.isclose(between[-1].sum(), uncovered, rtol=1e-9, atol=0):
             break
 
     unreached = degrees.join(labels, "node", "left_anti").select("node")
@@ -51,45 +54,46 @@ def find_communities(edges: DataFrame, seeds: int = 256, max_passes: int = 20) -
     return Communities(labels.select("node", F.col("label").cast("string").alias("community")).union(islands), best)
 
 
-def _weights_between(edges: DataFrame, labels: DataFrame, size: int) -> np.ndarray:
-    labelled = edges.join(labels.toDF("src", "row"), "src").join(labels.toDF("dst", "column"), "dst")
-    cells = labelled.groupBy("row", "column").agg(F.sum("weight").alias("weight")).toArrow()
-    between = np.zeros((size, size))
+def _shares_between(edges: DataFrame, labels: DataFrame, size: int) -> np.ndarray:
+    """The share of all weight between each two communities. The last row and column stand for having none."""
+    labelled = edges.join(labels.toDF("src", "row"), "src", "left").join(labels.toDF("dst", "column"), "dst", "left")
+    cells = labelled.groupBy("row", "column").agg(F.sum("weight").alias("weight")).fillna(size).toArrow()
+    between = np.zeros((size + 1, size + 1))
     between[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["weight"].to_numpy()
-    return between
+    return between / (between.sum() or 1)
 
 
 def _surplus(between: np.ndarray) -> np.ndarray:
-    """The share of weight between two communities above what chance gives. Its trace is the modularity."""
-    shares = between / (between.sum() or 1)
-    return shares - np.outer(shares.sum(axis=1), shares.sum(axis=0))
+    """The share between two communities above what chance gives. Its trace is the modularity."""
+    return (between - np.outer(between.sum(axis=1), between.sum(axis=0)))[:-1, :-1]
 
 
-def _merged_labels(between: np.ndarray) -> list[int]:
+def _merged_labels(between: np.ndarray) -> np.ndarray:
     """Each community's label after merging the best pair again and again while modularity grows."""
-    surplus, labels = _surplus(between), np.arange(len(between))
+    surplus = _surplus(between)
+    labels = np.arange(len(surplus), dtype=np.int32)
     while (gains := np.triu(surplus, 1)).max() > 1e-12:
         kept, merged = np.unravel_index(gains.argmax(), gains.shape)
         surplus[kept] += surplus[merged]
         surplus[:, kept] += surplus[:, merged]
         surplus[merged] = surplus[:, merged] = 0
         labels[labels == merged] = kept
-    return labels.tolist()
+    return labels
 
 
-def _move_nodes(edges: DataFrame, degrees: DataFrame, labels: DataFrame, number: int) -> DataFrame:
+def _move_nodes(edges: DataFrame, degrees: DataFrame, labels: DataFrame, volumes: np.ndarray, number: int) -> DataFrame:
     """A different fifth of the nodes sits out each pass, so that two neighbours can't swap for ever."""
     placed = degrees.join(labels.toDF("node", "own"), "node", "left")
-    volumes = dict(placed.where(F.col("own").isNotNull()).groupBy("own").agg(F.sum("degree")).collect())
-    total = sum(volumes.values()) or 1
-    volume = F.lit([float(volumes.get(label, 0)) for label in range(max(volumes, default=0) + 1)])[F.col("label")]
-
     is_own = F.col("label").eqNullSafe(F.col("own"))
-    gain = F.col("weight") - F.col("degree") * (volume - F.when(is_own, F.col("degree")).otherwise(0)) / total
+    of_the_others = F.lit(volumes)[F.col("label")] - F.when(is_own, F.col("volume")).otherwise(0)
+    gain = F.col("weight") - F.col("degree") * of_the_others
     sits_out = is_own & (F.pmod(F.xxhash64("node", F.lit(number)), F.lit(5)) == 0)
+    staying = labels.withColumn("weight", F.lit(0))
     options = (
         edges.join(labels.toDF("dst", "label"), "dst")
-        .groupBy(F.col("src").alias("node"), "label")
+        .select(F.col("src").alias("node"), "label", "weight")
+        .unionByName(staying)
+        .groupBy("node", "label")
         .agg(F.sum("weight").alias("weight"))
         .join(placed, "node")
     )
