@@ -7,8 +7,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.analytics import artists, audience, charts, journeys, security, songs, traffic
+from tunelake.plans.dimensions import dim_datetime
 from tunelake.plans.facts import fact_streams
-from tunelake.plans.queries import listens_and_dimensions
+from tunelake.plans.queries import RUN_DATE, listens_and_dimensions
 from tunelake.plans.wide import weighted_streams
 from tunelake.schemas import EVENTS, LISTENS, LOGINS, PAGE_VIEWS
 from tunelake.sources.datasets import read_table
@@ -122,6 +123,11 @@ def hourly_listening_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.listening_activity(read_table(spark, data_dir, LISTENS))
 
 
+def plays_by_calendar_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension up to the run date, with the number of listens in each of its hours."""
+    return traffic.calendar_plays(read_table(spark, data_dir, LISTENS), dim_datetime(spark, RUN_DATE))
+
+
 def hourly_error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly error rate, with hours far above the preceding day flagged."""
     return traffic.error_spikes(read_table(spark, data_dir, PAGE_VIEWS))

@@ -41,6 +41,12 @@ def listening_activity(listens: DataFrame) -> DataFrame:
     return series.select(_hour_start(), clock.is_weekend(_hour_start()).alias("weekend"), *sums)
 
 
+def calendar_plays(listens: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every hour of the calendar dimension with its ``plays``, so that dashboards can slice by its attributes."""
+    plays = listens.groupBy(clock.hour_of("ts").alias("date")).agg(F.count("*").alias("plays"))
+    return calendar.join(plays, "date", "left").select(*calendar.columns, "plays").fillna({"plays": 0})
+
+
 def error_spikes(page_views: DataFrame, min_errors: int = 3, factor: int = 5) -> DataFrame:
     """The hourly rate of server errors. A spike exceeds ``factor`` times the rate of the 24 hours before."""
     status = F.col("status")

@@ -16,14 +16,17 @@ from pyspark.sql import types as T
 
 from tunelake import schemas, workspace
 from tunelake.config import Settings, SettingsError
+from tunelake.functions.clock import utc_now
 from tunelake.maintenance import upkeep
 from tunelake.maintenance.lake import compact_lake
+from tunelake.maintenance.leftovers import unused_files
 from tunelake.plans import incremental, star
 from tunelake.quality.messages import start_quarantine, topic_offsets
 from tunelake.session import get_session
 from tunelake.sources import catalog, files, rides, seeds, sinks, staging, topics
 from tunelake.sources.day_table import read_time_range
-from tunelake.streaming import ingest
+from tunelake.streaming import ingest, jobs
+from tunelake.streaming.listens import start_enrichment
 
 _QUERY_PACKAGES = ("sources", "streaming", "plans", "maintenance", "quality", "analytics", "learning")
 _SHOWN_ROWS = 100
@@ -67,10 +70,11 @@ _STRICT = _arg("--strict", action="store_true", help="fail on song text that can
 _STATE_CODES = _arg("state_codes", help="CSV file of state codes")
 _RUN_DATE = _arg("--run-date", type=date.fromisoformat, help="last day of the calendar (default: today)")
 _NOW = _arg("--now", type=datetime.fromisoformat, help="UTC time to act as of (default: now)")
+_OUTPUT = _arg("--output", help="a new folder for the whole result as Parquet")
 
 
-def _lake_folders(spark: SparkSession, settings: Settings) -> dict[str, str]:
-    return {event: settings.open_lake(spark).folder(event) for event in schemas.EVENTS}
+def _saved_or_shown(rows: DataFrame, args: argparse.Namespace) -> DataFrame | None:
+    return rows.write.parquet(args.output) if args.output else rows
 
 
 @_command(
@@ -114,6 +118,39 @@ def _preview_topic(spark, settings, args):
     sinks.await_streams([sinks.write_console(rows, workspace.new_folder(spark, "preview"), args.every)])
 
 
+@_command(
+    "follow",
+    "lake warehouse",
+    _arg("tables", nargs="+", choices=list(jobs.FROM_LAKE)),
+    *_trigger(ingest.LAKE_TRIGGER),
+)
+def _follow(spark, settings, args):
+    """Keep live tables up to date with the lake."""
+    warehouse, lake = settings.open_warehouse(spark), settings.open_lake(spark)
+    streams = (jobs.follow_lake(warehouse, lake, name, args.every) for name in args.tables)
+    sinks.await_streams(streams, until=any if args.every else all)
+
+
+@_command("watch-lateness", "broker warehouse", *_trigger(ingest.LAKE_TRIGGER))
+def _watch_lateness(spark, settings, args):
+    """Keep the live table of messages that reach the broker out of order."""
+    sinks.await_streams([jobs.watch_lateness(settings.open_warehouse(spark), settings.open_broker(), args.every)])
+
+
+@_command("show-live", "warehouse", _arg("table", choices=[*jobs.FROM_LAKE, jobs.LATE_MESSAGES]))
+def _show_live(spark, settings, args):
+    """Show a live table as of its last finished batch."""
+    return jobs.open_live_table(settings.open_warehouse(spark), args.table).read()
+
+
+@_command("enrich", "lake warehouse", *_trigger(ingest.LAKE_TRIGGER))
+def _enrich(spark, settings, args):
+    """Append the lake's listens to a table, with catalogue ids and state names from the loaded seeds."""
+    warehouse, listens = settings.open_warehouse(spark), settings.open_lake(spark).stream(schemas.LISTENS)
+    lookups = map(warehouse.read, (seeds.SONGS, seeds.STATE_CODES))
+    sinks.await_streams([start_enrichment(warehouse, listens, *lookups, args.every)])
+
+
 @_command("publish-rides", "broker warehouse", _arg("csv"), _NOW)
 def _publish_rides(spark, settings, args):
     """Publish CSV ride records as keyed JSON messages."""
@@ -152,14 +189,14 @@ def _load_songs(spark, settings, args):
 @_command("load-staging", "lake warehouse")
 def _load_staging(spark, settings, args):
     """Load the lake's new files into the three staging tables."""
-    staging.load_events(settings.open_warehouse(spark), _lake_folders(spark, settings))
+    staging.load_events(settings.open_warehouse(spark), settings.open_lake(spark).folders())
 
 
 @_command("hourly", "lake warehouse", _STATE_CODES, _RUN_DATE)
 def _hourly(spark, settings, args):
     """Load the lake's new files, refresh the state lookup and rebuild the star schema."""
     codes = seeds.read_state_codes(spark, args.state_codes)
-    star.run_hourly(settings.open_warehouse(spark), _lake_folders(spark, settings), codes, args.run_date)
+    star.run_hourly(settings.open_warehouse(spark), settings.open_lake(spark).folders(), codes, args.run_date)
 
 
 @_command("refresh", "lake warehouse", _STATE_CODES, _RUN_DATE)
@@ -212,6 +249,12 @@ def _list_files(spark, settings, args):
     return files.list_files(spark, args.prefix, pattern=args.pattern).orderBy("path")
 
 
+@_command("list-unused", "", _arg("tables", help="a folder of stored tables"), _NOW, _OUTPUT)
+def _list_unused(spark, settings, args):
+    """List the data files that no stored table has needed for seven days."""
+    return _saved_or_shown(unused_files(spark, args.tables, args.now or utc_now()), args)
+
+
 @_command("compact-lake", "lake", _arg("target"))
 def _compact_lake(spark, settings, args):
     """Copy the lake into few large files in folders that separate years."""
@@ -235,12 +278,11 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     "",
     _arg("name", choices=sorted(named_queries()), metavar="name"),
     _arg("data_dir"),
-    _arg("--output", help="a new folder for the whole result as Parquet"),
+    _OUTPUT,
 )
 def _query(spark, settings, args):
     """Run a report, check or model on a folder of exported tables."""
-    rows = named_queries()[args.name](spark, args.data_dir)
-    return rows.write.parquet(args.output) if args.output else rows
+    return _saved_or_shown(named_queries()[args.name](spark, args.data_dir), args)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -41,6 +41,7 @@ class Settings:
     catalog_uri: str = ""
     catalog_token_uri: str = ""
     catalog_name: str = ""
+    catalog_scope: str = "catalog"
     catalog_client_id: str = ""
     catalog_client_secret: str = field(default="", repr=False)
 
@@ -61,7 +62,7 @@ class Settings:
             raise SettingsError(f"This job needs {', '.join(missing)}.")
 
     def spark_settings(self) -> dict[str, str]:
-        """The connection to an Iceberg REST catalog, if one is used. Storage credentials are the cluster's."""
+        """The connection to an Iceberg REST catalog, if one is used. It hands out the storage credentials."""
         if self.table_format != ICEBERG:
             return {}
         uri, catalog = self.catalog_uri.rstrip("/"), f"spark.sql.catalog.{ICEBERG_CATALOG}"
@@ -70,6 +71,8 @@ class Settings:
             "uri": uri,
             "oauth2-server-uri": self.catalog_token_uri or f"{uri}/v1/oauth/tokens",
             "warehouse": self.catalog_name,
+            "scope": self.catalog_scope,
+            "header.X-Iceberg-Access-Delegation": "vended-credentials",
             "credential": f"{self.catalog_client_id}:{self.catalog_client_secret}",
         }
         return {

@@ -1,4 +1,4 @@
-"""Surrogate keys that any engine can recompute from a row's natural key."""
+"""Surrogate keys that any engine can recompute from a row's natural key, and hashes of whole tables."""
 
 from __future__ import annotations
 
@@ -21,3 +21,9 @@ def coordinate_text(degrees: Column) -> Column:
     """Degrees with exactly six decimals, because engines disagree on the default text of a double."""
     unsigned_zero = F.round(degrees, 6) + 0.0
     return F.when(degrees.isNotNull(), F.format_string("%.6f", unsigned_zero))
+
+
+def content_sum(*names: str) -> Column:
+    """An aggregate that is equal for two groups with the same rows, whatever their order or partitioning."""
+    # A hash skips nulls, so without the flags a value could move to a neighbouring column unnoticed.
+    return F.sum(F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(28, 0)"))

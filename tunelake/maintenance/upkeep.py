@@ -21,15 +21,12 @@ from tunelake.operators.combine import join_null_safe
 from tunelake.operators.layout import pack_files
 from tunelake.sources.day_table import DayTable, IcebergDayTable, ParquetDayTable
 from tunelake.sources.files import list_files
-from tunelake.sources.versioned import COMPACT, Folder, Partition
-
-_FOLDERS = "array<struct<path: string, partition: string, version: long>>"
-_JOURNAL = f"version long, operation string, committed_at string, removed {_FOLDERS}"
+from tunelake.sources.versioned import COMPACT, Folder, Partition, read_commits
 
 
 def _commits(table: ParquetDayTable) -> DataFrame:
     """The journal records that changed rows or files and haven't expired."""
-    records = table.spark.read.json(table.journal.folder, _JOURNAL, pathGlobFilter="*.json")
+    records = read_commits(table.spark, table.root)
     unexpired = F.col("version") >= table.snapshot().oldest_kept
     return records.where(unexpired & ~F.col("operation").isin("create", "expire"))
 
@@ -41,8 +38,7 @@ def list_snapshots(table: DayTable) -> DataFrame:
         commits = commits.withColumn("committed_at", clock.instant_to_utc("committed_at"))
     else:
         commits = _commits(table).withColumnRenamed("version", "snapshot_id")
-    committed_at = F.col("committed_at").cast("timestamp_ntz")
-    return commits.select("snapshot_id", F.lit(table.name).alias("table_name"), committed_at, "operation")
+    return commits.select("snapshot_id", F.lit(table.name).alias("table_name"), "committed_at", "operation")
 
 
 def data_files(table: ParquetDayTable, folders: Collection[Folder] | None = None) -> DataFrame:

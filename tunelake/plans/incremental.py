@@ -6,25 +6,28 @@ which it reflects, so each step finds its own backlog, and a run that was stoppe
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tunelake import schemas, workspace
 from tunelake.functions import clock
+from tunelake.functions.keys import content_sum
 from tunelake.operators.asof import versions_valid_on
+from tunelake.operators.combine import union
 from tunelake.plans import dimensions as dim
 from tunelake.plans.facts import MATCH_ON, fact_streams
 from tunelake.plans.star import StarInputs
 from tunelake.plans.wide import FACT, WIDE, wide_streams_query
 from tunelake.sources import catalog, seeds, sinks
 from tunelake.sources.datasets import stream_parquet
-from tunelake.sources.journal import exclusive_run
+from tunelake.sources.journal import Journal, exclusive_run
 from tunelake.sources.staging import as_staged
 from tunelake.sources.versioned import COMPACT, Partition, Progress, Snapshot, VersionedTable, by_day
 from tunelake.sources.warehouse import Warehouse
 
-_LISTENS, _RUN_DATE = "listens", "run_date"
+_LISTENS, _SEEDS, _RUN_DATE = "listens", "seeds", "run_date"
 
 
 class IncrementalStar:
@@ -50,17 +53,18 @@ class IncrementalStar:
     def refresh(self, songs: DataFrame, state_codes: DataFrame, run_date: date) -> DataFrame:
         """Bring the dimensions up to date, rewrite the fact days that differ, and return the facts.
 
-        ``songs`` and ``state_codes`` must be the same each time; a change to them calls for a rebuild.
+        Other ``songs`` or ``state_codes`` than last time can affect any listen, so all days are rewritten then.
         """
         head = self.listens.snapshot()
         inputs = StarInputs(self.listens.read(version=head.version), songs, state_codes, run_date)
-        workspace.in_parallel(self._spark, lambda name: self._update_dimension(name, head, inputs), dim.KEYS)
+        edition = self._seed_edition(songs, state_codes)
+        workspace.in_parallel(self._spark, lambda name: self._update_dimension(name, head, inputs, edition), dim.KEYS)
 
         progress = {name: table.snapshot().version for name, table in self.dimensions.items()}
-        progress |= {_LISTENS: head.version, _RUN_DATE: run_date.toordinal()}
+        progress |= {_LISTENS: head.version, _SEEDS: edition, _RUN_DATE: run_date.toordinal()}
         built_from = _progress_of(self.facts)
         if built_from != progress:
-            days = self._stale_fact_days(head, built_from, run_date)
+            days = self._stale_fact_days(head, built_from, progress)
             dimensions = {name: table.read() for name, table in self.dimensions.items()}
             with workspace.Scratch(self._spark) as scratch:
                 facts = fact_streams(self.listens.read(days, head.version), dimensions, scratch.materialize)
@@ -68,6 +72,15 @@ class IncrementalStar:
         catalog.publish_view(self._spark, self._warehouse.name(WIDE), wide_streams_query(self._publish))
         return self.facts.read()
 
+    def _seed_edition(self, songs: DataFrame, state_codes: DataFrame) -> int:
+        """A number that rises whenever the rows of the seeds differ from those of the last refresh."""
+        rows = union([songs.select(schemas.SONG.names), state_codes])
+        record = {"content": str(rows.agg(content_sum(*rows.columns)).first()[0])}
+        editions = Journal(self._spark, self._warehouse.checkpoint("seed_editions"))
+        while not (number := editions.last_number()) or editions.read(number) != record:
+            editions.try_write(number + 1, record)
+        return number
+
     def _publish(self, name: str) -> str:
         """The catalog name of a table, which is registered first if the catalog lacks it."""
         table = self.facts if name == FACT else self.dimensions[name]
@@ -104,26 +117,28 @@ class IncrementalStar:
                 history = dim.users_from_activity(scratch.materialize(theirs(self._activity.read())))
                 table.replace(swap(table.read(), history), progress)
 
-    def _update_dimension(self, name: str, head: Snapshot, inputs: StarInputs) -> None:
-        table = self.dimensions[name]
+    def _update_dimension(self, name: str, head: Snapshot, inputs: StarInputs, edition: int) -> None:
+        """A table that already reflects its inputs ignores the replacement."""
+        table, progress = self.dimensions[name], {_LISTENS: head.version, _SEEDS: edition}
         done = _progress_of(table)
         if name == dim.USERS:
             self._merge_users(head)
         elif name == dim.DATETIME:
             table.replace(inputs.dimension(name), {_RUN_DATE: inputs.run_date.toordinal()})
-        elif not done:
-            table.replace(inputs.dimension(name), {_LISTENS: head.version})
-        elif name in (dim.LOCATION, dim.USER_AGENTS):
-            backlog, _ = self._backlog(head, done)
-            offered = StarInputs(backlog, inputs.songs, inputs.state_codes, inputs.run_date).dimension(name)
-            table.replace(table.read().unionByName(offered.exceptAll(table.read())), {_LISTENS: head.version})
-
-    def _stale_fact_days(self, head: Snapshot, built_from: Progress, run_date: date) -> set[Partition]:
+        elif name in (dim.ARTISTS, dim.SONGS):
+            table.replace(inputs.dimension(name), {_SEEDS: edition})
+        elif done.get(_SEEDS) != edition:
+            table.replace(inputs.dimension(name), progress)
+        else:
+            offered = replace(inputs, listens=self._backlog(head, done)[0]).dimension(name)
+            table.replace(table.read().unionByName(offered.exceptAll(table.read())), progress)
+
+    def _stale_fact_days(self, head: Snapshot, built_from: Progress, wanted: Progress) -> set[Partition]:
         """The days with new listens, and those whose older listens now match other dimension rows."""
-        if not built_from:
+        if built_from.get(_SEEDS) != wanted[_SEEDS]:
             return {folder.partition for folder in head.folders}
         backlog, days = self._backlog(head, built_from)
-        new_in_calendar = range(built_from[_RUN_DATE] + 1, run_date.toordinal() + 1)
+        new_in_calendar = range(built_from[_RUN_DATE] + 1, wanted[_RUN_DATE] + 1)
         return (
             days
             | {date.fromordinal(day).isoformat() for day in new_in_calendar}
@@ -162,7 +177,8 @@ def refresh_from_lake(
         model = IncrementalStar(warehouse)
         new_listens = stream_parquet(warehouse.spark, listens_folder, schemas.staging_schema(schemas.LISTENS))
         sinks.await_streams([sinks.write_batches(new_listens, model.add, warehouse.checkpoint("refresh"))])
-        model.refresh(warehouse.read(seeds.SONGS), state_codes, run_date or clock.utc_now().date())
+        codes = seeds.load_state_codes(warehouse, state_codes)
+        model.refresh(warehouse.read(seeds.SONGS), codes, run_date or clock.utc_now().date())
 
 
 def _progress_of(table: VersionedTable) -> Progress:

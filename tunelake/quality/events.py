@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunelake.functions import clock
 from tunelake.functions.events import PLAY_PAGE, SONG
+from tunelake.functions.keys import content_sum
 from tunelake.operators.combine import stack
 
 
@@ -27,6 +28,24 @@ def reconcile_plays(listens: DataFrame, page_views: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
+    """Per day, the rows that each stage of a flow holds, and whether all of them hold the same ones.
+
+    The stages must have the same columns. Their rows are compared by a sum of hashes, which depends on
+    neither order nor partitioning, so only one row per day and task is shuffled.
+    """
+
+    def totals(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy(clock.day_of("ts").alias("event_day"))
+        return days.agg(F.count("*").alias("rows"), content_sum(*rows.columns).alias("content"))
+
+    counts = (F.sum(F.when(F.col("stage") == name, F.col("rows")).otherwise(0)).alias(name) for name in stages)
+    summary = F.struct("rows", "content")
+    identical = (F.count("*") == len(stages)) & (F.min(summary) == F.max(summary))
+    days = stack({name: totals(rows) for name, rows in stages.items()}, "stage").groupBy("event_day")
+    return days.agg(*counts, identical.alias("identical"))
+
+
 def _cell(position: int, column: T.StructField) -> Column:
     """A value in the one of three slots that keeps it apart from all others without formatting it."""
     value, kind = F.col(column.name), column.dataType
@@ -68,17 +87,20 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.005
     A first pass finds candidates with a fixed number of counters per column, and a second counts only
     those. Neither shuffles more than a few hundred values per task.
     """
-    total = rows.count()
-    candidates = rows.freqItems(list(columns), min_share / 2).first()
-
-    def cell(name: str, values: list) -> Column:
-        value = F.when(F.col(name).isin([v for v in values if v is not None]), F.col(name).cast("string"))
-        return F.struct(F.lit(name).alias("column_name"), value.alias("key_value"))
-
+    identity = ["column_name", "key_value"]
+    frequent = rows.freqItems(list(columns), min_share / 2).toDF(*columns)
+    candidates = (
+        frequent.select([F.col(name).cast("array<string>") for name in columns])
+        .unpivot([], list(columns), "column_name", "candidates")
+        .select("column_name", F.explode("candidates").alias("key_value"), F.lit(True).alias("is_candidate"))
+    )
+    cells = rows.select([F.col(name).cast("string") for name in columns]).unpivot([], list(columns), *identity)
+    # A column has at most 2 / min_share candidates. Its other values are counted together, as null.
     return (
-        rows.select(F.inline(F.array(*map(cell, columns, candidates))))
-        .where(F.col("key_value").isNotNull())
-        .groupBy("column_name", "key_value")
+        cells.join(F.broadcast(candidates), identity, "left")
+        .groupBy("column_name", F.when(F.col("is_candidate"), F.col("key_value")).alias("key_value"))
         .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") / max(total, 1) >= min_share)
+        .withColumn("all_rows", F.sum("estimated_rows").over(Window.partitionBy("column_name")))
+        .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") / F.col("all_rows") >= min_share))
+        .drop("all_rows")
     )

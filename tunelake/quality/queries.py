@@ -9,9 +9,12 @@ from tunelake.operators.combine import stack
 from tunelake.plans.facts import fact_streams
 from tunelake.plans.queries import dim_users, listens_and_dimensions
 from tunelake.quality import catalogue, events, messages, star
-from tunelake.sources import seeds, sinks
+from tunelake.sources import seeds, sinks, staging
 from tunelake.sources.datasets import read_table
 from tunelake.sources.topics import PARTITION, exported_broker
+from tunelake.sources.warehouse import Warehouse
+from tunelake.streaming.normalize import normalize_events
+from tunelake.streaming.queries import ingested_lake
 
 
 def check_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,22 @@ def reconcile_listens_with_page_views(spark: SparkSession, data_dir: str) -> Dat
     return events.reconcile_plays(*(read_table(spark, data_dir, t) for t in (schemas.LISTENS, schemas.PAGE_VIEWS)))
 
 
+def reconcile_broker_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and day, whether the ingest and the load delivered exactly the events that the broker holds."""
+    broker, lake = exported_broker(data_dir), ingested_lake(spark, data_dir)
+    staged = staging.load_events(Warehouse.fresh(spark, "staging"), lake.folders())
+
+    def reconcile(topic: str) -> DataFrame:
+        stages = {
+            "on_broker": normalize_events(broker.read(spark, [topic]), topic),
+            "in_lake": lake.read(topic),
+            "in_staging": staged[topic],
+        }
+        return events.reconcile_stages({name: staging.as_staged(rows, topic) for name, rows in stages.items()})
+
+    return stack({topic: reconcile(topic) for topic in schemas.EVENTS}, "topic")
+
+
 def profile_event_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the three event tables."""
     profiles = {name: events.profile_columns(read_table(spark, data_dir, name)) for name in schemas.EVENTS}
@@ -70,6 +89,11 @@ def audit_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.audit_user_history(dim_users(spark, data_dir))
 
 
+def audit_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states that listens name and the lookup lacks, and the code each probably means."""
+    return star.audit_state_codes(*(read_table(spark, data_dir, t) for t in (schemas.LISTENS, seeds.STATE_CODES)))
+
+
 def match_unknown_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The played songs that miss the catalogue, and the song each probably means."""
     return catalogue.match_unknown_songs(*(read_table(spark, data_dir, t) for t in (schemas.LISTENS, seeds.SONGS)))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake import workspace
+from tunelake.functions.events import count_listeners, present
+from tunelake.functions.text import fold
 from tunelake.operators.combine import stack
 from tunelake.operators.intervals import overlapping_pairs
 from tunelake.plans import dimensions as dim
@@ -62,3 +64,18 @@ def audit_user_history(users: DataFrame) -> DataFrame:
     return audited.fillna({"overlapping_pairs": 0}).where(
         (F.col("current_versions") != 1) | (F.col("empty_versions") > 0) | (F.col("overlapping_pairs") > 0)
     )
+
+
+def audit_state_codes(listens: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """The states of listens that the lookup doesn't list exactly, which keeps those listens out of the wide view.
+
+    ``likely_code`` is the listed code that differs only in case or outer spaces, if there is one.
+    """
+    unlisted = (
+        listens.where(present("state"))
+        .groupBy("state")
+        .agg(F.count("*").alias("plays"), count_listeners().alias("listeners"))
+        .join(state_codes, F.col("state") == F.col("stateCode"), "left_anti")
+    )
+    lookalikes = state_codes.groupBy(fold("stateCode").alias("folded")).agg(F.min("stateCode").alias("likely_code"))
+    return unlisted.join(lookalikes, fold("state") == F.col("folded"), "left").drop("folded")

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 _TYPES = {
     "binary": T.BinaryType(),
     "boolean": T.BooleanType(),
+    "date": T.DateType(),
     "double": T.DoubleType(),
     "float": T.FloatType(),
     "int": T.IntegerType(),
@@ -28,9 +29,7 @@ PAGE_VIEWS = "page_view_events"
 LOGINS = "auth_events"
 RIDES_TOPIC = "yellow_taxi_ride.json"
 
-MESSAGE = _schema(
-    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp_ntz"
-)
+MESSAGE = _schema("key binary, value binary, topic string, partition int, offset long, timestamp timestamp_ntz")
 
 # The JSON fields of each event topic, spelled as its producers spell them. Names are case-sensitive.
 EVENTS = {
@@ -65,6 +64,15 @@ SONG = _schema(
 
 STATE_CODE = _schema("stateCode string, stateName string")
 
+CSV_LINE = _schema("line_id long, file_name string, line string")
+
+SNAPSHOT = _schema("snapshot_id long, table_name string, parent_id long, committed_at timestamp_ntz, operation string")
+
+DATA_FILE = _schema(
+    "file_path string, table_name string, event_day date, record_count long, file_size_in_bytes long, "
+    "added_snapshot_id long, deleted_snapshot_id long"
+)
+
 TIME_PARTS = ("year", "month", "hour", "day")
 _NOT_STAGED = {"sessionid", "iteminsession", "zip"}
 
@@ -85,3 +93,10 @@ def staging_schema(topic: str) -> T.StructType:
 
     kept = [field for field in EVENTS[topic] if field.name.lower() not in _NOT_STAGED]
     return T.StructType([T.StructField(field.name, staged_type(field)) for field in kept])
+
+
+def export_schema(topic: str) -> T.StructType:
+    """An event as it is exported for analysis: lower-case names, 64-bit ids and UTC wall-clock time."""
+    types = {"ts": T.TimestampNTZType(), "userid": T.LongType(), "sessionid": T.LongType()}
+    fields = ((field.name.lower(), field.dataType) for field in EVENTS[topic])
+    return T.StructType([T.StructField(name, types.get(name, kind)) for name, kind in fields])

@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tunelake import schemas
 from tunelake.sources import files
 
+TABLES = {
+    **{event: schemas.export_schema(event) for event in schemas.EVENTS},
+    "topic_messages": schemas.MESSAGE,
+    "songs": schemas.SONG,
+    "state_codes": schemas.STATE_CODE,
+    "song_lines": schemas.CSV_LINE,
+    "ride_lines": schemas.CSV_LINE,
+    "table_snapshots": schemas.SNAPSHOT,
+    "table_files": schemas.DATA_FILE,
+}
+
 # Spark forgets files that are a week older than the newest one; a late delivery must still be read.
 _REMEMBER_FILES_FOR = "36500d"
 
@@ -16,7 +28,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, table))
+    """One of the :data:`TABLES`, read by its declared schema."""
+    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, **options: object) -> DataFrame:
@@ -25,9 +38,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, **optio
     ``options`` go to the file source, for example ``maxBytesPerTrigger`` to work off a backlog in steps.
     """
     if files.is_file(spark, path):
-        # The file source takes folders and patterns only, so name the file by a pattern.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder or '.'}/{{{name}}}"
+        # The file source takes folders and patterns only.
+        path = files.as_pattern(path)
     defaults = {
         "recursiveFileLookup": True,
         "pathGlobFilter": "*.parquet",
@@ -38,5 +50,5 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, **optio
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, **options: object) -> DataFrame:
-    schema = read_table(spark, data_dir, table).schema
-    return stream_parquet(spark, table_path(data_dir, table), schema, **options)
+    """One of the :data:`TABLES` as a stream of its files."""
+    return stream_parquet(spark, table_path(data_dir, table), TABLES[table], **options)

@@ -72,8 +72,19 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     system.delete(location, True)
 
 
+def as_pattern(path: str) -> str:
+    """A pattern that matches only ``path``, for readers that treat a plain path in a special way."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return f"{folder or '.'}/{{{name}}}"
+
+
 def list_files(spark: SparkSession, *prefixes: str, pattern: str = "*.parquet") -> DataFrame:
-    """``path``, ``bytes`` and ``modified_at`` of the data files below the prefixes. No content is read."""
+    """``path``, ``bytes`` and ``modified_at`` of the data files below the prefixes. No content is read.
+
+    Files of a stream's unfinished batches are listed too, which Spark would hide if given the plain path.
+    """
+    if len(prefixes) == 1 and exists(spark, f"{prefixes[0]}/_spark_metadata"):
+        prefixes = (as_pattern(prefixes[0]),)
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
     return reader.load(list(prefixes)).select(
         "path", F.col("length").alias("bytes"), F.col("modificationTime").alias("modified_at")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake import schemas, workspace
+from tunelake.sources.datasets import stream_parquet
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,17 @@ class Lake:
     def folder(self, topic: str) -> str:
         return f"{self.root}/{topic}"
 
+    def folders(self) -> dict[str, str]:
+        """The folder of each event topic."""
+        return {topic: self.folder(topic) for topic in schemas.EVENTS}
+
     def checkpoint(self, topic: str) -> str:
         return f"{self.checkpoint_root}/{topic}"
 
     def read(self, topic: str) -> DataFrame:
         """A topic's committed events. Spark follows the sink's log and skips files of unfinished batches."""
         return self.spark.read.load(self.folder(topic), self.file_format, schemas.lake_schema(topic))
+
+    def stream(self, topic: str) -> DataFrame:
+        """A topic's events as the ingest commits them to a Parquet lake, in the shape that reports read."""
+        return stream_parquet(self.spark, self.folder(topic), schemas.export_schema(topic))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,8 +58,9 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
 def set_rejects_aside(warehouse: Warehouse, table: str, parsed: DataFrame) -> DataFrame:
     """Store and report the lines that have a ``problem``; return the others."""
     rejected = parsed.where(F.col("problem").isNotNull()).select(*LINE_COLUMNS, "problem")
-    count = warehouse.store(table, rejected).count()
-    workspace.report(warehouse.spark, table, {"rejected_lines": count, "table": warehouse.name(table)})
+    counted = Observation()
+    warehouse.store(table, rejected.observe(counted, F.count("*").alias("rejected_lines")))
+    workspace.report(warehouse.spark, table, {"rejected_lines": 0, **counted.get, "table": warehouse.name(table)})
     return parsed.where(F.col("problem").isNull())
 
 

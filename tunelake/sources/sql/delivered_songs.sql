@@ -18,5 +18,6 @@ FROM fields
 WHERE f[1] IS DISTINCT FROM 'song_id'
   AND list_bool_and([x IS NULL OR isfinite(TRY_CAST(x AS DOUBLE)) IS TRUE FOR x IN f[6:8] || f[10:13]])
   AND list_bool_and([
-      x IS NULL OR (x ~ '\s*[+-]?\d+\s*' AND TRY_CAST(x AS INT) IS NOT NULL) FOR x IN [f[9], f[14]]
+      x IS NULL OR (regexp_full_match(x, '\s*[+-]?\d+\s*') AND TRY_CAST(x AS INT) IS NOT NULL)
+      FOR x IN [f[9], f[14]]
   ])

@@ -7,5 +7,5 @@ SELECT 'yellow_taxi_ride.json' AS topic, TRY_CAST(f[1] AS INT) AS key_vendorId,
 FROM (SELECT string_split(line, ',') AS f FROM ride_lines)
 WHERE isfinite(trip_distance) AND isfinite(total_amount)
   AND list_bool_and([
-      TRY_CAST(f[i] AS INT) IS NOT NULL AND f[i] ~ '\s*[+-]?\d+\s*' FOR i IN [1, 4, 8, 9, 10]
+      TRY_CAST(f[i] AS INT) IS NOT NULL AND regexp_full_match(f[i], '\s*[+-]?\d+\s*') FOR i IN [1, 4, 8, 9, 10]
   ])

@@ -258,6 +258,15 @@ class VersionedTable:
         return freed
 
 
+def read_commits(spark: SparkSession, roots: str) -> DataFrame:
+    """The snapshots of the tables whose roots match a pattern, each with the path of its ``record``."""
+    folders = "array<struct<path: string, partition: string, version: long>>"
+    schema = f"version long, operation string, committed_at string, folders {folders}, removed {folders}"
+    return spark.read.json(f"{roots}/log", schema, pathGlobFilter="*.json", recursiveFileLookup=True).withColumns(
+        {"committed_at": F.col("committed_at").cast("timestamp_ntz"), "record": F.col("_metadata.file_path")}
+    )
+
+
 def _partition_in(folder_name: str) -> Partition:
     value = unquote(folder_name.partition("=")[2])
     return None if value == NULL_FOLDER else value

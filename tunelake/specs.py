@@ -19,3 +19,8 @@ def sql_for(name: str) -> str:
         raise KeyError(f"No SQL statement is called {name!r}.")
     text = path.read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{sql_for(used.group(1))})", text)
+
+
+def statement_names() -> set[str]:
+    """The names of all statements."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}

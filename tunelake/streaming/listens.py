@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake import workspace
+from tunelake import schemas, workspace
 from tunelake.functions.text import strip_marks
 from tunelake.operators.combine import join_null_safe
 from tunelake.operators.ranking import first_per_group
@@ -20,19 +19,19 @@ from tunelake.streaming.live import LiveTable
 ENRICHED_LISTENS = "enriched_listens"
 
 
-class DistinctEvents(LiveTable):
-    """Every event once, however long after the original a replay arrives.
+class DistinctListens(LiveTable):
+    """Every listen once, however long after the original a replay arrives.
 
     Events have no id, so all columns are compared. A replay has its original's time, so a batch is checked
     only against the stored days that it touches, and no state store has to hold a copy of every event.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.table = self.open_table("events", schema, by_day("ts"))
+        self.table = self.open_table("listens", schemas.export_schema(schemas.LISTENS), by_day("ts"))
 
-    def prepare(self, events: DataFrame) -> DataFrame:
-        return events
+    def prepare(self, listens: DataFrame) -> DataFrame:
+        return listens
 
     def apply(self, batch: DataFrame, progress: Progress, keep: workspace.Keep) -> None:
         seen = self.table.read(self.table.partitions_of(batch))

@@ -13,7 +13,7 @@ from tunelake.sources.topics import EARLIEST, exported_broker
 from tunelake.sources.warehouse import Warehouse
 from tunelake.streaming import ingest
 from tunelake.streaming.lateness import LateMessages
-from tunelake.streaming.listens import ENRICHED_LISTENS, DistinctEvents, start_enrichment
+from tunelake.streaming.listens import ENRICHED_LISTENS, DistinctListens, start_enrichment
 from tunelake.streaming.live import LiveTable
 from tunelake.streaming.summaries import HourlyPlays, TrendingSongs
 from tunelake.streaming.users import CurrentUsers, FirstListenAfterLogin, LevelChanges, ListeningSessions
@@ -56,8 +56,7 @@ def stream_rides_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listen once, without its replays."""
-    listens = stream_table(spark, data_dir, schemas.LISTENS)
-    return DistinctEvents(spark, workspace.new_folder(spark, "live"), listens.schema).catch_up(listens)
+    return _follow_listens(spark, data_dir, DistinctListens)
 
 
 def stream_enrich_listens(spark: SparkSession, data_dir: str) -> DataFrame:
