@@ -14,7 +14,7 @@ from pathlib import Path
 
 from pyspark.sql import types as T
 
-from tests.support import at, export_schema, message, millis, write_parquet
+from tests.support import at, message, millis, write_parquet
 from tunelake import schemas
 
 # Midnights, a year's end, the cutoffs of the jobs, and an hour that New York's clocks skip.
@@ -46,25 +46,6 @@ BROKEN_PAYLOADS = [
 ]
 WRONG_VALUES = ["12", "", 2**31, -(2**31), 1.5, True, None, [1], {"a": 1}]
 
-LINE = T.StructType().add("line_id", T.LongType()).add("file_name", T.StringType()).add("line", T.StringType())
-SNAPSHOT = (
-    T.StructType()
-    .add("snapshot_id", T.LongType())
-    .add("table_name", T.StringType())
-    .add("parent_id", T.LongType())
-    .add("committed_at", T.TimestampNTZType())
-    .add("operation", T.StringType())
-)
-DATA_FILE = (
-    T.StructType()
-    .add("file_path", T.StringType())
-    .add("table_name", T.StringType())
-    .add("event_day", T.DateType())
-    .add("record_count", T.LongType())
-    .add("file_size_in_bytes", T.LongType())
-    .add("added_snapshot_id", T.LongType())
-    .add("deleted_snapshot_id", T.LongType())
-)
 STATE_CODE = T.StructType().add("statecode", T.StringType()).add("statename", T.StringType())
 STATE_CODES = [("AA", "Alder"), ("BB", 'Birch, "Old"'), ("CC", "Alder"), ("DC ", "Dögwood "), ("NA", "Nutmeg"), ("", "")]
 
@@ -194,14 +175,14 @@ def write_awkward_tables(folder: Path, seed: int = 1, rows: int | None = None) -
     rides = [[1, "t", "t", 2, 1.5, 1, "N", 10, 20, 1, 7.0, 0, 0, 0, 0, 0, 9.15, 0] for _ in range(80)]
     snapshots, files = _commit_log(rng)
     tables = {
-        **{name: (events(rng, 500), export_schema(name)) for name in schemas.EVENTS},
+        **{name: (events(rng, 500), schemas.export_schema(name)) for name in schemas.EVENTS},
         "songs": (songs(rng, 60), schemas.SONG),
         "state_codes": (STATE_CODES, STATE_CODE),
         "topic_messages": (messages(rng, 700), schemas.MESSAGE),
-        "song_lines": (_lines(rng, ",".join(schemas.SONG.names), delivered), LINE),
-        "ride_lines": (_lines(rng, "vendor_id,pickup_at", rides), LINE),
-        "table_snapshots": (snapshots, SNAPSHOT),
-        "table_files": (files, DATA_FILE),
+        "song_lines": (_lines(rng, ",".join(schemas.SONG.names), delivered), schemas.CSV_LINE),
+        "ride_lines": (_lines(rng, "vendor_id,pickup_at", rides), schemas.CSV_LINE),
+        "table_snapshots": (snapshots, schemas.SNAPSHOT),
+        "table_files": (files, schemas.DATA_FILE),
     }
     for name, (content, schema) in tables.items():
         write_parquet(folder / f"{name}.parquet", content[:rows], schema)

@@ -1,11 +1,16 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
 from tests.support import start_test_session
+from tunelake import workspace
+from tunelake.sources.warehouse import Warehouse
+
+_CASES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
@@ -14,18 +19,40 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def export_dir() -> str:
-    """A small export of realistic tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def exports(tmp_path_factory) -> dict[str, str]:
+    """Folders of tables: realistic ones in two sizes, ones made of boundary cases, and empty ones."""
+    return {
+        "small": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
+        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": write_awkward_tables(tmp_path_factory.mktemp("empty"), rows=0),
+    }
 
 
-@pytest.fixture(scope="session")
-def large_export_dir() -> str:
-    """An export with enough users to measure models on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"), workspace.unique_name("test"))
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    """Tables that consist almost entirely of ties, nulls, repeats and boundary cases."""
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def _started_cases():
+    pool = ThreadPoolExecutor(_CASES_AT_ONCE)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, _started_cases):
+    """Returns ``work(**parameters)`` of this test case, and starts it for the test's other selected cases too.
+
+    Jobs on small inputs mostly wait for the scheduler, so running several at once saves most of the time.
+    """
+    pool, started = _started_cases
+
+    def result_of(work):
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(work, **case.callspec.params)
+        return started[request.node].result()
+
+    return result_of

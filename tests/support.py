@@ -4,33 +4,39 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tunelake import schemas
 from tunelake.functions.clock import EPOCH, MILLISECOND, naive_utc
+from tunelake.session import get_session
+from tunelake.sources.versioned import VersionedTable
+
+LISTEN = schemas.export_schema(schemas.LISTENS)
 
 
 def start_test_session(folder: Path) -> SparkSession:
     """The session's zone is deliberately not UTC and has daylight saving, since no result may depend on it."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.driver.memory": "4g",
-        "spark.ui.enabled": "false",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = get_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -43,16 +49,6 @@ def millis(moment: datetime | str) -> int:
     return ((at(moment) if isinstance(moment, str) else moment) - EPOCH) // MILLISECOND
 
 
-def export_schema(event: str) -> T.StructType:
-    """An event table as it is exported: lower-case names, 64-bit ids and wall-clock times."""
-    types = {"ts": T.TimestampNTZType(), "userid": T.LongType(), "sessionid": T.LongType()}
-    fields = ((field.name.lower(), field.dataType) for field in schemas.EVENTS[event])
-    return T.StructType([T.StructField(name, types.get(name, kind)) for name, kind in fields])
-
-
-LISTEN = export_schema(schemas.LISTENS)
-
-
 def _arrow(rows: Iterable[Sequence | dict], schema: T.StructType) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -86,7 +82,7 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
@@ -119,3 +115,15 @@ def plan_of(rows: DataFrame) -> str:
 
 def parquet_files(folder: str | Path) -> set[Path]:
     return set(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_at_commit(table: VersionedTable) -> Iterator[None]:
+    """The block must fail after it has written files for ``table``, just before it commits them."""
+    with mock.patch.object(table.journal, "try_write", side_effect=Stopped("stopped here")):
+        with pytest.raises(Exception, match="stopped here"):
+            yield
