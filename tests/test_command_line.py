@@ -132,3 +132,9 @@ def test_jobs_on_the_broker(spark, run, tmp_path):
 def test_a_query_is_saved_whole(spark, run, exports, tmp_path):
     run("query", "plan_snapshot_expiry", exports["awkward"], "--output", tmp_path / "plan")
     assert spark.read.parquet(str(tmp_path / "plan")).count() == 40
+
+
+def test_every_query_says_what_it_returns(capsys):
+    main(["queries"], {})
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) > 80 and all(line.endswith(".") for line in lines)

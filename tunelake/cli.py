@@ -285,6 +285,11 @@ def _query(spark, settings, args):
     return _saved_or_shown(named_queries()[args.name](spark, args.data_dir), args)
 
 
+def _describe_queries() -> None:
+    for name, query in named_queries().items():
+        print(f"{name:36}{query.__doc__}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tunelake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -292,6 +297,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.job.__doc__, description=command.job.__doc__)
         for flag, options in command.arguments:
             subparser.add_argument(flag, **options)
+    commands.add_parser("queries", help="List the names that the query command takes.")
     return parser
 
 
@@ -299,6 +305,8 @@ def main(argv: Sequence[str] | None = None, env: Mapping[str, str] = os.environ)
     """Check arguments and settings first, and only then start Spark."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.command == "queries":
+        return _describe_queries()
     command = COMMANDS[args.command]
     try:
         settings = Settings.from_env(env)
