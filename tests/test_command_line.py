@@ -103,6 +103,7 @@ def test_jobs_on_the_lake(run, tmp_path):
     run("load-staging")
     assert run.table(schemas.LOGINS).count() == 1
     run("follow", "current_users", "hourly_plays", "--once")
+    run("compact-live", "current_users")
     assert "Alba" in run("show-live", "current_users")
     assert "2025-01-13 10:00:00" in run("show-live", "hourly_plays")
 

@@ -1,4 +1,4 @@
-"""Arrival order, batch boundaries, failures and restarts don't change a live table's final rows."""
+"""Arrival order, batch boundaries, failures, restarts and compaction don't change a live table's final rows."""
 
 from __future__ import annotations
 
@@ -58,6 +58,9 @@ def test_final_rows_after_shuffled_batches_a_failure_and_restarts(spark, exports
                 with stopped_at_commit(getattr(live, committed_last)):
                     live.catch_up(*streams())
             live.catch_up(*streams())
+            live.compact(min_folders=2)
+        partitions = [folder.partition for folder in live.table.snapshot().folders]
+        assert len(partitions) == len(set(partitions))
         return live.read().toArrow()
 
     assert_same_rows(side_by_side(run), run_sql(exports["awkward"], sql_for(name)))

@@ -19,6 +19,7 @@ from tunelake.operators.cooccurrence import top_partners
 from tunelake.operators.fuzzy import join_within_edits
 from tunelake.operators.markov import reach_probability
 from tunelake.operators.minhash import similar_sets
+from tunelake.operators.products import top_products
 from tunelake.operators.tiles import tiled_pairs
 
 START = at("2024-03-10 00:00")
@@ -168,6 +169,20 @@ def test_top_partners_are_exact_however_many_baskets_are_long(spark, long_basket
     assert_same_rows(top_partners(as_members(spark, baskets), 3, long_basket=10), expected)
 
 
+@pytest.mark.parametrize("block", [1000, 25])
+def test_top_products_are_exact_in_one_block_and_in_several(spark, block):
+    rng = np.random.default_rng(16)
+    queries, items = rng.normal(size=(30, 3)), rng.normal(size=(90, 3)) * rng.exponential(size=(90, 1))
+    barred = rng.random((30, 90)) < 0.3
+    barred[0], barred[1] = True, np.arange(90) >= 2
+    scores = np.where(barred, -np.inf, queries @ items.T)
+    ranked = [(q, i, scores[q, i], n) for q in range(30) for n, i in enumerate(np.argsort(-scores[q])[:4], start=1)]
+
+    sides = (frame(spark, enumerate(side.tolist()), "id int, vector array<double>") for side in (queries, items))
+    found = top_products(*sides, frame(spark, np.argwhere(barred).tolist(), "query int, item int"), 4, block)
+    assert_same_rows(found, [row for row in ranked if np.isfinite(row[2])])
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(14).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(200, 260)), (900, 900)]

@@ -69,6 +69,5 @@ def listeners_by_period(sketches: DataFrame) -> DataFrame:
 def audience_overlap(listens: DataFrame, threshold: float = 0.25, min_listeners: int = 5) -> DataFrame:
     """Pairs of artists whose audiences overlap by an estimated ``threshold`` of their union or more."""
     fans = listens.where(known_user() & present("artist")).select("artist", "userid").distinct()
-    established = fans.groupBy("artist").count().where(F.col("count") >= min_listeners)
-    members = fans.join(established.select("artist"), "artist").toDF("item", "member")
-    return similar_sets(members, threshold).toDF("artist_a", "artist_b", "listeners_a", "listeners_b", "overlap")
+    pairs = similar_sets(fans.toDF("item", "member"), threshold, min_listeners)
+    return pairs.toDF("artist_a", "artist_b", "listeners_a", "listeners_b", "overlap")

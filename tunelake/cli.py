@@ -70,6 +70,7 @@ _STRICT = _arg("--strict", action="store_true", help="fail on song text that can
 _STATE_CODES = _arg("state_codes", help="CSV file of state codes")
 _RUN_DATE = _arg("--run-date", type=date.fromisoformat, help="last day of the calendar (default: today)")
 _NOW = _arg("--now", type=datetime.fromisoformat, help="UTC time to act as of (default: now)")
+_LIVE_TABLE = _arg("table", choices=[*jobs.FROM_LAKE, jobs.LATE_MESSAGES])
 _OUTPUT = _arg("--output", help="a new folder for the whole result as Parquet")
 
 
@@ -137,12 +138,18 @@ def _watch_lateness(spark, settings, args):
     sinks.await_streams([jobs.watch_lateness(settings.open_warehouse(spark), settings.open_broker(), args.every)])
 
 
-@_command("show-live", "warehouse", _arg("table", choices=[*jobs.FROM_LAKE, jobs.LATE_MESSAGES]))
+@_command("show-live", "warehouse", _LIVE_TABLE)
 def _show_live(spark, settings, args):
     """Show a live table as of its last finished batch."""
     return jobs.open_live_table(settings.open_warehouse(spark), args.table).read()
 
 
+@_command("compact-live", "warehouse", _LIVE_TABLE)
+def _compact_live(spark, settings, args):
+    """Merge the small files that the batches of a live table leave."""
+    jobs.open_live_table(settings.open_warehouse(spark), args.table).compact()
+
+
 @_command("enrich", "lake warehouse", *_trigger(ingest.LAKE_TRIGGER))
 def _enrich(spark, settings, args):
     """Append the lake's listens to a table, with catalogue ids and state names from the loaded seeds."""
@@ -286,8 +293,7 @@ def _query(spark, settings, args):
 
 
 def _describe_queries() -> None:
-    for name, query in named_queries().items():
-        print(f"{name:36}{query.__doc__}")
+    print("\n".join(f"{name:36}{query.__doc__}" for name, query in named_queries().items()))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -66,10 +66,9 @@ def factorize(entries: DataFrame, rank: int, iterations: int, nonnegative: bool
     """Vectors (``id``, ``vector``) for the ``row`` and the ``column`` ids of a sparse matrix of ``strength``.
 
     Uses alternating least squares for implicit feedback (Hu, Koren and Volinsky 2008). Both sets of vectors
-    stay distributed, and the number of blocks grows with the matrix.
+    stay distributed, and the number of blocks grows with the matrix. ``entries`` is read twice.
     """
     spark = entries.sparkSession
-    entries = workspace.materialize(entries.select("row", "column", "strength"))
     count = entries.count()
     if not count:
         nothing = entries.select(F.col("row").alias("id"), F.lit(None).cast("array<float>").alias("vector"))
@@ -90,8 +89,3 @@ def factorize(entries: DataFrame, rank: int, iterations: int, nonnegative: bool
     )
     model = als.setNumBlocks(blocks).fit(entries)
     return tuple(workspace.materialize(side.toDF("id", "vector")) for side in (model.userFactors, model.itemFactors))
-
-
-def dot(left: str, right: str, rank: int) -> Column:
-    """The dot product of two array columns, spelled out so that it is compiled."""
-    return reduce(add, (F.col(left)[i].cast("double") * F.col(right)[i] for i in range(rank)))

@@ -10,74 +10,41 @@ from pyspark.sql import functions as F
 from tunelake import workspace
 from tunelake.functions import clock
 from tunelake.functions.events import SONG, known_user, present
-from tunelake.learning.common import Learned, dot, factorize
+from tunelake.learning.common import Learned, factorize
 from tunelake.operators.combine import stack
-from tunelake.operators.ordered import with_dense_ids, with_position
+from tunelake.operators.ordered import with_dense_ids, with_rank
+from tunelake.operators.products import top_products
 from tunelake.operators.ranking import top_per_group
 
-_TASTES_PER_USER = 3
-_SONGS_PER_TASTE = 60
+_PAIR = ["row", "column"]
 
 
 def recommend_songs(listens: DataFrame, cutoff: datetime, size: int = 10, tastes: int = 12) -> Learned:
     """``size`` unheard songs for every user with listens before ``cutoff``. Later listens only count hits.
 
-    Users and songs become mixtures of ``tastes``. A user is scored not against the whole catalogue but
-    against the leading songs of their strongest tastes and the most popular songs that are new to them.
-    The latter are also the baseline, and guarantee a full list even for someone who has heard nearly all.
+    Users and songs become mixtures of ``tastes``, and a user gets the songs of the whole history that suit
+    their mixture best. The baseline offers the songs with the most listeners instead.
     """
     usable = listens.where(known_user() & present("ts", *SONG))
     is_history = F.col("ts") < clock.at(cutoff)
     history = workspace.materialize(usable.where(is_history).groupBy("userid", *SONG).count())
     users = history.groupBy("userid").agg(F.count("*").alias("heard"))
     users = workspace.materialize(with_dense_ids(users, ["userid"], "row"))
-    songs = workspace.materialize(_by_popularity(history))
-    heard = history.join(users, "userid").join(songs, list(SONG))
-    heard = workspace.materialize(heard.select("row", "column", F.log1p("count").alias("strength")))
+    songs = history.groupBy(*SONG).agg(F.count("*").alias("listeners"))
+    songs = workspace.materialize(with_rank(songs, [F.desc("listeners"), *SONG], "column"))
 
-    def unheard(pairs: DataFrame) -> DataFrame:
-        return pairs.join(heard, ["row", "column"], "left_anti")
+    def numbered(plays: DataFrame) -> DataFrame:
+        return plays.join(users, "userid").join(songs, list(SONG))
 
-    # Of the `heard + size` most popular songs, at least `size` are new to the user.
-    depth = F.least(F.col("heard") + size, F.lit(songs.count())).cast("int")
-    popular = unheard(users.select("row", F.explode(F.sequence(F.lit(0), depth - 1)).alias("column")))
-    baseline = workspace.materialize(top_per_group(popular, ["row"], ["column"], size).drop("position"))
-
-    user_vectors, song_vectors = factorize(heard, tastes, iterations=8, nonnegative=True)
-    scored = (
-        unheard(_taste_candidates(user_vectors, song_vectors))
-        .unionByName(baseline)
-        .distinct()
-        .join(user_vectors.toDF("row", "taste"), "row")
-        .join(song_vectors.toDF("column", "appeal"), "column")
-        .select("row", "column", dot("taste", "appeal", tastes).alias("score"))
-    )
-
-    def named(pairs: DataFrame) -> DataFrame:
-        return pairs.join(users, "row").join(songs, "column")
-
-    best = named(top_per_group(scored, ["row"], [F.desc("score"), "column"], size))
-    best = workspace.materialize(best.select("userid", "position", *SONG, "score"))
-    offers = stack({"model_hits": best, "baseline_hits": named(baseline)}, "source")
-    hits = offers.join(usable.where(~is_history).select("userid", *SONG).distinct(), ["userid", *SONG])
-    return Learned(best, {"model_hits": 0, "baseline_hits": 0, **dict(hits.groupBy("source").count().collect())})
+    heard = workspace.materialize(numbered(history).select(*_PAIR, F.log1p("count").alias("strength")))
+    vectors = factorize(heard, tastes, iterations=8, nonnegative=True)
+    best = top_products(*vectors, heard.select(_PAIR), size).toDF(*_PAIR, "score", "position")
 
+    # Of the `heard + size` most popular songs, at least `size` are new to the user.
+    popular = users.select("row", F.explode(F.sequence(F.lit(0), F.col("heard") + size - 1)).alias("column"))
+    baseline = top_per_group(popular.join(heard, _PAIR, "left_anti"), ["row"], ["column"], size)
+    played_later = numbered(usable.where(~is_history).select("userid", *SONG).distinct())
+    hits = stack({"model_hits": best, "baseline_hits": baseline}, "source").join(played_later, _PAIR, "left_semi")
 
-def _by_popularity(history: DataFrame) -> DataFrame:
-    """Songs numbered from 0 in ``column`` by listeners descending, then by name."""
-    ranked = history.groupBy(*SONG).count().orderBy(F.desc("count"), *SONG)
-    # Sorted rows get ascending but gappy ids, which are stored and then counted off slice by slice.
-    ranked = workspace.materialize(ranked.select(*SONG, F.monotonically_increasing_id().alias("order")))
-    numbered = with_position(ranked, [], ["order"], F.shiftright("order", 20), "column")
-    return numbered.select(*SONG, F.col("column").cast("int"))
-
-
-def _taste_candidates(user_vectors: DataFrame, song_vectors: DataFrame) -> DataFrame:
-    def weights(vectors: DataFrame, name: str) -> DataFrame:
-        spread = vectors.select(F.col("id").alias(name), F.posexplode("vector").alias("taste", "weight"))
-        return spread.where(F.col("weight") > 0)
-
-    strongest = top_per_group(weights(user_vectors, "row"), ["row"], [F.desc("weight"), "taste"], _TASTES_PER_USER)
-    leading = top_per_group(weights(song_vectors, "column"), ["taste"], [F.desc("weight"), "column"], _SONGS_PER_TASTE)
-    # At most `_SONGS_PER_TASTE` rows per taste, whatever the size of the catalogue.
-    return strongest.join(F.broadcast(leading.select("taste", "column")), "taste").select("row", "column")
+    rows = best.join(users, "row").join(songs, "column").select("userid", "position", *SONG, "score")
+    return Learned(rows, {"model_hits": 0, "baseline_hits": 0, **dict(hits.groupBy("source").count().collect())})

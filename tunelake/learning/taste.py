@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tunelake import workspace
 from tunelake.analytics.songs import nearby_plays
 from tunelake.functions.events import SONG, present
-from tunelake.learning.common import Learned, dot, factorize
+from tunelake.functions.vectors import dot, length
+from tunelake.learning.common import Learned, factorize
 from tunelake.operators.communities import find_communities
 from tunelake.operators.ordered import with_dense_ids
 from tunelake.operators.ranking import top
@@ -42,8 +43,8 @@ def song_embeddings(listens: DataFrame, dimensions: int = 16) -> DataFrame:
         ids.join(artists, "artist").select("row", "column", F.lit(1.0).alias("strength"))
     )
 
-    vectors, _ = factorize(entries, dimensions, iterations=6)
-    measured = vectors.toDF("row", "vector").withColumn("norm", F.sqrt(dot("vector", "vector", dimensions)))
+    vectors, _ = factorize(workspace.materialize(entries), dimensions, iterations=6)
+    measured = vectors.toDF("row", "vector").withColumn("norm", length("vector"))
     unit = F.transform("vector", lambda x: F.coalesce(F.try_divide(x, F.col("norm")), x).cast("float"))
     return songs.join(measured, "row").select(*SONG, "plays", unit.alias("vector"))
 
@@ -54,8 +55,7 @@ def similar_songs(embeddings: DataFrame, artist: str, song: str, size: int = 10)
     seed = embeddings.where(is_seed).first()
     if seed is None:
         raise KeyError(f"There is no vector for {song!r} by {artist!r}.")
-    others = embeddings.where(~is_seed).withColumn("seed", F.lit(seed.vector))
-    scored = others.select(*SONG, dot("vector", "seed", len(seed.vector)).alias("similarity"))
+    scored = embeddings.where(~is_seed).select(*SONG, dot("vector", F.lit(seed.vector)).alias("similarity"))
     return top(scored, [F.desc("similarity"), *SONG], size)
 
 

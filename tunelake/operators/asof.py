@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions import clock
@@ -21,31 +21,47 @@ def join_as_of(
     within: timedelta | None = None,
     ts: str = "ts",
 ) -> DataFrame:
-    """Add the struct ``match`` to each probe: its key's last candidate at or before its time, or null.
+    """Add the struct ``match`` to distinct probes: the key's last candidate at or before their time, or null.
 
     With ``forward`` it is the first one at or after that time, and ``within`` bounds the distance. Among
     candidates of one instant, the smallest in the remaining columns wins. Both sides are merged into one
     timeline and read in a single pass, so no probe is ever paired with more than one candidate.
     """
     details = [column for column in candidates.columns if column not in (*keys, ts)]
-    position = clock.ticks(ts, clock.MICROSECOND) * (-1 if forward else 1)
-
-    candidates = candidates.where(present(*keys, ts))
-    if details:
-        smallest = F.min(F.struct(*details)).alias("_details")
-        candidates = candidates.groupBy(*keys, ts).agg(smallest).select(*keys, ts, "_details.*")
+    position = (clock.ticks(ts, clock.MICROSECOND) * (-1 if forward else 1)).alias("_position")
+    offer = F.struct(position, ts, *details).alias("_offer")
+    offers = candidates.where(present(*keys, ts)).distinct().select(*keys, position, offer)
+    asking = probes.select("*", position)
+    if within is None:
+        answered = _latest_offer(asking, offers, keys)
     else:
-        candidates = candidates.distinct()
-    offers = candidates.select(*keys, ts, F.struct(position.alias("_position"), ts, *details).alias("_offer"))
+        answered = _latest_offer_within(asking, offers, keys, within // clock.MICROSECOND)
+    return answered.select(*probes.columns, F.col("match").dropFields("_position").alias("match"))
+
 
-    timeline = probes.unionByName(offers, allowMissingColumns=True).withColumn("_position", position)
+def _latest_offer(probes: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A match may lie any distance back, so every hour hands its latest offer on to the later ones."""
+    offers = offers.groupBy(*keys, "_position").agg(F.min("_offer").alias("_offer"))
+    timeline = probes.unionByName(offers, allowMissingColumns=True)
     hour = clock.floor_div("_position", clock.HOUR // clock.MICROSECOND)
     answered = with_running(timeline, keys, ["_position"], hour, F.max, {"match": "_offer"})
+    return answered.where(F.col("_offer").isNull())
+
 
-    match = F.col("match").dropFields("_position")
-    if within is not None:
-        match = F.when(F.col("_position") - F.col("match._position") <= within // clock.MICROSECOND, match)
-    return answered.where(F.col("_offer").isNull()).select(*probes.columns, match.alias("match"))
+def _latest_offer_within(probes: DataFrame, offers: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """With periods as long as the reach, a match lies in the probe's own or the one before. It asks in both."""
+    period = clock.floor_div("_position", max(reach, 1))
+    asking = probes.withColumn("_period", F.explode(F.array(period - 1, period)))
+    so_far = Window.partitionBy(*keys, "_period").orderBy("_position", F.desc_nulls_last("_offer"))
+    latest = F.last("_offer", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    in_reach = F.col("_position") - F.col("match._position") <= reach
+    return (
+        asking.unionByName(offers.withColumn("_period", period), allowMissingColumns=True)
+        .withColumn("match", latest)
+        .where(F.col("_offer").isNull())
+        .groupBy(probes.columns)
+        .agg(F.max(F.when(in_reach, F.col("match"))).alias("match"))
+    )
 
 
 def versions_valid_on(

@@ -71,13 +71,13 @@ def _estimated_overlap(left: str, right: str) -> Column:
     return 1 - unequal / (_HASHES * 15 / 16)
 
 
-def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
+def similar_sets(members: DataFrame, threshold: float, min_size: int = 5) -> DataFrame:
     """From distinct ``(item, member)`` rows, the pairs whose estimated Jaccard overlap reaches ``threshold``.
 
-    Returns ``item < other``, their exact ``size`` and ``other_size``, and ``overlap``. Sets need a handful
-    of members each, because pairs that share a single one are not looked for.
+    Returns ``item < other``, their exact ``size`` and ``other_size``, and ``overlap``. Sets below ``min_size``
+    are left out. It must exceed ``1 / threshold``, because pairs that share a single member are not looked for.
     """
-    minima = workspace.materialize(_minima(members))
+    minima = workspace.materialize(_minima(members).where(F.col("size") >= min_size))
     signatures = workspace.materialize(_signatures(minima))
     return (
         tiled_pairs(_buckets(minima))

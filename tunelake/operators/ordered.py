@@ -12,10 +12,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake import workspace
 from tunelake.functions import clock
 
 SLICE = "_slice"
 _ID_BUCKETS = 1024
+_RANK_SLICE_BITS = 20
 
 
 def hourly(ts: str = "ts") -> Column:
@@ -98,6 +100,14 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sl
     return counted.withColumn(name, F.col(name) - 1).drop("_one")
 
 
+def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0 along ``order``, which must have no ties, without a sort in a single task."""
+    # Sorted rows get ascending but gappy ids, which are stored and then counted off slice by slice.
+    marked = workspace.materialize(rows.orderBy(*order).withColumn("_order", F.monotonically_increasing_id()))
+    numbered = with_position(marked, [], ["_order"], F.shiftright("_order", _RANK_SLICE_BITS), name)
+    return numbered.withColumn(name, F.col(name).cast("int")).drop("_order")
+
+
 def with_dense_ids(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Give rows that are distinct in ``keys`` the 32-bit ids from 0 up.
 

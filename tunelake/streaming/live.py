@@ -9,6 +9,7 @@ Spark's state store holds only aggregates that are far smaller than the events.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -31,6 +32,7 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self._tables: list[VersionedTable] = []
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -59,8 +61,16 @@ class LiveTable(ABC):
         """The table as of the last finished batch."""
         return self.table.read()
 
+    def compact(self, min_folders: int = 5) -> None:
+        """Merge the folders that batch after batch has added to a partition. The stream may run meanwhile."""
+        for table in self._tables:
+            folders = Counter(folder.partition for folder in table.snapshot().folders)
+            if fragmented := [partition for partition, count in folders.items() if count >= min_folders]:
+                table.rewrite(fragmented, lambda rows: rows)
+
     def open_table(
         self, name: str, schema: T.StructType | str, partition_by: Partitioning | None = None
     ) -> VersionedTable:
         table = VersionedTable(self.spark, f"{self.root}/{name}", partition_by, KEPT_VERSIONS)
+        self._tables.append(table)
         return table.create(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
