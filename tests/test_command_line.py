@@ -36,6 +36,8 @@ def test_token_endpoint_follows_the_catalog_unless_it_is_given():
 
 def test_the_broker_is_a_cluster_or_a_folder():
     assert Settings(broker="kafka://a:9092,b:9092").open_broker() == KafkaBroker("a:9092,b:9092")
+    throttled = Settings(broker="kafka://a:9092", broker_options="maxOffsetsPerTrigger=1000&minPartitions=64")
+    assert throttled.open_broker().options == {"maxOffsetsPerTrigger": "1000", "minPartitions": "64"}
     assert isinstance(Settings(broker="/archive").open_broker(), FolderBroker)
 
 
@@ -100,6 +102,7 @@ def test_jobs_on_the_lake(run, tmp_path):
     run("ingest-lake", "--once")
     assert "month=1/day=13/hour=10" in run("list-files", tmp_path / "lake")
     assert str(tmp_path / "compacted") in run("compact-lake", tmp_path / "compacted")
+    assert "2025-01-13" in run("query", "rolling_active_users", tmp_path / "lake")
     run("load-staging")
     assert run.table(schemas.LOGINS).count() == 1
     run("follow", "current_users", "hourly_plays", "--once")

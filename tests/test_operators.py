@@ -172,14 +172,15 @@ def test_top_partners_are_exact_however_many_baskets_are_long(spark, long_basket
 @pytest.mark.parametrize("block", [1000, 25])
 def test_top_products_are_exact_in_one_block_and_in_several(spark, block):
     rng = np.random.default_rng(16)
-    queries, items = rng.normal(size=(30, 3)), rng.normal(size=(90, 3)) * rng.exponential(size=(90, 1))
+    queries, items = rng.integers(-2, 3, (30, 3)), rng.integers(-1, 2, (90, 3)) * rng.integers(1, 5, (90, 1))
     barred = rng.random((30, 90)) < 0.3
     barred[0], barred[1] = True, np.arange(90) >= 2
     scores = np.where(barred, -np.inf, queries @ items.T)
-    ranked = [(q, i, scores[q, i], n) for q in range(30) for n, i in enumerate(np.argsort(-scores[q])[:4], start=1)]
+    best = np.argsort(-scores, kind="stable")[:, :4]
+    ranked = [(q, item, scores[q, item], n) for q in range(30) for n, item in enumerate(best[q], start=1)]
 
     sides = (frame(spark, enumerate(side.tolist()), "id int, vector array<double>") for side in (queries, items))
-    found = top_products(*sides, frame(spark, np.argwhere(barred).tolist(), "query int, item int"), 4, block)
+    found = top_products(*sides, 4, frame(spark, np.argwhere(barred).tolist(), "query int, item int"), block)
     assert_same_rows(found, [row for row in ranked if np.isfinite(row[2])])
 
 

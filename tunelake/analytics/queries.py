@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.analytics import artists, audience, charts, journeys, security, songs, traffic
 from tunelake.plans.dimensions import dim_datetime
-from tunelake.plans.facts import fact_streams
 from tunelake.plans.queries import RUN_DATE, listens_and_dimensions
 from tunelake.plans.wide import weighted_streams
 from tunelake.schemas import EVENTS, LISTENS, LOGINS, PAGE_VIEWS
@@ -18,8 +17,7 @@ from tunelake.sources.warehouse import Warehouse
 
 
 def _wide(spark: SparkSession, data_dir: str, columns: Collection[str]) -> DataFrame:
-    listens, dimensions = listens_and_dimensions(spark, data_dir)
-    return weighted_streams(fact_streams(listens, dimensions), dimensions, columns)
+    return weighted_streams(*listens_and_dimensions(spark, data_dir), columns)
 
 
 def top_songs_chart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +138,7 @@ def peak_concurrent_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly percentiles of the delay between an event and its arrival at the broker."""
-    return traffic.arrival_lag(exported_broker(data_dir).read(spark, list(EVENTS)))
+    return traffic.arrival_lag(exported_broker(spark, data_dir).read(spark, list(EVENTS)))
 
 
 def failed_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

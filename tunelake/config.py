@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
+from urllib.parse import parse_qsl
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,7 @@ class Settings:
     """Read once, before Spark starts. Each field is the variable ``TUNELAKE_<FIELD>``."""
 
     broker: str = ""
+    broker_options: str = field(default="", repr=False)
     lake: str = ""
     lake_format: str = PARQUET
     lake_folders: str = "month,day,hour"
@@ -97,9 +99,10 @@ class Settings:
 
     def open_broker(self) -> Broker:
         """``kafka://host:port[,host:port]`` is a Kafka cluster, and anything else a folder."""
+        options = dict(parse_qsl(self.broker_options))
         if self.broker.startswith(KAFKA_SCHEME):
-            return KafkaBroker(self.broker.removeprefix(KAFKA_SCHEME))
-        return FolderBroker(self.broker)
+            return KafkaBroker(self.broker.removeprefix(KAFKA_SCHEME), options)
+        return FolderBroker(self.broker, options)
 
     def open_lake(self, spark: SparkSession) -> Lake:
         folders = tuple(self.lake_folders.split(","))

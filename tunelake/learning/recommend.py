@@ -38,7 +38,7 @@ def recommend_songs(listens: DataFrame, cutoff: datetime, size: int = 10, tastes
 
     heard = workspace.materialize(numbered(history).select(*_PAIR, F.log1p("count").alias("strength")))
     vectors = factorize(heard, tastes, iterations=8, nonnegative=True)
-    best = top_products(*vectors, heard.select(_PAIR), size).toDF(*_PAIR, "score", "position")
+    best = top_products(*vectors, size, excluded=heard.select(_PAIR)).toDF(*_PAIR, "score", "position")
 
     # Of the `heard + size` most popular songs, at least `size` are new to the user.
     popular = users.select("row", F.explode(F.sequence(F.lit(0), F.col("heard") + size - 1)).alias("column"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake import workspace
+from tunelake.operators.products import top_products
 from tunelake.operators.ranking import top_per_group
 from tunelake.operators.tiles import TILE, both_ways, tiled_pairs
 
@@ -56,17 +57,12 @@ def _partners_by_mask(masks: DataFrame, count: int) -> DataFrame:
     and only the ``count + 1`` smallest items of a mask can be anyone's partner, one being the item itself.
     """
     masks = masks.where(F.bit_count("mask") >= MIN_SHARED)
-    kinds = masks.select("mask").distinct()
-    # Masks with two baskets in common share one other than the longest, so bit 0 needn't be looked at.
-    bits = kinds.select(F.col("mask").alias("item"), F.explode(F.lit(list(range(1, _MASK_BITS)))).alias("group"))
-    related = both_ways(tiled_pairs(bits.where(F.getbit("item", "group") == 1)).distinct())
-    related = related.toDF("mask", "other_mask").union(kinds.select("mask", "mask"))
-
-    smallest = top_per_group(masks, ["mask"], ["item"], count + 1).drop("position").toDF("other", "other_mask")
-    offers = (
-        related.withColumn("shared", F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))))
-        .where(F.col("shared") >= MIN_SHARED)
-        .join(smallest, "other_mask")
+    baskets = F.transform(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.getbit("mask", bit))
+    smallest = top_per_group(masks, ["mask"], ["item"], count + 1).withColumn("vector", baskets)
+    kinds = smallest.where(F.col("position") == 1).select(F.col("mask").alias("id"), "vector")
+    best = top_products(kinds, smallest.select(F.col("item").alias("id"), "vector"), count + 1)
+    return (
+        masks.join(best.toDF("mask", "other", "shared", "position"), "mask")
+        .where((F.col("item") != F.col("other")) & (F.col("shared") >= MIN_SHARED))
+        .select("item", "other", F.col("shared").cast("long"))
     )
-    best = top_per_group(offers, ["mask"], [F.desc("shared"), "other"], count + 1)
-    return masks.join(best, "mask").where(F.col("item") != F.col("other")).select("item", "other", "shared")

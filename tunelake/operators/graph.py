@@ -1,6 +1,6 @@
 """Graph algorithms as joins and aggregations over edges from ``src`` to ``dst``.
 
-No step gathers a node's neighbours, and every pass is checkpointed to the shared folder.
+No step gathers a node's neighbours, and every pass is saved in the shared folder.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     try:
         for _ in range(iterations if count else 0):
             arrived = Observation()
-            received = workspace.checkpoint(
+            received = workspace.materialize(
                 links.join(received.withColumnRenamed("id", "src"), "src", "left")
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.sum(F.col("share") * (common + from_edges)).alias("received"))

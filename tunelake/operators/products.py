@@ -20,53 +20,66 @@ from tunelake.operators.ordered import with_rank
 from tunelake.operators.ranking import top_per_group
 
 BLOCK = 16_384
-_PRODUCTS_AT_ONCE = 1 << 22
+_PRODUCTS_AT_ONCE = 1 << 20
+_ROUNDING = 1e-9
 
 
-def top_products(queries: DataFrame, items: DataFrame, excluded: DataFrame, count: int, block: int = BLOCK) -> DataFrame:
-    """``query``, ``item``, ``score`` and ``position`` of the ``count`` best items of each query.
+def top_products(
+    queries: DataFrame, items: DataFrame, count: int, excluded: DataFrame | None = None, block: int = BLOCK
+) -> DataFrame:
+    """``query``, ``item``, ``score`` and ``position`` of each query's ``count`` best items; ties go to smaller ids.
 
     ``queries`` and ``items`` have an integer ``id`` and a ``vector``. The ``(query, item)`` pairs in
     ``excluded`` are passed over. Only one block of item vectors is ever sent to the executors at a time.
     """
-    items = workspace.materialize(with_rank(items, [length("vector").desc(), "id"], "place"))
-    barred = excluded.toDF("id", "item").join(items.select(F.col("id").alias("item"), "place"), "item")
     best = queries.sparkSession.sql("SELECT 0L AS query, 0L AS item, 0D AS score, 0 AS position LIMIT 0")
+    if not (total := items.count()):
+        return best
+    if total > block:
+        items = workspace.materialize(with_rank(items, [length("vector").desc(), "id"], "place"))
+    else:
+        items = items.withColumn("place", F.lit(0))
+    excluded = best.select("query", "item") if excluded is None else excluded
+    excluded = excluded.toDF("id", "item").join(items.select(F.col("id").alias("item"), "place"), "item")
 
-    for first in range(0, items.count(), block):
+    for first in range(0, total, block):
         in_block = F.col("place").between(first, first + block - 1)
-        offered = items.where(in_block).toArrow().sort_by("place")
+        offered = items.where(in_block).toArrow().sort_by("id")
+        vectors = np.stack(offered["vector"].to_numpy()).astype(np.float64)
         if first:
-            longest = float(np.linalg.norm(offered["vector"][0].as_py()))
-            last_place = best.where(F.col("position") == count)
-            unbeatable = (F.col("id") == F.col("query")) & (F.col("score") >= length("vector") * longest)
-            queries = workspace.materialize(queries.join(last_place, unbeatable, "left_anti"))
+            queries = _still_open(queries, best.where(F.col("position") == count), vectors)
             if queries.isEmpty():
                 break
-        passed_over = barred.where(in_block).groupBy("id").agg(F.collect_set(F.col("place") - first).alias("barred"))
-        found = _best_of_block(queries.join(passed_over, "id", "left"), offered, count)
+        barred = excluded.where(in_block).groupBy("id").agg(F.collect_set("item").alias("barred"))
+        found = _best_of_block(queries.join(barred, "id", "left"), offered["id"].to_numpy(), vectors, count)
         contenders = found.unionByName(best.drop("position"))
         best = workspace.materialize(top_per_group(contenders, ["query"], [F.desc("score"), "item"], count))
     return best
 
 
-def _best_of_block(queries: DataFrame, offered: pa.Table, count: int) -> DataFrame:
-    """Each task multiplies its queries with the block, and only the winners become rows."""
-    ids = offered["id"].to_numpy().astype(np.int64)
-    matrix = np.stack(offered["vector"].to_numpy()).astype(np.float64).T
-    count, step = min(count, len(ids)), max(_PRODUCTS_AT_ONCE // len(ids), 1)
+def _still_open(queries: DataFrame, last_places: DataFrame, remaining: np.ndarray) -> DataFrame:
+    """The queries whose list isn't full, or whose last place the longest remaining vector might take."""
+    longest = float(np.linalg.norm(remaining, axis=1).max()) * (1 + _ROUNDING)
+    unbeatable = (F.col("id") == F.col("query")) & (F.col("score") > length("vector") * longest)
+    return workspace.materialize(queries.join(last_places, unbeatable, "left_anti"))
+
+
+def _best_of_block(queries: DataFrame, ids: np.ndarray, vectors: np.ndarray, count: int) -> DataFrame:
+    """Each task multiplies its queries with the block, whose ``ids`` ascend. Only the winners become rows."""
+    step = max(_PRODUCTS_AT_ONCE // len(ids), 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            products = part["vector"].flatten().to_numpy().reshape(len(part), -1) @ matrix
-            owners = np.repeat(np.arange(len(part)), part["barred"].value_lengths().fill_null(0))
-            products[owners, part["barred"].flatten().to_numpy()] = -np.inf
-            places = np.argpartition(products, -count)[:, -count:]
-            scores = np.take_along_axis(products, places, axis=1).ravel()
-            asking = np.repeat(part["id"].to_numpy().astype(np.int64), count)
-            winners = pa.record_batch({"query": asking, "item": ids[places.ravel()], "score": scores})
-            yield winners.filter(np.isfinite(scores))
+            rows, asking = np.arange(len(part)), part["id"].cast("int64")
+            products = part["vector"].flatten().to_numpy().reshape(len(part), -1) @ vectors.T
+            barred_rows = np.repeat(rows, part["barred"].value_lengths().fill_null(0))
+            products[barred_rows, np.searchsorted(ids, part["barred"].flatten())] = -np.inf
+            for _ in range(count):
+                columns = products.argmax(axis=1)
+                scores, products[rows, columns] = products[rows, columns], -np.inf
+                winners = pa.record_batch({"query": asking, "item": ids[columns].astype(np.int64), "score": scores})
+                yield winners.filter(np.isfinite(scores))
 
     # A fixed number of tasks, because the queries' size in bytes says little about the work.
     tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return queries.repartition(tasks, "id").mapInArrow(score, "query long, item long, score double")
+    return queries.repartition(tasks, F.xxhash64("id")).mapInArrow(score, "query long, item long, score double")

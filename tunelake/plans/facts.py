@@ -36,9 +36,7 @@ def with_match_columns(events: DataFrame) -> DataFrame:
     return events.withColumn("plain_artist", strip_marks("artist")) if "artist" in events.columns else events
 
 
-def key_lookup(
-    name: str, members: DataFrame, events: DataFrame, keep: workspace.Keep, single: bool = False
-) -> DataFrame:
+def key_lookup(name: str, members: DataFrame, events: DataFrame, single: bool = False) -> DataFrame:
     """A dimension's keys beside the event columns that select them, ready for an equi-join.
 
     With ``single``, only the latest user version, and otherwise the smallest key, is offered for a match.
@@ -51,16 +49,16 @@ def key_lookup(
         preference.insert(0, F.desc("rowActivationDate"))
     if single and name != dim.DATETIME:
         members = first_per_group(members, list(MATCH_ON[name].values()), preference)
-    lookup = members.select(*(F.col(own).alias(theirs) for theirs, own in MATCH_ON[name].items()), key)
-    # Once the size of the user-days is known, Spark shuffles the events only if they are too many to send.
-    return keep(lookup) if name == dim.USERS else lookup
+    return members.select(*(F.col(own).alias(theirs) for theirs, own in MATCH_ON[name].items()), key)
 
 
 def _with_keys(events: DataFrame, dimensions: Dimensions, keep: workspace.Keep, single: bool) -> DataFrame:
     facts = events = with_match_columns(events)
     for name, columns in MATCH_ON.items():
         if name in dimensions:
-            facts = facts.join(key_lookup(name, dimensions[name], events, keep, single), list(columns), "left")
+            lookup = key_lookup(name, dimensions[name], events, single)
+            # Once the size of the user-days is known, Spark shuffles the events only if they are too many to send.
+            facts = facts.join(keep(lookup) if name == dim.USERS else lookup, list(columns), "left")
     return facts
 
 

@@ -54,7 +54,7 @@ def _warehouse_with_songs(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _listens_on_broker(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_events(exported_broker(data_dir).read(spark, [schemas.LISTENS]), schemas.LISTENS)
+    return normalize_events(exported_broker(spark, data_dir).read(spark, [schemas.LISTENS]), schemas.LISTENS)
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def hourly_load_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count of every object after one hourly run."""
     warehouse = _warehouse_with_songs(spark, data_dir)
     codes = read_table(spark, data_dir, seeds.STATE_CODES)
-    star.run_hourly(warehouse, event_sources(data_dir), codes, RUN_DATE)
+    star.run_hourly(warehouse, event_sources(spark, data_dir), codes, RUN_DATE)
     return star.row_counts(warehouse)
 
 
@@ -125,7 +125,7 @@ def topic_to_wide_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide view of the listens on the broker, carried through the lake, staging and the star schema."""
     warehouse = _warehouse_with_songs(spark, data_dir)
     lake = Lake.fresh(spark)
-    ingest_to_lake(exported_broker(data_dir), lake, [schemas.LISTENS], every=None)
+    ingest_to_lake(exported_broker(spark, data_dir), lake, [schemas.LISTENS], every=None)
     codes = read_table(spark, data_dir, seeds.STATE_CODES)
     star.run_hourly(warehouse, {schemas.LISTENS: lake.folder(schemas.LISTENS)}, codes, RUN_DATE)
     return warehouse.read(WIDE)

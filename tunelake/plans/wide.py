@@ -10,8 +10,9 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake import workspace
 from tunelake.plans import dimensions as dim
-from tunelake.plans.facts import Dimensions
+from tunelake.plans.facts import MATCH_ON, Dimensions, key_lookup, with_match_columns
 
 FACT = "fact_streams"
 WIDE = "wide_streams"
@@ -40,16 +41,23 @@ def wide_streams_query(table_name: Callable[[str], str]) -> str:
     return f"SELECT {', '.join(columns)} FROM {table_name(FACT)} {' '.join(joins)}"
 
 
-def weighted_streams(facts: DataFrame, dimensions: Dimensions, columns: Collection[str]) -> DataFrame:
-    """Some columns of the wide view, where ``copies`` says how many of its rows each row stands for.
+def weighted_streams(listens: DataFrame, dimensions: Dimensions, columns: Collection[str]) -> DataFrame:
+    """Some attributes of the wide view, where ``copies`` says how many of its rows each row stands for.
 
-    Dimension rows that agree in their key and in the wanted columns are joined as one and counted. Reports
-    thus get the view's totals without producing its multiplied rows.
+    The way from a listen to a key and from the key back to the dimension is walked on the dimension's side,
+    and ways that end in the same attributes are counted. So the listens are joined once per dimension
+    instead of twice, and reports get the view's totals without producing its multiplied rows.
     """
-    streams = facts.withColumn("copies", F.lit(1).cast("long"))
-    for name, shown in SHOWN.items():
-        wanted = [F.col(own).alias(column) for column, own in shown.items() if column in columns]
-        members = dimensions[name].groupBy(dim.KEYS[name], *wanted).count()
-        streams = streams.join(members, dim.KEYS[name])
-        streams = streams.withColumn("copies", F.col("copies") * F.col("count")).drop("count")
-    return streams.select(*columns, "copies")
+    events = with_match_columns(listens)
+
+    def attribute_lookup(name: str) -> DataFrame:
+        wanted = {f"_{column}": F.col(own) for column, own in SHOWN[name].items() if column in columns}
+        members = dimensions[name].withColumns(wanted).groupBy(dim.KEYS[name], *wanted).count()
+        ways = key_lookup(name, dimensions[name], events).join(members, dim.KEYS[name])
+        return workspace.materialize(ways.groupBy(*MATCH_ON[name], *wanted).agg(F.sum("count").alias("ways")))
+
+    streams = events.withColumn("copies", F.lit(1))
+    for name, lookup in workspace.in_parallel(listens.sparkSession, attribute_lookup, MATCH_ON).items():
+        streams = streams.join(lookup, list(MATCH_ON[name]))
+        streams = streams.withColumn("copies", F.col("copies") * F.col("ways")).drop("ways")
+    return streams.select(*(F.col(f"_{column}").alias(column) for column in columns), "copies")

@@ -19,18 +19,18 @@ from tunelake.streaming.queries import ingested_lake
 
 def check_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic partition's range of offsets, and how many are lost from it."""
-    return messages.topic_offsets(exported_broker(data_dir).read(spark))
+    return messages.topic_offsets(exported_broker(spark, data_dir).read(spark))
 
 
 def repair_song_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist and song text on the broker, and what it is restored to."""
-    return messages.song_text_repairs(exported_broker(data_dir).read(spark, [schemas.LISTENS, schemas.PAGE_VIEWS]))
+    return messages.song_text_repairs(exported_broker(spark, data_dir).read(spark, [schemas.LISTENS, schemas.PAGE_VIEWS]))
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event messages that were set aside, and why."""
     folder = workspace.new_folder(spark, "validated")
-    stream = exported_broker(data_dir).stream(spark, list(schemas.EVENTS))
+    stream = exported_broker(spark, data_dir).stream(spark, list(schemas.EVENTS))
     sinks.await_streams([messages.start_quarantine(stream, f"{folder}/data", f"{folder}/checkpoint")])
     quarantined = messages.read_verdict(spark, f"{folder}/data", messages.QUARANTINED)
     return quarantined.select(*PARTITION, "offset", "reason", "bad_fields")
@@ -38,7 +38,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that producers send, against the declared ones."""
-    return messages.schema_drift(exported_broker(data_dir).read(spark, list(schemas.EVENTS)))
+    return messages.schema_drift(exported_broker(spark, data_dir).read(spark, list(schemas.EVENTS)))
 
 
 def reconcile_listens_with_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def reconcile_listens_with_page_views(spark: SparkSession, data_dir: str) -> Dat
 
 def reconcile_broker_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and day, whether the ingest and the load delivered exactly the events that the broker holds."""
-    broker, lake = exported_broker(data_dir), ingested_lake(spark, data_dir)
+    broker, lake = exported_broker(spark, data_dir), ingested_lake(spark, data_dir)
     staged = staging.load_events(Warehouse.fresh(spark, "staging"), lake.folders())
 
     def reconcile(topic: str) -> DataFrame:

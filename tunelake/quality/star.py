@@ -31,8 +31,7 @@ def audit_fact_joins(listens: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     def audit(name: str) -> DataFrame:
         columns = list(MATCH_ON[name])
-        lookup = key_lookup(name, dimensions[name], events, workspace.materialize)
-        offered = lookup.groupBy(columns).agg(F.count("*").alias("matches"))
+        offered = key_lookup(name, dimensions[name], events).groupBy(columns).agg(F.count("*").alias("matches"))
         return events.groupBy(columns).count().join(offered, columns, "left").agg(*totals)
 
     return stack({name: audit(name) for name in dimensions}, "dimension")

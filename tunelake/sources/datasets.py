@@ -1,4 +1,7 @@
-"""A folder of exported tables, each a Parquet file or folder called ``<table>.parquet``."""
+"""A folder of exported tables, each a Parquet file or folder called ``<table>.parquet`` or ``<table>``.
+
+The root of a lake is such a folder too, so jobs that need only events read it in place.
+"""
 
 from __future__ import annotations
 
@@ -23,13 +26,14 @@ TABLES = {
 _REMEMBER_FILES_FOR = "36500d"
 
 
-def table_path(data_dir: str, table: str) -> str:
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    plain = f"{data_dir.rstrip('/')}/{table}"
+    return f"{plain}.parquet" if files.exists(spark, f"{plain}.parquet") else plain
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the :data:`TABLES`, read by its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    return spark.read.schema(TABLES[table]).parquet(table_path(spark, data_dir, table)).select(TABLES[table].names)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, **options: object) -> DataFrame:
@@ -51,4 +55,4 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, **optio
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, **options: object) -> DataFrame:
     """One of the :data:`TABLES` as a stream of its files."""
-    return stream_parquet(spark, table_path(data_dir, table), TABLES[table], **options)
+    return stream_parquet(spark, table_path(spark, data_dir, table), TABLES[table], **options)

@@ -21,9 +21,9 @@ PUBLISHED_AT = datetime(2025, 1, 14, 0, 5)
 NEW_YEAR = (datetime(2024, 12, 30, 18), datetime(2025, 1, 2, 6))
 
 
-def event_sources(data_dir: str) -> dict[str, str]:
+def event_sources(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """The exported event tables in the role of the lake's three datasets."""
-    return {event: table_path(data_dir, event) for event in schemas.EVENTS}
+    return {event: table_path(spark, data_dir, event) for event in schemas.EVENTS}
 
 
 def stored_listens(warehouse: Warehouse, data_dir: str) -> ParquetDayTable:
@@ -37,8 +37,8 @@ def stored_listens(warehouse: Warehouse, data_dir: str) -> ParquetDayTable:
 def load_lake_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three staging tables after two loads, of which the second finds no new file."""
     warehouse = Warehouse.fresh(spark, "staging")
-    staging.load_events(warehouse, event_sources(data_dir))
-    staged = staging.load_events(warehouse, event_sources(data_dir))
+    staging.load_events(warehouse, event_sources(spark, data_dir))
+    staged = staging.load_events(warehouse, event_sources(spark, data_dir))
     columns = schemas.staging_schema(schemas.PAGE_VIEWS).names
     return stack(staged, "source_table").select("source_table", *columns, "success")
 

@@ -104,9 +104,9 @@ class FolderBroker:
         sent.select(schemas.MESSAGE.names).write.mode("append").parquet(self.path)
 
 
-def exported_broker(data_dir: str) -> FolderBroker:
+def exported_broker(spark: SparkSession, data_dir: str) -> FolderBroker:
     """The messages in a folder of exported tables."""
-    return FolderBroker(table_path(data_dir, "topic_messages"))
+    return FolderBroker(table_path(spark, data_dir, "topic_messages"))
 
 
 def publish_json(rows: DataFrame, broker: Broker, topic: str, key: Sequence[str]) -> None:

@@ -22,7 +22,7 @@ from tunelake.streaming.users import CurrentUsers, FirstListenAfterLogin, LevelC
 def ingested_lake(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake that holds the three event topics."""
     lake = Lake.fresh(spark)
-    ingest.ingest_to_lake(exported_broker(data_dir), lake, every=None)
+    ingest.ingest_to_lake(exported_broker(spark, data_dir), lake, every=None)
     return lake
 
 
@@ -42,13 +42,13 @@ def ingest_listens_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogued listens table, one row per message."""
     warehouse = Warehouse.fresh(spark, "raw")
     table = warehouse.day_table(schemas.LISTENS)
-    ingest.ingest_to_table(exported_broker(data_dir), table, warehouse.checkpoint("ingest"), every=None)
+    ingest.ingest_to_table(exported_broker(spark, data_dir), table, warehouse.checkpoint("ingest"), every=None)
     return spark.table(table.name).select(schemas.lake_schema(schemas.LISTENS).names)
 
 
 def stream_rides_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides topic, parsed by its own schema and appended to a folder."""
-    rides = ingest.stream_json(spark, exported_broker(data_dir), schemas.RIDES_TOPIC, schemas.RIDE, EARLIEST)
+    rides = ingest.stream_json(spark, exported_broker(spark, data_dir), schemas.RIDES_TOPIC, schemas.RIDE, EARLIEST)
     folder = workspace.new_folder(spark, "rides")
     sinks.await_streams([sinks.write_files(rides, f"{folder}/data", f"{folder}/checkpoint")])
     return spark.read.schema(schemas.RIDE).parquet(f"{folder}/data")
@@ -101,5 +101,5 @@ def stream_login_to_first_listen(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event messages that are more than ten minutes behind their partition."""
-    messages = exported_broker(data_dir).stream(spark, list(schemas.EVENTS))
+    messages = exported_broker(spark, data_dir).stream(spark, list(schemas.EVENTS))
     return LateMessages(spark, workspace.new_folder(spark, "live")).catch_up(messages)
