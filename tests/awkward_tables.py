@@ -35,14 +35,18 @@ PLACES = [
 AGENTS = [
     "Web/31.4 (Sys 9.2; phone) E/1.1", ' "web/1.0 (SYS 9; Phone)"', "Web/31 (Sys 9.2; phone)", "NA", "", "x" * 3000, None,
 ]
-PAGES = ["NextSong", "NextSong", "Home", "Like", "Upgrade", "Submit Upgrade", "Submit Downgrade", "Cancel", "home", None]
+PAGES = [
+    "NextSong", "NextSong", "Home", "Like", "Upgrade", "Submit Upgrade", "Submit Downgrade", "Cancel", "home", "(end)",
+    None,
+]
 SENT_TEXTS = [
     "Abe", '"Abe"', "One", '""One"', "Ã\x89va", "\\303\\211va", "\\xc3\\x89va", "\\u00c3\\u0089va", "Éva", "中",
     "end\\", "end\\\\", "\\x4", "\\u00e", "\\u4e2d", "\\777", "\\Kept", "a\\tb\\'", '\\"One\\"', "\\1011", "", '"', 7, None,
 ]
 BROKEN_PAYLOADS = [
     None, b"", b" ", b"null", b"[1]", b'[{"ts":1}]', b"{}", b'{"ts":1', b'{"ts":1} x', b'{"ts":1}{"ts":2}',
-    b"{'ts':1}", b'{"ts":1,"city":"\xff"}', b"text", b'"{}"', b'{"nested":{"ts":3}}',
+    b"{'ts':1}", b'{"ts":1,"city":"\xff"}', b"text", b'"{}"', b'{"nested":{"ts":3}}', b'{"ts":01}',
+    b'{"ts":1},"more":{"ts":2}', b'{"ts":1}}', b'{"ts":1,}',
 ]
 WRONG_VALUES = ["12", "", 2**31, -(2**31), 1.5, True, None, [1], {"a": 1}]
 

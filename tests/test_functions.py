@@ -6,6 +6,7 @@ import codecs
 import csv
 import hashlib
 import io
+import json
 import random
 import warnings
 from datetime import date, datetime, timedelta, timezone
@@ -90,6 +91,21 @@ def test_only_one_complete_object_is_a_payload(spark):
     assert [sent for sent, read in zip(BROKEN_PAYLOADS, parsed) if read] == [b"{}", b'{"nested":{"ts":3}}']
 
 
+def test_payloads_with_one_wrong_byte_are_judged_as_by_python(spark):
+    def is_object(sent: bytes) -> bool:
+        try:
+            return isinstance(json.loads(sent), dict)
+        except ValueError:
+            return False
+
+    sound = b'{"ts":12,"zip":"1","city":{"b":[1]},"other":[null],"level":"free"}'
+    changes = [b"", *(bytes([byte]) for byte in b"{}[]\"',:0e\\\t")]
+    sent = [sound[:at] + change + sound[at + cut :] for at in range(len(sound)) for cut in (0, 1) for change in changes]
+    shape = T.StructType.fromDDL("ts long, zip int, city string, level string")
+    accepted = evaluate(spark, lambda value: payloads.json_object(value, shape).isNotNull(), sent, "binary")
+    assert accepted == list(map(is_object, sent))
+
+
 def test_event_time_must_be_an_unquoted_64_bit_integer(spark):
     sent = [b' {"ts":-5} ', b'{"ts":"5"}', b'{"ts":5.0}', b'{"ts":9223372036854775808}', b'{"TS":5}']
     assert evaluate(spark, payloads.event_millis, sent, "binary") == [-5, None, None, None, None]

@@ -90,12 +90,9 @@ def _moves(page_views: DataFrame) -> DataFrame:
 
 def page_transitions(page_views: DataFrame) -> DataFrame:
     """The moves from page to page within sessions, and how likely each is from its page."""
-    return _moves(page_views).select(
-        F.col("src").alias("from_page"),
-        F.coalesce("dst", F.lit(SESSION_END)).alias("to_page"),
-        F.col("weight").alias("transitions"),
-        F.col("share").alias("probability"),
-    )
+    pages = (F.col("src").alias("from_page"), F.coalesce("dst", F.lit(SESSION_END)).alias("to_page"))
+    moves = _moves(page_views).groupBy(*pages)
+    return moves.agg(F.sum("weight").alias("transitions"), F.sum("share").alias("probability"))
 
 
 def upgrade_probability(page_views: DataFrame) -> DataFrame:

@@ -1,9 +1,5 @@
 -- The moves from page to page within sessions.
-SELECT from_page, to_page, count(*) AS transitions,
+SELECT from_page, coalesce(next_page, '(end)') AS to_page, count(*) AS transitions,
        count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS probability
-FROM (
-    SELECT page AS from_page, lead(page, 1, '(end)') OVER (PARTITION BY sessionid ORDER BY ts, page) AS to_page
-    FROM (SELECT DISTINCT sessionid, ts, page FROM page_view_events)
-    WHERE sessionid IS NOT NULL AND ts IS NOT NULL AND page IS NOT NULL
-)
+FROM ${page_moves}
 GROUP BY from_page, to_page

@@ -95,7 +95,7 @@ class Settings:
 
     def raw_location(self, table: str) -> str | None:
         """Where a Parquet table of the raw namespace lies. An Iceberg catalog decides that by itself."""
-        return None if self.table_format == ICEBERG else f"{self.warehouse}/{self.raw_namespace}/{table}"
+        return None if self.table_format == ICEBERG else f"{self.warehouse}/{self.raw_namespace}/tables/{table}"
 
     def open_broker(self) -> Broker:
         """``kafka://host:port[,host:port]`` is a Kafka cluster, and anything else a folder."""

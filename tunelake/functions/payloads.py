@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BODY, _SEAL = "body", "end of envelope"
 _TIME_TEXT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
 def json_object(payload: Column, shape: T.StructType | T.MapType) -> Column:
     """The payload's bytes read as ``shape``; null unless they are exactly one UTF-8 JSON object.
 
-    ``from_json`` alone ignores whatever follows the first object and can't tell a broken payload from
-    ``{}``. Inside an envelope with a closing field, both show in the same single pass.
+    ``from_json`` alone ignores whatever follows the first object, reads on after some syntax errors, and can't
+    tell a broken payload from ``{}``. So the payload goes into an envelope, which must show its own two keys.
     """
     text = F.try_validate_utf8(payload.cast("string"))
-    envelope = T.StructType().add("body", shape).add("complete", T.BooleanType())
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    parsed_once = F.array(F.from_json(wrapped, envelope, _STANDARD_JSON))
-    return F.transform(parsed_once, lambda parsed: F.when(parsed["complete"], parsed["body"]))[0]
+    envelope = F.concat(F.lit(f'{{"{_BODY}":'), text, F.lit(f',"{_SEAL}":null}}'))
+    body = F.from_json(envelope, T.MapType(T.StringType(), shape), _STANDARD_JSON)[_BODY]
+    return F.when(F.json_object_keys(envelope) == F.lit([_BODY, _SEAL]), body)
 
 
 def wire_schema(schema: T.StructType) -> T.StructType:

@@ -7,6 +7,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import lru_cache, partial
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,7 @@ class Journal:
         self._spark = spark
         self.folder = folder
         self._known = 0
+        self._read_text = lru_cache(maxsize=4)(partial(files.read_text, spark))
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:012d}.json"
@@ -37,7 +39,7 @@ class Journal:
         return number
 
     def read(self, number: int) -> dict:
-        return json.loads(files.read_text(self._spark, self._path(number)))
+        return json.loads(self._read_text(self._path(number)))
 
     def try_write(self, number: int, record: dict) -> bool:
         """Add record ``number``; false if another writer was first."""
