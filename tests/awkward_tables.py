@@ -25,7 +25,7 @@ BUSY_MOMENTS = [
 STRAY_MOMENTS = ["1969-12-31 23:30", "2025-01-14 23:30", "2031-03-01 00:00"]
 OFFSET_SECONDS = [0, 0, 0.001, 60, 100, 200, 299.999, 300, 600, 1799.999, 1800, 1800.001, 3600, 3600.001, 5400]
 
-ARTISTS = ["Abe", '"Abe"', "A\\be", " abe", "Éva", "Éva", "NA", "", "\U0001f3b5", "￮", None]
+ARTISTS = ["Abe", '"Abe"', "A\\be", " abe", "Éva", "E\u0301va", "NA", "", "\U0001f3b5", "\uffee", None]
 TITLES = ["One", "one ", "Onee", "Two Words", "Two Wrods", "Twö Wörds", "NA", "", "a", "\U0001f3b5b", None]
 PLACES = [
     ("Alba", "AA", 40.5, -71.5), ("Alba", "aa", 40.5, -71.5), ("Alba ", "AA", 40.5, -71.5),
@@ -33,7 +33,8 @@ PLACES = [
     ("NA", "NA", 0.0, 0.0), (None, "BB", 44.9, -71.5), ("Dune", "BB", None, 10.0), ("Dune", "CC", 45.000001, -71.5),
 ]
 AGENTS = [
-    "Web/31.4 (Sys 9.2; phone) E/1.1", ' "web/1.0 (SYS 9; Phone)"', "Web/31 (Sys 9.2; phone)", "NA", "", "x" * 3000, None,
+    "Web/31.4 (Sys 9.2; phone) E/1.1", ' "web/1.0 (SYS 9; Phone)"', "Web/31 (Sys 9.2; phone)",
+    "NA", "", "x" * 3000, None,
 ]
 PAGES = [
     "NextSong", "NextSong", "Home", "Like", "Upgrade", "Submit Upgrade", "Submit Downgrade", "Cancel", "home", "(end)",
@@ -41,7 +42,8 @@ PAGES = [
 ]
 SENT_TEXTS = [
     "Abe", '"Abe"', "One", '""One"', "Ã\x89va", "\\303\\211va", "\\xc3\\x89va", "\\u00c3\\u0089va", "Éva", "中",
-    "end\\", "end\\\\", "\\x4", "\\u00e", "\\u4e2d", "\\777", "\\Kept", "a\\tb\\'", '\\"One\\"', "\\1011", "", '"', 7, None,
+    "end\\", "end\\\\", "\\x4", "\\u00e", "\\u4e2d", "\\777", "\\Kept", "a\\tb\\'", '\\"One\\"',
+    "\\1011", "", '"', 7, None,
 ]
 BROKEN_PAYLOADS = [
     None, b"", b" ", b"null", b"[1]", b'[{"ts":1}]', b"{}", b'{"ts":1', b'{"ts":1} x', b'{"ts":1}{"ts":2}',
@@ -49,9 +51,12 @@ BROKEN_PAYLOADS = [
     b'{"ts":1},"more":{"ts":2}', b'{"ts":1}}', b'{"ts":1,}',
 ]
 WRONG_VALUES = ["12", "", 2**31, -(2**31), 1.5, True, None, [1], {"a": 1}]
+ODD_FIELDS = ["", "n/a", " 7 ", "1e3", "1.5", "NaN", "1d", "3000000000", "-4"]
 
 STATE_CODE = T.StructType().add("statecode", T.StringType()).add("statename", T.StringType())
-STATE_CODES = [("AA", "Alder"), ("BB", 'Birch, "Old"'), ("CC", "Alder"), ("DC ", "Dögwood "), ("NA", "Nutmeg"), ("", "")]
+STATE_CODES = [
+    ("AA", "Alder"), ("BB", 'Birch, "Old"'), ("CC", "Alder"), ("DC ", "Dögwood "), ("NA", "Nutmeg"), ("", ""),
+]
 
 
 def _moment(rng: random.Random) -> datetime | None:
@@ -142,9 +147,9 @@ def messages(rng: random.Random, count: int) -> list[dict]:
 
 
 def _lines(rng: random.Random, header: str, records: list[list]) -> list[tuple]:
-    lines = ["﻿" + header, "", header]
+    lines = ["\ufeff" + header, "", header]
     for record in records:
-        record[rng.randrange(len(record))] = rng.choice(["", "n/a", " 7 ", "1e3", "1.5", "NaN", "1d", "3000000000", "-4"])
+        record[rng.randrange(len(record))] = rng.choice(ODD_FIELDS)
         record = rng.choice([record] * 8 + [record[:-1], record[:3], [*record, "surplus"]])
         text = io.StringIO()
         csv.writer(text, lineterminator="").writerow(record)
@@ -165,7 +170,8 @@ def _commit_log(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     files = [
         (
             f"file-{number}", rng.choice([*hours, "unlogged"]), rng.choice([None, date(2025, 1, rng.randrange(1, 6))]),
-            rng.randrange(100), rng.choice(sizes), rng.choice([*ids[3:], -1]), rng.choice([None, rng.choice([*ids, -1])]),
+            rng.randrange(100), rng.choice(sizes), rng.choice([*ids[3:], -1]),
+            rng.choice([None, rng.choice([*ids, -1])]),
         )
         for number in range(300)
     ]

@@ -33,6 +33,7 @@ def start_test_session(folder: Path) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.shuffle.compress": "false",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -28,7 +28,7 @@ def evaluate(spark, expression, values, kind="string") -> list:
 REPAIRS = {
     "CafÃ©": "Café",
     r'"Ren\303\251e"': "Renée",
-    r"\xc3\xa9 Ã©": "é é",
+    r"\xc3\xa9 \u00c3\u00a9": "é é",
     r"a\tb\'c\\": "a\tb'c\\",
     r"\Kept \8": r"\Kept \8",
     r"\1011": "A1",
@@ -37,7 +37,7 @@ REPAIRS = {
     "": "",
     "café": None,
     "中": None,
-    r"中": None,
+    r"\u4e2d": None,
     r"\777": None,
     r"\x4": None,
     "end\\": None,

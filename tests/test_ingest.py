@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -93,6 +94,14 @@ def test_file_format_and_folders_of_the_lake_are_settings(spark, broker, send, t
     assert lake.read(LISTENS).count() == 1
 
 
+def test_gathering_puts_a_late_hour_into_one_file_and_spreads_the_busy_one(broker, send, lake):
+    for first in range(0, 400, 100):
+        send(event(first, ts="2025-01-11 05:00"), *(event(first + n) for n in range(1, 50)))
+    ingest.ingest_to_lake(broker, lake, [LISTENS], every=None, gather_hours=True)
+    assert Counter(path.parent.name for path in parquet_files(lake.root)) == {"hour=5": 1, "hour=23": 3}
+    assert lake.read(LISTENS).select("userId").distinct().count() == 200
+
+
 def test_all_lake_streams_end_when_one_fails(spark, broker, send, lake):
     send(event(1, artist="café"))
     others = {query.id for query in spark.streams.active}

@@ -73,7 +73,7 @@ def feed(live, *listens: tuple[str, str]) -> None:
 
 def test_a_late_listen_bridges_a_session_of_several_days_and_the_next(spark, tmp_path):
     live = ListeningSessions(spark, str(tmp_path))
-    nonstop = [f"2025-01-0{day} {hour:02}:{minute}" for day in (1, 2, 3) for hour in range(24) for minute in ("00", "30")]
+    nonstop = [f"2025-01-0{day} {hour:02}:{minute:02}" for day in (1, 2, 3) for hour in range(24) for minute in (0, 30)]
     feed(live, *((ts, "free") for ts in [*nonstop, "2025-01-04 00:30"]))
     assert live.read().count() == 2
     feed(live, ("2025-01-04 00:00", "free"))

@@ -117,4 +117,5 @@ def test_listing_shows_data_files_with_their_true_size(spark, tmp_path):
     data = tmp_path / "month=1/a.parquet"
     for path in (data, tmp_path / "_log/b.parquet", tmp_path / "month=1/c.crc"):
         write_parquet(path, [(1,)], "id int")
-    assert_same_rows(files.list_files(spark, str(tmp_path)).drop("modified_at"), [(f"file:{data}", data.stat().st_size)])
+    listed = files.list_files(spark, str(tmp_path))
+    assert_same_rows(listed.drop("modified_at"), [(f"file:{data}", data.stat().st_size)])

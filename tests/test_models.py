@@ -98,7 +98,7 @@ def test_recommendations_are_new_to_each_user_and_beat_popularity(spark, exports
 
     assert offered.keys() == heard.keys()
     assert all(len(offered[user] - heard[user]) == 10 and scores[user] == sorted(scores[user])[::-1] for user in heard)
-    baseline = {user: [song for song in popular[: len(own) + 10] if song not in own][:10] for user, own in heard.items()}
+    baseline = {user: [s for s in popular[: len(own) + 10] if s not in own][:10] for user, own in heard.items()}
     hits = [sum(len(later[user].intersection(lists[user])) for user in heard) for lists in (offered, baseline)]
     assert hits[0] >= 1.2 * hits[1]
 

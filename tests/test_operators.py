@@ -50,6 +50,14 @@ def test_neighbours_equal_those_of_a_plain_window(spark, operator, shift):
     assert_same_rows(*(rows.select(*events.columns, "other.ts", "other.amount") for rows in (actual, expected)))
 
 
+def test_several_following_rows_are_found_across_slices(spark):
+    events = frame(spark, random_events(1, 1500), EVENT)
+    whole_key = Window.partitionBy("key").orderBy("ts", "amount")
+    actual = ordered.with_next(events, ["key"], ["ts", "amount"], ordered.hourly(), ["a", "b", "c"])
+    following = (F.lead(name, steps).over(whole_key) for steps in (1, 2, 3) for name in ("ts", "amount"))
+    assert_same_rows(actual.select(*events.columns, "a.*", "b.*", "c.*").collect(), events.select("*", *following))
+
+
 @pytest.mark.parametrize("aggregate", [F.sum, F.min, F.max])
 def test_running_aggregates_equal_those_of_a_plain_window(spark, aggregate):
     events = frame(spark, random_events(2), EVENT)

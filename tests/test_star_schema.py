@@ -148,8 +148,9 @@ def test_batches_in_any_order_give_the_rows_of_a_full_rebuild(spark, warehouse,
 
 
 def test_a_stopped_refresh_is_finished_by_a_rerun_that_rewrites_only_affected_days(spark, warehouse, songs, codes):
-    moved_by_late_listen, gains_a_place, enters_calendar = listen(5), listen(7, userid=7, state="NA"), listen(15, userid=8)
-    first = frame(spark, [moved_by_late_listen, listen(6, userid=6), gains_a_place, enters_calendar], LISTEN)
+    moved_by_late_listen, unaffected = listen(5), listen(6, userid=6)
+    gains_a_place, enters_calendar = listen(7, userid=7, state="NA"), listen(15, userid=8)
+    first = frame(spark, [moved_by_late_listen, unaffected, gains_a_place, enters_calendar], LISTEN)
     late, next_day = frame(spark, [listen(2, state="unlisted")], LISTEN), january(15)
     model = IncrementalStar(warehouse)
     model.add(first, {"lake": 0})

@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, parquet_files, stopped_at_commit
+from tests.support import assert_same_rows, at, frame, parquet_files
 from tunelake import workspace
 from tunelake.functions.clock import utc_now
 from tunelake.sources.day_table import read_time_range

@@ -154,7 +154,8 @@ SELECT topic, month, day, hour, sum(row_count)::BIGINT, count(year) FROM ({sql_f
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 def test_the_lake_holds_every_message_before_and_after_compaction(spark, exports, side_by_side, tables):
     def run(tables):
-        return [job(spark, exports[tables]).toArrow() for job in (queries.list_lake_files, queries.compact_lake_by_year)]
+        jobs = (queries.list_lake_files, queries.compact_lake_by_year)
+        return [job(spark, exports[tables]).toArrow() for job in jobs]
 
     listed, compacted = side_by_side(run)
     assert_same_rows(listed.drop(["files", "bytes"]), run_sql(exports[tables], LAKE_FOLDERS))

@@ -10,7 +10,7 @@ from tunelake.functions import clock
 from tunelake.functions.events import SONG, present
 from tunelake.operators.cooccurrence import MIN_SHARED, top_partners
 from tunelake.operators.graph import page_rank
-from tunelake.operators.ordered import hourly, with_next, with_position
+from tunelake.operators.ordered import hourly, with_next
 
 PLAY = ("sessionid", "ts", *SONG)
 
@@ -25,13 +25,13 @@ def consecutive_plays(listens: DataFrame, *details: Column) -> DataFrame:
 def nearby_plays(listens: DataFrame, reach: int) -> DataFrame:
     """Each distinct play with the up to ``reach`` plays after it in its session, and their ``distance``."""
     plays = listens.where(present(*PLAY)).select(*PLAY).distinct()
-    placed = with_position(plays, ["sessionid"], ["ts", *SONG], hourly(), "place")
-    placed = workspace.materialize(placed.select("sessionid", "place", *SONG))
+    following = [f"next_{steps}" for steps in range(1, reach + 1)]
     return (
-        placed.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(reach))))
-        .withColumn("place", F.col("place") + F.col("distance"))
-        .join(placed.toDF("sessionid", "place", "other_artist", "other_song"), ["sessionid", "place"])
-        .drop("sessionid", "place")
+        with_next(plays, ["sessionid"], ["ts", *SONG], hourly(), following)
+        .select(*SONG, F.posexplode(F.array(*following)).alias("between", "other"))
+        .where(present("other"))
+        .select(*SONG, F.col("between") + 1, "other.artist", "other.song")
+        .toDF(*SONG, "distance", "other_artist", "other_song")
     )
 
 

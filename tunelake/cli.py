@@ -37,6 +37,8 @@ Argument = tuple[str, dict]
 
 @dataclass(frozen=True)
 class Command:
+    """A job with the settings that it needs and the arguments that it takes."""
+
     job: Job
     needs: Sequence[str]
     arguments: Sequence[Argument]
@@ -83,12 +85,13 @@ def _saved_or_shown(rows: DataFrame, args: argparse.Namespace) -> DataFrame | No
     "broker lake checkpoints",
     *_trigger(ingest.LAKE_TRIGGER),
     _arg("--output-mode", default="append"),
+    _arg("--gather-hours", action="store_true", help="shuffle each batch by event time to write far fewer files"),
     _STRICT,
 )
 def _ingest_lake(spark, settings, args):
     """Stream the three event topics into hourly folders of the lake."""
-    lake = settings.open_lake(spark)
-    ingest.ingest_to_lake(settings.open_broker(), lake, schemas.EVENTS, args.every, args.output_mode, args.strict)
+    broker, lake = settings.open_broker(), settings.open_lake(spark)
+    ingest.ingest_to_lake(broker, lake, schemas.EVENTS, args.every, args.output_mode, args.strict, args.gather_hours)
 
 
 @_command("ingest-table", "broker checkpoints table", *_trigger(ingest.TABLE_TRIGGER), _STRICT)

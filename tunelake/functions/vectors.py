@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 
 def dot(left: Column | str, right: Column | str) -> Column:
+    """The inner product, in double precision."""
     products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def length(vector: Column | str) -> Column:
+    """The Euclidean length."""
     return F.sqrt(dot(vector, vector))

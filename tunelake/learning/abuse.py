@@ -60,7 +60,8 @@ def _concentration(plays: DataFrame) -> DataFrame:
 
 def _pace(plays: DataFrame) -> DataFrame:
     """Plays that follow too fast in one session, or start while another session's song is still running."""
-    steps = with_previous(plays.select("userid", "ts", "sessionid", "duration"), ["userid"], ["ts", "sessionid"], hourly())
+    timed = plays.select("userid", "ts", "sessionid", "duration")
+    steps = with_previous(timed, ["userid"], ["ts", "sessionid"], hourly())
     gap = clock.seconds_between("previous.ts", "ts")
     same_session = F.col("sessionid") == F.col("previous.sessionid")
     return steps.groupBy("userid").agg(

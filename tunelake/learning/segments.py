@@ -17,6 +17,7 @@ SHARES = ("paid_share", "weekend_share", "evening_share")
 EVENING_STARTS = 18
 _STARTS_AT_ONCE = 3
 _MAX_STARTS = 30
+_CONSTANT_BELOW = 1e-12
 
 
 def listening_habits(listens: DataFrame) -> DataFrame:
@@ -31,7 +32,10 @@ def segment_listeners(listens: DataFrame, segments: int = 6) -> Learned:
     habits = workspace.materialize(listening_habits(listens))
     axes = [F.log("plays"), *map(F.col, SHARES)]
     means, spreads = habits.agg(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))).first()
-    point = ((x - mean) / spread if (spread or 0) > 1e-12 else F.lit(0.0) for x, mean, spread in zip(axes, means, spreads))
+    point = (
+        (axis - mean) / spread if (spread or 0) > _CONSTANT_BELOW else F.lit(0.0)
+        for axis, mean, spread in zip(axes, means, spreads)
+    )
     points = habits.withColumn("point", F.array(*point))
 
     few = workspace.checkpoint(top(points.select("point").distinct(), ["point"], segments + 1))

@@ -43,7 +43,8 @@ def predict_skips(listens: DataFrame, cutoff: datetime) -> Learned:
         keys = _HISTORIES[name]
         counts = {"plays": F.count_if(is_training), "skips": F.count_if(is_training & F.col("skipped"))}
         folds = plays.groupBy(*keys, "fold").agg(*(count.alias(kind) for kind, count in counts.items()))
-        others = ((F.sum(kind).over(Window.partitionBy(*keys)) - F.col(kind)).alias(f"{name}_{kind}") for kind in counts)
+        all_folds = Window.partitionBy(*keys)
+        others = ((F.sum(kind).over(all_folds) - F.col(kind)).alias(f"{name}_{kind}") for kind in counts)
         return workspace.materialize(folds.select(*keys, "fold", *others))
 
     described = plays

@@ -78,8 +78,8 @@ def artist_communities(listens: DataFrame) -> Learned:
         .agg((F.sum(inside) / F.sum("weight")).alias("loyalty"))
     )
     artists = listens.where(present("artist")).groupBy("artist").agg(F.count("*").alias("plays"))
-    alone = F.concat(F.lit("only "), "artist")
-    artists = workspace.checkpoint(artists.join(placed, "artist", "left").withColumn("label", F.coalesce("label", alone)))
+    label = F.coalesce("label", F.concat(F.lit("only "), "artist"))
+    artists = workspace.checkpoint(artists.join(placed, "artist", "left").withColumn("label", label))
     leader = F.min(F.struct(-F.col("plays"), "artist"))["artist"]
     communities = artists.groupBy("label").agg(leader.alias("community"), F.count("*").alias("community_artists"))
     rows = artists.join(communities, "label").select("artist", "community", "community_artists", "plays", "loyalty")

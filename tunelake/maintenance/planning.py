@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake import workspace
 from tunelake.functions import clock
 from tunelake.operators.asof import join_as_of
 from tunelake.operators.ordered import hourly, with_running
@@ -67,22 +68,27 @@ def plan_snapshot_expiry(
 def files_freed(files: DataFrame, expiry: DataFrame) -> DataFrame:
     """The removed files that no snapshot kept by the plan ``expiry`` needs.
 
-    A file is needed if the first kept snapshot of its table since its addition precedes its removal.
+    A file is needed if the first kept snapshot of its table since its addition precedes its removal. That is
+    decided once for all files that came and went with the same commits.
     """
+    expiry = workspace.materialize(expiry)
 
     def commit_time(id_column: str, name: str) -> DataFrame:
         return expiry.select(F.col("snapshot_id").alias(id_column), F.col("committed_at").alias(name))
 
-    addition = ["table_name", "added_snapshot_id"]
+    lifetime = ["table_name", "added_snapshot_id", "deleted_snapshot_id"]
     removed = files.where(F.col("deleted_snapshot_id").isNotNull())
-    additions = removed.select(addition).distinct().join(commit_time("added_snapshot_id", "ts"), addition[1])
-    kept = expiry.where(~F.col("expire")).select("table_name", F.col("committed_at").alias("ts"))
-    return (
-        removed.join(commit_time("deleted_snapshot_id", "removed_at"), "deleted_snapshot_id")
-        .join(join_as_of(additions, kept, ["table_name"], forward=True), addition)
-        .where(F.col("match.ts").isNull() | (F.col("match.ts") >= F.col("removed_at")))
-        .select("file_path", "table_name", "file_size_in_bytes", "removed_at")
+    lifetimes = (
+        removed.select(lifetime)
+        .distinct()
+        .join(commit_time("added_snapshot_id", "ts"), "added_snapshot_id")
+        .join(commit_time("deleted_snapshot_id", "removed_at"), "deleted_snapshot_id")
     )
+    kept = expiry.where(~F.col("expire")).select("table_name", F.col("committed_at").alias("ts"))
+    unseen = F.col("match.ts").isNull() | (F.col("match.ts") >= F.col("removed_at"))
+    over = join_as_of(lifetimes, kept, ["table_name"], forward=True).where(unseen).select(*lifetime, "removed_at")
+    freed = removed.join(workspace.materialize(over), lifetime)
+    return freed.select("file_path", "table_name", "file_size_in_bytes", "removed_at")
 
 
 def snapshot_history(snapshots: DataFrame, files: DataFrame) -> DataFrame:

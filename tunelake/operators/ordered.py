@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunelake import workspace
@@ -30,37 +30,43 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sl
 
     Rows must be distinct in ``keys`` and ``order``. Nulls sort last.
     """
-    return _with_neighbour(rows, keys, order, slice_by, "previous", F.lag, F.lead)
+    return _with_neighbours(rows, keys, order, slice_by, ["previous"], F.lag, F.lead)
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column) -> DataFrame:
-    """Add the struct ``next``, the counterpart of :func:`with_previous`."""
-    return _with_neighbour(rows, keys, order, slice_by, "next", F.lead, F.lag)
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, names: Sequence[str] = ("next",)
+) -> DataFrame:
+    """Add the struct ``next``, the counterpart of :func:`with_previous`, or as many rows as there are ``names``."""
+    return _with_neighbours(rows, keys, order, slice_by, names, F.lead, F.lag)
 
 
-def _with_neighbour(
+def _with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     slice_by: Column,
-    name: str,
-    towards: Callable[[Column], Column],
-    away: Callable[[Column], Column],
+    names: Sequence[str],
+    towards: Callable[[Column, int], Column],
+    away: Callable[[Column, int], Column],
 ) -> DataFrame:
     content = F.struct(*(column for column in rows.columns if column not in keys))
     ordering = [F.asc_nulls_last(column) for column in order]
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {name: towards(content, steps).over(window) for steps, name in enumerate(names, start=1)}
+
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*ordering)
-    linked = rows.withColumn(SLICE, slice_by).withColumns(
-        {name: towards(content).over(in_slice), "_far_end": away(F.lit(True)).over(in_slice).isNull()}
+    linked = (
+        rows.withColumn(SLICE, slice_by)
+        .withColumns({**neighbours(in_slice), "_far_end": away(F.lit(True), len(names)).over(in_slice).isNull()})
+        .withColumn("_unlinked", F.col(names[-1]).isNull())
     )
-    unlinked = F.col(name).isNull()
     across_slices = (
-        linked.where(unlinked | F.col("_far_end"))
-        .withColumn("_across", towards(content).over(Window.partitionBy(*keys).orderBy(*ordering)))
-        .where(unlinked)
-        .select(*rows.columns, F.col("_across").alias(name))
+        linked.where(F.col("_unlinked") | F.col("_far_end"))
+        .withColumns(neighbours(Window.partitionBy(*keys).orderBy(*ordering)))
+        .where("_unlinked")
     )
-    return linked.where(~unlinked).select(*rows.columns, name).unionByName(across_slices)
+    return linked.where(~F.col("_unlinked")).unionByName(across_slices).select(*rows.columns, *names)
 
 
 def with_running(

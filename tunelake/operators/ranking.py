@@ -23,6 +23,7 @@ def top_per_group(
 
 
 def first_per_group(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each group."""
     return top_per_group(rows, groups, order, 1, "_position").drop("_position")
 
 

@@ -63,6 +63,7 @@ NATURAL_KEYS = {
 }
 
 PERSON = ("userId", "firstName", "lastName", "gender")
+OBSERVED = (*PERSON, "registration", "level", "ts")
 PLACEHOLDER_USERS = (ANONYMOUS_USER, 1)
 END_OF_TIME = date(9999, 12, 31)
 
@@ -92,7 +93,7 @@ def _finish(dimension: str, members: DataFrame) -> DataFrame:
 
 def user_activity(listens: DataFrame) -> DataFrame:
     """Each person's subscription levels hour by hour: all that the user dimension needs of the listens."""
-    observations = listens.where(present("userId")).select(*PERSON, "registration", "level", "ts").distinct()
+    observations = listens.where(present("userId")).select(*OBSERVED).distinct()
     return run_pieces(observations, PERSON, "level", ["registration"])
 
 

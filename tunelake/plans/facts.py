@@ -53,12 +53,20 @@ def key_lookup(name: str, members: DataFrame, events: DataFrame, single: bool =
 
 
 def _with_keys(events: DataFrame, dimensions: Dimensions, keep: workspace.Keep, single: bool) -> DataFrame:
+    """Lookups that take a shuffle to make are stored first.
+
+    Spark then knows their size and shuffles the events only if a lookup is too large to send. It can also
+    split a hot key's events over many tasks, which it won't do next to a side that is partitioned already.
+    """
     facts = events = with_match_columns(events)
-    for name, columns in MATCH_ON.items():
-        if name in dimensions:
-            lookup = key_lookup(name, dimensions[name], events, single)
-            # Once the size of the user-days is known, Spark shuffles the events only if they are too many to send.
-            facts = facts.join(keep(lookup) if name == dim.USERS else lookup, list(columns), "left")
+
+    def lookup(name: str) -> DataFrame:
+        keys = key_lookup(name, dimensions[name], events, single)
+        return keep(keys) if single or name == dim.USERS else keys
+
+    names = [name for name in MATCH_ON if name in dimensions]
+    for name, keys in workspace.in_parallel(events.sparkSession, lookup, names).items():
+        facts = facts.join(keys, list(MATCH_ON[name]), "left")
     return facts
 
 

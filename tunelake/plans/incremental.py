@@ -107,14 +107,15 @@ class IncrementalStar:
                 users = scratch.materialize(backlog.select("userId").distinct())
 
                 def theirs(rows: DataFrame) -> DataFrame:
-                    return rows.join(users, "userId", "left_semi")
+                    """Stored, or the next steps would inherit the join's partitioning by whole users."""
+                    return scratch.materialize(rows.join(users, "userId", "left_semi"))
 
                 def swap(stored: DataFrame, redone: DataFrame) -> DataFrame:
                     return redone.unionByName(stored.join(users, "userId", "left_anti"))
 
-                activity = dim.user_activity(theirs(self.listens.read(days, head.version)))
+                activity = dim.user_activity(theirs(self.listens.read(days, head.version).select(*dim.OBSERVED)))
                 self._activity.rewrite(days, lambda stored: swap(stored, activity), progress)
-                history = dim.users_from_activity(scratch.materialize(theirs(self._activity.read())))
+                history = dim.users_from_activity(theirs(self._activity.read()))
                 table.replace(swap(table.read(), history), progress)
 
     def _update_dimension(self, name: str, head: Snapshot, inputs: StarInputs, edition: int) -> None:
@@ -147,7 +148,7 @@ class IncrementalStar:
         )
 
     def _days_with_other_user_keys(self, backlog: DataFrame, old_version: int) -> set[Partition]:
-        active = self._activity.read().join(backlog, "userId", "left_semi")
+        active = self._activity.read().join(backlog.select("userId").distinct(), "userId", "left_semi")
         active = active.withColumn("day", clock.day_of("first_ts"))
 
         def keys(version: int | None) -> DataFrame:
@@ -166,7 +167,8 @@ class IncrementalStar:
         if twins.isEmpty():
             return set()
         places = twins.select(*match_on.values()).toDF(*match_on)
-        return self.facts.partitions_of(self.listens.read().join(places, list(match_on), "left_semi"))
+        visited = self.listens.read().select(*match_on, clock.day_of("ts").alias("day")).distinct()
+        return self.facts.partitions_among(visited.join(places, list(match_on), "left_semi").select("day"))
 
 
 def refresh_from_lake(

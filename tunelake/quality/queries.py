@@ -24,7 +24,8 @@ def check_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_song_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist and song text on the broker, and what it is restored to."""
-    return messages.song_text_repairs(exported_broker(spark, data_dir).read(spark, [schemas.LISTENS, schemas.PAGE_VIEWS]))
+    broker = exported_broker(spark, data_dir)
+    return messages.song_text_repairs(broker.read(spark, [schemas.LISTENS, schemas.PAGE_VIEWS]))
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,12 @@ def literal(text: str | None) -> str:
 
 
 def column_list(schema: T.StructType) -> str:
+    """``schema`` as the column list of a DDL statement."""
     return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """Create a namespace if it is absent."""
     where = f"LOCATION {literal(location)}" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {where}")
 
@@ -32,6 +34,7 @@ def create_table_statement(
     partition_by: Sequence[str] = (),
     table_format: str = "parquet",
 ) -> str:
+    """The DDL that creates a table if it is absent. With a ``location``, the table is external."""
     clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({column_list(schema)}) USING {table_format}"]
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(partition_by)})")

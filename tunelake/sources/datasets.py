@@ -27,6 +27,7 @@ _REMEMBER_FILES_FOR = "36500d"
 
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a table lies, with or without the suffix."""
     plain = f"{data_dir.rstrip('/')}/{table}"
     return f"{plain}.parquet" if files.exists(spark, f"{plain}.parquet") else plain
 

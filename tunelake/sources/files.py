@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +56,12 @@ def create_once(spark: SparkSession, path: str, text: str) -> bool:
     finally:
         stream.close()
     try:
-        if system.getUri().getScheme() != "file":
-            return not system.exists(target) and system.rename(draft, target)
-        # A POSIX rename would replace the target; a hard link refuses to.
-        os.link(draft.toUri().getPath(), target.toUri().getPath())
-        return True
-    except FileExistsError:
-        return False
+        if system.getUri().getScheme() == "file":
+            # A POSIX rename would replace the target; a hard link refuses to. Not every mount has them.
+            with suppress(OSError):
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+                return True
+        return not system.exists(target) and system.rename(draft, target)
     finally:
         system.delete(draft, False)
 

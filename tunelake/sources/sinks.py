@@ -21,6 +21,7 @@ _POLL_SECONDS = 0.2
 def stream_writer(
     rows: DataFrame, checkpoint: str, every: str | None = None, output_mode: str = "append"
 ) -> DataStreamWriter:
+    """A writer with its checkpoint, trigger and output mode, but no sink yet."""
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake import schemas
+from tunelake.functions.payloads import event_millis
 from tunelake.sources import sinks
 from tunelake.sources.day_table import DayTable
 from tunelake.sources.lake import Lake
@@ -29,15 +30,23 @@ def ingest_to_lake(
     every: str | None = LAKE_TRIGGER,
     output_mode: str = "append",
     strict: bool = False,
+    gather_hours: bool = False,
 ) -> None:
     """Run one stream per event topic, from its earliest offsets into its folder of the lake.
 
     With a trigger interval, the job ends as soon as any stream does, so that no topic falls behind
     unnoticed. Without one, it ends when all have caught up.
+
+    Every task writes a file into each hour that its late events belong to. Where topics have hundreds of
+    partitions, set ``gather_hours``: for one shuffle, a batch then writes about one file per task or hour.
     """
 
     def start(topic: str) -> StreamingQuery:
-        events = normalize_events(broker.stream(lake.spark, [topic]), topic, strict)
+        messages = broker.stream(lake.spark, [topic])
+        if gather_hours:
+            # Ranges rather than hashes, so that the current hour is spread over as many tasks as it fills.
+            messages = messages.repartitionByRange(event_millis(messages["value"]), "partition", "offset")
+        events = normalize_events(messages, topic, strict)
         where = (lake.folder(topic), lake.checkpoint(topic))
         return sinks.write_files(events, *where, every, lake.partition_by, lake.file_format, output_mode)
 

@@ -18,6 +18,10 @@ from tunelake.sources.versioned import Progress, by_day, by_hash, by_month
 from tunelake.streaming.live import LiveTable
 
 
+def _dated(rows: DataFrame, ts: str = "ts") -> DataFrame:
+    return rows.withColumn("day", clock.day_of(ts))
+
+
 def _days_between(rows: DataFrame, start: Column, end: Column) -> DataFrame:
     return rows.select(F.explode(F.sequence(clock.day_of(start), clock.day_of(end))))
 
@@ -86,6 +90,8 @@ class LevelChanges(LiveTable):
     days, only the first and the last observation can matter, and a much smaller table holds these.
     """
 
+    _USER_DAY = ["userid", "day"]
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         observation = "userid long, ts timestamp_ntz, level string"
@@ -101,45 +107,47 @@ class LevelChanges(LiveTable):
         return listens.where(known_user() & present("ts", "level")).select("userid", "ts", "level")
 
     def apply(self, batch: DataFrame, progress: Progress, keep: workspace.Keep) -> None:
-        user_day = ["userid", "day"]
-
-        def dated(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("day", clock.day_of("ts"))
-
         arrived = keep(level_observations(batch))
-        stored = self._observations.read(self._observations.partitions_of(arrived))
-        same_days = dated(stored).join(dated(arrived).select(user_day).distinct(), user_day, "left_semi")
-        reopened = keep(dated(level_observations(arrived.unionByName(same_days.drop("day")))))
-        other_days = (
-            self._day_ends.read()
-            .join(reopened.select("userid").distinct(), "userid", "left_semi")
-            .join(reopened.select(user_day).distinct(), user_day, "left_anti")
-        )
-
-        timeline = reopened.withColumn("reopened", F.lit(True)).unionByName(other_days, allowMissingColumns=True)
-        steps = with_previous(timeline.drop("day"), ["userid"], ["ts"], hourly())
-        steps = keep(
-            steps.where(F.col("reopened") | F.col("previous.reopened")).select(
-                "userid",
-                F.col("ts").alias("changed_at"),
-                F.col("previous.ts").alias("previous_ts"),
-                F.col("previous.level").alias("old_level"),
-                F.col("level").alias("new_level"),
-            )
-        )
+        days = keep(_dated(arrived).select(self._USER_DAY).distinct())
+        reopened = arrived
+        if stored_days := self._observations.partitions_among(days.select("day")):
+            earlier = _dated(self._observations.read(stored_days)).join(days, self._USER_DAY, "left_semi")
+            reopened = keep(level_observations(arrived.unionByName(earlier.drop("day"))))
+        steps = keep(self._steps_around(reopened, days))
 
         def merge(changes: DataFrame) -> DataFrame:
-            untouched = changes.join(steps, ["userid", "changed_at"], "left_anti")
+            of_other_days = _dated(changes, "changed_at").join(days, self._USER_DAY, "left_anti").drop("day")
+            untouched = of_other_days.join(steps, ["userid", "changed_at"], "left_anti")
             return untouched.unionByName(steps.where(F.col("old_level") != F.col("new_level")))
 
+        months = days.select("day").union(_dated(steps, "changed_at").select("day")).select(F.trunc("day", "month"))
         observation = F.struct("ts", "level")
         ends = F.array_distinct(F.array(F.min(observation), F.max(observation))).alias("ends")
-        day_ends = reopened.groupBy(user_day).agg(ends).select(*user_day, F.inline("ends"))
+        day_ends = _dated(reopened).groupBy(self._USER_DAY).agg(ends).select(*self._USER_DAY, F.inline("ends"))
 
-        self.table.rewrite(self.table.partitions_of(steps), merge, progress)
-        self._day_ends.upsert(day_ends, user_day, progress)
+        self.table.rewrite(self.table.partitions_among(months), merge, progress)
+        self._day_ends.upsert(day_ends, self._USER_DAY, progress)
         self._observations.append(arrived, progress)
 
+    def _steps_around(self, reopened: DataFrame, days: DataFrame) -> DataFrame:
+        """The changes on the reopened days, and each step from one of them to another day, change or not."""
+        other_days = (
+            self._day_ends.read()
+            .join(days.select("userid").distinct(), "userid", "left_semi")
+            .join(days, self._USER_DAY, "left_anti")
+            .drop("day")
+        )
+        is_reopened = F.col("reopened")
+        timeline = reopened.withColumn("reopened", F.lit(True)).unionByName(
+            other_days.withColumn("reopened", F.lit(False))
+        )
+        return (
+            with_previous(timeline, ["userid"], ["ts"], hourly())
+            .where(F.when(is_reopened, F.col("level") != F.col("previous.level")).otherwise(F.col("previous.reopened")))
+            .select("userid", "ts", "previous.ts", "previous.level", "level")
+            .toDF("userid", "changed_at", "previous_ts", "old_level", "new_level")
+        )
+
 
 class FirstListenAfterLogin(LiveTable):
     """Each successful login with the first listen of its session within ``patience``, if there is one yet.
@@ -168,7 +176,7 @@ class FirstListenAfterLogin(LiveTable):
     def apply(self, batch: DataFrame, progress: Progress, keep: workspace.Keep) -> None:
         arrived = keep(batch.distinct())
         new_logins, new_listens = (arrived.where(side).drop("is_login") for side in ("is_login", "!is_login"))
-        sessions = arrived.select(self._SESSION).distinct()
+        sessions = keep(arrived.select(self._SESSION).distinct())
         ts, patience = F.col("ts"), F.lit(self._patience)
         listen_days = self._listens.partitions_among(_days_between(new_logins, ts, ts + patience))
         earlier_listens = self._listens.read(listen_days).join(sessions, self._SESSION, "left_semi")
