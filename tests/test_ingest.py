@@ -94,11 +94,15 @@ def test_file_format_and_folders_of_the_lake_are_settings(spark, broker, send, t
     assert lake.read(LISTENS).count() == 1
 
 
-def test_gathering_puts_a_late_hour_into_one_file_and_spreads_the_busy_one(broker, send, lake):
+@pytest.mark.parametrize("task_size, busy_files", [("1m", 1), ("1b", 3)])
+def test_gathering_gives_an_hour_as_many_files_as_it_fills_tasks(spark, broker, send, task_size, busy_files):
+    lake = Lake.fresh(spark.newSession())
+    lake.spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", task_size)
+    lake.spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", task_size)
     for first in range(0, 400, 100):
         send(event(first, ts="2025-01-11 05:00"), *(event(first + n) for n in range(1, 50)))
     ingest.ingest_to_lake(broker, lake, [LISTENS], every=None, gather_hours=True)
-    assert Counter(path.parent.name for path in parquet_files(lake.root)) == {"hour=5": 1, "hour=23": 3}
+    assert Counter(path.parent.name for path in parquet_files(lake.root)) == {"hour=5": 1, "hour=23": busy_files}
     assert lake.read(LISTENS).select("userId").distinct().count() == 200
 
 

@@ -167,6 +167,31 @@ def test_segments_are_nearly_as_tight_as_the_best_of_ten_converged_runs(spark, e
     assert distances(found)[np.arange(len(found)), found].sum() <= 1.2 * min(map(converged_cost, range(10)))
 
 
+@pytest.fixture(scope="module")
+def history_and_later_moves(spark, exports):
+    """The listens before the last week, and that week's moves from one artist's song to another's."""
+    history = read_table(spark, exports["large"], schemas.LISTENS).where(F.col("ts") < clock.at(LAST_WEEK))
+    moves = f"FROM ({sql_for('consecutive_plays')}) WHERE ts >= '2025-01-06' AND artist <> next_artist ORDER BY ALL"
+    return history, run_sql(exports["large"], moves).to_pandas()
+
+
+def test_the_song_played_next_is_nearer_than_one_played_elsewhere(history_and_later_moves):
+    history, moves = history_and_later_moves
+    vectors = taste.song_embeddings(history).toPandas()
+    moves = moves.merge(vectors).merge(vectors.add_prefix("next_"))
+    played, following = np.stack(moves["vector"]), np.stack(moves["next_vector"])
+    elsewhere = np.random.default_rng(0).permutation(following)
+    assert ((played * following).sum(axis=1) > (played * elsewhere).sum(axis=1)).mean() > 0.7
+
+
+def test_later_sessions_mostly_stay_within_a_community(history_and_later_moves):
+    history, moves = history_and_later_moves
+    community = taste.artist_communities(history).rows.toPandas().set_index("artist")["community"]
+    played, following = moves["artist"].map(community), moves["next_artist"].map(community)
+    by_chance = (played.value_counts(normalize=True) ** 2).sum()
+    assert (played == following).mean() > max(0.5, 4 * by_chance)
+
+
 @pytest.fixture(scope="module")
 def three_genres(spark):
     """Sessions that stay within one genre, named by the artists' first letter, and a song played alone."""

@@ -15,3 +15,13 @@ def dot(left: Column | str, right: Column | str) -> Column:
 def length(vector: Column | str) -> Column:
     """The Euclidean length."""
     return F.sqrt(dot(vector, vector))
+
+
+def scaled_to(vector: Column | str, wanted_length: Column | float) -> Column:
+    """``vector`` with its direction kept and another length. A vector of zeros stays one."""
+
+    def scale(squares: Column) -> Column:
+        factor = F.coalesce(F.try_divide(F.lit(wanted_length), F.sqrt(squares)), F.lit(0.0))
+        return F.transform(vector, lambda x: x * factor)
+
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x, scale)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunelake import workspace
 from tunelake.analytics.songs import nearby_plays
 from tunelake.functions.events import SONG, present
-from tunelake.functions.vectors import dot, length
+from tunelake.functions.vectors import dot, scaled_to
 from tunelake.learning.common import Learned, factorize
 from tunelake.operators.communities import find_communities
 from tunelake.operators.ordered import with_dense_ids
@@ -17,14 +17,16 @@ from tunelake.operators.tiles import both_ways
 
 # Plays up to this many places apart in a session count as played together.
 REACH = 5
+# With this many plays, a song's own company weighs as much as that of all its artist's songs.
+_PLAYS_LIKE_ARTIST = 6.0
 
 
 def song_embeddings(listens: DataFrame, dimensions: int = 16) -> DataFrame:
     """Every played song with its ``plays`` and a unit ``vector``; songs heard in like company point alike.
 
     The matrix of songs against the songs around them is factorised, which learns what skip-gram training
-    does without holding the vocabulary on one machine. A song's own artist is one more neighbour, so a song
-    that was only ever played alone still lands beside that artist's others.
+    does without holding the vocabulary on one machine. A song's own artist is one more neighbour, so even a song
+    that was only ever played alone gets a vector. The fewer plays a song has, the more it leans on its artist's.
     """
     played = listens.where(present(*SONG)).groupBy(*SONG).agg(F.count("*").alias("plays"))
     songs = workspace.materialize(with_dense_ids(played, SONG, "row"))
@@ -44,9 +46,14 @@ def song_embeddings(listens: DataFrame, dimensions: int = 16) -> DataFrame:
     )
 
     vectors, _ = factorize(workspace.materialize(entries), dimensions, iterations=6)
-    measured = vectors.toDF("row", "vector").withColumn("norm", length("vector"))
-    unit = F.transform("vector", lambda x: F.coalesce(F.try_divide(x, F.col("norm")), x).cast("float"))
-    return songs.join(measured, "row").select(*SONG, "plays", unit.alias("vector"))
+    learned = songs.join(vectors.toDF("row", "vector"), "row")
+    styles = learned.groupBy("artist").agg(F.array(*(F.sum(F.col("vector")[i]) for i in range(dimensions))))
+    blend = F.zip_with(scaled_to("vector", F.col("plays")), scaled_to("style", _PLAYS_LIKE_ARTIST), lambda a, b: a + b)
+    return (
+        learned.join(styles.toDF("artist", "style"), "artist")
+        .withColumn("vector", blend)
+        .select(*SONG, "plays", scaled_to("vector", 1.0).cast("array<float>").alias("vector"))
+    )
 
 
 def similar_songs(embeddings: DataFrame, artist: str, song: str, size: int = 10) -> DataFrame:
