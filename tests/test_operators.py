@@ -102,6 +102,15 @@ def test_runs_are_numbered_across_hours(spark):
     assert_same_rows(history.numbered_runs(pieces, ["key"], "amount").drop("next"), expected)
 
 
+def test_only_days_without_any_difference_are_thinned_out(spark):
+    def day(key, number, *amounts) -> list[tuple]:
+        return [(key, START + timedelta(days=number, hours=hour), amount) for hour, amount in enumerate(amounts)]
+
+    steady, eventful = [day(0, 0, 1, 1, 1), day(None, 1, None, None)], day(0, 1, 1, 2, 2) + day(1, 1, 1, None, 1)
+    thinned = history.thin_out(frame(spark, [*steady[0], *steady[1], *eventful], EVENT), ["key"])
+    assert_same_rows(thinned, [steady[0][0], steady[1][0], *eventful])
+
+
 def test_spread_join_equals_a_plain_join(spark):
     events = frame(spark, random_events(7), EVENT)
     lookup = frame(spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d")], "key int, label string")

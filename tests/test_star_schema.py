@@ -4,12 +4,23 @@ from __future__ import annotations
 
 import random
 from datetime import date, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import events
-from tests.support import LISTEN, assert_same_rows, at, frame, rows_of, run_sql, stopped_at_commit, write_parquet
+from tests.support import (
+    LISTEN,
+    Stopped,
+    assert_same_rows,
+    at,
+    frame,
+    rows_of,
+    run_sql,
+    stopped_at_commit,
+    write_parquet,
+)
 from tunelake import schemas
 from tunelake.plans import dimensions as dim
 from tunelake.plans import facts, star
@@ -175,3 +186,14 @@ def test_a_refresh_notices_changed_seeds(spark, warehouse, songs, codes):
     model.add(listens, {"lake": 0})
     assert model.refresh(songs.limit(0), codes.limit(0), RUN_DATE).first().songKey is None
     assert_same_rows(model.refresh(songs, codes, RUN_DATE), rebuilt(star.StarInputs(listens, songs, codes, RUN_DATE)))
+
+
+def test_a_refresh_repairs_a_catalog_that_missed_the_last_commit(spark, warehouse, songs, codes):
+    model = IncrementalStar(warehouse)
+    model.add(frame(spark, [listen(1)], LISTEN), {"lake": 0})
+    model.merge_users()
+    model.add(frame(spark, [listen(2, "paid")], LISTEN), {"lake": 1})
+    with mock.patch.object(model.dimensions[dim.USERS], "publish", side_effect=Stopped), pytest.raises(Stopped):
+        model.merge_users()
+    model.refresh(songs, codes, RUN_DATE)
+    assert_same_rows(warehouse.read(WIDE).select("level"), [("free",), ("paid",)])

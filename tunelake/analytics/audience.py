@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunelake.functions import clock
 from tunelake.functions.events import FREE, PAID, count_listeners, known_user, present
 from tunelake.functions.text import agent_family
+from tunelake.operators.history import thin_out
 from tunelake.operators.ordered import hourly, with_previous
 from tunelake.plans.subscriptions import level_observations
 
@@ -106,7 +107,8 @@ def cohort_retention(listens: DataFrame) -> DataFrame:
 
 def subscriber_movement(listens: DataFrame) -> DataFrame:
     """Upgrades, downgrades, new subscribers and the number of paying users, day by day."""
-    observations = level_observations(listens.where(F.col("level").isin(FREE, PAID)))
+    usable = listens.where(known_user() & present("ts") & F.col("level").isin(FREE, PAID))
+    observations = level_observations(thin_out(usable.select("userid", "ts", "level"), ["userid"]))
     is_paid, before = F.col("level") == PAID, F.col("previous.level")
     days = (
         with_previous(observations, ["userid"], ["ts"], hourly())

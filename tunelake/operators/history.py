@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake import workspace
 from tunelake.functions import clock
 from tunelake.operators.ordered import hourly, with_next
 
@@ -20,6 +21,25 @@ _RUNS_PER_SLICE = 1 << 16
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def thin_out(observations: DataFrame, keys: Sequence[str], keep: workspace.Keep = workspace.materialize) -> DataFrame:
+    """Reduce each day on which a key's observations differ in nothing but ``ts`` to its first one.
+
+    Every change and the start of every run survive. As changes are rare, an aggregation that is combined
+    before the shuffle disposes of most rows, and only the other days have to be put in order.
+    """
+    described = observations.drop("ts").columns
+    dated = observations.withColumn("_day", clock.day_of("ts"))
+    variants = keep(
+        dated.groupBy(*described, "_day")
+        .agg(F.min("ts").alias("ts"))
+        .withColumn("_steady", F.count("*").over(Window.partitionBy(*keys, "_day")) == 1)
+    )
+    # If two days share a hash, a steady one is kept whole as well, which changes nothing.
+    key_day = F.xxhash64(*keys, "_day").alias("_key_day")
+    eventful = dated.select("*", key_day).join(keep(variants.where("NOT _steady").select(key_day)), "_key_day", "semi")
+    return variants.where("_steady").select(observations.columns).unionByName(eventful.select(observations.columns))
+
+
 def run_pieces(observations: DataFrame, keys: Sequence[str], value: str, attributes: Sequence[str] = ()) -> DataFrame:
     """Summarise distinct observations as the runs inside each ``hour`` of a key.
 

@@ -14,7 +14,7 @@ from tunelake.functions.events import ANONYMOUS_USER, known_user, present
 from tunelake.functions.keys import coordinate_text, surrogate_key
 from tunelake.functions.text import strip_marks
 from tunelake.operators.combine import union
-from tunelake.operators.history import is_brief, lasting_runs, run_pieces
+from tunelake.operators.history import is_brief, lasting_runs, run_pieces, thin_out
 
 USERS = "dim_users"
 ARTISTS = "dim_artists"
@@ -91,10 +91,10 @@ def _finish(dimension: str, members: DataFrame) -> DataFrame:
     return members.select(_key(dimension).alias(KEYS[dimension]), "*")
 
 
-def user_activity(listens: DataFrame) -> DataFrame:
-    """Each person's subscription levels hour by hour: all that the user dimension needs of the listens."""
-    observations = listens.where(present("userId")).select(*OBSERVED).distinct()
-    return run_pieces(observations, PERSON, "level", ["registration"])
+def user_activity(listens: DataFrame, keep: workspace.Keep = workspace.materialize) -> DataFrame:
+    """Each person's subscription levels day by day: all that the user dimension needs of the listens."""
+    observations = thin_out(listens.where(present("userId")).select(*OBSERVED), PERSON, keep)
+    return run_pieces(observations.distinct(), PERSON, "level", ["registration"])
 
 
 def users_from_activity(activity: DataFrame, placeholder_history: bool = True) -> DataFrame:
@@ -133,7 +133,7 @@ def dim_users(
     a row that is valid on no day. Users 0 and 1 stand for many people at once and get one row per level
     that never expires; user 1 has an ordinary history as well, unless ``placeholder_history`` is off.
     """
-    return users_from_activity(keep(user_activity(listens)), placeholder_history)
+    return users_from_activity(keep(user_activity(listens, keep)), placeholder_history)
 
 
 def dim_artists(songs: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ class IncrementalStar:
 
     def merge_users(self) -> DataFrame:
         """Bring the user dimension up to date and return it."""
-        self._merge_users(self.listens.snapshot())
+        with workspace.Scratch(self._spark) as scratch:
+            self._merge_users(self.listens.snapshot(), scratch.materialize)
         return self.dimensions[dim.USERS].read()
 
     def refresh(self, songs: DataFrame, state_codes: DataFrame, run_date: date) -> DataFrame:
@@ -58,20 +59,32 @@ class IncrementalStar:
         head = self.listens.snapshot()
         inputs = StarInputs(self.listens.read(version=head.version), songs, state_codes, run_date)
         edition = self._seed_edition(songs, state_codes)
-        workspace.in_parallel(self._spark, lambda name: self._update_dimension(name, head, inputs, edition), dim.KEYS)
+        with workspace.Scratch(self._spark) as scratch:
 
-        progress = {name: table.snapshot().version for name, table in self.dimensions.items()}
-        progress |= {_LISTENS: head.version, _SEEDS: edition, _RUN_DATE: run_date.toordinal()}
-        built_from = _progress_of(self.facts)
-        if built_from != progress:
-            days = self._stale_fact_days(head, built_from, progress)
-            dimensions = {name: table.read() for name, table in self.dimensions.items()}
-            with workspace.Scratch(self._spark) as scratch:
-                facts = fact_streams(self.listens.read(days, head.version), dimensions, scratch.materialize)
-                self.facts.create(facts.schema).rewrite(days, lambda outdated: facts, progress)
-        catalog.publish_view(self._spark, self._warehouse.name(WIDE), wide_streams_query(self._publish))
+            def update(name: str) -> None:
+                if name == dim.USERS:
+                    self._merge_users(head, scratch.materialize)
+                else:
+                    self._update_dimension(name, head, inputs, edition)
+
+            workspace.in_parallel(self._spark, update, dim.KEYS)
+            self._update_facts(head, {_SEEDS: edition, _RUN_DATE: run_date.toordinal()}, scratch.materialize)
+
+        # An earlier run may have stopped between a commit and its catalog update, or used another catalog.
+        for table in (*self.dimensions.values(), self.facts):
+            table.publish()
+        catalog.publish_view(self._spark, self._warehouse.name(WIDE), wide_streams_query(self._warehouse.name))
         return self.facts.read()
 
+    def _update_facts(self, head: Snapshot, settings: Progress, keep: workspace.Keep) -> None:
+        versions = {name: table.snapshot().version for name, table in self.dimensions.items()}
+        built_from, wanted = _progress_of(self.facts), {_LISTENS: head.version, **versions, **settings}
+        if built_from != wanted:
+            days = self._stale_fact_days(head, built_from, wanted)
+            dimensions = {name: table.read() for name, table in self.dimensions.items()}
+            facts = fact_streams(self.listens.read(days, head.version), dimensions, keep)
+            self.facts.create(facts.schema).rewrite(days, lambda outdated: facts, wanted)
+
     def _seed_edition(self, songs: DataFrame, state_codes: DataFrame) -> int:
         """A number that rises whenever the rows of the seeds differ from those of the last refresh."""
         rows = union([songs.select(schemas.SONG.names), state_codes])
@@ -81,50 +94,42 @@ class IncrementalStar:
             editions.try_write(number + 1, record)
         return number
 
-    def _publish(self, name: str) -> str:
-        """The catalog name of a table, which is registered first if the catalog lacks it."""
-        table = self.facts if name == FACT else self.dimensions[name]
-        if not self._spark.catalog.tableExists(table.name):
-            table.publish()
-        return table.name
-
     def _backlog(self, head: Snapshot, done: Progress) -> tuple[DataFrame, set[Partition]]:
         """The listens that came in after the version in ``done``, and their days."""
         commits = map(self.listens.snapshot, range(done[_LISTENS] + 1, head.version + 1))
         folders = [folder for commit in commits if commit.operation != COMPACT for folder in commit.added]
         return self.listens.read_folders(folders, head), {folder.partition for folder in folders}
 
-    def _merge_users(self, head: Snapshot) -> None:
+    def _merge_users(self, head: Snapshot, keep: workspace.Keep) -> None:
         """Work out the history again for the users in the backlog, reading only the backlog's days."""
         table, progress = self.dimensions[dim.USERS], {_LISTENS: head.version}
         done = _progress_of(table)
+        if done == progress:
+            return
         if not done:
-            self._activity.replace(dim.user_activity(self.listens.read(version=head.version)), progress)
+            self._activity.replace(dim.user_activity(self.listens.read(version=head.version), keep), progress)
             table.replace(dim.users_from_activity(self._activity.read()), progress)
-        elif done != progress:
-            backlog, days = self._backlog(head, done)
-            with workspace.Scratch(self._spark) as scratch:
-                users = scratch.materialize(backlog.select("userId").distinct())
+            return
+
+        backlog, days = self._backlog(head, done)
+        users = keep(backlog.select("userId").distinct())
 
-                def theirs(rows: DataFrame) -> DataFrame:
-                    """Stored, or the next steps would inherit the join's partitioning by whole users."""
-                    return scratch.materialize(rows.join(users, "userId", "left_semi"))
+        def theirs(rows: DataFrame) -> DataFrame:
+            """Stored, or the next steps would inherit the join's partitioning by whole users."""
+            return keep(rows.join(users, "userId", "left_semi"))
 
-                def swap(stored: DataFrame, redone: DataFrame) -> DataFrame:
-                    return redone.unionByName(stored.join(users, "userId", "left_anti"))
+        def swap(stored: DataFrame, redone: DataFrame) -> DataFrame:
+            return redone.unionByName(stored.join(users, "userId", "left_anti"))
 
-                activity = dim.user_activity(theirs(self.listens.read(days, head.version).select(*dim.OBSERVED)))
-                self._activity.rewrite(days, lambda stored: swap(stored, activity), progress)
-                history = dim.users_from_activity(theirs(self._activity.read()))
-                table.replace(swap(table.read(), history), progress)
+        activity = dim.user_activity(theirs(self.listens.read(days, head.version).select(*dim.OBSERVED)), keep)
+        self._activity.rewrite(days, lambda stored: swap(stored, activity), progress)
+        table.replace(swap(table.read(), dim.users_from_activity(theirs(self._activity.read()))), progress)
 
     def _update_dimension(self, name: str, head: Snapshot, inputs: StarInputs, edition: int) -> None:
         """A table that already reflects its inputs ignores the replacement."""
         table, progress = self.dimensions[name], {_LISTENS: head.version, _SEEDS: edition}
         done = _progress_of(table)
-        if name == dim.USERS:
-            self._merge_users(head)
-        elif name == dim.DATETIME:
+        if name == dim.DATETIME:
             table.replace(inputs.dimension(name), {_RUN_DATE: inputs.run_date.toordinal()})
         elif name in (dim.ARTISTS, dim.SONGS):
             table.replace(inputs.dimension(name), {_SEEDS: edition})
