@@ -108,7 +108,7 @@ def test_jobs_on_the_lake(run, tmp_path):
     run("follow", "current_users", "hourly_plays", "--once")
     run("compact-live", "current_users")
     assert "Alba" in run("show-live", "current_users")
-    assert "2025-01-13 10:00:00" in run("show-live", "hourly_plays")
+    assert run.table("hourly_plays").select("state", "plays").collect() == [("AA", 1)]
 
 
 def test_jobs_on_the_listens_table(run):
@@ -129,6 +129,7 @@ def test_jobs_on_the_broker(spark, run, tmp_path):
     assert schemas.RIDES_TOPIC in report and "are readable" in report
     run("preview-topic", "--start", "earliest", "--once")
     run("watch-lateness", "--once")
+    assert run.table("late_messages").select("behind_ms").isEmpty()
     run("quarantine", tmp_path / "validated", "--once")
     assert spark.read.parquet(str(tmp_path / "validated")).where("verdict = 'accepted'").count() == 3
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, frame, parquet_files
 from tunelake import workspace
 from tunelake.functions.clock import utc_now
+from tunelake.sources.catalog import publish_snapshot
 from tunelake.sources.day_table import read_time_range
 from tunelake.sources.journal import AlreadyRunning, Journal, exclusive_run
 from tunelake.sources.versioned import ConcurrentChange, VersionedTable, by_day
@@ -60,6 +61,14 @@ def test_a_rewrite_keeps_rows_appended_meanwhile_and_refuses_a_rival_rewrite(spa
     assert_same_rows(table.read(), rows)
 
 
+def test_a_view_shows_exactly_the_live_folders_of_several_commits(spark, warehouse):
+    table = VersionedTable(spark, warehouse.location("events"), by_day("ts"))
+    table.replace(events(spark, "2025-01-01 10:00", "2025-01-02 10:00", None))
+    table.rewrite({"2025-01-01"}, lambda rows: rows.withColumn("id", F.lit(9)))
+    publish_snapshot(table, warehouse.name("events"))
+    assert_same_rows(warehouse.read("events"), table.read())
+
+
 def test_only_expired_files_of_the_same_run_are_removed(spark, tmp_path):
     VersionedTable(spark, str(tmp_path)).replace(spark.range(0, 1, 1, 1))
     of_earlier_run = parquet_files(tmp_path)

@@ -21,7 +21,8 @@ DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
 EPOCH = datetime(1970, 1, 1)
-_MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+# Some 73,000 years. Up to here, no difference between two times and no step from one overflows.
+MAX_EPOCH_MILLIS = 2**61 // 1000
 
 
 def _column(value: Column | str) -> Column:
@@ -83,9 +84,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def instant_from_millis(millis: Column | str) -> Column:
-    """Epoch milliseconds as a ``timestamp``; null where the type can't hold them."""
+    """Epoch milliseconds as a ``timestamp``; null beyond :data:`MAX_EPOCH_MILLIS`."""
     millis = _column(millis)
-    return F.timestamp_millis(F.when(millis.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), millis))
+    return F.timestamp_millis(F.when(millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis))
 
 
 def instant_to_utc(instant: Column | str) -> Column:

@@ -53,7 +53,8 @@ def predict_skips(listens: DataFrame, cutoff: datetime) -> Learned:
 
     artist_rate = _smoothed_rate("artist", overall)
     rates = [_smoothed_rate("user", overall), artist_rate, _smoothed_rate("song", artist_rate)]
-    features = [*(F.log(rate / (1 - rate)) for rate in rates), F.log1p("length")]
+    believable_length = F.least("length", F.lit(clock.DAY.total_seconds()))
+    features = [*(F.log(rate / (1 - rate)) for rate in rates), F.log1p(believable_length)]
     score = fit_probability(described.where(is_training), features, "skipped")
 
     baseline = F.coalesce(F.try_divide("song_skips", "song_plays"), overall)

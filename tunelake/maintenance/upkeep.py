@@ -26,9 +26,8 @@ from tunelake.sources.versioned import COMPACT, Folder, Partition, read_commits
 
 def _commits(table: ParquetDayTable) -> DataFrame:
     """The journal records that changed rows or files and haven't expired."""
-    records = read_commits(table.spark, table.root)
-    unexpired = F.col("version") >= table.snapshot().oldest_kept
-    return records.where(unexpired & ~F.col("operation").isin("create", "expire"))
+    records = read_commits(table.spark, table.root, since=table.snapshot().oldest_kept)
+    return records.where(~F.col("operation").isin("create", "expire"))
 
 
 def list_snapshots(table: DayTable) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake import workspace
+
 TILE = 512
 
 
@@ -16,21 +18,21 @@ def tiled_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
     their own. The result is meant to be aggregated in the same stage, before anything is shuffled.
     """
     sizes = members.groupBy("group").count().where(F.col("count") > 1)
-    lists = (
+    lists = workspace.materialize(
         members.join(sizes.select("group", F.ceil(F.col("count") / tile).alias("lists")), "group")
         .groupBy("group", "lists", F.pmod(F.xxhash64("item"), "lists").alias("own"))
         .agg(F.collect_list("item").alias("items"))
     )
-    within = lists.select("items", F.col("items").alias("others"), F.lit(False).alias("apart"))
+    # A fixed number of tasks, because the input's size in bytes says little about the work.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    within = lists.repartition(tasks, "group", "own").selectExpr("items", "items AS others", "false AS apart")
 
-    visits = lists.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("lists") - 1)))
+    visits = lists.where("lists > 1").withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("lists") - 1)))
     lower = visits.where(F.col("own") < F.col("partner")).select("group", "own", "partner", "items")
     upper = visits.where(F.col("own") > F.col("partner")).select(
         "group", F.col("partner").alias("own"), F.col("own").alias("partner"), F.col("items").alias("others")
     )
     meeting = ["group", "own", "partner"]
-    # A fixed number of tasks, because the input's size in bytes says little about the work.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = lower.repartition(tasks, *meeting).join(upper.repartition(tasks, *meeting), meeting)
 
     item, other = F.col("item"), F.col("other")

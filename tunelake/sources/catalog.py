@@ -49,6 +49,17 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"{verb} {name} AS {query}")
 
 
+def publish_snapshot(table: VersionedTable, view: str) -> None:
+    """Show the rows that a stored table holds now as a view."""
+    snapshot = table.snapshot()
+    schema = T.StructType.fromJson(snapshot.schema)
+    if snapshot.folders:
+        query = f"SELECT * FROM parquet.`{table.root}/{{{','.join(folder.path for folder in snapshot.folders)}}}`"
+    else:
+        query = f"SELECT {', '.join(f'NULL::{c.dataType.simpleString()} AS `{c.name}`' for c in schema)} LIMIT 0"
+    publish_view(table.spark, view, query)
+
+
 def insert_if_absent(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
     """Append one row for each key that the table lacks. Stored rows never change, so reruns are safe."""
     stored = rows.sparkSession.table(table)

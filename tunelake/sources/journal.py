@@ -15,6 +15,11 @@ from tunelake.functions.clock import utc_now
 from tunelake.sources import files
 
 
+def record_name(number: int) -> str:
+    """The name of a record's file. Names sort like numbers."""
+    return f"{number:012d}.json"
+
+
 class Journal:
     """Records are numbered from 1 without gaps, and are never changed or removed."""
 
@@ -25,7 +30,7 @@ class Journal:
         self._read_text = lru_cache(maxsize=4)(partial(files.read_text, spark))
 
     def _path(self, number: int) -> str:
-        return f"{self.folder}/{number:012d}.json"
+        return f"{self.folder}/{record_name(number)}"
 
     def last_number(self) -> int:
         """The newest record's number, or 0. Found by doubling steps, so the folder is never listed."""

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tunelake.functions import clock
 from tunelake.operators.combine import join_null_safe
 from tunelake.sources import files
-from tunelake.sources.journal import Journal
+from tunelake.sources.journal import Journal, record_name
 
 Partition = str | None
 Partitioning = Callable[[DataFrame], Column]
@@ -258,12 +258,15 @@ class VersionedTable:
         return freed
 
 
-def read_commits(spark: SparkSession, roots: str) -> DataFrame:
-    """The snapshots of the tables whose roots match a pattern, each with the path of its ``record``."""
+def read_commits(spark: SparkSession, roots: str, since: int = 1) -> DataFrame:
+    """The snapshots from version ``since`` on of the tables whose roots match a pattern, with their ``record``."""
     folders = "array<struct<path: string, partition: string, version: long>>"
     schema = f"version long, operation string, committed_at string, folders {folders}, removed {folders}"
-    return spark.read.json(f"{roots}/log", schema, pathGlobFilter="*.json", recursiveFileLookup=True).withColumns(
-        {"committed_at": F.col("committed_at").cast("timestamp_ntz"), "record": F.col("_metadata.file_path")}
+    return (
+        spark.read.json(f"{roots}/log", schema, pathGlobFilter="*.json", recursiveFileLookup=True)
+        .where(F.col("_metadata.file_name") >= record_name(since))
+        .withColumn("committed_at", F.col("committed_at").cast("timestamp_ntz"))
+        .withColumn("record", F.col("_metadata.file_path"))
     )
 
 

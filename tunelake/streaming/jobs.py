@@ -1,4 +1,4 @@
-"""The live tables as long-running jobs that follow the lake and the broker."""
+"""The live tables as long-running jobs that follow the lake and the broker. Each is a view in the warehouse."""
 
 from __future__ import annotations
 
@@ -35,9 +35,11 @@ def open_live_table(warehouse: Warehouse, name: str) -> LiveTable:
 
 def follow_lake(warehouse: Warehouse, lake: Lake, name: str, every: str | None = None) -> StreamingQuery:
     """Keep a table up to date with the events that the ingest commits to the lake."""
-    return open_live_table(warehouse, name).start(*map(lake.stream, FROM_LAKE[name][1]), every=every)
+    streams = map(lake.stream, FROM_LAKE[name][1])
+    return open_live_table(warehouse, name).start(*streams, every=every, view=warehouse.name(name))
 
 
 def watch_lateness(warehouse: Warehouse, broker: Broker, every: str | None = None) -> StreamingQuery:
     """Keep the side table of late messages up to date. It needs offsets, which only the broker has."""
-    return open_live_table(warehouse, LATE_MESSAGES).start(broker.stream(warehouse.spark, list(EVENTS)), every=every)
+    messages = broker.stream(warehouse.spark, list(EVENTS))
+    return open_live_table(warehouse, LATE_MESSAGES).start(messages, every=every, view=warehouse.name(LATE_MESSAGES))

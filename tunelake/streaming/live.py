@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake import workspace
-from tunelake.sources import sinks
+from tunelake.sources import catalog, sinks
 from tunelake.sources.versioned import Partitioning, Progress, VersionedTable
 
 # A reader may take this many batches to finish before the files it started with are removed.
@@ -42,12 +42,14 @@ class LiveTable(ABC):
     def apply(self, batch: DataFrame, progress: Progress, keep: workspace.Keep) -> None:
         """Fold one batch into the stored tables. Passing ``progress`` to each commit makes repeats safe."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start following the streams, or resume from where the last run stopped."""
+    def start(self, *streams: DataFrame, every: str | None = None, view: str | None = None) -> StreamingQuery:
+        """Start following the streams, or resume. The catalog's ``view`` shows the table after each batch."""
 
         def apply(batch: DataFrame, progress: Progress) -> None:
             with workspace.Scratch(self.spark) as scratch:
                 self.apply(batch, progress, scratch.materialize)
+            if view:
+                catalog.publish_snapshot(self.table, view)
 
         checkpoint = f"{self.root}/checkpoint"
         return sinks.write_batches(self.prepare(*streams), apply, checkpoint, every, self.output_mode)
