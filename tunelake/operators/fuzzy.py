@@ -19,22 +19,23 @@ def join_within_edits(
     """
     parts = edits + 1
 
-    def segment(text: str, target_length: Column, part: int, shift: int) -> Column:
+    def segment(text: str, target_length: Column, part: Column, shift: Column | int) -> Column:
         start, end = ((target_length * border / parts).cast("int") for border in (part, part + 1))
-        return F.xxhash64(target_length, F.lit(part), F.col(text).substr(start + shift + 1, end - start))
+        return F.xxhash64(target_length, part, F.col(text).substr(start + shift + 1, end - start))
 
-    offered = [segment(target, F.length(target), part, 0) for part in range(parts)]
     # Some intact segment has at most `part` edits before it and `edits - part` after it.
-    wanted = [
-        segment(probe, F.length(probe) - surplus, part, shift)
+    guesses = [
+        [surplus, part, shift]
         for surplus in range(-edits, edits + 1)
         for part in range(parts)
         for shift in range(-part, part + 1)
         if abs(surplus - shift) <= edits - part
     ]
+    wanted = F.transform(F.lit(guesses), lambda guess: segment(probe, F.length(probe) - guess[0], guess[1], guess[2]))
+    offered = F.transform(F.lit(list(range(parts))), lambda part: segment(target, F.length(target), part, 0))
     return (
-        probes.withColumn("_segment", F.explode(F.array_distinct(F.array(*wanted))))
-        .join(targets.withColumn("_segment", F.explode(F.array(*offered))), [*keys, "_segment"])
+        probes.withColumn("_segment", F.explode(F.array_distinct(wanted)))
+        .join(targets.withColumn("_segment", F.explode(offered)), [*keys, "_segment"])
         .withColumn("distance", F.levenshtein(probe, target, edits))
         .where(F.col("distance") >= 0)
         .drop("_segment")

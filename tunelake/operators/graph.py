@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tunelake import workspace
 from tunelake.operators.tiles import both_ways
 
+_EDGES_PER_TASK = 250_000
+
 
 def with_shares(edges: DataFrame) -> DataFrame:
     """Add ``share``: an edge's part of the ``weight`` that leaves its source."""
@@ -53,8 +55,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     by nodes without edges, and is shared out evenly through the common amount.
     """
     count = nodes.count()
+    links = workspace.materialize(with_shares(edges).select("src", "dst", "share"))
     # Partitioned once, so that the passes shuffle scores but not edges.
-    links = workspace.materialize(with_shares(edges).select("src", "dst", "share")).repartition("src").persist()
+    tasks = min(1 + links.count() // _EDGES_PER_TASK, workspace.shuffle_tasks(edges.sparkSession))
+    links = links.repartition(tasks, "src").persist()
     common = 1 / max(count, 1)
     received = nodes.select("id", F.lit(0.0).alias("received")).limit(0)
     from_edges = damping * F.coalesce("received", F.lit(0.0))

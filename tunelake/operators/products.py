@@ -81,5 +81,5 @@ def _best_of_block(queries: DataFrame, ids: np.ndarray, vectors: np.ndarray, cou
                 yield winners.filter(np.isfinite(scores))
 
     # A fixed number of tasks, because the queries' size in bytes says little about the work.
-    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = workspace.shuffle_tasks(queries.sparkSession)
     return queries.repartition(tasks, F.xxhash64("id")).mapInArrow(score, "query long, item long, score double")

@@ -24,7 +24,7 @@ def tiled_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
         .agg(F.collect_list("item").alias("items"))
     )
     # A fixed number of tasks, because the input's size in bytes says little about the work.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = workspace.shuffle_tasks(members.sparkSession)
     within = lists.repartition(tasks, "group", "own").selectExpr("items", "items AS others", "false AS apart")
 
     visits = lists.where("lists > 1").withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("lists") - 1)))

@@ -83,9 +83,12 @@ class Scratch:
         return _through_parquet(self._spark, rows, f"{self._folder}/{unique_name('step')}")
 
 
-def in_parallel(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the cluster is set up to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Submit one independent Spark job per item, wait for all, and raise the first failure."""
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
