@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tunelake import workspace
 from tunelake.operators.tiles import both_ways
 
-_EDGES_PER_TASK = 250_000
+_EDGES_PER_TASK = 50_000
 
 
 def with_shares(edges: DataFrame) -> DataFrame:
