@@ -29,10 +29,11 @@ class Learned:
     quality: Mapping[str, object]
 
 
-def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: str) -> Column:
+def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: str, drift: float = 0.0) -> Column:
     """Fit a logistic regression and return its probability as an expression over ``features``.
 
     The penalty shrinks with the amount of data. With hardly any of either outcome, it is the base rate.
+    ``drift`` is how far the log odds of the outcome have moved since the time of the examples.
     """
     vector = F.array(*(feature.cast("double") for feature in features))
     training = workspace.checkpoint(examples.select(vector.alias("x"), F.col(outcome).cast("double").alias("label")))
@@ -43,7 +44,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: st
     regression = LogisticRegression(regParam=5 / total, maxIter=50, tol=1e-5)
     model = regression.fit(training.withColumn("features", array_to_vector("x")))
     margin = reduce(add, (x * float(weight) for x, weight in zip(features, model.coefficients)), model.intercept)
-    return 1 / (1 + F.exp(-margin))
+    return 1 / (1 + F.exp(-margin - drift))
 
 
 def ranking_quality(scored: DataFrame, outcome: str) -> dict[str, object]:

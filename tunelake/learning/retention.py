@@ -6,6 +6,7 @@ They learn from the same question posed one period earlier, so nothing from the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
@@ -18,6 +19,7 @@ from tunelake.functions.events import FREE, PAID, SUBMIT_UPGRADE_PAGE, UPGRADE_P
 from tunelake.learning.common import Learned, fit_probability, ranking_quality
 
 PERIOD = timedelta(days=14)
+_USERS_TO_HALF_TRUST_A_TREND = 1000
 
 
 def _around(events: DataFrame, cutoff: datetime, period: timedelta) -> DataFrame:
@@ -39,12 +41,31 @@ def _predict(
     features: Sequence[Column],
     activity: str,
     outcome: str,
+    drift: float = 0.0,
 ) -> Learned:
-    score = fit_probability(describe(cutoff - period), features, outcome)
+    score = fit_probability(describe(cutoff - period), features, outcome, drift)
     scored = workspace.checkpoint(describe(cutoff).withColumn("score", score))
     return Learned(scored.select("userid", activity, outcome, "score"), ranking_quality(scored, outcome))
 
 
+def _churn_drift(listens: DataFrame, cutoff: datetime, period: timedelta) -> float:
+    """How far the log odds of falling silent move in one period, as they do while an audience matures.
+
+    The training labels are a period old. Silence for half a period is known half a period later too, and the
+    trend between the two is carried on.
+    """
+
+    def silence_from(moment: datetime) -> tuple[float, int]:
+        near = listens.where(known_user() & clock.within(listens, "ts", moment - period, moment + period / 2))
+        is_before = F.col("ts") < clock.at(moment)
+        users = near.groupBy("userid").agg(F.bool_or(is_before).alias("active"), F.bool_and(is_before).alias("silent"))
+        active, silent = users.agg(F.count_if("active"), F.count_if("silent")).first()
+        return math.log((silent + 0.5) / (active - silent + 0.5)), active
+
+    (then, users), (lately, _) = silence_from(cutoff - period), silence_from(cutoff - period / 2)
+    return 2 * (lately - then) * users / (users + _USERS_TO_HALF_TRUST_A_TREND)
+
+
 def predict_churn(listens: DataFrame, cutoff: datetime, period: timedelta = PERIOD) -> Learned:
     """The chance that a recently active listener doesn't listen in the next period.
 
@@ -73,7 +94,7 @@ def predict_churn(listens: DataFrame, cutoff: datetime, period: timedelta = PERI
         # Silence means more the more regular the user was.
         F.col("baseline") * F.log("active_days"),
     ]
-    return _predict(describe, cutoff, period, features, "recent_plays", "churned")
+    return _predict(describe, cutoff, period, features, "recent_plays", "churned", _churn_drift(listens, cutoff, period))
 
 
 def predict_upgrade(page_views: DataFrame, cutoff: datetime, period: timedelta = PERIOD) -> Learned:
