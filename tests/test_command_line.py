@@ -8,6 +8,7 @@ from tests.support import message, millis, write_parquet
 from tunelake import schemas, workspace
 from tunelake.cli import main
 from tunelake.config import Settings, SettingsError
+from tunelake.plans import star
 from tunelake.sources.topics import FolderBroker, KafkaBroker
 
 ICEBERG = {
@@ -98,6 +99,12 @@ def test_from_the_broker_to_the_wide_view_and_enriched_listens(run, state_codes,
     assert run.table("enriched_listens").select("song_id", "state_name").collect() == [("S1", "Alder")]
 
 
+def test_the_hourly_job_can_build_one_fact_per_event(run, state_codes):
+    run("hourly", state_codes, "--exact-facts")
+    keyed = [run.table(name).where("userKey IS NOT NULL").count() for name in (star.EXACT_FACT, star.SITE_FACT)]
+    assert keyed == [1, 2]
+
+
 def test_jobs_on_the_lake(run, tmp_path):
     run("ingest-lake", "--once")
     assert "month=1/day=13/hour=10" in run("list-files", tmp_path / "lake")

@@ -202,11 +202,18 @@ def _load_staging(spark, settings, args):
     staging.load_events(settings.open_warehouse(spark), settings.open_lake(spark).folders())
 
 
-@_command("hourly", "lake warehouse", _STATE_CODES, _RUN_DATE)
+@_command(
+    "hourly",
+    "lake warehouse",
+    _STATE_CODES,
+    _RUN_DATE,
+    _arg("--exact-facts", action="store_true", help="also build the fact tables with one row per event"),
+)
 def _hourly(spark, settings, args):
     """Load the lake's new files, refresh the state lookup and rebuild the star schema."""
     codes = seeds.read_state_codes(spark, args.state_codes)
-    star.run_hourly(settings.open_warehouse(spark), settings.open_lake(spark).folders(), codes, args.run_date)
+    lake = settings.open_lake(spark).folders()
+    star.run_hourly(settings.open_warehouse(spark), lake, codes, args.run_date, args.exact_facts)
 
 
 @_command("refresh", "lake warehouse", _STATE_CODES, _RUN_DATE)

@@ -94,7 +94,8 @@ def predict_churn(listens: DataFrame, cutoff: datetime, period: timedelta = PERI
         # Silence means more the more regular the user was.
         F.col("baseline") * F.log("active_days"),
     ]
-    return _predict(describe, cutoff, period, features, "recent_plays", "churned", _churn_drift(listens, cutoff, period))
+    drift = _churn_drift(listens, cutoff, period)
+    return _predict(describe, cutoff, period, features, "recent_plays", "churned", drift)
 
 
 def predict_upgrade(page_views: DataFrame, cutoff: datetime, period: timedelta = PERIOD) -> Learned:

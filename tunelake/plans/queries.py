@@ -96,7 +96,7 @@ def fact_streams_one_per_listen(spark: SparkSession, data_dir: str) -> DataFrame
     """The stored fact table that neither loses nor multiplies a listen."""
     warehouse, inputs = Warehouse.fresh(spark, "star"), star_inputs(spark, data_dir)
     rows = facts.fact_streams_one_per_listen(inputs.listens, star.store_dimensions(warehouse, inputs))
-    return warehouse.store("fact_streams_one_per_listen", rows)
+    return warehouse.store(star.EXACT_FACT, rows)
 
 
 def fact_site_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def fact_site_events(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark, "star")
     dimensions = star.store_dimensions(warehouse, star_inputs(spark, data_dir), facts.SITE_DIMENSIONS)
     views, logins = (read_table(spark, data_dir, name) for name in (schemas.PAGE_VIEWS, schemas.LOGINS))
-    return warehouse.store("fact_site_events", facts.fact_site_events(views, logins, dimensions))
+    return warehouse.store(star.SITE_FACT, facts.fact_site_events(views, logins, dimensions))
 
 
 def user_level_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,14 @@ from tunelake import schemas, workspace
 from tunelake.functions.clock import utc_now
 from tunelake.operators.combine import union
 from tunelake.plans import dimensions as dim
-from tunelake.plans.facts import Dimensions, fact_streams
+from tunelake.plans.facts import Dimensions, fact_site_events, fact_streams, fact_streams_one_per_listen
 from tunelake.plans.wide import FACT, WIDE, wide_streams_query
 from tunelake.sources import catalog, seeds, staging
 from tunelake.sources.journal import exclusive_run
 from tunelake.sources.warehouse import Warehouse
 
+EXACT_FACT, SITE_FACT = "fact_streams_one_per_listen", "fact_site_events"
+
 OBJECTS = {
     "staging": tuple(schemas.EVENTS),
     "seed": (seeds.SONGS, seeds.STATE_CODES),
@@ -66,8 +68,21 @@ def build_star(warehouse: Warehouse, inputs: StarInputs) -> None:
     catalog.publish_view(warehouse.spark, warehouse.name(WIDE), wide_streams_query(warehouse.name))
 
 
+def build_exact_facts(warehouse: Warehouse) -> None:
+    """Replace the two fact tables that have exactly one row per staged event, on the stored dimensions."""
+    dimensions = {name: warehouse.read(name) for name in dim.KEYS}
+    listens, page_views, logins = map(warehouse.read, (schemas.LISTENS, schemas.PAGE_VIEWS, schemas.LOGINS))
+    with workspace.Scratch(warehouse.spark) as scratch:
+        warehouse.store(EXACT_FACT, fact_streams_one_per_listen(listens, dimensions, scratch.materialize))
+        warehouse.store(SITE_FACT, fact_site_events(page_views, logins, dimensions, scratch.materialize))
+
+
 def run_hourly(
-    warehouse: Warehouse, lake: Mapping[str, str], state_codes: DataFrame, run_date: date | None = None
+    warehouse: Warehouse,
+    lake: Mapping[str, str],
+    state_codes: DataFrame,
+    run_date: date | None = None,
+    exact_facts: bool = False,
 ) -> None:
     """Load the lake's new files, refresh the state lookup and rebuild the star schema.
 
@@ -79,6 +94,8 @@ def run_hourly(
         codes = seeds.load_state_codes(warehouse, state_codes)
         songs = warehouse.read(seeds.SONGS)
         build_star(warehouse, StarInputs(staged[schemas.LISTENS], songs, codes, run_date or utc_now().date()))
+        if exact_facts:
+            build_exact_facts(warehouse)
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
