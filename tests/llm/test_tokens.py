@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,10 +16,12 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, plan_of
-from tunelake.llm import pretokens, recipe
-from tunelake.llm.bpe import BytePairCodec, TokenTrees
-from tunelake.llm.pretokens import Cache, Splitter, tokenizer_file
-from tunelake.llm.token_counts import build_table, count_tokens, look_up
+from tunelake.llm import recipe
+from tunelake.llm.bpe import BytePairCodec
+from tunelake.llm.hash_table import build_table, look_up
+from tunelake.llm.pretokens import SPLIT_PATTERN, character_classes, pretokens, tokenizer_file
+from tunelake.llm.token_counts import Cache, count_tokens
+from tunelake.llm.token_trees import TokenTrees
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 EXAMPLES = settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -39,16 +44,25 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
     assert found == [(library.encode_ordinary(text or ""), (text or "").encode()) for text in texts]
 
 
+def _encoded(trees: TokenTrees, pieces: list[str]) -> list[list[int]]:
+    return [np.frombuffer(ids, "<u4").tolist() for ids in trees.encode(pa.array(pieces, pa.binary())).to_pylist()]
+
+
 @EXAMPLES
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=1, max_size=80))
-def test_joining_halves_is_right_whatever_the_ranks(tokens, text):
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True),
+    st.lists(st.text("ab", min_size=1, max_size=80), max_size=4),
+    st.sampled_from([1, 2, 3, 8, 100]),
+)
+def test_joining_halves_is_right_whatever_the_ranks_and_the_leaves(tokens, pieces, leaf_bytes):
     ranks = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
-    found = np.frombuffer(TokenTrees(ranks).encode(text), "<u4").tolist()
-    assert found == brute_force.tiktoken_with(ranks).encode_ordinary(text)
+    pieces += [piece * 9 for piece in pieces]
+    expected = map(brute_force.tiktoken_with(ranks).encode_ordinary, pieces)
+    assert _encoded(TokenTrees(ranks, leaf_bytes), pieces) == list(expected)
 
 
 def test_a_join_can_change_every_token_of_the_right_half():
-    assert TokenTrees(SINGLE_BYTES | {b"aa": 256}).reduce(b"a" * 202) == (256,) * 101
+    assert _encoded(TokenTrees(SINGLE_BYTES | {b"aa": 256}), ["b" + "a" * 254]) == [[ord("b"), *[256] * 127]]
 
 
 def test_ids_that_are_null_or_unknown_decode_to_null(spark):
@@ -96,16 +110,20 @@ def test_a_tokenizer_that_normalises_is_refused(spark):
 def test_the_table_returns_its_values_and_zero_for_other_keys():
     hashes = np.random.default_rng(11).integers(0, 2**64, 4000, np.uint64)
     counts = np.arange(3000) % 255 + 1
-    assert look_up(*build_table(hashes[:3000], counts), hashes).tolist() == [*counts, *[0] * 1000]
+    assert look_up(build_table(hashes[:3000], counts), hashes).tolist() == [*counts, *[0] * 1000]
+
+
+@pytest.fixture(scope="module")
+def classes():
+    return character_classes(lambda members, text: regex.sub(f"[^{members}]+", "", text))
 
 
 @EXAMPLES
-@given(st.text("as' \n 1!", max_size=30))
-def test_cutting_a_long_text_changes_no_pre_token(text):
-    whole = sum(Splitter("").split(text), [])
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(pretokens, "_CHARACTERS_AT_ONCE", 1)
-        assert sum(Splitter("").split(text), []) == whole
+@given(st.lists(st.lists(st.sampled_from([*"as'' \n 1!é²\u3000\xa0🙂", "re", "l", "'l", "'s"])).map("".join)))
+def test_pre_tokens_are_the_matches_of_the_split_pattern(classes, texts):
+    pieces, offsets = pretokens(pa.array(texts, pa.binary()), classes)
+    found = [[piece.decode() for piece in pieces[start:stop].to_pylist()] for start, stop in pairwise(offsets)]
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
 
 
 def test_the_cache_stays_bounded():

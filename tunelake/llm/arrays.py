@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 1 << 21
 
@@ -67,6 +68,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_bytes(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary value."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
+
+
 def unpack_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the bytes of binary values laid end to end; null counts as empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -1,19 +1,8 @@
-"""Byte-level BPE encoding and decoding as reductions over a tree.
-
-Encodings form a monoid: the encoding of two neighbouring byte strings follows from their own encodings by
-re-encoding a window around the boundary. A token sequence is the right one exactly if each two neighbours, encoded
-on their own, stay those two tokens. So once a window's outer tokens come back unchanged, every pair of neighbours
-is known to be right, and nothing outside can change. Until then the window doubles.
-
-Each pre-token is encoded by halving it down to single bytes. Subtrees are cached, so a rare word mostly costs one
-join of two known halves. No merge crosses pre-tokens, so there the join is plain concatenation.
-"""
+"""Encoding texts as byte-level BPE token ids, and decoding them again."""
 
 from __future__ import annotations
 
 import base64
-import heapq
-import struct
 from pathlib import Path
 
 import numpy as np
@@ -22,20 +11,17 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm.arrays import pack_lists, unpack_bytes
+from tunelake.llm.arrays import pack_bytes, pack_lists, unpack_bytes
 from tunelake.llm.frames import PerWorker, batch_column
-from tunelake.llm.pretokens import CACHE_BYTES, Cache, Splitter, newer_characters
-
-Tokens = tuple[int, ...]
-
-_PACKED_ID = np.dtype("<u4")
-_IDS_PER_LEAF = 1024
+from tunelake.llm.pretokens import character_classes, pretokens, valid_bytes
+from tunelake.llm.token_trees import PACKED_ID, TokenTrees
 
 
 class BytePairCodec:
-    """Encodes and decodes columns by a file of ranks, with the results of tiktoken's ``encode_ordinary``.
+    """Encodes and decodes columns by tree reduction, with the results of tiktoken's ``encode_ordinary``.
 
-    The file has a base64 token and its rank on each line. Only the submitting process reads it. Nothing is shuffled.
+    The file of ranks has a base64 token and its rank on each line. Only the submitting process reads it. Rows are
+    independent of each other, and nothing is shuffled.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str) -> None:
@@ -43,22 +29,24 @@ class BytePairCodec:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError(f"{ranks_path} is no byte-level vocabulary: it lacks a token for some byte.")
-        self._trees = PerWorker(spark, TokenTrees, ranks, newer_characters(_matched_by_tiktoken))
+        self._trees = PerWorker(spark, TokenTrees, ranks)
+        self._classes = spark.sparkContext.broadcast(character_classes(_matched_by_tiktoken))
 
     def encode(self, docs: DataFrame, packed: bool = False) -> DataFrame:
         """Add ``token_ids``: an array, or if ``packed`` the ids as little-endian unsigned 32-bit integers.
 
         Special strings are ordinary text. Null and empty texts have no tokens, and broken UTF-8 is read as U+FFFD.
         """
-        trees = self._trees
+        trees, classes = self._trees, self._classes
 
         def encode_all(texts: pa.Array) -> pa.Array:
-            encode = trees.get().encode
-            ids = pa.array([encode((text or b"").decode(errors="replace")) for text in texts.to_pylist()], pa.binary())
-            offsets, data = unpack_bytes(ids)
-            return ids if packed else pack_lists(offsets // _PACKED_ID.itemsize, data.view(_PACKED_ID).astype(np.int32))
+            pieces, of_text = pretokens(texts, classes.value)
+            offsets, ids = unpack_bytes(trees.get().encode(pieces.dictionary).take(pieces.indices))
+            if packed:
+                return pack_bytes(offsets[of_text], ids)
+            return pack_lists(offsets[of_text] // PACKED_ID.itemsize, ids.view(PACKED_ID).astype(np.int32))
 
-        ids = batch_column(encode_all, "binary" if packed else "array<int>", F.col("text").cast("binary"))
+        ids = batch_column(encode_all, "binary" if packed else "array<int>", valid_bytes("text"))
         return docs.withColumn("token_ids", ids)
 
     def decode(self, rows: DataFrame) -> DataFrame:
@@ -83,80 +71,4 @@ def _id_array(ids: pa.Scalar) -> np.ndarray | None:
         return None
     if pa.types.is_list(ids.type):
         return ids.values.fill_null(-1).to_numpy()
-    return None if ids.as_buffer().size % _PACKED_ID.itemsize else np.frombuffer(ids.as_buffer(), _PACKED_ID)
-
-
-class TokenTrees:
-    """The vocabulary and the cached subtrees of one worker."""
-
-    def __init__(self, ranks: dict[bytes, int], newer: str = "") -> None:
-        self._ranks = ranks
-        self._bytes = np.full(max(ranks.values()) + 1, None, object)
-        for token, rank in ranks.items():
-            self._bytes[rank] = token
-        self._is_known = self._bytes.astype(bool)
-        self._lengths = [len(token or b"") for token in self._bytes]
-        self._splitter = Splitter(newer)
-        self._pieces = Cache(self._encode_piece, CACHE_BYTES // 2)
-        self._subtrees = Cache(self.reduce, CACHE_BYTES // 4)
-        self._windows = Cache(self.merge, CACHE_BYTES // 4)
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a whole text."""
-        return b"".join(b"".join(map(self._pieces.__getitem__, pieces)) for pieces in self._splitter.split(text))
-
-    def decode(self, ids: np.ndarray) -> bytes | None:
-        """The bytes of ``ids``, or ``None`` if the vocabulary lacks one."""
-        if len(ids) and not (0 <= ids.min() and ids.max() < len(self._bytes) and self._is_known[ids].all()):
-            return None
-        return self._concatenated(ids)
-
-    def _concatenated(self, ids: np.ndarray) -> bytes:
-        if len(ids) <= _IDS_PER_LEAF:
-            return b"".join(self._bytes[ids].tolist())
-        return self._concatenated(ids[: len(ids) // 2]) + self._concatenated(ids[len(ids) // 2 :])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        # A pre-token that is in the vocabulary is that token, even if no merges lead to it.
-        tokens = (self._ranks[data],) if data in self._ranks else self.reduce(data)
-        return struct.pack(f"<{len(tokens)}I", *tokens)
-
-    def reduce(self, data: bytes) -> Tokens:
-        """The tokens of ``data``, joined from those of its halves."""
-        if len(data) == 1:
-            return (self._ranks[data],)
-        middle = len(data) // 2
-        left, right = self._subtrees[data[:middle]], self._subtrees[data[middle:]]
-        length = self._lengths.__getitem__
-        back = ahead = 1
-        start, stop = middle - length(left[-1]), middle + length(right[0])
-        while True:
-            window = self._windows[data[start:stop]]
-            stable = True
-            if back < len(left) and window[0] != left[-back]:
-                back, stable = 2 * back, False
-                start = middle - sum(map(length, left[-back:]))
-            if ahead < len(right) and window[-1] != right[ahead - 1]:
-                ahead, stable = 2 * ahead, False
-                stop = middle + sum(map(length, right[:ahead]))
-            if stable:
-                return left[:-back] + window + right[ahead:]
-
-    def merge(self, data: bytes) -> Tokens:
-        """The tokens of a window: neighbours merge in the order of their joint rank, the leftmost first."""
-        ranks, size = self._ranks, len(data)
-        ends, starts = list(range(1, size + 1)), list(range(-1, size))
-        pairs = (data[at : at + 2] for at in range(size - 1))
-        offers = [(ranks[pair], at, at + 1, at + 2) for at, pair in enumerate(pairs) if pair in ranks]
-        heapq.heapify(offers)
-        while offers:
-            _, start, middle, end = heapq.heappop(offers)
-            if ends[start] != middle or ends[middle] != end:
-                continue
-            ends[start], ends[middle], starts[end] = end, 0, start
-            if start and (rank := ranks.get(data[starts[start] : end])) is not None:
-                heapq.heappush(offers, (rank, starts[start], start, end))
-            if end < size and (rank := ranks.get(data[start : ends[end]])) is not None:
-                heapq.heappush(offers, (rank, start, end, ends[end]))
-        return tuple(ranks[data[start:end]] for start, end in enumerate(ends) if end)
+    return None if ids.as_buffer().size % PACKED_ID.itemsize else np.frombuffer(ids.as_buffer(), PACKED_ID)

@@ -1,20 +1,24 @@
-"""Cutting texts into the pre-tokens that a byte-level tokenizer encodes one by one, and remembering their results."""
+"""Cutting texts into the pre-tokens that a byte-level tokenizer encodes one by one."""
 
 from __future__ import annotations
 
 import os
-import re
 import sys
-from collections.abc import Callable, Iterator
-from itertools import accumulate, chain, pairwise
+from collections.abc import Callable
+from itertools import chain
 
-import regex
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# The split pattern of the GPT-2 family of vocabularies.
+from tunelake.llm.arrays import pack_bytes, unpack_bytes
+
+# The split pattern of the GPT-2 family of vocabularies. `pretokens` finds its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_BYTES = 64 << 20
-_ENTRY_BYTES = 140
-_CHARACTERS_AT_ONCE = 1 << 20
+_CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
+_BLANK = 1
+_CLASSES = {r"\s": _BLANK, r"\p{L}": 2, r"\p{N}": 3}
 _SURROGATES = range(0xD800, 0xE000)
 
 
@@ -25,55 +29,51 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def newer_characters(matched_by_library: Callable[[str, str], str]) -> str:
-    """The letters and numbers that Python knows and a tokenizer library with older Unicode tables doesn't.
+def valid_bytes(text: Column | str) -> Column:
+    """A text's UTF-8 bytes, with U+FFFD for broken sequences."""
+    return F.make_valid_utf8(text).cast("binary")
+
+
+def character_classes(matched_by_library: Callable[[str, str], str]) -> np.ndarray:
+    """The class of every code point as a tokenizer library sees it, which depends on its version of Unicode.
 
-    ``matched_by_library(members, text)`` returns the characters of ``text`` in the class ``[members]``.
+    ``matched_by_library(members, text)`` returns the characters of ``text`` that are in the class ``[members]``.
     """
-    members = r"\p{L}\p{N}"
     everything = "".join(map(chr, chain(range(_SURROGATES.start), range(_SURROGATES.stop, sys.maxunicode + 1))))
-    known_here = regex.sub(f"[^{members}]+", "", everything)
-    return "".join(sorted(set(known_here) - set(matched_by_library(members, known_here))))
-
-
-class Splitter:
-    """Finds the matches of ``SPLIT_PATTERN`` like a library to which the ``newer`` characters are mere symbols."""
-
-    def __init__(self, newer: str) -> None:
-        self._pattern = regex.compile(SPLIT_PATTERN)
-        self._certain_cut = regex.compile(r"(?<=\S)\s")
-        self._as_symbols = dict.fromkeys(map(ord, newer), "#")
-        self._maybe_newer = re.compile(f"[{min(newer, default=chr(sys.maxunicode))}-{chr(sys.maxunicode)}]")
-
-    def split(self, text: str) -> Iterator[list[str]]:
-        """All pre-tokens in order, a long text's in several lists."""
-        start = 0
-        while start < len(text):
-            cut = self._certain_cut.search(text, min(start + _CHARACTERS_AT_ONCE, len(text)))
-            stop = cut.start() if cut else len(text)
-            yield self._pieces(text[start:stop])
-            start = stop
-
-    def _pieces(self, text: str) -> list[str]:
-        seen = text.translate(self._as_symbols) if self._maybe_newer.search(text) else text
-        pieces = self._pattern.findall(seen, concurrent=False)
-        if seen == text:
-            return pieces
-        return [text[start:stop] for start, stop in pairwise(accumulate(map(len, pieces), initial=0))]
-
-
-class Cache(dict):
-    """Computes what it doesn't hold, and starts afresh when its entries outgrow about ``capacity`` bytes."""
-
-    def __init__(self, compute: Callable, capacity: int = CACHE_BYTES) -> None:
-        super().__init__()
-        self._compute, self._capacity, self._used = compute, capacity, 0
-
-    def __missing__(self, key: str | bytes) -> object:
-        value = self._compute(key)
-        if self._used > self._capacity:
-            self.clear()
-            self._used = 0
-        self[key] = value
-        self._used += _ENTRY_BYTES + 5 * len(key)
-        return value
+    classes = np.zeros(sys.maxunicode + 1, np.uint8)
+    for members, number in _CLASSES.items():
+        classes[_code_points(matched_by_library(members, everything))] = number
+    return classes
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def pretokens(texts: pa.Array, classes: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All pre-tokens of texts in valid UTF-8, and the offsets at which each text's begin. Null has none."""
+    bounds, data = unpack_bytes(texts)
+    kinds = classes[data]
+    wide = np.flatnonzero(data >= 0x80)
+    kinds[wide] = classes[_code_points(data[wide].tobytes().decode())][np.cumsum(data[wide] >= 0xC0) - 1]
+
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-1] = kinds[1:] != kinds[:-1]
+    opens[bounds] = False
+    # The last blank before anything else stands alone, or if it is a space, goes with what follows.
+    last_blanks = np.flatnonzero(opens[1:] & (kinds == _BLANK))
+    opens[last_blanks + 1] = data[last_blanks] != ord(" ")
+    while (inside_character := data[last_blanks] >> 6 == 0b10).any():
+        last_blanks -= inside_character
+    opens[last_blanks] = opens[bounds] = True
+
+    apostrophes = np.flatnonzero(opens[:-1] & (data == ord("'")))
+    room = bounds[np.searchsorted(bounds, apostrophes, "right")] - apostrophes
+    for contraction in _CONTRACTIONS:
+        found = apostrophes[room >= len(contraction)]
+        for step, byte in enumerate(contraction):
+            found = found[data[found + step] == byte]
+        opens[found + 1], opens[found + len(contraction)] = False, True
+
+    starts = np.flatnonzero(opens)
+    return pack_bytes(starts, data).dictionary_encode(), np.searchsorted(starts, bounds)

@@ -7,26 +7,26 @@ goes to a cache that each worker keeps across tasks, and only what that lacks re
 from __future__ import annotations
 
 import json
-import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.llm.arrays import offsets_of, segment_sums
+from tunelake.llm.arrays import hash_bytes, offsets_of, segment_sums, slices
 from tunelake.llm.frames import PerWorker, batch_column
-from tunelake.llm.pretokens import Cache, Splitter, newer_characters
+from tunelake.llm.hash_table import Table, build_table, look_up
+from tunelake.llm.pretokens import character_classes, pretokens, valid_bytes
 
 TABLE_ENTRIES = 1 << 18
 SAMPLE_DOCUMENTS = 10_000
+CACHE_BYTES = 64 << 20
+_CACHE_ENTRY_BYTES = 100
 _SAMPLE_TASKS = 4
-_PIECES_AT_ONCE = 1 << 16
 _LONGEST_ENTRY = 255
 # Byte-level vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -38,19 +38,17 @@ def count_tokens(
     """Add ``n_bytes`` (UTF-8) and ``n_tokens``, as the tokenizers library counts by a byte-level BPE ``.json`` file.
 
     Nothing is added, cut or padded, and a special string in a text is one token. Null and empty texts count 0,
-    and broken UTF-8 is read as U+FFFD.
+    and broken UTF-8 is read as U+FFFD. Rows are independent of each other.
 
     The table holds up to ``table_entries`` pre-tokens, the most frequent in about ``sample_documents`` documents.
     Both settings affect only the speed, never a count.
     """
-    spark, text = docs.sparkSession, F.col("text").cast("binary")
-    definition = _read_definition(tokenizer_path)
-    newer = newer_characters(_matched_by_tokenizers)
-    sample = docs.select(text).sample(min(sample_documents / max(docs.count(), 1), 1.0), seed=0)
-    without_table = PerWorker(spark, _Counter, definition, newer, np.zeros(1, np.uint64), np.zeros(1, np.uint8))
-    counter = PerWorker(spark, _Counter, definition, newer, *_frequent_table(sample, without_table, table_entries))
-    tokens = batch_column(lambda texts: pa.array(counter.get().count(texts)), "long", text)
-    return docs.withColumns({"n_bytes": F.coalesce(F.length(text), F.lit(0)).cast("long"), "n_tokens": tokens})
+    spark, text = docs.sparkSession, valid_bytes("text")
+    counter = PerWorker(spark, _Counter, _read_definition(tokenizer_path), character_classes(_matched_by_tokenizers))
+    sample = docs.sample(min(sample_documents / max(docs.count(), 1), 1.0), seed=0).select(text)
+    table = spark.sparkContext.broadcast(_frequent_table(sample, counter, table_entries))
+    tokens = batch_column(lambda texts: pa.array(counter.get().count(texts, table.value)), "long", text)
+    return docs.withColumns({"n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), "n_tokens": tokens})
 
 
 def _read_definition(path: str) -> str:
@@ -69,100 +67,73 @@ def _matched_by_tokenizers(members: str, text: str) -> str:
     return tokenizers.normalizers.Replace(tokenizers.Regex(f"[^{members}]+"), "").normalize_str(text)
 
 
-def _hashes(pieces: Sequence[str]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, pieces)), np.uint64, len(pieces))
+def _most_seen(tallies: pa.Table, entries: int) -> pa.Table:
+    """The ``entries`` rows with the greatest sum of ``seen``, by their other columns."""
+    totals = tallies.group_by(tallies.column_names[:-1], use_threads=False).aggregate([("seen", "sum")])
+    return totals.rename_columns(tallies.column_names).sort_by([("seen", "descending")])[:entries]
 
 
-def _frequent_table(sample: DataFrame, counter: PerWorker[_Counter], entries: int) -> tuple[np.ndarray, np.ndarray]:
+def _frequent_table(sample: DataFrame, counter: PerWorker[_Counter], entries: int) -> Table:
     """The hash table of the sample's most frequent pre-tokens. Each of a few tasks nominates ``entries`` at most."""
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
-        for text in (text for batch in batches for text in batch[0].to_pylist()):
-            for pieces in counter.get().split(text):
-                seen.update(pieces)
-                if len(seen) > 2 * entries:
-                    seen = Counter(dict(seen.most_common(entries)))
-        pieces = [piece for piece, _ in seen.most_common(entries) if len(piece.encode()) <= _LONGEST_ENTRY]
-        columns = {
-            "hash": _hashes(pieces).view(np.int64),
-            "tokens": np.fromiter(map(counter.get().encoded_length, pieces), np.int16),
-            "seen": np.fromiter(map(seen.get, pieces), np.int64),
-        }
-        yield pa.record_batch(columns)
-
-    nominated = sample.repartition(_SAMPLE_TASKS).mapInArrow(nominate, "hash long, tokens short, seen long").toArrow()
-    totals = nominated.group_by(["hash", "tokens"]).aggregate([("seen", "sum")])
-    frequent = totals.sort_by([("seen_sum", "descending")])[:entries]
-    return build_table(frequent["hash"].to_numpy().view(np.uint64), frequent["tokens"].to_numpy())
-
-
-def build_table(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and values of a table with linear probing, at most half full. A value of 0 marks a free slot."""
-    size = 2 * len(hashes) + 1
-    keys, values = np.zeros(size, np.uint64), np.zeros(size, np.uint8)
-    slots = hashes % size
-    while len(hashes):
-        free = values[slots] == 0
-        keys[slots[free]] = hashes[free]
-        placed = keys[slots] == hashes
-        values[slots[placed]] = counts[placed]
-        hashes, counts, slots = hashes[~placed], counts[~placed], (slots[~placed] + 1) % size
-    return keys, values
-
-
-def look_up(keys: np.ndarray, values: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The value of each hash in a table of :func:`build_table`, or 0."""
-    slots = hashes % len(keys)
-    probing = np.arange(len(hashes))
-    while len(probing := probing[(keys[slots[probing]] != hashes[probing]) & (values[slots[probing]] != 0)]):
-        slots[probing] = (slots[probing] + 1) % len(keys)
-    return values[slots].astype(np.int64)
+        tally = pa.schema({"piece": pa.binary(), "seen": pa.int64()}).empty_table()
+        for texts in (batch[0][rows] for batch in batches for rows in slices(batch[0])):
+            pieces, _ = pretokens(texts, counter.get().classes)
+            seen = pa.table([pieces.dictionary, np.bincount(pieces.indices)], schema=tally.schema)
+            tally = _most_seen(pa.concat_tables([tally, seen]), entries)
+        tally = tally.filter((pc.field("seen") > 1) & (pc.binary_length(pc.field("piece")) <= _LONGEST_ENTRY))
+        pieces = tally["piece"].combine_chunks()
+        columns = {"hash": hash_bytes(pieces).view(np.int64), "tokens": counter.get().lengths(pieces)}
+        yield pa.record_batch({**columns, "seen": tally["seen"].to_numpy()})
+
+    nominated = sample.repartition(_SAMPLE_TASKS).mapInArrow(nominate, "hash long, tokens long, seen long")
+    frequent = _most_seen(nominated.toArrow(), entries)
+    return build_table(frequent["hash"].to_numpy().view(np.uint64), frequent["tokens"].to_numpy().astype(np.uint8))
+
+
+class Cache(dict):
+    """Computes what it doesn't hold, and starts afresh when its entries outgrow about ``capacity`` bytes."""
+
+    def __init__(self, compute: Callable[[bytes], int], capacity: int = CACHE_BYTES) -> None:
+        super().__init__()
+        self._compute, self._capacity, self._used = compute, capacity, 0
+
+    def __missing__(self, key: bytes) -> int:
+        if self._used > self._capacity:
+            self.clear()
+            self._used = 0
+        self._used += _CACHE_ENTRY_BYTES + len(key)
+        return self.setdefault(key, self._compute(key))
 
 
 class _Counter:
-    """The table, the cache and the tokenizer of one worker."""
+    """The tokenizer and the cache of one worker."""
 
-    def __init__(self, definition: str, newer: str, keys: np.ndarray, values: np.ndarray) -> None:
+    def __init__(self, definition: str, classes: np.ndarray) -> None:
         tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self._model = tokenizer.model
-        self._specials = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
-        longest_first = "|".join(map(re.escape, sorted(self._specials, key=len, reverse=True)))
-        self._special = re.compile(f"({longest_first or '(?!)'})")
+        self.classes, self._model = classes, tokenizer.model
+        specials = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        longest_first = sorted(specials, key=len, reverse=True)
+        self._specials = "|".join("".join(rf"\x{byte:02x}" for byte in special) for special in longest_first)
         unprintable = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
-        self._spelling = {byte: 256 + number for number, byte in enumerate(unprintable)}
-        self._splitter = Splitter(newer)
-        self._table = keys, values
-        self._cache = Cache(self.encoded_length)
-
-    def split(self, text: bytes | None) -> Iterator[list[str]]:
-        for part in self._special.split((text or b"").decode(errors="replace")):
-            yield from [[part]] if part in self._specials else self._splitter.split(part)
-
-    def encoded_length(self, piece: str) -> int:
-        if piece in self._specials:
-            return 1
-        return len(self._model.tokenize(piece.encode().decode("latin-1").translate(self._spelling)))
-
-    def count(self, texts: pa.Array) -> np.ndarray:
-        totals = np.zeros(len(texts), np.int64)
-        for rows, sizes, pieces in self._gathered(texts):
-            lengths = look_up(*self._table, _hashes(pieces))
-            missed = np.flatnonzero(lengths == 0)
-            lengths[missed] = [self._cache[pieces[number]] for number in missed.tolist()]
-            np.add.at(totals, rows, segment_sums(lengths, offsets_of(sizes)))
-        return totals
-
-    def _gathered(self, texts: pa.Array) -> Iterator[tuple[list[int], list[int], list[str]]]:
-        """Bounded lists of pre-tokens, with the rows that they come from and how many each gave."""
-        rows, sizes, pieces = [], [], []
-        for row, text in enumerate(texts.to_pylist()):
-            for part in self.split(text):
-                rows.append(row)
-                sizes.append(len(part))
-                pieces += part
-                if len(pieces) >= _PIECES_AT_ONCE:
-                    yield rows, sizes, pieces
-                    rows, sizes, pieces = [], [], []
-        if pieces:
-            yield rows, sizes, pieces
+        self._spelling = [256 + unprintable.index(byte) if byte in unprintable else byte for byte in range(256)]
+        self._cache = Cache(self._encoded_length)
+
+    def count(self, texts: pa.Array, table: Table) -> np.ndarray:
+        """The number of tokens of each text."""
+        parts, part_counts = texts, np.ones(len(texts), np.int64)
+        if self._specials:
+            split = pc.split_pattern_regex(texts.fill_null(b""), self._specials)
+            parts, part_counts = split.flatten(), pc.list_value_length(split).to_numpy()
+        pieces, of_part = pretokens(parts, self.classes)
+        lengths = look_up(table, hash_bytes(pieces.dictionary)).astype(np.int64)
+        lengths[lengths == 0] = self.lengths(pieces.dictionary.filter(lengths == 0))
+        return segment_sums(lengths[pieces.indices], of_part[offsets_of(part_counts)]) + (part_counts - 1)
+
+    def lengths(self, pieces: pa.Array) -> np.ndarray:
+        """The number of tokens of each pre-token, through the cache."""
+        return np.fromiter(map(self._cache.__getitem__, pieces.to_numpy(zero_copy_only=False)), np.int64, len(pieces))
+
+    def _encoded_length(self, piece: bytes) -> int:
+        return len(self._model.tokenize(piece.decode("latin-1").translate(self._spelling)))

@@ -5,11 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunelake.llm.arrays import offsets_of, pack_bytes, scramble, unpack_bytes
+from tunelake.llm.arrays import hash_bytes, offsets_of, pack_bytes, scramble, unpack_bytes
 
 _BLANKS = r"\x20\x09-\x0D"
 _ROLLING_BASE = 0x9E3779B97F4A7C15
@@ -56,8 +55,7 @@ class Vocabulary:
         self._distinct, self._codes = encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        distinct = self._distinct.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self._codes]
+        return hash_bytes(self._distinct)[self._codes]
 
     def matches(self, pattern: str) -> np.ndarray:
         """Whether an RE2 pattern over bytes is found in the word."""
