@@ -21,9 +21,11 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def exports(tmp_path_factory) -> dict[str, str]:
     """Folders of tables: realistic ones in two sizes, ones made of boundary cases, and empty ones."""
+    if not (data_dir := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return {
-        "small": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
+        "small": os.path.join(data_dir, "sf0.01"),
+        "large": os.path.join(data_dir, "sf0.1"),
         "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
         "empty": write_awkward_tables(tmp_path_factory.mktemp("empty"), rows=0),
     }

@@ -21,7 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tunelake import schemas
 from tunelake.functions.clock import EPOCH, MILLISECOND, naive_utc
 from tunelake.session import get_session
-from tunelake.sources.versioned import VersionedTable
+from tunelake.sources import batches
+from tunelake.sources.catalog import ReplaceableTable
+from tunelake.sources.day_table import ParquetDayTable
 
 LISTEN = schemas.export_schema(schemas.LISTENS)
 
@@ -123,8 +125,18 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_at_commit(table: VersionedTable) -> Iterator[None]:
-    """The block must fail after it has written files for ``table``, just before it commits them."""
-    with mock.patch.object(table.journal, "try_write", side_effect=Stopped("stopped here")):
-        with pytest.raises(Exception, match="stopped here"):
-            yield
+def stopped_at_commit(table: ParquetDayTable | ReplaceableTable | batches.BatchFolders) -> Iterator[None]:
+    """The block must fail after it has written files for ``table``, just before they would count."""
+
+    def write_unfinished(rows: DataFrame, *numbers: int) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(f"{table.root}/batches_0_{numbers[-1]}_stopped")
+        raise Stopped("stopped here")
+
+    if isinstance(table, ParquetDayTable):
+        stop = mock.patch.object(table.journal, "try_write", side_effect=Stopped("stopped here"))
+    else:
+        method = "replace" if isinstance(table, ReplaceableTable) else "_write"
+        stop = mock.patch.object(table, method, write_unfinished)
+    with stop, pytest.raises(Exception, match="stopped here"):
+        yield

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import LISTEN, assert_same_rows, at, frame, run_sql, stopped_at_commit
+from tests.support import LISTEN, assert_same_rows, at, frame, parquet_files, run_sql, stopped_at_commit
 from tunelake import workspace
 from tunelake.schemas import EVENTS, LISTENS, LOGINS
-from tunelake.sources.datasets import stream_table
+from tunelake.sources.datasets import read_table, stream_table
 from tunelake.specs import sql_for
 from tunelake.streaming.lateness import LateMessages
 from tunelake.streaming.listens import DistinctListens, start_enrichment
@@ -22,7 +23,7 @@ DELIVERIES = 3
 LIVE_TABLES = {
     "stream_dedupe_listens": (DistinctListens, [LISTENS], "table"),
     "stream_hourly_plays": (HourlyPlays, [LISTENS], "table"),
-    "stream_trending_songs": (TrendingSongs, [LISTENS], "table"),
+    "stream_trending_songs": (TrendingSongs, [LISTENS], "_slots"),
     "stream_current_users": (CurrentUsers, [LISTENS], "table"),
     "stream_listening_sessions": (ListeningSessions, [LISTENS], "table"),
     "stream_level_changes": (LevelChanges, [LISTENS], "_observations"),
@@ -59,16 +60,33 @@ def test_final_rows_after_shuffled_batches_a_failure_and_restarts(spark, exports
                     live.catch_up(*streams())
             live.catch_up(*streams())
             live.compact(min_folders=2)
-        partitions = [folder.partition for folder in live.table.snapshot().folders]
-        assert len(partitions) == len(set(partitions))
+        assert len(live.table.folders()) <= 2
+        assert_same_rows(spark.sql(live.table.query()), live.read())
         return live.read().toArrow()
 
     assert_same_rows(side_by_side(run), run_sql(exports["awkward"], sql_for(name)))
 
 
+@pytest.mark.parametrize("name", [name for name, (_, inputs, _) in LIVE_TABLES.items() if LISTENS in inputs])
+def test_a_small_batch_writes_few_rows_into_a_large_table(spark, exports, side_by_side, tmp_path, name):
+    def run(name):
+        kind, inputs, _ = LIVE_TABLES[name]
+        live, history = kind(spark, str(tmp_path / name)), [read_table(spark, exports["small"], t) for t in inputs]
+        late = [rows.where("userid > 7 AND ts >= '2024-12-20'").limit(3) for rows in history]
+        late = [rows.withColumn("ts", F.expr("ts - INTERVAL 1 SECOND")) for rows in late]
+        stored = []
+        for number, batch in enumerate([history, late]):
+            live.apply(live.prepare(*batch), number, workspace.materialize)
+            stored.append(sum(pq.read_metadata(path).num_rows for path in parquet_files(live.root)))
+        return stored
+
+    before, after = side_by_side(run)
+    assert before > 150 and 0 < after - before <= min(before / 50, 125)
+
+
 def feed(live, *listens: tuple[str, str]) -> None:
     batch = frame(live.spark, [{"userid": 5, "ts": at(ts), "level": level} for ts, level in listens], LISTEN)
-    live.apply(live.prepare(batch), {workspace.unique_name("batch"): 0}, workspace.materialize)
+    live.apply(live.prepare(batch), live.table.last_batch() + 1, workspace.materialize)
 
 
 def test_a_late_listen_bridges_a_session_of_several_days_and_the_next(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from datetime import date, timedelta
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -42,29 +43,25 @@ def table(spark, warehouse):
     return table
 
 
-def test_nightly_upkeep_rewrites_only_fragmented_days_and_frees_their_files_a_week_later(spark, table):
-    before = rows_of(table.read())
+def test_nightly_upkeep_rewrites_only_fragmented_days_and_frees_their_files_a_week_later(spark, warehouse, table):
+    before, written = rows_of(table.read()), parquet_files(table.root)
     assert upkeep.run_daily(table, NOW) == {
         "compact": {"rewritten_days": 2, "written_files": 2},
-        "expire": {"expired_snapshots": 4, "freed_files": 0, "deleted_files": 0},
+        "expire": {"expired_snapshots": 4, "freed_files": 0},
     }
     assert files_per_day(table) == {BUSY_DAY: 1, None: 1, QUIET_DAY: 2}
     assert_same_rows(upkeep.list_snapshots(table).select("operation"), [("append",), ("replace",)])
 
-    version = table.snapshot().version
-    upkeep.run_daily(table, NOW)
-    assert table.snapshot().version == version
+    last, another_night = table.last_commit(), warehouse.day_table("listens")
+    upkeep.run_daily(another_night, NOW)
+    assert table.last_commit() == last
 
-    assert upkeep.expire(table, NOW + 9 * clock.DAY) == {"expired_snapshots": 1, "freed_files": 10, "deleted_files": 10}
-    assert len(parquet_files(f"{table.root}/data")) == 4
-    assert_same_rows(spark.table(table.name).select("ts"), before)
-
-
-def test_files_of_earlier_runs_are_listed_as_freed_but_stay(warehouse, table):
-    written = parquet_files(table.root)
-    summary = upkeep.run_daily(warehouse.day_table("listens"), NOW + 9 * clock.DAY)["expire"]
-    assert (summary["freed_files"], summary["deleted_files"]) == (10, 0)
+    assert upkeep.expire(another_night, NOW + 9 * clock.DAY) == {"expired_snapshots": 1, "freed_files": 10}
     assert written < parquet_files(table.root)
+    for (path,) in spark.read.parquet(f"{table.root}/freed/*").select("file_path").collect():
+        Path(path.removeprefix("file:")).unlink()
+    assert len(written & parquet_files(table.root)) == 2
+    assert_same_rows(spark.table(table.name).select("ts"), before)
 
 
 def test_compaction_survives_a_stop_and_keeps_what_the_writer_appends_meanwhile(spark, warehouse, table):
@@ -90,6 +87,7 @@ def test_an_oversized_day_is_split_into_files_of_similar_size(spark, warehouse):
     sizes = [size for (size,) in upkeep.data_files(table).select("file_size_in_bytes").collect()]
     assert len(sizes) == 4 and max(sizes) < 3 * min(sizes)
     assert table.read().exceptAll(rows).isEmpty() and table.read().count() == 200_000
+    assert upkeep.compact(table, NOW, target_bytes=600_000)["rewritten_days"] == 0
 
 
 def test_other_actions_are_refused():
@@ -98,14 +96,14 @@ def test_other_actions_are_refused():
 
 
 def test_backfill_leaves_the_files_of_other_days_and_can_be_rerun(table):
-    others = table.snapshot().folders_of({QUIET_DAY.isoformat(), None})
+    others = table.read({QUIET_DAY.isoformat(), None}).inputFiles()
     with stopped_at_commit(table):
         upkeep.backfill_days(table, BUSY_DAY, BUSY_DAY)
     assert table.read().count() == 12
     for _ in range(2):
         upkeep.backfill_days(table, BUSY_DAY, BUSY_DAY)
         assert table.read().count() == 8
-    assert set(others) < set(table.snapshot().folders)
+    assert set(others) < set(table.read().inputFiles())
 
 
 def test_retention_and_number_kept_are_parameters(spark):
@@ -130,8 +128,15 @@ def test_unused_files_are_those_of_replaced_versions_and_failed_jobs(spark, ware
     days.append(on_days(spark, BUSY_DAY, None))
     spark.range(1).write.insertInto(warehouse.ensure_table("plain", spark.range(1).schema))
 
-    assert unused_files(spark, tables, clock.utc_now()).isEmpty()
-    assert_same_rows(unused_files(spark, tables, clock.utc_now() + 8 * clock.DAY).select("path"), leftovers)
+    rewritten = [(f"file:{path}",) for path in parquet_files(f"{days.root}/data/event_day={BUSY_DAY}")]
+    upkeep.backfill_days(days, BUSY_DAY, BUSY_DAY)
+
+    def listed(after: timedelta, **periods: timedelta):
+        return unused_files(spark, tables, clock.utc_now() + after, **periods).select("path")
+
+    assert listed(2 * clock.HOUR).isEmpty()
+    assert_same_rows(listed(2 * clock.HOUR, grace=clock.HOUR), leftovers)
+    assert_same_rows(listed(8 * clock.DAY), leftovers + rewritten)
 
 
 def test_iceberg_tables_are_handed_to_their_own_procedures():

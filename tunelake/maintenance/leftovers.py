@@ -1,4 +1,4 @@
-"""The data files that replaced tables and failed jobs leave behind.
+"""The data files that replaced tables, merged batches and failed jobs leave behind.
 
 No job deletes what an earlier run wrote. This list is what the storage's own clean-up works from.
 """
@@ -12,29 +12,45 @@ from pyspark.sql import functions as F
 
 from tunelake.functions import clock
 from tunelake.maintenance.planning import RETENTION
-from tunelake.operators.ranking import first_per_group
-from tunelake.sources.files import list_files
-from tunelake.sources.versioned import read_commits
+from tunelake.sources import batches, files
+from tunelake.sources.day_table import read_commits
+from tunelake.sources.journal import Journal
 
-_TABLE_OF_RECORD = r"([^/]+)/log/[^/]+$"
-_FOLDER_OF_FILE = r"([^/]+/data/\p{XDigit}{32}(/[^/]+)?)/[^/]+$"
+GRACE = timedelta(hours=6)
 
 
-def unused_files(spark: SparkSession, tables: str, now: datetime, retention: timedelta = RETENTION) -> DataFrame:
-    """The files of the stored tables in the folder ``tables`` that no reader has needed for ``retention``.
+def unused_files(
+    spark: SparkSession, tables: str, now: datetime, grace: timedelta = GRACE, retention: timedelta = RETENTION
+) -> DataFrame:
+    """The files of the stored tables in the folders that match ``tables`` which nobody needs any more.
 
-    Younger files are never listed, since a running job may be about to commit them.
+    ``grace`` must be longer than any query or write takes. It applies to replaced tables and unfinished writes,
+    and ``retention`` to the rewritten days of tables that keep snapshots. A file's whole ``folder`` can go.
     """
-    cutoff = clock.at(now - retention)
-    commits = read_commits(spark, f"{tables}/*").withColumn("table", F.regexp_extract("record", _TABLE_OF_RECORD, 1))
-    live = first_per_group(commits, ["table"], [F.desc("version")]).select("table", F.inline("folders"))
-    recent = commits.where(F.col("committed_at") >= cutoff).select("table", F.inline("removed"))
-    needed = live.unionByName(recent).select(F.concat_ws("/", "table", "path").alias("folder"))
-    return (
-        list_files(spark, f"{tables}/*/data")
-        .where(clock.instant_to_utc("modified_at") < cutoff)
-        .withColumn("folder", F.regexp_extract("path", _FOLDER_OF_FILE, 1))
-        .where(F.col("folder") != "")
-        .join(needed, "folder", "left_anti")
-        .drop("folder")
-    )
+    folders = []
+    for root in files.glob(spark, f"{tables}/*"):
+        folders += _superseded_batches(spark, root, now - grace)
+        if files.exists(spark, f"{root}/staged"):
+            folders += _abandoned_writes(spark, root, now - grace) + _rewritten_days(spark, root, now - retention)
+    listed = files.list_files(spark, *folders).where(clock.instant_to_utc("modified_at") < clock.at(now - grace))
+    return listed.withColumn("folder", F.regexp_extract("path", r"^(.*/(?:batches_|staged/)\w+|.*)/", 1))
+
+
+def _superseded_batches(spark: SparkSession, root: str, cutoff: datetime) -> list[str]:
+    """The folders that were there at ``cutoff`` and no part of the table even then."""
+    old = [folder for folder in batches.all_folders(spark, root) if files.modified_at(spark, folder.path) < cutoff]
+    needed = set(batches.live_folders(spark, old))
+    return [folder.path for folder in old if folder not in needed]
+
+
+def _abandoned_writes(spark: SparkSession, root: str, cutoff: datetime) -> list[str]:
+    """Only the files of the last commit may still be waiting to be moved into the table."""
+    journal = Journal(spark, f"{root}/log")
+    waiting = (last := journal.last_number()) and f"{root}/{journal.read(last)['staged']}"
+    staged = files.glob(spark, f"{root}/staged/*")
+    return [path for path in staged if path != waiting and files.modified_at(spark, path) < cutoff]
+
+
+def _rewritten_days(spark: SparkSession, root: str, cutoff: datetime) -> list[str]:
+    removed = read_commits(spark, root).where(F.col("committed_at") < clock.at(cutoff)).select(F.explode("removed"))
+    return [path for (folder,) in removed.collect() if files.exists(spark, path := f"{root}/{folder}")]

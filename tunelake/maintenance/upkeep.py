@@ -6,8 +6,6 @@ planners in :mod:`tunelake.maintenance.planning`, and each change is a single co
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Callable, Collection
 from datetime import date, datetime, time, timedelta
 
@@ -19,19 +17,21 @@ from tunelake.functions import clock
 from tunelake.maintenance import planning
 from tunelake.operators.combine import join_null_safe
 from tunelake.operators.layout import pack_files
-from tunelake.sources.day_table import DayTable, IcebergDayTable, ParquetDayTable
+from tunelake.sources.day_table import COMPACT, EXPIRE, DayTable, IcebergDayTable, ParquetDayTable, read_commits
 from tunelake.sources.files import list_files
-from tunelake.sources.versioned import COMPACT, Folder, Partition, read_commits
+
+# A day is rewritten as a whole, which pays only if at least this share of its files is badly sized.
+_MIN_CANDIDATE_SHARE = 0.1
 
 
 def _commits(table: ParquetDayTable) -> DataFrame:
-    """The journal records that changed rows or files and haven't expired."""
-    records = read_commits(table.spark, table.root, since=table.snapshot().oldest_kept)
-    return records.where(~F.col("operation").isin("create", "expire"))
+    """The commits that changed rows or files and haven't expired."""
+    records = read_commits(table.spark, table.root, since=table.last_commit().oldest_kept)
+    return records.where(F.col("operation") != EXPIRE)
 
 
 def list_snapshots(table: DayTable) -> DataFrame:
-    """The snapshots that the table can still be read as of."""
+    """The snapshots that haven't expired."""
     if isinstance(table, IcebergDayTable):
         commits = table.spark.table(f"{table.name}.snapshots")
         commits = commits.withColumn("committed_at", clock.instant_to_utc("committed_at"))
@@ -40,62 +40,51 @@ def list_snapshots(table: DayTable) -> DataFrame:
     return commits.select("snapshot_id", F.lit(table.name).alias("table_name"), "committed_at", "operation")
 
 
-def data_files(table: ParquetDayTable, folders: Collection[Folder] | None = None) -> DataFrame:
-    """The files in some folders, by default the live ones, each with its ``folder`` and ``event_day``."""
-    folders = table.snapshot().folders if folders is None else folders
-    folder = F.regexp_extract("path", r"(data/\w+/[^/]+)/[^/]+$", 1)
-    return list_files(table.spark, *map(table.location, folders)).select(
+def data_files(table: ParquetDayTable, folders: Collection[str] | None = None) -> DataFrame:
+    """The files in some day folders, by default the live ones, each with its ``event_day``."""
+    folders = table.folders().values() if folders is None else folders
+    return list_files(table.spark, *(f"{table.root}/{folder}" for folder in folders)).select(
         F.col("path").alias("file_path"),
         F.lit(table.name).alias("table_name"),
-        folder.alias("folder"),
-        F.substring_index(folder, "=", -1).try_cast("date").alias("event_day"),
+        F.regexp_extract("path", "=([^/]+)/[^/]+$", 1).try_cast("date").alias("event_day"),
         F.col("bytes").alias("file_size_in_bytes"),
     )
 
 
 def compact(table: DayTable, now: datetime, target_bytes: int = planning.TARGET_FILE_BYTES) -> dict:
-    """Rewrite the badly sized files of the days that need it, and return a summary.
-
-    Only the folders read here are replaced, so rows that the writer appends meanwhile are kept.
-    """
+    """Rewrite the days with many badly sized files, and return a summary. Rows appended meanwhile are kept."""
     if isinstance(table, IcebergDayTable):
         return table.call("rewrite_data_files", options=f"map('target-file-size-bytes', '{target_bytes}')")
 
-    snapshot = table.snapshot()
+    folders = table.folders()
     unknown = {name: F.lit(None).cast("long") for name in ("record_count", "deleted_snapshot_id")}
-    files = data_files(table, snapshot.folders).withColumns(unknown)
-    folder_sizes = dict(
-        join_null_safe(files, planning.plan_compaction(files, target_bytes), ["event_day"], "left_semi")
-        .groupBy("folder")
-        .agg(F.sum("file_size_in_bytes").alias("bytes"), F.bool_or(planning.is_candidate(target_bytes)).alias("due"))
-        .where("due")
-        .select("folder", "bytes")
-        .collect()
+    files = data_files(table, folders.values()).withColumns(unknown)
+    worthwhile = F.col("candidate_files") >= _MIN_CANDIDATE_SHARE * F.col("live_files")
+    due = (
+        join_null_safe(files, planning.plan_compaction(files, target_bytes).where(worthwhile), ["event_day"], "semi")
+        .groupBy(F.col("event_day").cast("string"))
+        .agg(
+            F.ceil(F.sum("file_size_in_bytes") / target_bytes),
+            F.count_distinct(F.regexp_extract("file_path", r"part-\d+-([^/]{36})[^/]*$", 1)),
+        )
     )
 
-    due: dict[Partition, list[Folder]] = defaultdict(list)
-    for folder in snapshot.folders:
-        if folder.path in folder_sizes:
-            due[folder.partition].append(folder)
+    def was_compacted(folder: str) -> bool:
+        area, version = folder.split("/")[:2]
+        return area == "rewritten" and table.journal.read(int(version))["operation"] == COMPACT
+
     # What a compaction wrote may still miss the target size, but rewriting it alone would gain nothing.
-    due = {
-        day: folders
-        for day, folders in due.items()
-        if len(folders) > 1 or table.snapshot(folders[0].version).operation != COMPACT
-    }
-    planned = {day: math.ceil(sum(folder_sizes[f.path] for f in due[day]) / target_bytes) for day in due}
-    if due:
-        old = [folder for folders in due.values() for folder in folders]
-        rows = table.read_folders(old, snapshot)
-        table.commit(pack_files(rows, table.partition_by(rows), planned), old, COMPACT, at=now, rebalance=False)
-    return {"rewritten_days": len(due), "written_files": sum(planned.values())}
+    planned = {day: count for day, count, writes in due.collect() if writes > 1 or not was_compacted(folders[day])}
+    if planned:
+        table.rewrite(planned, lambda rows: pack_files(rows, table.day_of(rows), planned), operation=COMPACT, at=now)
+    return {"rewritten_days": len(planned), "written_files": sum(planned.values())}
 
 
 def expire(table: DayTable, now: datetime, retention: timedelta = planning.RETENTION, keep_last: int = 1) -> dict:
     """Give up the snapshots past the retention, except the newest ones, and return a summary.
 
-    For a Parquet table, the files that no kept snapshot needs are listed below ``<root>/freed``. Those that
-    the same run wrote are deleted at once; the others are left to the storage's own clean-up.
+    For a Parquet table, the files that no kept snapshot needs are counted, and listed below ``<root>/freed`` for
+    the storage's own clean-up. None is deleted here.
     """
     if isinstance(table, IcebergDayTable):
         cutoff = f"TIMESTAMP '{clock.naive_utc(now - retention).isoformat(sep=' ')}Z'"
@@ -103,22 +92,17 @@ def expire(table: DayTable, now: datetime, retention: timedelta = planning.RETEN
 
     plan = workspace.checkpoint(planning.plan_snapshot_expiry(list_snapshots(table), now, retention, keep_last))
     expired, oldest_kept = plan.agg(F.count_if("expire"), F.min(F.when(~plan["expire"], plan["snapshot_id"]))).first()
-    summary = {"expired_snapshots": expired, "freed_files": 0, "deleted_files": 0}
+    summary = {"expired_snapshots": expired, "freed_files": 0}
     if not expired:
         return summary
 
     # Commit times never go back, so the kept snapshots are exactly those from `oldest_kept` on.
-    unneeded = _commits(table).where(F.col("version") <= oldest_kept)
-    unneeded = unneeded.where(F.col("version") > table.snapshot().oldest_kept).select(F.inline("removed"))
-    folders = [Folder(*row) for row in unneeded.collect()]
-    listing = f"{table.root}/freed/{workspace.unique_name(f'before_{oldest_kept}')}"
-    if folders:
-        data_files(table, folders).write.parquet(listing)
-    deleted = table.expire_before(oldest_kept)
-    if folders:
-        table.unregister(folders)
-        counts = table.spark.read.parquet(listing).agg(F.count("*"), F.count_if(F.col("folder").isin(deleted)))
-        summary["freed_files"], summary["deleted_files"] = counts.first()
+    unneeded = _commits(table).where(F.col("version").between(table.last_commit().oldest_kept + 1, oldest_kept))
+    if replaced_days := [folder for (folder,) in unneeded.select(F.explode("removed")).collect()]:
+        listing = f"{table.root}/freed/{workspace.unique_name(f'before_{oldest_kept}')}"
+        data_files(table, replaced_days).write.parquet(listing)
+        summary["freed_files"] = table.spark.read.parquet(listing).count()
+    table.expire_before(oldest_kept)
     return summary
 
 

@@ -1,7 +1,7 @@
 """Keeping the star schema up to date batch by batch, with the same rows as a full rebuild.
 
-Listens are added once to a table partitioned by day. Every derived table records the version of that table
-which it reflects, so each step finds its own backlog, and a run that was stopped anywhere can be repeated.
+Listens are stored once, by batch and day. The user dimension and the fact table each know the last batch that they
+reflect, and every step in between can be repeated, so a run that was stopped anywhere is finished by the next.
 """
 
 from __future__ import annotations
@@ -21,13 +21,16 @@ from tunelake.plans.facts import MATCH_ON, fact_streams
 from tunelake.plans.star import StarInputs
 from tunelake.plans.wide import FACT, WIDE, wide_streams_query
 from tunelake.sources import catalog, seeds, sinks
+from tunelake.sources.batches import BatchFolders, distinct_days
 from tunelake.sources.datasets import stream_parquet
-from tunelake.sources.journal import Journal, exclusive_run
+from tunelake.sources.day_table import Progress
+from tunelake.sources.files import Day
+from tunelake.sources.journal import Journal
 from tunelake.sources.staging import as_staged
-from tunelake.sources.versioned import COMPACT, Partition, Progress, Snapshot, VersionedTable, by_day
 from tunelake.sources.warehouse import Warehouse
 
 _LISTENS, _SEEDS, _RUN_DATE = "listens", "seeds", "run_date"
+_BATCHES_PER_FOLD = 24
 
 
 class IncrementalStar:
@@ -36,19 +39,20 @@ class IncrementalStar:
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
         self._spark = warehouse.spark
-        self.listens = warehouse.day_table("applied_listens").create(schemas.staging_schema(schemas.LISTENS))
+        staged = schemas.staging_schema(schemas.LISTENS)
+        self.listens = BatchFolders(self._spark, warehouse.location("applied_listens"), staged, clock.day_of("ts"))
         self.facts = warehouse.day_table(FACT)
         self.dimensions = {name: warehouse.replaceable(name) for name in dim.KEYS}
-        self._activity = VersionedTable(self._spark, warehouse.location("user_activity"), by_day("first_ts"))
+        self._activity = warehouse.day_table("user_activity", "first_ts")
 
-    def add(self, listens: DataFrame, batch: Progress) -> None:
-        """Take in a batch, named as ``{source: number}``. One that has been taken in before is ignored."""
-        self.listens.append(as_staged(listens), batch)
+    def add(self, listens: DataFrame, batch: int) -> None:
+        """Take in a batch. Batches count from 0, and one that has been taken in before is ignored."""
+        self.listens.add(as_staged(listens), batch)
 
     def merge_users(self) -> DataFrame:
         """Bring the user dimension up to date and return it."""
         with workspace.Scratch(self._spark) as scratch:
-            self._merge_users(self.listens.snapshot(), scratch.materialize)
+            self._merge_users(self.listens.last_batch() + 1, scratch.materialize)
         return self.dimensions[dim.USERS].read()
 
     def refresh(self, songs: DataFrame, state_codes: DataFrame, run_date: date) -> DataFrame:
@@ -56,34 +60,33 @@ class IncrementalStar:
 
         Other ``songs`` or ``state_codes`` than last time can affect any listen, so all days are rewritten then.
         """
-        head = self.listens.snapshot()
-        inputs = StarInputs(self.listens.read(version=head.version), songs, state_codes, run_date)
-        edition = self._seed_edition(songs, state_codes)
+        inputs = StarInputs(self.listens.read(), songs, state_codes, run_date)
+        built_from = self.facts.last_commit().progress
+        wanted = {
+            _LISTENS: self.listens.last_batch() + 1,
+            _SEEDS: self._seed_edition(songs, state_codes),
+            _RUN_DATE: max(run_date.toordinal(), built_from.get(_RUN_DATE, 0)),
+        }
         with workspace.Scratch(self._spark) as scratch:
 
             def update(name: str) -> None:
                 if name == dim.USERS:
-                    self._merge_users(head, scratch.materialize)
+                    self._merge_users(wanted[_LISTENS], scratch.materialize)
                 else:
-                    self._update_dimension(name, head, inputs, edition)
+                    self._update_dimension(name, inputs, built_from, wanted)
 
             workspace.in_parallel(self._spark, update, dim.KEYS)
-            self._update_facts(head, {_SEEDS: edition, _RUN_DATE: run_date.toordinal()}, scratch.materialize)
-
-        # An earlier run may have stopped between a commit and its catalog update, or used another catalog.
-        for table in (*self.dimensions.values(), self.facts):
-            table.publish()
+            if not wanted.items() <= built_from.items():
+                self._update_facts(built_from, wanted, scratch.materialize)
+        self.facts.publish()
         catalog.publish_view(self._spark, self._warehouse.name(WIDE), wide_streams_query(self._warehouse.name))
         return self.facts.read()
 
-    def _update_facts(self, head: Snapshot, settings: Progress, keep: workspace.Keep) -> None:
-        versions = {name: table.snapshot().version for name, table in self.dimensions.items()}
-        built_from, wanted = _progress_of(self.facts), {_LISTENS: head.version, **versions, **settings}
-        if built_from != wanted:
-            days = self._stale_fact_days(head, built_from, wanted)
-            dimensions = {name: table.read() for name, table in self.dimensions.items()}
-            facts = fact_streams(self.listens.read(days, head.version), dimensions, keep)
-            self.facts.create(facts.schema).rewrite(days, lambda outdated: facts, wanted)
+    def _update_facts(self, built_from: Progress, wanted: Progress, keep: workspace.Keep) -> None:
+        days = self._stale_fact_days(built_from, wanted)
+        facts = fact_streams(self.listens.read(days), {name: self._warehouse.read(name) for name in dim.KEYS}, keep)
+        progress = {**wanted, dim.LOCATION: self.dimensions[dim.LOCATION].edition()}
+        self.facts.create(facts.schema).rewrite(days, lambda outdated: facts, progress)
 
     def _seed_edition(self, songs: DataFrame, state_codes: DataFrame) -> int:
         """A number that rises whenever the rows of the seeds differ from those of the last refresh."""
@@ -94,25 +97,21 @@ class IncrementalStar:
             editions.try_write(number + 1, record)
         return number
 
-    def _backlog(self, head: Snapshot, done: Progress) -> tuple[DataFrame, set[Partition]]:
-        """The listens that came in after the version in ``done``, and their days."""
-        commits = map(self.listens.snapshot, range(done[_LISTENS] + 1, head.version + 1))
-        folders = [folder for commit in commits if commit.operation != COMPACT for folder in commit.added]
-        return self.listens.read_folders(folders, head), {folder.partition for folder in folders}
-
-    def _merge_users(self, head: Snapshot, keep: workspace.Keep) -> None:
-        """Work out the history again for the users in the backlog, reading only the backlog's days."""
-        table, progress = self.dimensions[dim.USERS], {_LISTENS: head.version}
-        done = _progress_of(table)
-        if done == progress:
-            return
-        if not done:
-            self._activity.replace(dim.user_activity(self.listens.read(version=head.version), keep), progress)
-            table.replace(dim.users_from_activity(self._activity.read()), progress)
-            return
-
-        backlog, days = self._backlog(head, done)
-        users = keep(backlog.select("userId").distinct())
+    def _merge_users(self, batches: int, keep: workspace.Keep) -> None:
+        """Work out the history again for the users of new batches, reading only those batches' days.
+
+        The dimension's edition is the number of batches that it reflects.
+        """
+        table, progress = self.dimensions[dim.USERS], {_LISTENS: batches}
+        if (done := table.edition()) == batches:
+            return table.publish()
+        days = self.listens.days(since=done)
+        if done < 0:
+            activity = dim.user_activity(self.listens.read(), keep)
+            self._activity.create(activity.schema).rewrite(days, lambda outdated: activity, progress)
+            return table.replace(dim.users_from_activity(self._activity.read()), batches)
+
+        users = keep(self.listens.read(since=done).select("userId").distinct())
 
         def theirs(rows: DataFrame) -> DataFrame:
             """Stored, or the next steps would inherit the join's partitioning by whole users."""
@@ -121,72 +120,65 @@ class IncrementalStar:
         def swap(stored: DataFrame, redone: DataFrame) -> DataFrame:
             return redone.unionByName(stored.join(users, "userId", "left_anti"))
 
-        activity = dim.user_activity(theirs(self.listens.read(days, head.version).select(*dim.OBSERVED)), keep)
+        activity = dim.user_activity(theirs(self.listens.read(days).select(*dim.OBSERVED)), keep)
         self._activity.rewrite(days, lambda stored: swap(stored, activity), progress)
-        table.replace(swap(table.read(), dim.users_from_activity(theirs(self._activity.read()))), progress)
-
-    def _update_dimension(self, name: str, head: Snapshot, inputs: StarInputs, edition: int) -> None:
-        """A table that already reflects its inputs ignores the replacement."""
-        table, progress = self.dimensions[name], {_LISTENS: head.version, _SEEDS: edition}
-        done = _progress_of(table)
-        if name == dim.DATETIME:
-            table.replace(inputs.dimension(name), {_RUN_DATE: inputs.run_date.toordinal()})
-        elif name in (dim.ARTISTS, dim.SONGS):
-            table.replace(inputs.dimension(name), {_SEEDS: edition})
-        elif done.get(_SEEDS) != edition:
-            table.replace(inputs.dimension(name), progress)
+        return table.replace(swap(table.read(), dim.users_from_activity(theirs(self._activity.read()))), batches)
+
+    def _update_dimension(self, name: str, inputs: StarInputs, built_from: Progress, wanted: Progress) -> None:
+        """A dimension is rebuilt if what it is made from differs, and otherwise only gains rows from new listens."""
+        table, made_from = self.dimensions[name], _RUN_DATE if name == dim.DATETIME else _SEEDS
+        if built_from.get(made_from) != wanted[made_from]:
+            table.replace(inputs.dimension(name))
+        elif name in (dim.LOCATION, dim.USER_AGENTS) and built_from[_LISTENS] != wanted[_LISTENS]:
+            offered = replace(inputs, listens=self.listens.read(since=built_from[_LISTENS])).dimension(name)
+            stored = table.read()
+            table.replace(stored.unionByName(offered.exceptAll(stored)))
         else:
-            offered = replace(inputs, listens=self._backlog(head, done)[0]).dimension(name)
-            table.replace(table.read().unionByName(offered.exceptAll(table.read())), progress)
+            table.publish()
 
-    def _stale_fact_days(self, head: Snapshot, built_from: Progress, wanted: Progress) -> set[Partition]:
+    def _stale_fact_days(self, built_from: Progress, wanted: Progress) -> set[Day]:
         """The days with new listens, and those whose older listens now match other dimension rows."""
         if built_from.get(_SEEDS) != wanted[_SEEDS]:
-            return {folder.partition for folder in head.folders}
-        backlog, days = self._backlog(head, built_from)
+            return self.listens.days()
+        done = built_from[_LISTENS]
         new_in_calendar = range(built_from[_RUN_DATE] + 1, wanted[_RUN_DATE] + 1)
         return (
-            days
+            self.listens.days(since=done)
             | {date.fromordinal(day).isoformat() for day in new_in_calendar}
-            | self._days_with_other_user_keys(backlog, built_from[dim.USERS])
+            | self._days_with_other_user_keys(self.listens.read(since=done), done)
             | self._days_with_other_location_keys(built_from[dim.LOCATION])
         )
 
-    def _days_with_other_user_keys(self, backlog: DataFrame, old_version: int) -> set[Partition]:
+    def _days_with_other_user_keys(self, backlog: DataFrame, old_edition: int) -> set[Day]:
         active = self._activity.read().join(backlog.select("userId").distinct(), "userId", "left_semi")
         active = active.withColumn("day", clock.day_of("first_ts"))
 
-        def keys(version: int | None) -> DataFrame:
-            users = self.dimensions[dim.USERS].read(version=version)
+        def keys(users: DataFrame) -> DataFrame:
             valid = versions_valid_on(active, users, "userId", "day", "rowActivationDate", "rowExpirationDate")
             return valid.select("day", "userKey")
 
-        old, new = keys(old_version), keys(None)
-        return self.facts.partitions_among(old.exceptAll(new).union(new.exceptAll(old)).select("day"))
+        old, new = keys(self.dimensions[dim.USERS].read(old_edition)), keys(self._warehouse.read(dim.USERS))
+        return distinct_days(old.exceptAll(new).union(new.exceptAll(old)).select("day"))
 
-    def _days_with_other_location_keys(self, old_version: int) -> set[Partition]:
+    def _days_with_other_location_keys(self, old_edition: int) -> set[Day]:
         """A new place matters to older listens only if it equals a known one in all but its state name."""
-        table, match_on = self.dimensions[dim.LOCATION], MATCH_ON[dim.LOCATION]
-        old = table.read(version=old_version)
-        twins = table.read().exceptAll(old).join(old, list(match_on.values()), "left_semi")
+        old, match_on = self.dimensions[dim.LOCATION].read(old_edition), MATCH_ON[dim.LOCATION]
+        twins = self._warehouse.read(dim.LOCATION).exceptAll(old).join(old, list(match_on.values()), "left_semi")
         if twins.isEmpty():
             return set()
         places = twins.select(*match_on.values()).toDF(*match_on)
         visited = self.listens.read().select(*match_on, clock.day_of("ts").alias("day")).distinct()
-        return self.facts.partitions_among(visited.join(places, list(match_on), "left_semi").select("day"))
+        return distinct_days(visited.join(places, list(match_on), "left_semi").select("day"))
 
 
 def refresh_from_lake(
     warehouse: Warehouse, listens_folder: str, state_codes: DataFrame, run_date: date | None = None
 ) -> None:
     """The incremental counterpart of the hourly job: take in the lake's new files once, then refresh."""
-    with exclusive_run(warehouse.spark, warehouse.checkpoint("hourly_lease")):
+    with warehouse.exclusive():
         model = IncrementalStar(warehouse)
         new_listens = stream_parquet(warehouse.spark, listens_folder, schemas.staging_schema(schemas.LISTENS))
         sinks.await_streams([sinks.write_batches(new_listens, model.add, warehouse.checkpoint("refresh"))])
         codes = seeds.load_state_codes(warehouse, state_codes)
         model.refresh(warehouse.read(seeds.SONGS), codes, run_date or clock.utc_now().date())
-
-
-def _progress_of(table: VersionedTable) -> Progress:
-    return table.snapshot().progress if table.exists() else {}
+        model.listens.fold(_BATCHES_PER_FOLD)

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake import schemas, workspace
-from tunelake.functions.clock import utc_now
+from tunelake.functions.clock import DAY, utc_now, within
 from tunelake.operators.combine import union
 from tunelake.plans import dimensions as dim
 from tunelake.plans.facts import Dimensions, fact_site_events, fact_streams, fact_streams_one_per_listen
 from tunelake.plans.wide import FACT, WIDE, wide_streams_query
 from tunelake.sources import catalog, seeds, staging
-from tunelake.sources.journal import exclusive_run
 from tunelake.sources.warehouse import Warehouse
 
 EXACT_FACT, SITE_FACT = "fact_streams_one_per_listen", "fact_site_events"
@@ -60,9 +59,19 @@ def store_dimensions(warehouse: Warehouse, inputs: StarInputs, names: Iterable[s
         return workspace.in_parallel(warehouse.spark, store, names)
 
 
-def build_star(warehouse: Warehouse, inputs: StarInputs) -> None:
-    """Replace the dimensions, then the fact table, and publish the wide view over them."""
-    dimensions = store_dimensions(warehouse, inputs)
+def store_calendar(warehouse: Warehouse, listens: DataFrame, run_date: date | None = None) -> DataFrame:
+    """Replace the calendar alone, by default up to today, and report how many listens lie outside it."""
+    run_date = run_date or utc_now().date()
+    calendar = warehouse.store(dim.DATETIME, dim.dim_datetime(warehouse.spark, run_date))
+    outside = listens.where(~within(listens, "ts", dim.CALENDAR_START, datetime.combine(run_date + DAY, time())))
+    workspace.report(warehouse.spark, dim.DATETIME, {"run_date": run_date, "listens_outside": outside.count()})
+    return calendar
+
+
+def build_star(warehouse: Warehouse, inputs: StarInputs, names: Iterable[str] = dim.KEYS) -> None:
+    """Replace the dimensions or some of them, then the fact table, and publish the wide view over them."""
+    dimensions = store_dimensions(warehouse, inputs, names)
+    dimensions |= {name: warehouse.read(name) for name in dim.KEYS if name not in dimensions}
     with workspace.Scratch(warehouse.spark) as scratch:
         warehouse.store(FACT, fact_streams(inputs.listens, dimensions, scratch.materialize))
     catalog.publish_view(warehouse.spark, warehouse.name(WIDE), wide_streams_query(warehouse.name))
@@ -89,7 +98,7 @@ def run_hourly(
     ``lake`` maps event types to folders. The song catalogue must have been loaded before. A step that
     fails ends the run, and since every step can be repeated, the next run arrives at the same warehouse.
     """
-    with exclusive_run(warehouse.spark, warehouse.checkpoint("hourly_lease")):
+    with warehouse.exclusive():
         staged = staging.load_events(warehouse, lake)
         codes = seeds.load_state_codes(warehouse, state_codes)
         songs = warehouse.read(seeds.SONGS)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tunelake.operators.combine import join_null_safe
-from tunelake.sources.versioned import VersionedTable
+from tunelake.sources import batches, files
 
 
 def literal(text: str | None) -> str:
@@ -49,17 +50,6 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"{verb} {name} AS {query}")
 
 
-def publish_snapshot(table: VersionedTable, view: str) -> None:
-    """Show the rows that a stored table holds now as a view."""
-    snapshot = table.snapshot()
-    schema = T.StructType.fromJson(snapshot.schema)
-    if snapshot.folders:
-        query = f"SELECT * FROM parquet.`{table.root}/{{{','.join(folder.path for folder in snapshot.folders)}}}`"
-    else:
-        query = f"SELECT {', '.join(f'NULL::{c.dataType.simpleString()} AS `{c.name}`' for c in schema)} LIMIT 0"
-    publish_view(table.spark, view, query)
-
-
 def insert_if_absent(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
     """Append one row for each key that the table lacks. Stored rows never change, so reruns are safe."""
     stored = rows.sparkSession.table(table)
@@ -67,23 +57,45 @@ def insert_if_absent(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
     absent.select(stored.columns).write.insertInto(table)
 
 
-class ReplaceableTable(VersionedTable):
-    """A catalog table that is only ever replaced as a whole, by pointing it at a finished folder."""
+class ReplaceableTable:
+    """A catalog table that is replaced as a whole: Spark writes a new folder, and the table is pointed at it.
+
+    Unlike ``mode("overwrite")``, that leaves readers their files, and the new rows may come from the old ones.
+    """
 
     def __init__(self, spark: SparkSession, name: str, root: str) -> None:
-        super().__init__(spark, root)
-        self.name = name
+        self.spark, self.name, self.root = spark, name, files.qualify(spark, root)
+
+    def edition(self) -> int:
+        """The number of the newest finished folder, or -1."""
+        return max((folder.last for folder in self._finished()), default=-1)
 
-    def publish(self) -> None:
-        snapshot = self.snapshot()
-        schema = T.StructType.fromJson(snapshot.schema)
-        (folder,) = snapshot.folders
+    def read(self, edition: float = math.inf) -> DataFrame:
+        """The rows of the newest edition, or of an earlier one."""
+        return self.spark.read.parquet(self._location(edition))
+
+    def replace(self, rows: DataFrame, edition: int | None = None) -> None:
+        """Replace rows and columns, creating the table if it is absent. Editions must ascend."""
+        batches.write_folder(rows, self.root, 0, self.edition() + 1 if edition is None else edition)
+        self.publish(rows.schema)
+
+    def publish(self, schema: T.StructType | None = None) -> None:
+        """Point the catalog at the newest finished folder."""
+        schema, location = schema or self.read().schema, self._location()
         if self.spark.catalog.tableExists(self.name):
             if column_list(self.spark.table(self.name).schema) == column_list(schema):
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(self.location(folder))}")
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(location)}")
                 return
             self._forget_definition()
-        self.spark.sql(create_table_statement(self.name, schema, self.location(folder)))
+        self.spark.sql(create_table_statement(self.name, schema, location))
+
+    def _finished(self, edition: float = math.inf) -> list[batches.Folder]:
+        return batches.live_folders(self.spark, batches.all_folders(self.spark, self.root), edition + 1)
+
+    def _location(self, edition: float = math.inf) -> str:
+        if not (finished := self._finished(edition)):
+            raise FileNotFoundError(f"There is no table in {self.root}.")
+        return finished[0].path
 
     def _forget_definition(self) -> None:
         """Make room for new columns. Dropping an external table leaves its files alone."""

@@ -1,22 +1,29 @@
-"""Catalogued event tables, partitioned by the UTC day of ``ts``: on Iceberg, or on plain Parquet."""
+"""Catalogued event tables, partitioned by the UTC day of their time: on Iceberg, or on plain Parquet."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tunelake import workspace
 from tunelake.functions import clock
-from tunelake.sources import catalog, sinks
+from tunelake.sources import catalog, files, sinks
 from tunelake.sources.catalog import literal
-from tunelake.sources.versioned import Folder, Progress, Snapshot, VersionedTable, by_day
+from tunelake.sources.files import Day
+from tunelake.sources.journal import Journal, record_name
+
+# The last applied batch number of each input.
+Progress = Mapping[str, int]
 
 DAY_COLUMN = "event_day"
-_VERSION_COLUMN = "added_in"
+APPEND, OVERWRITE, COMPACT, EXPIRE = "append", "overwrite", "replace", "expire"
 
 
 @dataclass(frozen=True)
@@ -42,68 +49,210 @@ class IcebergDayTable:
         return self.spark.sql(statement).first().asDict()
 
 
-class ParquetDayTable(VersionedTable):
-    """Needs nothing beyond Spark.
+class ConcurrentChange(RuntimeError):
+    """Another job rewrote the same days first. Nothing was changed; run again."""
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One change: the day folders that got files from ``staged``, and those taken out of the table."""
+
+    version: int = 0
+    operation: str = ""
+    committed_at: str = clock.EPOCH.isoformat()
+    staged: str | None = None
+    added: list[str] = field(default_factory=list)
+    removed: list[str] = field(default_factory=list)
+    progress: dict[str, int] = field(default_factory=dict)
+    oldest_kept: int = 1
+
+    def includes(self, progress: Progress | None) -> bool:
+        """Whether these batches have been applied already."""
+        return bool(progress) and all(self.progress.get(name, -1) >= n for name, n in progress.items())
+
+
+class ParquetDayTable:
+    """An ordinary Spark table, partitioned by an additional last column ``event_day``.
 
-    Every folder is a partition of the catalog table ``<name>_folders``. ``<name>`` is a view of the live
-    ones, so a single catalog update takes SQL readers from one snapshot to the next. It shows the
-    partition as an additional last column, ``event_day``.
+    Appending moves finished files into their days' folders. Rewriting points the days' partitions at new folders,
+    ``rewritten/<version>/``, so readers see a day's old rows or its new ones. Either is first noted in a short
+    record, and whoever comes next completes a change that was stopped halfway.
+
+    Plain ``INSERT INTO`` works too, but not while the same day is being rewritten.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str) -> None:
-        super().__init__(spark, root, by_day("ts"))
-        self.name = name
-        self._folders_table = f"{name}_folders"
-        self._registered: set[Folder] = set()
+    def __init__(self, spark: SparkSession, name: str, root: str, time_column: str = "ts") -> None:
+        self.spark, self.name, self.time_column = spark, name, time_column
+        self.root = files.qualify(spark, root)
+        self.journal = Journal(spark, f"{self.root}/log")
+        self._completed = 0
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, f"{self.root}/columns")
 
     def create(self, schema: T.StructType) -> ParquetDayTable:
-        super().create(schema)
+        """Create the table if it is absent."""
+        files.create_once(self.spark, f"{self.root}/columns", catalog.column_list(schema))
         self.publish()
         return self
 
+    def schema(self) -> T.StructType:
+        """The columns, without the day."""
+        return T.StructType.fromDDL(files.read_text(self.spark, f"{self.root}/columns"))
+
+    def day_of(self, rows: DataFrame) -> Column:
+        return clock.day_of(clock.utc_column(rows, self.time_column))
+
+    def publish(self) -> None:
+        """Enter the table in a catalog that lacks it, and complete a change that was stopped."""
+        if not self.spark.catalog.tableExists(self.name):
+            catalog.ensure_namespace(self.spark, self.name.rpartition(".")[0], self.root.rpartition("/")[0])
+            schema = self.schema().add(DAY_COLUMN, "date")
+            self.spark.sql(catalog.create_table_statement(self.name, schema, f"{self.root}/data", [DAY_COLUMN]))
+            self._add_partitions(self._day_folders().values())
+        self.last_commit()
+
+    def last_commit(self) -> Commit:
+        """The newest change, which is completed first if need be."""
+        while (version := self.journal.last_number()) != self._completed:
+            self._complete(Commit(**self.journal.read(version)))
+            self._completed = version
+        return Commit(**self.journal.read(version)) if version else Commit()
+
+    def folders(self, days: Collection[Day] | None = None) -> dict[Day, str]:
+        """Each stored day's folder below the root."""
+        self.last_commit()
+        return {day: folder for day, folder in self._day_folders().items() if days is None or day in days}
+
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
+        """The table's present rows, optionally of some days only."""
+        paths = [f"{self.root}/{folder}" for folder in self.folders(days).values()]
+        return files.read_parquet(self.spark, paths, self.schema())
+
+    def append(
+        self, rows: DataFrame, progress: Progress | None = None, at: datetime | None = None, rebalance: bool = True
+    ) -> None:
+        """Add rows, unless the table already includes the batch that ``progress`` names."""
+        if self.last_commit().includes(progress):
+            return
+        staged = self._stage(rows, rebalance)
+        while not (head := self.last_commit()).includes(progress):
+            stored = self._day_folders()
+            added = [stored.get(files.day_in(name), f"data/{name}") for name in self._day_names(staged)]
+            if self._commit(head, APPEND, progress, at, staged=staged, added=added):
+                break
+        files.remove_own_folder(self.spark, f"{self.root}/{staged}")
+
     def append_stream(self, rows: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
-        def append(batch: DataFrame, progress: Progress) -> None:
+        stream = sinks.stream_identity(self.spark, checkpoint)
+
+        def append(batch: DataFrame, number: int) -> None:
             # Nearly all of a batch belongs to the current day, so a shuffle by day would gain nothing.
-            self.append(batch, progress, rebalance=False)
+            self.append(batch, {stream: number}, rebalance=False)
 
         return sinks.write_batches(rows, append, checkpoint, every)
 
-    def publish(self) -> None:
-        """Repeats if another job committed meanwhile, so the view never stays on an older snapshot."""
-        shown = None
-        while (snapshot := self.snapshot()).version != shown:
-            self._register(snapshot)
-            columns = ", ".join(f"`{name}`" for name in T.StructType.fromJson(snapshot.schema).names)
-            live = ", ".join(literal(f"{f.version}/{f.partition or ''}") for f in snapshot.folders) or "NULL"
-            folder_id = f"concat({_VERSION_COLUMN}, '/', coalesce(string({DAY_COLUMN}), ''))"
-            query = f"SELECT {columns}, {DAY_COLUMN} FROM {self._folders_table} WHERE {folder_id} IN ({live})"
-            catalog.publish_view(self.spark, self.name, query)
-            shown = snapshot.version
-
-    def unregister(self, folders: list[Folder]) -> None:
-        """Take folders that no kept snapshot needs out of the catalog. Their files are not touched."""
-        if folders and self.spark.catalog.tableExists(self._folders_table):
-            specs = ", ".join(map(_partition_spec, folders))
-            self.spark.sql(f"ALTER TABLE {self._folders_table} DROP IF EXISTS {specs}")
-
-    def _register(self, snapshot: Snapshot) -> None:
-        if not self.spark.catalog.tableExists(self._folders_table):
-            catalog.ensure_namespace(self.spark, self.name.rpartition(".")[0], self.root.rpartition("/")[0])
-            schema = T.StructType.fromJson(snapshot.schema).add(DAY_COLUMN, "date").add(_VERSION_COLUMN, "long")
-            layout = (f"{self.root}/data", [DAY_COLUMN, _VERSION_COLUMN])
-            self.spark.sql(catalog.create_table_statement(self._folders_table, schema, *layout))
-            self._registered.clear()
-        if new := [folder for folder in snapshot.folders if folder not in self._registered]:
-            specs = " ".join(f"{_partition_spec(f)} LOCATION {literal(self.location(f))}" for f in new)
-            self.spark.sql(f"ALTER TABLE {self._folders_table} ADD IF NOT EXISTS {specs}")
-        self._registered = set(snapshot.folders)
+    def rewrite(
+        self,
+        days: Collection[Day],
+        change: Callable[[DataFrame], DataFrame],
+        progress: Progress | None = None,
+        operation: str = OVERWRITE,
+        at: datetime | None = None,
+    ) -> None:
+        """Replace some days by ``change`` of their rows, which must stay in them. Rows appended meanwhile are kept."""
+        if self.last_commit().includes(progress):
+            return
+        old, stored = self.folders(days), self.read(days)
+        taken = set(stored.inputFiles())
+        staged = self._stage(change(stored), rebalance=operation != COMPACT)
+        for folder in old.values():
+            files.make_folder(self.spark, f"{self.root}/{staged}/{folder.rpartition('/')[2]}")
+        if strays := set(map(files.day_in, self._day_names(staged))).difference(days):
+            raise ValueError(f"The rewritten rows belong to other days, such as {strays.pop()}.")
+
+        while True:
+            head, current = self.last_commit(), self.folders(days)
+            if any(folder != old.get(day) and not folder.startswith("data/") for day, folder in current.items()):
+                raise ConcurrentChange(self.root)
+            if late := set(self.read(days).inputFiles()) - taken:
+                self._stage(files.read_parquet(self.spark, list(map(unquote, late)), self.schema()), into=staged)
+                taken |= late
+            added = [f"rewritten/{head.version + 1}/{name}" for name in self._day_names(staged)]
+            if self._commit(head, operation, progress, at, staged=staged, added=added, removed=[*current.values()]):
+                return
+
+    def expire_before(self, version: int) -> None:
+        """Note that the commits before ``version`` no longer count as snapshots."""
+        while (head := self.last_commit()).oldest_kept < version:
+            self._commit(head, EXPIRE, None, clock.EPOCH, oldest_kept=version)
+
+    def _day_folders(self) -> dict[Day, str]:
+        """A day lies where it was last rewritten, or else where Spark puts a new partition."""
+        rewritten = (path.split("/")[-3:] for path in files.glob(self.spark, f"{self.root}/rewritten/*/{DAY_COLUMN}=*"))
+        folders = [f"data/{name}" for name in self._day_names("data")]
+        folders += map("/".join, sorted(rewritten, key=lambda parts: int(parts[1])))
+        return {files.day_in(folder): folder for folder in folders}
+
+    def _day_names(self, folder: str) -> list[str]:
+        return [name for name in files.child_names(self.spark, f"{self.root}/{folder}") if name.startswith(DAY_COLUMN)]
+
+    def _stage(self, rows: DataFrame, rebalance: bool = True, into: str | None = None) -> str:
+        staged = into or f"staged/{workspace.unique_name('files')}"
+        rows = rows.to(self.schema()).withColumn(DAY_COLUMN, self.day_of(rows))
+        # Rebalancing gathers small days into few files and spreads a large one over many tasks.
+        rows = rows.hint("rebalance", DAY_COLUMN) if rebalance else rows
+        rows.write.parquet(f"{self.root}/{staged}", mode="append", partitionBy=DAY_COLUMN)
+        return staged
+
+    def _commit(
+        self, head: Commit, operation: str, progress: Progress | None, at: datetime | None, **changes: object
+    ) -> bool:
+        """Record a change and carry it out. False if another job has recorded one since ``head``."""
+        committed_at = max(head.committed_at, clock.naive_utc(at or clock.utc_now()).isoformat())
+        carried = {"progress": {**head.progress, **(progress or {})}, "oldest_kept": head.oldest_kept}
+        commit = Commit(head.version + 1, operation, committed_at, **carried | changes)
+        recorded = self.journal.try_write(commit.version, asdict(commit))
+        self.last_commit()
+        return recorded
+
+    def _complete(self, commit: Commit) -> None:
+        """Every step can be repeated, also by several jobs at once."""
+        staged = f"{self.root}/{commit.staged}"
+        if commit.operation == APPEND:
+            for folder in commit.added:
+                for path in files.glob(self.spark, f"{staged}/{folder.rpartition('/')[2]}/*.parquet"):
+                    files.move(self.spark, path, f"{self.root}/{folder}/{path.rpartition('/')[2]}")
+        elif commit.staged and files.exists(self.spark, staged):
+            files.move(self.spark, staged, f"{self.root}/rewritten/{commit.version}")
+
+        if self.spark.catalog.tableExists(self.name):
+            current = self._day_folders()
+            self._add_partitions([current[files.day_in(folder)] for folder in commit.added])
+            for folder in (current[files.day_in(folder)] for folder in commit.removed):
+                self.spark.sql(f"ALTER TABLE {self.name} {self._partition(folder, 'SET LOCATION')}")
+            self.spark.catalog.refreshTable(self.name)
+
+    def _add_partitions(self, folders: Collection[str]) -> None:
+        if folders:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._partition, folders))}")
+
+    def _partition(self, folder: str, clause: str = "LOCATION") -> str:
+        return f"PARTITION ({DAY_COLUMN} = {literal(files.day_in(folder))}) {clause} {literal(f'{self.root}/{folder}')}"
 
 
 DayTable = IcebergDayTable | ParquetDayTable
 
 
-def _partition_spec(folder: Folder) -> str:
-    return f"PARTITION ({DAY_COLUMN} = {literal(folder.partition)}, {_VERSION_COLUMN} = {folder.version})"
+def read_commits(spark: SparkSession, root: str, since: int = 1) -> DataFrame:
+    """The records of the Parquet table in ``root`` from version ``since`` on."""
+    schema = T.StructType.fromDDL("version long, operation string, committed_at string, removed array<string>")
+    if files.exists(spark, f"{root}/log"):
+        records = spark.read.json(f"{root}/log", schema, pathGlobFilter="*.json")
+        records = records.where(F.col("_metadata.file_name") >= record_name(since))
+    else:
+        records = spark.createDataFrame([], schema)
+    return records.withColumn("committed_at", F.col("committed_at").cast("timestamp_ntz"))
 
 
 def read_time_range(

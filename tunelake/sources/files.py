@@ -4,10 +4,22 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Collection
 from contextlib import suppress
+from datetime import datetime
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tunelake.functions import clock
+
+# A partition's value as text, usually a date.
+Day = str | None
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,9 +44,59 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    system, location = _locate(spark, path)
+    return clock.EPOCH + system.getFileStatus(location).getModificationTime() * clock.MILLISECOND
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, fetched from the JVM in one piece."""
+    system, location = _locate(spark, pattern)
+    if not (found := system.globStatus(location)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    system, location = _locate(spark, folder)
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    """The names in a folder; none if it is absent."""
+    return sorted(path.rpartition("/")[2] for path in glob(spark, f"{folder}/*"))
+
+
+def day_in(path: str) -> Day:
+    """The value that a partition folder is named after."""
+    value = unquote(path.rpartition("=")[2])
+    return None if value == _NULL_PARTITION else value
+
+
+def day_folders(spark: SparkSession, folder: str) -> dict[Day, str]:
+    """The partition folders in a folder, by their values."""
+    return {day_in(name): f"{folder}/{name}" for name in child_names(spark, folder) if "=" in name}
+
+
+def read_parquet(spark: SparkSession, paths: Collection[str], schema: T.StructType) -> DataFrame:
+    """The rows in any number of files or folders, without columns from folder names."""
+    if not paths:
+        return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that isn't taken, unless another job has just done the same."""
+    system, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    try:
+        system.rename(_locate(spark, source)[1], destination)
+    except Py4JJavaError:
+        if exists(spark, source):
+            raise
+    if not system.exists(destination):
+        raise OSError(f"{source} could not be renamed to {target}.")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

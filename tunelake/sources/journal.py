@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 from tunelake.functions.clock import utc_now
 from tunelake.sources import files
 
+_CANCEL_SECONDS = 0.05
+
 
 def record_name(number: int) -> str:
     """The name of a record's file. Names sort like numbers."""
@@ -55,14 +58,16 @@ class AlreadyRunning(RuntimeError):
     """Another run of the same job holds the lease."""
 
 
+class LeaseLost(RuntimeError):
+    """The lease could not be renewed, so another run may have begun."""
+
+
 @contextmanager
-def exclusive_run(
-    spark: SparkSession, folder: str, lease: timedelta = timedelta(minutes=10)
-) -> Iterator[None]:
+def exclusive_run(spark: SparkSession, folder: str, lease: timedelta = timedelta(minutes=10)) -> Iterator[None]:
     """Let one run of a job proceed at a time.
 
-    The lease is renewed while the block runs and given back at its end. That of a killed run lapses by
-    itself, so nobody has to clear a stale lock.
+    The lease is renewed while the block runs and given back at its end. That of a killed run lapses by itself, so
+    nobody has to clear a stale lock. If a renewal fails, the block's Spark jobs are cancelled and it fails.
     """
     journal = Journal(spark, folder)
     number = journal.last_number()
@@ -77,17 +82,27 @@ def exclusive_run(
     if held or not hold_for(lease):
         raise AlreadyRunning(f"Another run holds the lease in {folder}.")
 
-    finished = threading.Event()
+    context, tag = spark.sparkContext, f"lease-{uuid.uuid4().hex}"
+    finished, lost = threading.Event(), threading.Event()
 
     def renew() -> None:
-        while not finished.wait(lease.total_seconds() / 3):
-            hold_for(lease)
+        try:
+            while not finished.wait(lease.total_seconds() / 3) and hold_for(lease):
+                pass
+        finally:
+            while not finished.is_set():
+                lost.set()
+                context.cancelJobsWithTag(tag)
+                finished.wait(_CANCEL_SECONDS)
 
     renewal = threading.Thread(target=renew, daemon=True)
+    context.addJobTag(tag)
     renewal.start()
     try:
         yield
     finally:
         finished.set()
         renewal.join()
-        hold_for(timedelta(0))
+        context.removeJobTag(tag)
+        if lost.is_set() or not hold_for(timedelta(0)):
+            raise LeaseLost(f"This run lost its lease in {folder}.")

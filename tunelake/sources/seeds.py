@@ -64,15 +64,15 @@ def set_rejects_aside(warehouse: Warehouse, table: str, parsed: DataFrame) -> Da
     return parsed.where(F.col("problem").isNull())
 
 
-def _accepted_songs(warehouse: Warehouse, lines: DataFrame, scratch: workspace.Scratch) -> DataFrame:
-    parsed = scratch.materialize(parse_lines(lines, schemas.SONG))
-    return set_rejects_aside(warehouse, REJECTED_SONG_LINES, parsed)
+def accepted_songs(warehouse: Warehouse, lines: DataFrame, keep: workspace.Keep = workspace.materialize) -> DataFrame:
+    """The songs on the sound lines of a delivery. The other lines are set aside."""
+    return set_rejects_aside(warehouse, REJECTED_SONG_LINES, keep(parse_lines(lines, schemas.SONG)))
 
 
 def load_songs(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the song catalogue by the sound lines of a delivery."""
     with workspace.Scratch(warehouse.spark) as scratch:
-        return warehouse.store(SONGS, _accepted_songs(warehouse, lines, scratch).select(schemas.SONG.names))
+        return warehouse.store(SONGS, accepted_songs(warehouse, lines, scratch.materialize).select(schemas.SONG.names))
 
 
 def merge_songs(catalogue: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def merge_songs(catalogue: DataFrame, delivered: DataFrame) -> DataFrame:
 def upsert_songs(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Merge the sound lines of a delivery into the stored song catalogue."""
     with workspace.Scratch(warehouse.spark) as scratch:
-        delivered = _accepted_songs(warehouse, lines, scratch)
+        delivered = accepted_songs(warehouse, lines, scratch.materialize)
         return warehouse.store(SONGS, merge_songs(warehouse.read(SONGS), delivered))
 
 
@@ -112,6 +112,11 @@ def read_state_codes(spark: SparkSession, path: str, trim: bool = False) -> Data
     )
 
 
+def trimmed_codes(codes: DataFrame) -> DataFrame:
+    """The state lookup without spaces around its codes. Of codes that then coincide, the smallest name stays."""
+    return codes.groupBy(F.trim("stateCode").alias("stateCode")).agg(F.min("stateName").alias("stateName"))
+
+
 def load_state_codes(warehouse: Warehouse, codes: DataFrame) -> DataFrame:
     """Replace the state lookup."""
     return warehouse.store(STATE_CODES, codes.to(schemas.STATE_CODE))

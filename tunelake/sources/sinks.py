@@ -9,11 +9,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tunelake.sources import files
-from tunelake.sources.versioned import Progress
 
 _POLL_SECONDS = 0.2
 
@@ -46,22 +45,16 @@ def write_console(rows: DataFrame, checkpoint: str, every: str | None = None) ->
 
 
 def write_batches(
-    rows: DataFrame,
-    apply: Callable[[DataFrame, Progress], None],
-    checkpoint: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Hand each batch to ``apply`` with a mark by which a table recognises it when it is repeated.
-
-    The stream's identity lies in its checkpoint, so a new checkpoint, whose batches count from 0 again,
-    isn't taken for a repetition.
-    """
-    identity_file = f"{checkpoint}/stream-id"
-    files.create_once(rows.sparkSession, identity_file, uuid.uuid4().hex)
-    identity = files.read_text(rows.sparkSession, identity_file)
-    writer = stream_writer(rows, checkpoint, every, output_mode)
-    return writer.foreachBatch(lambda batch, number: apply(batch, {identity: number})).start()
+    """Hand each batch to ``apply`` with its number. After a restart, the last batch may come again."""
+    return stream_writer(rows, checkpoint, every).foreachBatch(apply).start()
+
+
+def stream_identity(spark: SparkSession, checkpoint: str) -> str:
+    """A name kept in the checkpoint, so that a new one, whose batches count from 0, isn't taken for a repetition."""
+    files.create_once(spark, f"{checkpoint}/stream-id", uuid.uuid4().hex)
+    return files.read_text(spark, f"{checkpoint}/stream-id")
 
 
 def await_streams(starting: Iterable[StreamingQuery], until: Callable[[list[bool]], bool] = all) -> None:

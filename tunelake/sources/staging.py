@@ -37,6 +37,12 @@ def load_events(warehouse: Warehouse, sources: Mapping[str, str]) -> dict[str, D
     return workspace.in_parallel(warehouse.spark, load, sources)
 
 
+def staged_events(warehouse: Warehouse, event: str) -> DataFrame:
+    """An event type's staging table as it is, without loading anything."""
+    warehouse.ensure_table(event, schemas.staging_schema(event))
+    return warehouse.read(event)
+
+
 def as_staged(events: DataFrame, event: str = schemas.LISTENS) -> DataFrame:
     """Parsed events with the columns and types of their staging table."""
     events = events.withColumn("ts", clock.utc_column(events, "ts"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tunelake import workspace
 from tunelake.sources import catalog, files
 from tunelake.sources.day_table import ParquetDayTable
+from tunelake.sources.journal import exclusive_run
 
 
 class Warehouse:
@@ -41,8 +44,12 @@ class Warehouse:
     def replaceable(self, table: str) -> catalog.ReplaceableTable:
         return catalog.ReplaceableTable(self.spark, self.name(table), self.location(table))
 
-    def day_table(self, table: str) -> ParquetDayTable:
-        return ParquetDayTable(self.spark, self.name(table), self.location(table))
+    def day_table(self, table: str, time_column: str = "ts") -> ParquetDayTable:
+        return ParquetDayTable(self.spark, self.name(table), self.location(table), time_column)
+
+    def exclusive(self) -> AbstractContextManager[None]:
+        """The lease that every job holds while it changes staging, the seeds or the star schema."""
+        return exclusive_run(self.spark, self.checkpoint("hourly_lease"))
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table as a whole and read it back. Readers see the old or the new rows, never a mix."""

@@ -12,7 +12,6 @@ from tunelake.functions import clock
 from tunelake.functions.payloads import event_millis
 from tunelake.operators.ordered import with_running
 from tunelake.sources.topics import PARTITION
-from tunelake.sources.versioned import Progress, by_day
 from tunelake.streaming.live import LiveTable
 
 _OFFSETS_PER_SLICE = 1 << 16
@@ -40,26 +39,26 @@ class LateMessages(LiveTable):
         self._tolerance = tolerance
         position = "topic string, partition int, offset long"
         times = f"{position}, timestamp timestamp_ntz, event_ms long"
-        self._times = self.open_table("event_times", times, by_day("timestamp"))
+        self._times = self.open_table("event_times", times, clock.day_of("timestamp"))
         self._marks = self.open_table("high_marks", f"{position}, event_ms long")
         late = f"{position}, event_ts timestamp_ntz, behind_ms long"
-        self.table = self.open_table("late_messages", late, by_day("event_ts"))
+        self.table = self.open_table("late_messages", late, clock.day_of("event_ts"))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages.select(*PARTITION, "offset", "timestamp", event_millis(F.col("value")).alias("event_ms"))
 
-    def apply(self, batch: DataFrame, progress: Progress, keep: workspace.Keep) -> None:
+    def apply(self, batch: DataFrame, number: int, keep: workspace.Keep) -> None:
         arrived = keep(batch.where(F.col("event_ms").isNotNull()))
-        marks = self._marks.read()
+        marks = self._marks.read(before=number)
         since_marks = marks.unionByName(arrived.drop("timestamp"))
-        self._times.append(arrived, progress)
+        self._times.add(arrived, number)
 
         starts = arrived.groupBy(*PARTITION).agg(F.min("offset").alias("start"))
         if starts.join(marks, list(PARTITION)).where(F.col("start") <= F.col("offset")).isEmpty():
             # A mark stands in for everything before the batch, and is never behind itself.
-            self.table.append(late_messages(since_marks, self._tolerance), progress)
+            self.table.add(late_messages(since_marks, self._tolerance), number)
         else:
-            self.table.replace(late_messages(self._times.read().distinct(), self._tolerance), progress)
+            self.table.replace(late_messages(self._times.read().distinct(), self._tolerance), number)
 
         greatest = (F.max(name).alias(name) for name in ("offset", "event_ms"))
-        self._marks.replace(since_marks.groupBy(*PARTITION).agg(*greatest), progress)
+        self._marks.replace(since_marks.groupBy(*PARTITION).agg(*greatest), number)

@@ -4,48 +4,64 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake import schemas, workspace
+from tunelake.functions import clock
 from tunelake.functions.text import strip_marks
 from tunelake.operators.combine import join_null_safe
 from tunelake.operators.ranking import first_per_group
 from tunelake.plans.dimensions import UNKNOWN
 from tunelake.sources import sinks
-from tunelake.sources.versioned import Progress, by_day
+from tunelake.sources.batches import distinct_days
 from tunelake.sources.warehouse import Warehouse
 from tunelake.streaming.live import LiveTable
 
-ENRICHED_LISTENS = "enriched_listens"
+ENRICHED_LISTENS, SONG_LOOKUP, STATE_LOOKUP = "enriched_listens", "enrichment_songs", "enrichment_states"
+_HASH = "_hash"
 
 
 class DistinctListens(LiveTable):
     """Every listen once, however long after the original a replay arrives.
 
-    Events have no id, so all columns are compared. A replay has its original's time, so a batch is checked
-    only against the stored days that it touches, and no state store has to hold a copy of every event.
+    Events have no id, so all columns are compared. A replay has its original's time and hash, so a batch scans
+    only the hashes of the stored days that it touches, and fetches whole rows only for the hashes that it repeats.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.table = self.open_table("listens", schemas.export_schema(schemas.LISTENS), by_day("ts"))
+        schema = T.StructType([*schemas.export_schema(schemas.LISTENS)]).add(_HASH, "long")
+        self.table = self.open_table("listens", schema, clock.day_of("ts"))
 
     def prepare(self, listens: DataFrame) -> DataFrame:
-        return listens
+        return listens.to(schemas.export_schema(schemas.LISTENS))
 
-    def apply(self, batch: DataFrame, progress: Progress, keep: workspace.Keep) -> None:
-        seen = self.table.read(self.table.partitions_of(batch))
-        self.table.append(join_null_safe(batch.distinct(), seen, batch.columns, "left_anti"), progress)
+    def read(self) -> DataFrame:
+        return self.table.read().drop(_HASH)
 
+    def apply(self, batch: DataFrame, number: int, keep: workspace.Keep) -> None:
+        arrived = keep(batch.distinct().withColumn(_HASH, F.xxhash64(*batch.columns)))
 
-def enrich_listens(listens: DataFrame, songs: DataFrame, state_codes: DataFrame) -> DataFrame:
-    """One row per listen, batch or stream, with the smallest matching catalogue ids and its state's name."""
+        def stored_like(rows: DataFrame) -> DataFrame:
+            days = distinct_days(rows.select(clock.day_of("ts")))
+            return self.table.read(days, among=rows.select(_HASH), before=number)
+
+        suspects = keep(stored_like(arrived).select("ts", _HASH))
+        self.table.add(join_null_safe(arrived, stored_like(suspects), arrived.columns, "left_anti"), number)
+
+
+def song_lookup(songs: DataFrame) -> DataFrame:
+    """The smallest catalogue ids of each artist, without quotes and backslashes, and title."""
     named = songs.select(
         strip_marks("artist_name").alias("plain_artist"), F.col("title").alias("song"), "song_id", "artist_id"
     )
     smallest_ids = [F.asc_nulls_last("song_id"), F.asc_nulls_last("artist_id")]
-    # Stored once, so that the catalogue isn't ranked again for every batch.
-    catalogue = workspace.materialize(first_per_group(named, ["plain_artist", "song"], smallest_ids))
+    return first_per_group(named, ["plain_artist", "song"], smallest_ids)
+
+
+def enrich_listens(listens: DataFrame, catalogue: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """One row per listen, batch or stream, with its ids in a :func:`song_lookup` and its state's name."""
     return (
         listens.withColumn("plain_artist", strip_marks("artist"))
         .join(catalogue, ["plain_artist", "song"], "left")
@@ -59,6 +75,8 @@ def start_enrichment(
     warehouse: Warehouse, listens: DataFrame, songs: DataFrame, state_codes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append a stream of listens to the table ``enriched_listens``, each exactly once."""
-    enriched = enrich_listens(listens, songs, state_codes)
+    # The stream has tables of its own, since the seeds' files are replaced and cleaned up while it runs.
+    lookups = warehouse.store(SONG_LOOKUP, song_lookup(songs)), warehouse.store(STATE_LOOKUP, state_codes)
+    enriched = enrich_listens(listens, *lookups)
     table = warehouse.ensure_table(ENRICHED_LISTENS, enriched.schema)
     return sinks.stream_writer(enriched, warehouse.checkpoint(ENRICHED_LISTENS), every).toTable(table, "parquet")

@@ -1,58 +1,66 @@
 """The frame shared by all tables that follow a stream.
 
-Events arrive days late, and some devices' clocks are years off in either direction. A watermark would drop
-the former and be thrown years ahead by the latter. So nothing here uses one. Knowledge that grows with the
-events lives in partitioned tables, of which a batch reads and rewrites only the parts that it touches.
-Spark's state store holds only aggregates that are far smaller than the events.
+Events arrive days late, and some devices' clocks are years off in either direction. A watermark would drop the
+former and be thrown years ahead by the latter, and without one Spark's state store never forgets. So what a table
+has to remember lies in Parquet, by day. A batch reads the rows of its own days and keys, and writes only what it
+changes.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import Counter
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake import workspace
+from tunelake.functions import clock
 from tunelake.sources import catalog, sinks
-from tunelake.sources.versioned import Partitioning, Progress, VersionedTable
+from tunelake.sources.batches import BatchFolders, distinct_days
+from tunelake.sources.files import Day
 
-# A reader may take this many batches to finish before the files it started with are removed.
-KEPT_VERSIONS = 60
+
+def days_between(rows: DataFrame, start: Column, end: Column) -> set[Day]:
+    """The days that the time ranges of ``rows`` touch."""
+    return distinct_days(rows.select(F.explode(F.sequence(clock.day_of(start), clock.day_of(end)))))
 
 
 class LiveTable(ABC):
-    """A stored table below ``root`` whose final rows don't depend on arrival order, batches or restarts."""
+    """A stored table below ``root`` whose final rows don't depend on arrival order, batches or restarts.
+
+    The stream's checkpoint lies below ``root`` too. It numbers the batches, so it can't be dropped on its own.
+    """
 
-    output_mode = "append"
-    table: VersionedTable
+    table: BatchFolders
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self._tables: list[VersionedTable] = []
+        self._tables: list[BatchFolders] = []
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part: filters, projections and stateful aggregation."""
+        """The streaming part: filters and projections."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, progress: Progress, keep: workspace.Keep) -> None:
-        """Fold one batch into the stored tables. Passing ``progress`` to each commit makes repeats safe."""
+    def apply(self, batch: DataFrame, number: int, keep: workspace.Keep) -> None:
+        """Store what one batch changes. Reading the tables as they were ``before=number`` makes repeats safe."""
 
     def start(self, *streams: DataFrame, every: str | None = None, view: str | None = None) -> StreamingQuery:
         """Start following the streams, or resume. The catalog's ``view`` shows the table after each batch."""
 
-        def apply(batch: DataFrame, progress: Progress) -> None:
+        def apply(batch: DataFrame, number: int) -> None:
+            if number < self.table.last_batch():
+                raise RuntimeError(f"The checkpoint in {self.root} is older than the table.")
             with workspace.Scratch(self.spark) as scratch:
-                self.apply(batch, progress, scratch.materialize)
+                self.apply(batch, number, scratch.materialize)
             if view:
-                catalog.publish_snapshot(self.table, view)
+                self.publish(view)
 
-        checkpoint = f"{self.root}/checkpoint"
-        return sinks.write_batches(self.prepare(*streams), apply, checkpoint, every, self.output_mode)
+        return sinks.write_batches(self.prepare(*streams), apply, f"{self.root}/checkpoint", every)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work off everything that has arrived and return the table."""
@@ -63,16 +71,22 @@ class LiveTable(ABC):
         """The table as of the last finished batch."""
         return self.table.read()
 
+    def publish(self, view: str) -> None:
+        """Show the present rows as a view in the catalog."""
+        catalog.publish_view(self.spark, view, self.table.query())
+
     def compact(self, min_folders: int = 5) -> None:
-        """Merge the folders that batch after batch has added to a partition. The stream may run meanwhile."""
+        """Merge what batch after batch has added, which keeps reading fast. The stream may run meanwhile."""
         for table in self._tables:
-            folders = Counter(folder.partition for folder in table.snapshot().folders)
-            if fragmented := [partition for partition, count in folders.items() if count >= min_folders]:
-                table.rewrite(fragmented, lambda rows: rows)
+            table.fold(min_folders)
 
     def open_table(
-        self, name: str, schema: T.StructType | str, partition_by: Partitioning | None = None
-    ) -> VersionedTable:
-        table = VersionedTable(self.spark, f"{self.root}/{name}", partition_by, KEPT_VERSIONS)
-        self._tables.append(table)
-        return table.create(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        self,
+        name: str,
+        schema: T.StructType | str,
+        day: Column | None = None,
+        keys: Sequence[str] = (),
+        merge: Mapping[str, str] | None = None,
+    ) -> BatchFolders:
+        self._tables.append(BatchFolders(self.spark, f"{self.root}/{name}", schema, day, keys, merge))
+        return self._tables[-1]

@@ -1,7 +1,9 @@
-"""Live counts. Spark's state store does the counting, and each batch stores the groups that changed."""
+"""Live counts. A batch stores its own counts, and reading adds up those of all batches."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,14 @@ from tunelake import workspace
 from tunelake.functions import clock
 from tunelake.functions.events import SONG, played_seconds, present
 from tunelake.operators.ranking import top_per_group
-from tunelake.sources.versioned import Progress, by_month
-from tunelake.streaming.live import LiveTable
+from tunelake.streaming.live import LiveTable, days_between
 
 
 class HourlyPlays(LiveTable):
     """Plays and listening time per hour, state and level. A late listen corrects its own hour."""
 
-    output_mode = "update"
+    _GROUP = ("hour_start", "state", "level")
+    _TOTALS = {"plays": "sum(plays)", "seconds": "sum(seconds)", "last_ts": "max(last_ts)"}
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -24,52 +26,65 @@ class HourlyPlays(LiveTable):
             "hour_start timestamp_ntz, state string, level string, "
             "plays long, seconds double, last_ts timestamp_ntz"
         )
-        self.table = self.open_table("hourly_plays", schema, by_month("hour_start"))
+        self.table = self.open_table("hourly_plays", schema, keys=self._GROUP, merge=self._TOTALS)
 
     def prepare(self, listens: DataFrame) -> DataFrame:
-        return (
-            listens.where(present("ts"))
-            .groupBy(clock.hour_of("ts").alias("hour_start"), "state", "level")
-            .agg(
-                F.count("*").alias("plays"),
-                F.sum(played_seconds()).alias("seconds"),
-                F.max("ts").alias("last_ts"),
-            )
-        )
+        measures = (F.lit(1).alias("plays"), played_seconds().alias("seconds"), F.col("ts").alias("last_ts"))
+        return listens.where(present("ts")).select(clock.hour_of("ts").alias("hour_start"), "state", "level", *measures)
 
-    def apply(self, batch: DataFrame, progress: Progress, keep: workspace.Keep) -> None:
-        self.table.upsert(keep(batch), ["hour_start", "state", "level"], progress)
+    def apply(self, batch: DataFrame, number: int, keep: workspace.Keep) -> None:
+        totals = (F.expr(total).alias(name) for name, total in self._TOTALS.items())
+        self.table.add(batch.groupBy(*self._GROUP).agg(*totals), number)
 
 
 class TrendingSongs(LiveTable):
-    """The most played songs of each sliding window, unfinished ones included."""
+    """The most played songs of each sliding window, unfinished ones included.
 
-    output_mode = "update"
+    Plays are counted per song and slot, the time from one window's start to the next. A batch adds up the slots of
+    its own songs, and ranks only the windows that it touches.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, length: str = "24 hours", slide: str = "6 hours", size: int = 10
+        self,
+        spark: SparkSession,
+        root: str,
+        length: timedelta = timedelta(hours=24),
+        slide: timedelta = timedelta(hours=6),
+        size: int = 10,
     ) -> None:
+        if length % slide:
+            raise ValueError("A window's length must be a multiple of its slide.")
         super().__init__(spark, root)
         self._length, self._slide, self._size = length, slide, size
-        schema = "window_start timestamp_ntz, position int, artist string, song string, plays long"
-        self.table = self.open_table("trending_songs", schema, by_month("window_start"))
+        slot = "slot timestamp_ntz, artist string, song string, plays long"
+        self._slots = self.open_table("slots", slot, clock.day_of("slot"), ["slot", *SONG], {"plays": "sum(plays)"})
+        place = "window_start timestamp_ntz, position int, artist string, song string, plays long"
+        self.table = self.open_table("trending_songs", place, keys=["window_start", "position"])
 
     def prepare(self, listens: DataFrame) -> DataFrame:
-        return (
-            listens.where(present("ts", *SONG))
-            .groupBy(F.window("ts", self._length, self._slide)["start"].alias("window_start"), *SONG)
-            .agg(F.count("*").alias("plays"))
-        )
+        slot = clock.from_ticks(clock.ticks("ts", self._slide), self._slide)
+        return listens.where(present("ts", *SONG)).select(slot.alias("slot"), *SONG)
 
-    def apply(self, batch: DataFrame, progress: Progress, keep: workspace.Keep) -> None:
+    def apply(self, batch: DataFrame, number: int, keep: workspace.Keep) -> None:
         """Counts only grow, so the new chart consists of songs that were on it or have just changed."""
-        risers = keep(self._chart(batch))
-
-        def merge(stored: DataFrame) -> DataFrame:
-            contenders = stored.unionByName(risers).groupBy("window_start", *SONG)
-            return self._chart(contenders.agg(F.max("plays").alias("plays")))
+        arrived = keep(batch.groupBy("slot", *SONG).agg(F.count("*").alias("plays")))
+        slot, reach = F.col("slot"), F.lit(self._length - self._slide)
+        days = days_between(arrived, slot - reach, slot + reach)
+        earlier = self._slots.read(days, among=arrived.select(*SONG), before=number)
+        starts = F.array(*(slot - F.lit(back * self._slide) for back in range(self._length // self._slide)))
+        totals = (
+            arrived.withColumn("changed", F.lit(True))
+            .unionByName(earlier, allowMissingColumns=True)
+            .withColumn("window_start", F.explode(starts))
+            .groupBy("window_start", *SONG)
+            .agg(F.sum("plays").alias("plays"), F.max("changed").alias("changed"))
+        )
+        risers = keep(self._chart(totals.where("changed").drop("changed")))
 
-        self.table.rewrite(self.table.partitions_of(risers), merge, progress)
+        charts = self.table.read(among=risers.select("window_start"), before=number)
+        contenders = charts.unionByName(risers).groupBy("window_start", *SONG).agg(F.max("plays").alias("plays"))
+        self.table.exchange(charts, self._chart(contenders), number)
+        self._slots.add(arrived, number)
 
     def _chart(self, counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["window_start"], [F.desc("plays"), *SONG], self._size)

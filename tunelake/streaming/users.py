@@ -14,40 +14,38 @@ from tunelake.operators.asof import join_as_of
 from tunelake.operators.ordered import hourly, with_previous
 from tunelake.operators.sessions import event_spans, merge_spans
 from tunelake.plans.subscriptions import level_observations
-from tunelake.sources.versioned import Progress, by_day, by_hash, by_month
-from tunelake.streaming.live import LiveTable
+from tunelake.sources.batches import BatchFolders, distinct_days
+from tunelake.streaming.live import LiveTable, days_between
 
 
 def _dated(rows: DataFrame, ts: str = "ts") -> DataFrame:
     return rows.withColumn("day", clock.day_of(ts))
 
 
-def _days_between(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-    return rows.select(F.explode(F.sequence(clock.day_of(start), clock.day_of(end))))
-
-
 class CurrentUsers(LiveTable):
-    """One profile per user, taken from their latest listen. A late or replayed listen never overwrites it."""
+    """One profile per user, taken from their latest listen. A late or replayed listen never overwrites it.
+
+    A batch reads nothing and stores one row per user that it has seen.
+    """
 
     PROFILE = ("level", "firstname", "lastname", "gender", "city", "state")
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         profile = ", ".join(f"{name} string" for name in self.PROFILE)
         schema = f"userid long, {profile}, first_ts timestamp_ntz, last_ts timestamp_ntz"
-        self.table = self.open_table("current_users", schema, by_hash("userid", buckets))
+        latest = ("last_ts", *self.PROFILE)
+        self._merge = {name: f"max(struct({', '.join(latest)})).{name}" for name in latest}
+        self._merge["first_ts"] = "min(first_ts)"
+        self.table = self.open_table("current_users", schema, keys=["userid"], merge=self._merge)
 
     def prepare(self, listens: DataFrame) -> DataFrame:
         times = (F.col("ts").alias(name) for name in ("first_ts", "last_ts"))
         return listens.where(known_user() & present("ts")).select("userid", *self.PROFILE, *times)
 
-    def apply(self, batch: DataFrame, progress: Progress, keep: workspace.Keep) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            latest = F.max(F.struct("last_ts", *self.PROFILE)).alias("latest")
-            users = stored.unionByName(batch).groupBy("userid")
-            return users.agg(F.min("first_ts").alias("first_ts"), latest).select("*", "latest.*")
-
-        self.table.rewrite(self.table.partitions_of(batch), merge, progress)
+    def apply(self, batch: DataFrame, number: int, keep: workspace.Keep) -> None:
+        profile = (F.expr(merged).alias(name) for name, merged in self._merge.items())
+        self.table.add(batch.groupBy("userid").agg(*profile), number)
 
 
 class ListeningSessions(LiveTable):
@@ -66,80 +64,83 @@ class ListeningSessions(LiveTable):
         is_long = F.col("ended_at") - F.col("started_at") > F.lit(clock.DAY)
         partition = F.when(is_long, self._LONG).otherwise(clock.day_of("started_at").cast("string"))
         schema = "userid long, started_at timestamp_ntz, ended_at timestamp_ntz, plays long, seconds double"
-        self.table = self.open_table("sessions", schema, lambda sessions: partition)
+        self.table = self.open_table("sessions", schema, partition, ["userid", "started_at"])
 
     def prepare(self, listens: DataFrame) -> DataFrame:
         measures = (F.lit(1).alias("plays"), played_seconds().alias("seconds"))
         return listens.where(known_user() & present("ts")).select("userid", "ts", *measures)
 
-    def apply(self, batch: DataFrame, progress: Progress, keep: workspace.Keep) -> None:
+    def apply(self, batch: DataFrame, number: int, keep: workspace.Keep) -> None:
         spans = keep(event_spans(batch, ["userid"], self._gap, self._MEASURES))
         earliest_start = F.col("started_at") - F.lit(self._gap + clock.DAY)
-        days = _days_between(spans, earliest_start, F.col("ended_at") + F.lit(self._gap))
-
-        def merge(stored: DataFrame) -> DataFrame:
-            return merge_spans(stored.unionByName(spans), ["userid"], self._gap, self._MEASURES)
-
-        self.table.rewrite({self._LONG, *self.table.partitions_among(days)}, merge, progress)
+        days = days_between(spans, earliest_start, F.col("ended_at") + F.lit(self._gap))
+        theirs = self.table.read({self._LONG, *days}, among=spans.select("userid"), before=number)
+        merged = merge_spans(theirs.unionByName(spans), ["userid"], self._gap, self._MEASURES)
+        self.table.exchange(theirs, merged, number)
 
 
 class LevelChanges(LiveTable):
     """Each change of a user's level, in event time. A late listen may add, move or withdraw changes.
 
-    A batch is merged with the stored observations of the user-days that it touches. Of those users' other
-    days, only the first and the last observation can matter, and a much smaller table holds these.
+    A batch is merged with the stored observations of the user-days that it reopens. Beyond those, only the two ends
+    of a user's active days just before and after can matter. Two much smaller tables hold these days and ends.
     """
 
     _USER_DAY = ["userid", "day"]
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        observation = "userid long, ts timestamp_ntz, level string"
-        self._observations = self.open_table("observations", observation, by_day("ts"))
-        self._day_ends = self.open_table("day_ends", f"{observation}, day date", by_month("ts"))
-        change = (
-            "userid long, changed_at timestamp_ntz, previous_ts timestamp_ntz, "
-            "old_level string, new_level string"
-        )
-        self.table = self.open_table("level_changes", change, by_month("changed_at"))
+        observation = "userid long, day date, ts timestamp_ntz, level string"
+        self._observations = self.open_table("observations", observation, F.col("day"))
+        ends = "userid long, day date, ends array<struct<ts: timestamp_ntz, level: string>>"
+        self._day_ends = self.open_table("day_ends", ends, F.col("day"), self._USER_DAY)
+        all_days = {"days": "flatten(collect_list(days))"}
+        self._active_days = self.open_table("active_days", "userid long, days array<date>", None, ["userid"], all_days)
+        change = "userid long, changed_at timestamp_ntz, previous_ts timestamp_ntz, old_level string, new_level string"
+        self.table = self.open_table("level_changes", change, clock.day_of("changed_at"), ["userid", "changed_at"])
 
     def prepare(self, listens: DataFrame) -> DataFrame:
         return listens.where(known_user() & present("ts", "level")).select("userid", "ts", "level")
 
-    def apply(self, batch: DataFrame, progress: Progress, keep: workspace.Keep) -> None:
-        arrived = keep(level_observations(batch))
-        days = keep(_dated(arrived).select(self._USER_DAY).distinct())
-        reopened = arrived
-        if stored_days := self._observations.partitions_among(days.select("day")):
-            earlier = _dated(self._observations.read(stored_days)).join(days, self._USER_DAY, "left_semi")
-            reopened = keep(level_observations(arrived.unionByName(earlier.drop("day"))))
-        steps = keep(self._steps_around(reopened, days))
-
-        def merge(changes: DataFrame) -> DataFrame:
-            of_other_days = _dated(changes, "changed_at").join(days, self._USER_DAY, "left_anti").drop("day")
-            untouched = of_other_days.join(steps, ["userid", "changed_at"], "left_anti")
-            return untouched.unionByName(steps.where(F.col("old_level") != F.col("new_level")))
-
-        months = days.select("day").union(_dated(steps, "changed_at").select("day")).select(F.trunc("day", "month"))
-        observation = F.struct("ts", "level")
-        ends = F.array_distinct(F.array(F.min(observation), F.max(observation))).alias("ends")
-        day_ends = _dated(reopened).groupBy(self._USER_DAY).agg(ends).select(*self._USER_DAY, F.inline("ends"))
+    def apply(self, batch: DataFrame, number: int, keep: workspace.Keep) -> None:
+        arrived = keep(_dated(level_observations(batch)))
+        users = keep(self._days_of_users(arrived, number))
+        reopened, around = (users.select("userid", F.explode(days).alias("day")) for days in ("reopened", "around"))
+        reopened_days, days_around = (distinct_days(days.select("day")) for days in (reopened, around))
+
+        earlier = self._observations.read(reopened_days, among=reopened, before=number)
+        observed = keep(level_observations(arrived.unionByName(earlier)))
+        ends = self._day_ends.read(days_around, among=around, before=number).select("userid", F.inline("ends"))
+        steps = keep(self._steps(observed, ends))
 
-        self.table.rewrite(self.table.partitions_among(months), merge, progress)
-        self._day_ends.upsert(day_ends, self._USER_DAY, progress)
-        self._observations.append(arrived, progress)
+        theirs = self.table.read(reopened_days | days_around, among=users.select("userid"), before=number)
+        on_reopened_days = _dated(theirs, "changed_at").join(reopened, self._USER_DAY, "left_semi").drop("day")
+        outdated = on_reopened_days.unionByName(theirs.join(steps, ["userid", "changed_at"], "left_semi"))
+        self.table.exchange(outdated, steps.where(F.col("old_level") != F.col("new_level")), number)
 
-    def _steps_around(self, reopened: DataFrame, days: DataFrame) -> DataFrame:
+        observation = F.struct("ts", "level")
+        both_ends = F.array_distinct(F.array(F.min(observation), F.max(observation))).alias("ends")
+        self._day_ends.add(_dated(observed).groupBy(self._USER_DAY).agg(both_ends), number)
+        self._active_days.add(users.where(F.size("new") > 0).withColumnRenamed("new", "days"), number)
+        self._observations.add(arrived, number)
+
+    def _days_of_users(self, arrived: DataFrame, number: int) -> DataFrame:
+        """Per user, arrays of the ``reopened`` days, the ``new`` ones among them, and the active days ``around``."""
+        users = arrived.groupBy("userid").agg(F.collect_set("day").alias("reopened"))
+        stored = self._active_days.read(among=users.select("userid"), before=number)
+        known = F.coalesce("days", F.array().cast("array<date>"))
+        before = F.transform("reopened", lambda day: F.array_max(F.filter(known, lambda other: other < day)))
+        after = F.transform("reopened", lambda day: F.array_min(F.filter(known, lambda other: other > day)))
+        around = F.array_except(F.array_compact(F.concat(before, after)), "reopened").alias("around")
+        new = F.array_except("reopened", known).alias("new")
+        return users.join(stored, "userid", "left").select("userid", "reopened", new, around)
+
+    @staticmethod
+    def _steps(reopened: DataFrame, ends_around: DataFrame) -> DataFrame:
         """The changes on the reopened days, and each step from one of them to another day, change or not."""
-        other_days = (
-            self._day_ends.read()
-            .join(days.select("userid").distinct(), "userid", "left_semi")
-            .join(days, self._USER_DAY, "left_anti")
-            .drop("day")
-        )
         is_reopened = F.col("reopened")
         timeline = reopened.withColumn("reopened", F.lit(True)).unionByName(
-            other_days.withColumn("reopened", F.lit(False))
+            ends_around.withColumn("reopened", F.lit(False))
         )
         return (
             with_previous(timeline, ["userid"], ["ts"], hourly())
@@ -152,8 +153,8 @@ class LevelChanges(LiveTable):
 class FirstListenAfterLogin(LiveTable):
     """Each successful login with the first listen of its session within ``patience``, if there is one yet.
 
-    Either side may arrive first. A batch answers again only the logins of the sessions that it touches,
-    from the stored logins and listen times of the days around it.
+    Either side may arrive first. A new login is answered from the stored listen times of its session just after
+    it, and a new listen can only improve the answers of its session's logins just before it.
     """
 
     _SESSION = ["userid", "sessionid"]
@@ -162,9 +163,9 @@ class FirstListenAfterLogin(LiveTable):
         super().__init__(spark, root)
         self._patience = patience
         session = "userid long, sessionid long"
-        self._listens = self.open_table("listen_times", f"{session}, ts timestamp_ntz", by_day("ts"))
+        self._listens = self.open_table("listen_times", f"{session}, ts timestamp_ntz", clock.day_of("ts"))
         login = f"{session}, login_ts timestamp_ntz, first_listen_ts timestamp_ntz, wait_seconds double"
-        self.table = self.open_table("logins", login, by_day("login_ts"))
+        self.table = self.open_table("logins", login, clock.day_of("login_ts"), [*self._SESSION, "login_ts"])
 
     def prepare(self, logins: DataFrame, listens: DataFrame) -> DataFrame:
         def side(events: DataFrame, is_login: bool) -> DataFrame:
@@ -173,29 +174,31 @@ class FirstListenAfterLogin(LiveTable):
 
         return side(logins.where("success"), True).unionByName(side(listens, False))
 
-    def apply(self, batch: DataFrame, progress: Progress, keep: workspace.Keep) -> None:
+    def apply(self, batch: DataFrame, number: int, keep: workspace.Keep) -> None:
         arrived = keep(batch.distinct())
         new_logins, new_listens = (arrived.where(side).drop("is_login") for side in ("is_login", "!is_login"))
-        sessions = keep(arrived.select(self._SESSION).distinct())
         ts, patience = F.col("ts"), F.lit(self._patience)
-        listen_days = self._listens.partitions_among(_days_between(new_logins, ts, ts + patience))
-        earlier_listens = self._listens.read(listen_days).join(sessions, self._SESSION, "left_semi")
-
-        def merge(stored: DataFrame) -> DataFrame:
-            touched = stored.join(sessions, self._SESSION, "left_semi")
-
-            def stored_times(name: str) -> DataFrame:
-                return touched.select(*self._SESSION, F.col(name).alias("ts"))
-
-            logins = new_logins.unionByName(stored_times("login_ts")).distinct()
-            listens = new_listens.unionByName(earlier_listens).unionByName(stored_times("first_listen_ts"))
-            answered = join_as_of(logins, listens, self._SESSION, forward=True, within=self._patience).select(
-                *self._SESSION,
-                ts.alias("login_ts"),
-                F.col("match.ts").alias("first_listen_ts"),
-                clock.seconds_between(ts, "match.ts").alias("wait_seconds"),
-            )
-            return stored.join(sessions, self._SESSION, "left_anti").unionByName(answered)
-
-        self.table.rewrite(self.table.partitions_among(_days_between(arrived, ts - patience, ts)), merge, progress)
-        self._listens.append(new_listens, progress)
+        later_listens = self._near(self._listens, "ts", new_logins, ts, ts + patience, number)
+        waiting = keep(self._near(self.table, "login_ts", arrived, ts - patience, ts, number))
+
+        def stored_times(name: str) -> DataFrame:
+            return waiting.select(*self._SESSION, F.col(name).alias("ts"))
+
+        logins = new_logins.unionByName(stored_times("login_ts")).distinct()
+        listens = new_listens.unionByName(later_listens).unionByName(stored_times("first_listen_ts"))
+        answered = join_as_of(logins, listens, self._SESSION, forward=True, within=self._patience).select(
+            *self._SESSION,
+            ts.alias("login_ts"),
+            F.col("match.ts").alias("first_listen_ts"),
+            clock.seconds_between(ts, "match.ts").alias("wait_seconds"),
+        )
+        self.table.exchange(waiting, answered, number)
+        self._listens.add(new_listens, number)
+
+    def _near(
+        self, table: BatchFolders, ts: str, rows: DataFrame, start: Column, end: Column, number: int
+    ) -> DataFrame:
+        """The stored rows of the sessions of ``rows``, read only from the days and the span of their time ranges."""
+        stored = table.read(days_between(rows, start, end), among=rows.select(self._SESSION), before=number)
+        span = rows.agg(F.min(start).cast("string"), F.max(end).cast("string")).first()
+        return stored.where(F.col(ts).between(*(F.lit(bound).cast("timestamp_ntz") for bound in span)))
