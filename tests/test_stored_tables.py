@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, parquet_files
+from tests.support import Stopped, assert_same_rows, at, frame, parquet_files, write_parquet
 from tunelake import workspace
+from tunelake.analytics.songs import flow_rank
 from tunelake.functions.clock import utc_now
-from tunelake.sources.catalog import publish_snapshot
-from tunelake.sources.day_table import read_time_range
-from tunelake.sources.journal import AlreadyRunning, Journal, exclusive_run
-from tunelake.sources.versioned import ConcurrentChange, VersionedTable, by_day
+from tunelake.maintenance.leftovers import unused_files
+from tunelake.schemas import LISTENS
+from tunelake.sources import files
+from tunelake.sources.batches import BatchFolders
+from tunelake.sources.datasets import read_table
+from tunelake.sources.day_table import ConcurrentChange, read_time_range
+from tunelake.sources.journal import AlreadyRunning, Journal, LeaseLost, exclusive_run
 from tunelake.sources.warehouse import Warehouse
 
 
@@ -42,52 +47,100 @@ def test_a_new_catalog_finds_stored_tables_again(spark, warehouse):
     assert Warehouse(spark, warehouse.root, workspace.unique_name("other")).read("numbers").count() == 2
 
 
-def test_a_rewrite_keeps_rows_appended_meanwhile_and_refuses_a_rival_rewrite(spark, tmp_path):
-    rows = events(spark, "2025-01-01 10:00")
-    table, rival = (VersionedTable(spark, str(tmp_path), by_day("ts")) for _ in range(2))
-    table.replace(rows)
+def test_the_day_table_is_a_real_table_that_takes_inserts_and_is_found_by_a_new_catalog(spark, warehouse):
+    rows = events(spark, "2025-01-01 10:00", "2025-01-02 10:00", None)
+    table = warehouse.day_table("events").create(rows.schema)
+    table.append(rows)
+    table.rewrite({"2025-01-01", "2025-01-02", None}, lambda stored: stored.where("id <> 1"))
+    spark.sql(f"INSERT INTO {table.name} VALUES (7, NULL, DATE '2025-01-01'), (8, NULL, DATE '2025-01-09')")
+    assert spark.catalog.getTable(table.name).tableType == "EXTERNAL"
+
+    elsewhere = Warehouse(spark, warehouse.root, workspace.unique_name("other")).day_table("events")
+    elsewhere.publish()
+    for seen in (table.read(), spark.table(table.name), spark.table(elsewhere.name)):
+        assert_same_rows(seen.select("id"), [(0,), (2,), (7,), (8,)])
+
+
+def test_a_rewrite_keeps_rows_appended_meanwhile_and_refuses_a_rival_rewrite(spark, warehouse):
+    rows, day = events(spark, "2025-01-01 10:00"), {"2025-01-01"}
+    table, rival = (warehouse.day_table("events").create(rows.schema) for _ in range(2))
+    table.append(rows)
 
     def while_rival(interfere):
         def change(stored):
-            interfere(rows)
+            interfere()
             return stored.withColumn("id", F.lit(5))
 
         return change
 
-    table.rewrite({"2025-01-01"}, while_rival(rival.append))
+    table.rewrite(day, while_rival(lambda: rival.append(rows)))
     assert_same_rows(table.read().select("id"), [(0,), (5,)])
     with pytest.raises(ConcurrentChange):
-        table.rewrite({"2025-01-01"}, while_rival(rival.replace))
+        table.rewrite(day, while_rival(lambda: rival.rewrite(day, lambda stored: rows)))
+    with pytest.raises(ValueError, match="other days"):
+        table.rewrite({"2025-01-02"}, lambda stored: rows)
     assert_same_rows(table.read(), rows)
 
 
-def test_a_view_shows_exactly_the_live_folders_of_several_commits(spark, warehouse):
-    table = VersionedTable(spark, warehouse.location("events"), by_day("ts"))
-    table.replace(events(spark, "2025-01-01 10:00", "2025-01-02 10:00", None))
-    table.rewrite({"2025-01-01"}, lambda rows: rows.withColumn("id", F.lit(9)))
-    publish_snapshot(table, warehouse.name("events"))
-    assert_same_rows(warehouse.read("events"), table.read())
-
-
-def test_only_expired_files_of_the_same_run_are_removed(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path)).replace(spark.range(0, 1, 1, 1))
-    of_earlier_run = parquet_files(tmp_path)
-    table = VersionedTable(spark, str(tmp_path), keep_versions=2)
-    for size in (2, 3, 4):
-        table.replace(spark.range(0, size, 1, 1))
-    newest = table.snapshot().version
-    assert of_earlier_run < parquet_files(tmp_path) and len(parquet_files(tmp_path)) == 3
-    assert table.read(version=newest - 1).count() == 3
-    with pytest.raises(ValueError, match="expired"):
-        table.read(version=newest - 2)
+def test_the_next_job_completes_a_change_that_stopped_after_its_record(spark, warehouse):
+    rows = events(spark, "2025-01-01 10:00")
+    table = warehouse.day_table("events").create(rows.schema)
+    changes = [
+        lambda table: table.append(rows, {"stream": 0}),
+        lambda table: table.rewrite({"2025-01-01"}, lambda stored: stored.union(stored), {"stream": 1}),
+    ]
+    for count, change in enumerate(changes, start=1):
+        with mock.patch.object(files, "move", side_effect=Stopped), pytest.raises(Stopped):
+            change(table)
+        assert spark.table(table.name).count() == count - 1
+        change(warehouse.day_table("events"))
+        assert spark.table(table.name).count() == count
+
+
+def test_a_commit_records_no_more_after_two_hundred_batches_than_after_two(spark, warehouse):
+    table = warehouse.day_table("events").create(events(spark).schema)
+    root = Path(table.root.removeprefix("file:"))
+
+    def stage_without_spark(rows, rebalance):
+        staged = f"staged/{workspace.unique_name('files')}"
+        day = date(2025, 1, 1) + timedelta(table.last_commit().version % 20)
+        write_parquet(root / staged / f"event_day={day}/{workspace.unique_name('part')}.parquet", [(1,)], "id int")
+        return staged
+
+    with mock.patch.object(table, "_stage", stage_without_spark):
+        for number in range(200):
+            table.append(None, {"stream": number}, at=at("2025-01-01"))
+    sizes = [path.stat().st_size for path in sorted((root / "log").glob("*.json"))]
+    digits_gained = 2 * len("00")
+    assert len(sizes) == 200 and sizes[-1] == sizes[1] + digits_gained
+    assert (spark.table(table.name).count(), spark.sql(f"SHOW PARTITIONS {table.name}").count()) == (200, 20)
+
+
+def test_batches_store_differences_that_views_and_folds_keep(spark, warehouse):
+    schema = "id int, note string"
+    table = BatchFolders(spark, warehouse.location("notes"), schema, F.col("id") % 2, keys=["id"])
+    editions = [{1: "a", 2: "b", None: "c"}, {1: "a", 2: None, None: "c"}, {1: "a", 2: None, None: "d"}]
+    editions += [{1: "a", 2: None, None: "d", 3: "e"}, {2: None, 3: "e"}, {2: None, 3: "f"}]
+    for number, notes in enumerate(editions):
+        table.exchange(table.read(), frame(spark, notes.items(), schema), number)
+        if number in (3, 5):
+            table.fold(min_folders=2)
+    table.add(frame(spark, [(9, "a repeated batch")], schema), 5)
+
+    assert [(folder.first, folder.last) for folder in table.folders()] == [(5, 5), (3, 4), (0, 2)]
+    assert spark.read.parquet(table.folders()[0].path).count() == 1
+    assert_same_rows(table.read(before=5), editions[4].items())
+    assert_same_rows(spark.sql(table.query()), editions[5].items())
+    merged = unused_files(spark, f"{warehouse.root}/tables", utc_now() + timedelta(1)).select("folder").distinct()
+    assert merged.count() == 5
 
 
 def test_a_time_range_never_opens_other_days(spark, warehouse):
     rows = events(spark, "2025-01-01 17:59:59.999", "2025-01-01 18:00", "2025-01-02 23:59", "2025-01-03 00:00", None)
     table = warehouse.day_table("events").create(rows.schema)
     table.append(rows)
-    for folder in table.snapshot().folders_of({"2025-01-03", None}):
-        for path in parquet_files(table.location(folder)):
+    for folder in table.folders({"2025-01-03", None}).values():
+        for path in parquet_files(f"{table.root}/{folder}"):
             path.write_bytes(b"Damaged on purpose.")
     bounds = (at("2025-01-01 18:00"), at("2025-01-03 00:00"))
     assert_same_rows(read_time_range(spark, table.name, *bounds).select("id"), [(1,), (2,)])
@@ -108,6 +161,16 @@ def test_a_lease_excludes_other_runs_until_it_is_returned_or_lapses(spark, tmp_p
                 pass
 
 
+def test_a_run_that_loses_its_lease_is_stopped_before_it_writes(spark, tmp_path):
+    with pytest.raises(LeaseLost), exclusive_run(spark, str(tmp_path / "lease"), timedelta(seconds=0.3)):
+        rival = Journal(spark, str(tmp_path / "lease"))
+        while not rival.try_write(rival.last_number() + 1, {"held_until": "2100-01-01"}):
+            pass
+        slow = spark.range(0, 2000, 1, 200).select(F.expr("reflect('java.lang.Thread', 'sleep', 100L)").alias("pause"))
+        slow.write.parquet(str(tmp_path / "result"))
+    assert not (tmp_path / "result" / "_SUCCESS").exists()
+
+
 def test_intermediate_results_lie_in_the_shared_folder_and_scratch_is_cleared(spark):
     with workspace.Scratch(spark) as scratch:
         (path,) = scratch.materialize(spark.range(0, 3, 1, 1)).inputFiles()
@@ -115,6 +178,13 @@ def test_intermediate_results_lie_in_the_shared_folder_and_scratch_is_cleared(sp
     assert not parquet_files(path.rpartition("/")[0])
 
 
+def test_a_job_of_many_passes_leaves_only_what_its_result_reads(spark, exports):
+    listens, shared = read_table(spark, exports["awkward"], LISTENS), spark.conf.get("spark.checkpoint.dir")
+    before = parquet_files(shared)
+    ranked = flow_rank(listens, iterations=3)
+    assert parquet_files(shared) - before == {Path(path.removeprefix("file://")) for path in ranked.inputFiles()}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

@@ -57,6 +57,7 @@ def _numbered(songs: DataFrame) -> DataFrame:
     return workspace.materialize(songs.orderBy(*SONG).withColumn("id", F.monotonically_increasing_id()))
 
 
+@workspace.tidy
 def heard_together(listens: DataFrame, partners: int = 5) -> DataFrame:
     """For each song, the songs that share the most sessions with it, two at least."""
     heard = listens.where(present("sessionid", *SONG)).select("sessionid", *SONG).distinct()
@@ -76,6 +77,7 @@ def heard_together(listens: DataFrame, partners: int = 5) -> DataFrame:
     )
 
 
+@workspace.tidy
 def flow_rank(listens: DataFrame, iterations: int = 20) -> DataFrame:
     """Songs ranked by PageRank over the moves from one song to the next within sessions."""
     target = ["next_artist", "next_song"]

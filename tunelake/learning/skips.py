@@ -20,6 +20,7 @@ _TO_SCORE = -1
 _PRIOR_PLAYS = {"user": 8, "artist": 40, "song": 15}
 
 
+@workspace.tidy
 def predict_skips(listens: DataFrame, cutoff: datetime) -> Learned:
     """Score the plays from ``cutoff`` on by the earlier skip rates of their user, artist and song.
 

@@ -48,6 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "root")
 
 
+@workspace.tidy
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Add ``score`` to ``nodes`` (column ``id``): PageRank along weighted edges, from an even start.
 

@@ -71,6 +71,7 @@ def _estimated_overlap(left: str, right: str) -> Column:
     return 1 - unequal / (_HASHES * 15 / 16)
 
 
+@workspace.tidy
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 5) -> DataFrame:
     """From distinct ``(item, member)`` rows, the pairs whose estimated Jaccard overlap reaches ``threshold``.
 

@@ -11,6 +11,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
+from dataclasses import replace
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +29,8 @@ Result = TypeVar("Result")
 # How a step keeps a result that it reads more than once: `materialize`, or the method of a `Scratch`.
 Keep = Callable[[DataFrame], DataFrame]
 
+_current_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -57,7 +62,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once as Parquet, so that later steps prune columns and know the true size."""
+    """Compute ``rows`` once as Parquet, so that later steps prune columns and know the true size.
+
+    Inside a :func:`tidy` job, the files last until that job ends.
+    """
+    if scratch := _current_scratch.get():
+        return scratch.materialize(rows)
     return _through_parquet(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"))
 
 
@@ -83,6 +93,27 @@ class Scratch:
         return _through_parquet(self._spark, rows, f"{self._folder}/{unique_name('step')}")
 
 
+def tidy(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Make a job of many steps store its result and remove everything else that it has materialised.
+
+    Its first argument is a DataFrame. It returns one too, or a dataclass that has one as ``rows``.
+    """
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> Result:
+        with Scratch(rows.sparkSession) as scratch:
+            outer = _current_scratch.set(scratch)
+            try:
+                result = job(rows, *arguments, **options)
+            finally:
+                _current_scratch.reset(outer)
+            if isinstance(result, DataFrame):
+                return materialize(result)
+            return replace(result, rows=materialize(result.rows))
+
+    return run
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the cluster is set up to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
