@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations, groupby, permutations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -13,9 +14,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, plan_of, rows_of
-from tunelake.operators import asof, combine, graph, history, intervals, ordered, ranking, sessions
+from tunelake.operators import asof, combine, cooccurrence, graph, history, intervals, ordered, ranking, sessions
 from tunelake.operators.communities import find_communities
-from tunelake.operators.cooccurrence import top_partners
 from tunelake.operators.fuzzy import join_within_edits
 from tunelake.operators.markov import reach_probability
 from tunelake.operators.minhash import similar_sets
@@ -175,15 +175,23 @@ def test_tiles_bring_each_two_members_together_once(spark):
     assert_same_rows(tiled_pairs(as_members(spark, baskets), tile=8), expected)
 
 
-@pytest.mark.parametrize("long_baskets", [0, 1, 4, 70])
-def test_top_partners_are_exact_however_many_baskets_are_long(spark, long_baskets):
+@pytest.mark.parametrize("long_baskets", [0, 1, 200])
+def test_top_partners_are_exact_and_no_long_basket_is_expanded_into_pairs(spark, long_baskets):
     baskets = random_baskets(13, [1, 2, 3, 6] * 25 + [40] * long_baskets)
     partners = defaultdict(list)
     for (item, other), shared in Counter(pair for basket in baskets for pair in permutations(basket, 2)).items():
         if shared >= 2:
             partners[item].append((-shared, other))
     expected = [(item, o, -s, n) for item, own in partners.items() for n, (s, o) in enumerate(sorted(own)[:3], 1)]
-    assert_same_rows(top_partners(as_members(spark, baskets), 3, long_basket=10), expected)
+    expanded = []
+
+    def watched_pairs(members, tile):
+        expanded.append(members.select("group").distinct().count())
+        return tiled_pairs(members, tile)
+
+    with mock.patch.object(cooccurrence, "tiled_pairs", watched_pairs):
+        assert_same_rows(cooccurrence.top_partners(as_members(spark, baskets), 3, long_basket=10), expected)
+    assert expanded == [len(baskets) - long_baskets]
 
 
 @pytest.mark.parametrize("block", [1000, 25])
@@ -218,12 +226,20 @@ def test_page_rank_equals_matrix_iteration_with_dead_ends(spark):
     assert_same_rows(graph.page_rank(spark.range(8), edges, 4), enumerate(scores.tolist()))
 
 
-@pytest.mark.parametrize("solve_up_to", [1000, 0], ids=["solved", "iterated"])
-def test_reach_probability_with_cycles_and_traps(spark, solve_up_to):
+@pytest.mark.parametrize("block", [1000, 1])
+def test_reach_probability_with_cycles_and_traps(spark, block):
     moves = [("a", "goal", 0.5), ("a", "b", 0.01), ("b", "a", 0.01), ("b", "trap", 0.5), ("trap", "trap", 1.0)]
     rows = frame(spark, [*moves, ("goal", "a", 1.0)], "src string, dst string, share double")
     from_a = 0.5 / (1 - 0.01 * 0.01)
-    assert_same_rows(reach_probability(rows, "goal", solve_up_to), [("goal", 1.0), ("a", from_a), ("b", from_a / 100)])
+    assert_same_rows(reach_probability(rows, "goal", block), [("goal", 1.0), ("a", from_a), ("b", from_a / 100)])
+
+
+def test_reach_probability_along_a_long_chain_and_an_unlikely_one(spark):
+    to_and_fro = [(str(n), str(n + step), 0.5) for n in range(1, 1200) for step in (-1, 1)]
+    unlikely = [(f"far {n}", f"far {n - 1}" if n else "1200", 1e-20) for n in range(7)]
+    moves = frame(spark, to_and_fro + unlikely, "src string, dst string, share double")
+    expected = {str(n): n / 1200 for n in range(1, 1201)} | {f"far {n}": 1e-20 ** (n + 1) for n in range(7)}
+    assert dict(reach_probability(moves, "1200").collect()) == pytest.approx(expected, rel=1e-9, abs=0)
 
 
 def test_a_member_of_every_set_does_not_make_sets_similar(spark):
@@ -233,13 +249,11 @@ def test_a_member_of_every_set_does_not_make_sets_similar(spark):
     assert rows_of(similar_sets(members, 0.25)) == [("twin a", "twin b", 40, 40, pytest.approx(0.6, abs=0.1))]
 
 
-def test_communities_are_the_cliques_of_a_loosely_tied_graph(spark):
-    cliques = [[f"{letter}{n}" for n in range(size)] for letter, size in zip("abcd", (8, 8, 8, 2))]
-    ties = [(*pair, 5) for clique in cliques for pair in permutations(clique, 2)]
-    ties += [(*pair, 1) for pair in permutations(["a0", "b0", "c0"], 2)]
-    found = find_communities(frame(spark, ties, "src string, dst string, weight long"), seeds=12)
+def test_there_are_as_many_communities_as_the_groups_hold(spark):
+    groups = [(f"{circle} {visit}", 4 * circle + n) for circle in range(300) for visit in range(3) for n in range(4)]
+    found = find_communities(frame(spark, groups, "group string, node long"))
     members = defaultdict(list)
-    for node, community in rows_of(found.members):
+    for node, community, _ in rows_of(found.rows):
         members[community].append(node)
-    assert sorted(members.values()) == cliques
-    assert found.modularity > 0.6
+    assert sorted(members.values()) == np.arange(1200).reshape(300, 4).tolist()
+    assert found.modularity == pytest.approx(1 - 1 / 300)

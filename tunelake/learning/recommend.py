@@ -17,8 +17,10 @@ from tunelake.operators.products import top_products
 from tunelake.operators.ranking import top_per_group
 
 _PAIR = ["row", "column"]
+_SONGS_PER_ARRAY = 4096
 
 
+@workspace.tidy
 def recommend_songs(listens: DataFrame, cutoff: datetime, size: int = 10, tastes: int = 12) -> Learned:
     """``size`` unheard songs for every user with listens before ``cutoff``. Later listens only count hits.
 
@@ -41,7 +43,10 @@ def recommend_songs(listens: DataFrame, cutoff: datetime, size: int = 10, tastes
     best = top_products(*vectors, size, excluded=heard.select(_PAIR)).toDF(*_PAIR, "score", "position")
 
     # Of the `heard + size` most popular songs, at least `size` are new to the user.
-    popular = users.select("row", F.explode(F.sequence(F.lit(0), F.col("heard") + size - 1)).alias("column"))
+    first, last = F.col("first"), F.col("heard") + size - 1
+    stretches = users.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_SONGS_PER_ARRAY))))
+    stretch = F.sequence(first, F.least(first + _SONGS_PER_ARRAY - 1, last))
+    popular = stretches.repartition("row", "first").select("row", F.explode(stretch).alias("column"))
     baseline = top_per_group(popular.join(heard, _PAIR, "left_anti"), ["row"], ["column"], size)
     played_later = numbered(usable.where(~is_history).select("userid", *SONG).distinct())
     hits = stack({"model_hits": best, "baseline_hits": baseline}, "source").join(played_later, _PAIR, "left_semi")

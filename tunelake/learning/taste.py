@@ -15,12 +15,13 @@ from tunelake.operators.ordered import with_dense_ids
 from tunelake.operators.ranking import top
 from tunelake.operators.tiles import both_ways
 
-# Plays up to this many places apart in a session count as played together.
+# Plays up to this many places apart in a session are a song's company.
 REACH = 5
 # With this many plays, a song's own company weighs as much as that of all its artist's songs.
 _PLAYS_LIKE_ARTIST = 6.0
 
 
+@workspace.tidy
 def song_embeddings(listens: DataFrame, dimensions: int = 16) -> DataFrame:
     """Every played song with its ``plays`` and a unit ``vector``; songs heard in like company point alike.
 
@@ -66,27 +67,19 @@ def similar_songs(embeddings: DataFrame, artist: str, song: str, size: int = 10)
     return top(scored, [F.desc("similarity"), *SONG], size)
 
 
+@workspace.tidy
 def artist_communities(listens: DataFrame) -> Learned:
     """Every played artist with their taste ``community``, named after its most played artist.
 
+    Artists are tied by every session that plays both, however far apart.
     ``loyalty`` is the share of an artist's ties that stay inside the community, and null without any ties.
     """
-    ties = nearby_plays(listens, REACH).select("artist", "other_artist").toDF("src", "dst")
-    ties = both_ways(ties.where(F.col("src") != F.col("dst")), "src", "dst")
-    edges = workspace.materialize(ties.groupBy("src", "dst").agg(F.count("*").alias("weight")))
-    found = find_communities(edges)
-    members = workspace.materialize(found.members)
-
-    inside = F.when(F.col("label") == F.col("other_label"), F.col("weight")).otherwise(0)
-    placed = (
-        edges.join(members.toDF("src", "label"), "src")
-        .join(members.toDF("dst", "other_label"), "dst")
-        .groupBy(F.col("src").alias("artist"), "label")
-        .agg((F.sum(inside) / F.sum("weight")).alias("loyalty"))
-    )
+    heard = listens.where(present("sessionid", "artist")).select("sessionid", "artist").distinct()
+    found = find_communities(heard.toDF("group", "node"))
     artists = listens.where(present("artist")).groupBy("artist").agg(F.count("*").alias("plays"))
-    label = F.coalesce("label", F.concat(F.lit("only "), "artist"))
-    artists = workspace.checkpoint(artists.join(placed, "artist", "left").withColumn("label", label))
+    # A label is the name of an artist with ties, so an artist without any can use their own.
+    artists = artists.join(found.rows.toDF("artist", "label", "loyalty"), "artist", "left")
+    artists = workspace.materialize(artists.withColumn("label", F.coalesce("label", "artist")))
     leader = F.min(F.struct(-F.col("plays"), "artist"))["artist"]
     communities = artists.groupBy("label").agg(leader.alias("community"), F.count("*").alias("community_artists"))
     rows = artists.join(communities, "label").select("artist", "community", "community_artists", "plays", "loyalty")

@@ -1,100 +1,140 @@
-"""Communities of a weighted graph, found by raising its modularity (Newman 2004; Blondel et al. 2008).
+"""Communities of nodes that appear in groups together, found by raising modularity (Blondel et al. 2008).
 
-The best connected nodes each start a community. Then two steps alternate: every node moves to the
-neighbouring community that suits it best, which is a join and two aggregations over the edges; and
-communities merge where that pays, which needs only the small matrix of weights between them.
+Each two members of a group are tied. Small groups tie about equally strongly, and the ties of a large one are so
+weak that it gives no member a total weight above 1. Ties are never listed: all that is needed is how many members
+of each community a group has.
+
+Every node starts as a community of its own. Nodes move to the community that suits them best, then communities
+become nodes and move as a whole, and so on until no move gains anything. All state lies in DataFrames.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tunelake import workspace
-from tunelake.operators.graph import connected_components
-from tunelake.operators.ranking import first_per_group, top
+from tunelake.operators.ranking import first_per_group, top_per_group
 
-_MIN_IMPROVEMENT = 1e-3
+# A group in which a member meets this many others ties half as strongly as the smallest.
+_SMALL_GROUP = 16
+# The sum of a member's ties in one group.
+_STRENGTH = f"(1 - {_SMALL_GROUP} * tie)"
+# In a pass, a group invites its members to this many of its communities: the strongest, and others by turns.
+_INVITATIONS = 16
+# Once a pass adds less modularity than this, moving whole communities gets further than moving their nodes.
+_WORTH_ANOTHER_PASS = 0.02
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class Communities:
-    """``members`` has ``node`` and an arbitrary label ``community`` for every node with an edge."""
+    """``rows`` has each ``node``, a label ``community``, and ``loyalty``, the share of its ties that stay inside."""
 
-    members: DataFrame
+    rows: DataFrame
     modularity: float
 
 
-def find_communities(edges: DataFrame, seeds: int = 256, max_passes: int = 20) -> Communities:
-    """``edges`` has ``src``, ``dst`` and ``weight``, lists each edge both ways, and is read several times.
-
-    Parts of the graph that no seed reaches become one community per connected component.
-    """
-    degrees = workspace.materialize(edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")))
-    degrees = degrees.withColumn("volume", F.col("degree") / (degrees.agg(F.sum("degree")).first()[0] or 1))
-    labels = top(degrees, [F.desc("degree"), "node"], seeds).select("node", (F.col("position") - 1).alias("label"))
-    between = _shares_between(edges, labels, seeds)
-    best = -1.0
-    for number in range(max_passes):
-        merged = _merged_labels(between)
-        volumes = np.bincount(merged, between[:-1].sum(axis=1), seeds)
-        labels = labels.withColumn("label", F.lit(merged)[F.col("label")])
-        labels = workspace.materialize(_move_nodes(edges, degrees, labels, volumes, number))
-        uncovered, between = between[-1].sum(), _shares_between(edges, labels, seeds)
-        previous, best = best, float(np.trace(_surplus(between)))
-        if best - previous < _MIN_IMPROVEMENT and np.isclose(between[-1].sum(), uncovered, rtol=1e-9, atol=0):
+class _Division:
+    """One way to divide nodes into communities. A node stands for ``amount`` members of a group."""
+
+    def __init__(self, members: DataFrame, labels: DataFrame) -> None:
+        self.members, self.labels = members, labels
+        self.placed = workspace.materialize(members.join(labels, "node"))
+        self.counts = self.placed.groupBy("group", "tie", "label").agg(F.sum("amount").alias("count"))
+        inside = F.sum(F.col("tie") * F.col("count") * (F.col("count") - 1)).alias("inside")
+        volumes = self.counts.groupBy("label").agg(F.expr(f"sum({_STRENGTH} * count) AS volume"), inside)
+        totals = Observation()
+        sums = {"all": F.col("volume"), "inside": F.col("inside"), "squares": F.pow("volume", 2)}
+        self.volumes = workspace.materialize(volumes.observe(totals, *(F.sum(v).alias(k) for k, v in sums.items())))
+        self.total, inside, squares = (totals.get.get(name) or 0 for name in sums)
+        self.modularity = inside / self.total - squares / self.total**2 if self.total else 0.0
+
+    def own_ties(self) -> DataFrame:
+        """Each membership with its ``weight`` towards the rest of its own community."""
+        weight = F.col("tie") * F.col("amount") * (F.col("count") - F.col("amount"))
+        return self.placed.join(self.counts, ["group", "tie", "label"]).withColumn("weight", weight)
+
+    def best_moves(self, turn: int) -> DataFrame:
+        """Each ``node`` with its ``own`` community, the ``label`` that suits it best and the ``gain`` of moving."""
+        strongest = [F.desc("count"), F.xxhash64("label", F.lit(turn))]
+        invitations = top_per_group(self.counts, ["group"], strongest, _INVITATIONS).select("group", "label", "count")
+        elsewhere = (
+            self.placed.withColumnRenamed("label", "own")
+            .join(invitations, "group")
+            .where(F.col("label") != F.col("own"))
+            .selectExpr("node", "own", "label", "degree", "tie * amount * count AS weight")
+        )
+        at_home = self.own_ties().selectExpr("node", "label AS own", "label", "degree", "weight")
+        is_home = F.col("label") == F.col("own")
+        by_chance = F.col("degree") / self.total * (F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0))
+        surplus = F.col("weight") - by_chance + F.when(is_home, _ROUNDING * F.col("degree")).otherwise(0)
+        return workspace.materialize(
+            elsewhere.union(at_home)
+            .groupBy("node", "own", "label", "degree")
+            .agg(F.sum("weight").alias("weight"))
+            .join(self.volumes, "label")
+            .groupBy("node", "own", "degree")
+            .agg(
+                F.max(F.struct(F.round(surplus, 12).alias("surplus"), "label")).alias("best"),
+                F.max(F.when(is_home, surplus)).alias("at_home"),
+            )
+            .selectExpr("node", "own", "best.label", "degree", "best.surplus - at_home AS gain")
+        )
+
+    def after(self, moves: DataFrame, turn: int) -> _Division:
+        """The division after the moves, which always has a higher modularity.
+
+        Nodes move at once, but a different quarter waits each turn so that two neighbours don't swap for ever. If
+        moves still spoil each other, only the best one at each community is made; then their gains add up exactly.
+        """
+        waits = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4)) == 0
+        label = F.when(waits, F.col("own")).otherwise(F.col("label"))
+        bold = _Division(self.members, moves.select("node", label.alias("label"), "degree"))
+        if bold.modularity > self.modularity + _ROUNDING:
+            return bold
+        ends = moves.where("label <> own").withColumn("end", F.explode(F.array("own", "label")))
+        unrivalled = first_per_group(ends, ["end"], [F.desc("gain"), "node"]).groupBy("node").count()
+        careful = moves.join(unrivalled, "node", "left")
+        return _Division(self.members, careful.selectExpr("node", "if(count = 2, label, own) AS label", "degree"))
+
+    def merged(self) -> _Division:
+        """The same division, with every community as a single node."""
+        members = self.counts.selectExpr("group", "tie", "label AS node", "count AS amount")
+        labels = self.volumes.selectExpr("label AS node", "label", "volume AS degree")
+        return _Division(workspace.materialize(members), labels)
+
+
+@workspace.tidy
+def find_communities(memberships: DataFrame) -> Communities:
+    """The communities of the nodes that share a group with another, from distinct ``(group, node)`` rows."""
+    memberships = workspace.materialize(memberships)
+    sizes = memberships.groupBy("group").count().where("count > 1")
+    ties = workspace.materialize(sizes.selectExpr("group", f"1 / (count - 1 + {_SMALL_GROUP}) AS tie"))
+    members = workspace.materialize(memberships.join(ties, "group").selectExpr("*", "1L AS amount"))
+    degrees = members.groupBy("node").agg(F.expr(f"round(sum({_STRENGTH}), 12) AS degree"))
+    nodes = workspace.materialize(degrees.selectExpr("node", "node AS label", "degree"))
+
+    division, turn, moved = _improved(_Division(members, nodes), 0)
+    while moved:
+        renamed = division.labels.selectExpr("node AS label", "label AS renamed")
+        nodes = workspace.materialize(nodes.join(renamed, "label").selectExpr("node", "renamed AS label", "degree"))
+        division, turn, moved = _improved(division.merged(), turn)
+    # Single nodes may have been carried along into a community that doesn't suit them.
+    division, _, _ = _improved(_Division(members, nodes), turn)
+
+    loyalty = F.round(F.sum("weight") / F.col("degree"), 9).alias("loyalty")
+    rows = division.own_ties().groupBy("node", F.col("label").alias("community"), "degree").agg(loyalty)
+    return Communities(rows.drop("degree"), division.modularity)
+
+
+def _improved(division: _Division, turn: int) -> tuple[_Division, int, bool]:
+    """Move nodes while that pays well. Returns the division, the next turn, and whether any node moved."""
+    start = division
+    while not (moves := division.best_moves(turn := turn + 1)).where("label <> own").isEmpty():
+        before, division = division, division.after(moves, turn)
+        if division.modularity - before.modularity < _WORTH_ANOTHER_PASS:
             break
-
-    unreached = degrees.join(labels, "node", "left_anti").select("node")
-    roots = connected_components(edges.join(unreached.toDF("src"), "src").join(unreached.toDF("dst"), "dst"))
-    islands = unreached.join(roots, "node", "left").select("node", F.concat(F.lit("of "), F.coalesce("root", "node")))
-    return Communities(labels.select("node", F.col("label").cast("string").alias("community")).union(islands), best)
-
-
-def _shares_between(edges: DataFrame, labels: DataFrame, size: int) -> np.ndarray:
-    """The share of all weight between each two communities. The last row and column stand for having none."""
-    labelled = edges.join(labels.toDF("src", "row"), "src", "left").join(labels.toDF("dst", "column"), "dst", "left")
-    cells = labelled.groupBy("row", "column").agg(F.sum("weight").alias("weight")).fillna(size).toArrow()
-    between = np.zeros((size + 1, size + 1))
-    between[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["weight"].to_numpy()
-    return between / (between.sum() or 1)
-
-
-def _surplus(between: np.ndarray) -> np.ndarray:
-    """The share between two communities above what chance gives. Its trace is the modularity."""
-    return (between - np.outer(between.sum(axis=1), between.sum(axis=0)))[:-1, :-1]
-
-
-def _merged_labels(between: np.ndarray) -> np.ndarray:
-    """Each community's label after merging the best pair again and again while modularity grows."""
-    surplus = _surplus(between)
-    labels = np.arange(len(surplus), dtype=np.int32)
-    while (gains := np.triu(surplus, 1)).max() > 1e-12:
-        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
-        surplus[kept] += surplus[merged]
-        surplus[:, kept] += surplus[:, merged]
-        surplus[merged] = surplus[:, merged] = 0
-        labels[labels == merged] = kept
-    return labels
-
-
-def _move_nodes(edges: DataFrame, degrees: DataFrame, labels: DataFrame, volumes: np.ndarray, number: int) -> DataFrame:
-    """A different fifth of the nodes sits out each pass, so that two neighbours can't swap for ever."""
-    placed = degrees.join(labels.toDF("node", "own"), "node", "left")
-    is_own = F.col("label").eqNullSafe(F.col("own"))
-    of_the_others = F.lit(volumes)[F.col("label")] - F.when(is_own, F.col("volume")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * of_the_others
-    sits_out = is_own & (F.pmod(F.xxhash64("node", F.lit(number)), F.lit(5)) == 0)
-    staying = labels.withColumn("weight", F.lit(0))
-    options = (
-        edges.join(labels.toDF("dst", "label"), "dst")
-        .select(F.col("src").alias("node"), "label", "weight")
-        .unionByName(staying)
-        .groupBy("node", "label")
-        .agg(F.sum("weight").alias("weight"))
-        .join(placed, "node")
-    )
-    return first_per_group(options, ["node"], [sits_out.desc(), gain.desc(), "label"]).select("node", "label")
+    return division, turn, division is not start

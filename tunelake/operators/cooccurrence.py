@@ -2,40 +2,41 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake import workspace
-from tunelake.operators.products import top_products
+from tunelake.operators.ordered import with_dense_ids
+from tunelake.operators.products import BLOCK, top_products
 from tunelake.operators.ranking import top_per_group
 from tunelake.operators.tiles import TILE, both_ways, tiled_pairs
 
 MIN_SHARED = 2
-_MASK_BITS = 63
+_WORD_BITS = 64
+_BITS_PER_BLOCK = 1 << 23
 
 
+@workspace.tidy
 def top_partners(members: DataFrame, count: int, long_basket: int = TILE) -> DataFrame:
     """``item``, ``other``, ``shared`` and ``position`` for each item's ``count`` best partners.
 
     ``members`` has distinct ``(group, item)`` rows and is read several times. Partners share at least two
     baskets and are ordered by that number, then by the smaller item.
 
-    The longest baskets are never expanded into pairs. Each becomes one bit in a mask per item, and what two
-    items share among them is the size of their masks' intersection.
+    No long basket is expanded into pairs, however many there are. Each becomes one bit in a mask per item, and
+    what two items share among them is the size of their masks' intersection.
     """
-    sizes = members.groupBy("group").count().where(F.col("count") > long_basket)
-    longest = [row["group"] for row in sizes.orderBy(F.desc("count"), "group").take(_MASK_BITS)]
-    is_long = F.col("group").isin(longest)
-
-    pairs = tiled_pairs(members.where(~is_long), long_basket)
+    long_baskets = workspace.materialize(members.groupBy("group").count().where(F.col("count") > long_basket))
+    pairs = tiled_pairs(members.join(long_baskets, "group", "left_anti"), long_basket)
     counted = pairs.groupBy("item", "other").agg(F.count("*").alias("shared"))
-    if longest:
-        bit = F.create_map(*(F.lit(v) for i, group in enumerate(longest) for v in (group, 1 << i)))
-        masks = members.where(is_long).groupBy("item").agg(F.bit_or(bit[F.col("group")]).alias("mask"))
-        masks = workspace.materialize(masks.withColumn("mask", F.col("mask").cast("long")))
+    if bits := long_baskets.count():
+        numbered = workspace.materialize(with_dense_ids(long_baskets, ["group"], "bit"))
+        masks = _masks(members.join(numbered, "group"), bits)
         candidates = (
             both_ways(_with_long_baskets(counted, masks).where(F.col("shared") >= MIN_SHARED))
-            .unionByName(_partners_by_mask(masks, count))
+            .unionByName(_partners_by_mask(masks, bits, count))
             .groupBy("item", "other")
             .agg(F.max("shared").alias("shared"))
         )
@@ -44,25 +45,42 @@ def top_partners(members: DataFrame, count: int, long_basket: int = TILE) -> Dat
     return top_per_group(candidates, ["item"], [F.desc("shared"), "other"], count)
 
 
+def _masks(members: DataFrame, bits: int) -> DataFrame:
+    """Each ``item`` with its ``mask``, an array of words in which the ``bit`` of each of its baskets is set."""
+    words = members.groupBy("item", F.expr(f"int(bit div {_WORD_BITS})").alias("number")).agg(
+        F.expr(f"bit_or(shiftleft(1L, bit % {_WORD_BITS}))").alias("word")
+    )
+    filled = words.groupBy("item").agg(F.map_from_entries(F.collect_list(F.struct("number", "word"))).alias("words"))
+    numbers = F.sequence(F.lit(0), F.lit(ceil(bits / _WORD_BITS) - 1))
+    mask = F.transform(numbers, lambda number: F.coalesce(F.col("words")[number], F.lit(0)))
+    return workspace.materialize(filled.select("item", mask.alias("mask")))
+
+
 def _with_long_baskets(counted: DataFrame, masks: DataFrame) -> DataFrame:
-    in_common = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))), F.lit(0))
+    by_word = F.zip_with("mask", "other_mask", lambda own, other: F.bit_count(own.bitwiseAND(other)))
+    in_common = F.coalesce(F.aggregate(by_word, F.lit(0), lambda total, bits: total + bits), F.lit(0))
     masked = counted.join(masks, "item", "left").join(masks.toDF("other", "other_mask"), "other", "left")
     return masked.select("item", "other", (F.col("shared") + in_common).alias("shared"))
 
 
-def _partners_by_mask(masks: DataFrame, count: int) -> DataFrame:
+def _partners_by_mask(masks: DataFrame, bits: int, count: int) -> DataFrame:
     """The best partners that each item has through the long baskets alone.
 
     Items with equal masks are interchangeable but for their order. So masks are compared instead of items,
     and only the ``count + 1`` smallest items of a mask can be anyone's partner, one being the item itself.
     """
-    masks = masks.where(F.bit_count("mask") >= MIN_SHARED)
-    baskets = F.transform(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.getbit("mask", bit))
-    smallest = top_per_group(masks, ["mask"], ["item"], count + 1).withColumn("vector", baskets)
-    kinds = smallest.where(F.col("position") == 1).select(F.col("mask").alias("id"), "vector")
-    best = top_products(kinds, smallest.select(F.col("item").alias("id"), "vector"), count + 1)
+    masks = masks.where(F.aggregate("mask", F.lit(0), lambda total, word: total + F.bit_count(word)) >= MIN_SHARED)
+    places = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
+    by_word = F.transform("mask", lambda word: F.transform(places, lambda place: F.getbit(word, place)))
+    baskets = F.slice(F.flatten(by_word), 1, bits)
+    smallest = workspace.materialize(top_per_group(masks, ["mask"], ["item"], count + 1))
+    smallest = smallest.select(F.col("item").alias("id"), baskets.alias("vector"), "mask", "position")
+    kinds = smallest.where(F.col("position") == 1)
+    block = max(min(BLOCK, _BITS_PER_BLOCK // bits), 1)
+    best = top_products(kinds.select("id", "vector"), smallest.select("id", "vector"), count + 1, block=block)
     return (
-        masks.join(best.toDF("mask", "other", "shared", "position"), "mask")
+        masks.join(kinds.select("mask", "id"), "mask")
+        .join(best.toDF("id", "other", "shared", "position"), "id")
         .where((F.col("item") != F.col("other")) & (F.col("shared") >= MIN_SHARED))
         .select("item", "other", F.col("shared").cast("long"))
     )

@@ -1,7 +1,14 @@
-"""The chance that a random walk ever reaches a goal."""
+"""The chance that a random walk ever reaches a goal, by eliminating states block after block.
+
+Eliminating a block replaces the moves into it by moves to wherever a walk leaves it again, after any number of
+steps inside. When all blocks are gone, only moves straight to the goal are left. Nothing is subtracted or cut off,
+so a state keeps such a move exactly if it can reach the goal.
+"""
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,49 +16,59 @@ from pyspark.sql import functions as F
 
 from tunelake import workspace
 
-_TOLERANCE = 1e-12
+BLOCK = 512
 
 
-def reach_probability(moves: DataFrame, goal: str, solve_up_to: int = 1000) -> DataFrame:
+@workspace.tidy
+def reach_probability(moves: DataFrame, goal: str, block: int = BLOCK) -> DataFrame:
     """``state`` and ``probability`` of ever reaching ``goal``, for the states from which that is possible.
 
-    ``moves`` has ``src``, ``dst`` and ``share``, and is read several times. Where a state's shares add up
-    to less than 1, the walk may end. A chain of up to ``solve_up_to`` states is a small linear system and
-    is solved exactly; a larger one is iterated on the cluster.
+    ``moves`` has one row per ``src`` and ``dst`` with its ``share``, and is read twice. Where a state's shares
+    add up to less than 1, the walk may end. There is one pass for about every ``block`` states.
     """
     moves = moves.where(F.col("src") != goal).select("src", "dst", "share")
-    states = moves.select(F.explode(F.array("src", "dst"))).distinct().count()
-    return _solve(moves, goal) if states <= solve_up_to else _iterate(moves, goal)
-
-
-def _solve(moves: DataFrame, goal: str) -> DataFrame:
-    rows = moves.collect()
-    states = [goal, *sorted({state for row in rows for state in (row.src, row.dst)} - {goal})]
-    index = {state: position for position, state in enumerate(states)}
-    step = np.zeros((len(states), len(states)))
-    for src, dst, share in rows:
-        step[index[src], index[dst]] = share
-
-    is_goal = reaches = np.arange(len(states)) == 0
-    while (wider := reaches | (step[:, reaches] > 0).any(axis=1)).sum() > reaches.sum():
-        reaches = wider
-    system = np.eye(reaches.sum()) - step[np.ix_(reaches, reaches)]
-    chances = np.linalg.solve(system, is_goal[reaches].astype(float)).clip(0, 1)
-    names = [state for state, kept in zip(states, reaches) if kept]
-    return moves.sparkSession.createDataFrame(pa.table({"state": names, "probability": chances}))
-
-
-def _iterate(moves: DataFrame, goal: str) -> DataFrame:
-    """Add up the chances of first arriving after one move, two moves and so on, until they vanish."""
-    certain = (F.lit(1.0).alias(name) for name in ("probability", "latest"))
-    known = moves.sparkSession.range(1).select(F.lit(goal).alias("state"), *certain)
-    while known.agg(F.max("latest")).first()[0] > _TOLERANCE:
-        further = moves.join(known.where(F.col("latest") > 0), F.col("dst") == F.col("state"))
-        chance = F.col("share") * F.col("latest")
-        known = workspace.materialize(
-            known.withColumn("latest", F.lit(0.0))
-            .union(further.select("src", chance, chance))
-            .groupBy("state")
-            .agg(F.sum("probability").alias("probability"), F.sum("latest").alias("latest"))
+    blocks = max(ceil(moves.select(F.explode(F.array("src", "dst"))).distinct().count() / block), 1)
+    row, column = (
+        F.when(F.col(end) == goal, blocks).otherwise(F.pmod(F.xxhash64(end), F.lit(blocks))) for end in ("src", "dst")
+    )
+    for number in range(blocks):
+        # A tile joins the moves from one block into this one, within this one, and from here to a later one.
+        rows = F.when(row == number, F.sequence(F.lit(0), F.lit(blocks - 1))).otherwise(F.array(row))
+        columns = F.when(column == number, F.sequence(F.lit(number + 1), F.lit(blocks))).otherwise(F.array(column))
+        tiles = (
+            moves.withColumns({"from_block": row == number, "to_block": column == number})
+            .where("from_block OR to_block")
+            .withColumn("row", F.explode(rows))
+            .withColumn("column", F.explode(columns))
+            .withColumn("is_source", F.col("to_block") & (F.col("row") == row))
+            .groupBy("row", "column")
         )
-    return known.drop("latest")
+        onward = moves.where(column != number).union(tiles.applyInArrow(_through_block, moves.schema))
+        moves = workspace.materialize(onward.groupBy("src", "dst").agg(F.sum("share").alias("share")))
+    chances = moves.select(F.col("src").alias("state"), F.least("share", F.lit(1.0)).alias("probability"))
+    return chances.union(moves.sparkSession.range(1).select(F.lit(goal), F.lit(1.0)))
+
+
+def _through_block(tile: pa.Table) -> pa.Table:
+    """The chance of entering the block from each source and leaving it for each target."""
+    ends = pa.chunked_array([*tile["src"].chunks, *tile["dst"].chunks]).combine_chunks().dictionary_encode()
+    src, dst = ends.indices.to_numpy().reshape(2, -1)
+    step = np.zeros((len(ends.dictionary),) * 2)
+    step[src, dst] = tile["share"].to_numpy()
+    is_source, from_block, to_block = (tile[name].to_numpy() for name in ("is_source", "from_block", "to_block"))
+    sources, inner, targets = np.unique(src[is_source]), np.unique(src[from_block]), np.unique(dst[~to_block])
+
+    # States that reach no target add nothing, and a walk might never leave them.
+    reaching = targets
+    while len(wider := np.union1d(reaching, inner[step[np.ix_(inner, reaching)].any(axis=1)])) > len(reaching):
+        reaching = wider
+    inner = np.intersect1d(inner, reaching)
+
+    # Each doubling adds the walks that stay inside for up to twice as many steps, until none is left.
+    staying, leaving = step[np.ix_(inner, inner)], step[np.ix_(inner, targets)]
+    while not np.array_equal(longer := staying @ staying, staying, equal_nan=True):
+        staying, leaving = longer, leaving + staying @ leaving
+    through = step[np.ix_(sources, inner)] @ leaving
+    rows, columns = np.nonzero(through)
+    states = {"src": ends.dictionary.take(sources[rows]), "dst": ends.dictionary.take(targets[columns])}
+    return pa.table({**states, "share": through[rows, columns]})

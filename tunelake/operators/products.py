@@ -1,85 +1,98 @@
 """The items with the greatest inner product for each query vector, exactly (Teflioudi et al., SIGMOD 2015).
 
-Items are visited in blocks from the longest vector to the shortest. No product exceeds the product of the two
-lengths, so a query drops out as soon as no remaining item can enter its list. The lengths of learned vectors
-follow popularity, and most queries never see the long tail.
+Items are cut into blocks from the longest vector to the shortest, and every query first meets the first block. No
+product exceeds the product of the two lengths, so that tells each query how many further blocks could enter its
+list, and it meets only those. The lengths of learned vectors follow popularity, and most queries never see the
+long tail. Blocks meet on the executors; only each block's greatest length is collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake import workspace
 from tunelake.functions.vectors import length
+from tunelake.operators.combine import stack
 from tunelake.operators.ordered import with_rank
 from tunelake.operators.ranking import top_per_group
 
 BLOCK = 16_384
 _PRODUCTS_AT_ONCE = 1 << 20
 _ROUNDING = 1e-9
+_TILE = ("block", "shard")
 
 
+@workspace.tidy
 def top_products(
     queries: DataFrame, items: DataFrame, count: int, excluded: DataFrame | None = None, block: int = BLOCK
 ) -> DataFrame:
     """``query``, ``item``, ``score`` and ``position`` of each query's ``count`` best items; ties go to smaller ids.
 
-    ``queries`` and ``items`` have an integer ``id`` and a ``vector``. The ``(query, item)`` pairs in
-    ``excluded`` are passed over. Only one block of item vectors is ever sent to the executors at a time.
+    ``queries`` and ``items`` have an integer ``id`` and a ``vector``. The ``(query, item)`` pairs in ``excluded``
+    are passed over. A task holds ``block`` items and about as many queries.
     """
-    best = queries.sparkSession.sql("SELECT 0L AS query, 0L AS item, 0D AS score, 0 AS position LIMIT 0")
-    if not (total := items.count()):
+    ranked = with_rank(items.withColumn("length", length("vector")), [F.desc("length"), "id"], "place")
+    items = workspace.materialize(ranked.withColumn("block", F.expr(f"place div {block}")))
+    longest = [size for _, size in sorted(items.groupBy("block").agg(F.max("length")).collect())]
+    shards = max(ceil(queries.count() / block), workspace.shuffle_tasks(queries.sparkSession))
+    shard = F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(shards)).alias("shard")
+    excluded = items.select("id", "id").limit(0) if excluded is None else excluded
+    barred = excluded.toDF("id", "item").join(items.select(F.col("id").alias("item"), "block"), "item")
+
+    def best_in_blocks(visits: DataFrame) -> DataFrame:
+        visits = visits.select("block", shard, "id", "vector")
+        tiles = workspace.materialize(visits.select(*_TILE).distinct())
+        parts = {
+            "query": visits,
+            "item": items.join(tiles, "block").select(*_TILE, "id", "vector"),
+            "barred": barred.select("block", shard, "id", "item").join(tiles, list(_TILE), "left_semi"),
+        }
+        # A fixed number of tasks, because the size in bytes says little about the work.
+        met = stack(parts, "part").repartition(workspace.shuffle_tasks(visits.sparkSession), *_TILE).groupBy(*_TILE)
+        return met.applyInArrow(lambda tile: _best_of_tile(tile, count), "query long, item long, score double")
+
+    def ranking(contenders: DataFrame) -> DataFrame:
+        return top_per_group(contenders, ["query"], [F.desc("score"), "item"], count)
+
+    best = ranking(best_in_blocks(queries.withColumn("block", F.lit(0))))
+    if len(longest) < 2:
         return best
-    if total > block:
-        items = workspace.materialize(with_rank(items, [length("vector").desc(), "id"], "place"))
-    else:
-        items = items.withColumn("place", F.lit(0))
-    excluded = best.select("query", "item") if excluded is None else excluded
-    excluded = excluded.toDF("id", "item").join(items.select(F.col("id").alias("item"), "place"), "item")
-
-    for first in range(0, total, block):
-        in_block = F.col("place").between(first, first + block - 1)
-        offered = items.where(in_block).toArrow().sort_by("id")
-        vectors = np.stack(offered["vector"].to_numpy()).astype(np.float64)
-        if first:
-            queries = _still_open(queries, best.where(F.col("position") == count), vectors)
-            if queries.isEmpty():
-                break
-        barred = excluded.where(in_block).groupBy("id").agg(F.collect_set("item").alias("barred"))
-        found = _best_of_block(queries.join(barred, "id", "left"), offered["id"].to_numpy(), vectors, count)
-        contenders = found.unionByName(best.drop("position"))
-        best = workspace.materialize(top_per_group(contenders, ["query"], [F.desc("score"), "item"], count))
-    return best
-
-
-def _still_open(queries: DataFrame, last_places: DataFrame, remaining: np.ndarray) -> DataFrame:
-    """The queries whose list isn't full, or whose last place the longest remaining vector might take."""
-    longest = float(np.linalg.norm(remaining, axis=1).max()) * (1 + _ROUNDING)
-    unbeatable = (F.col("id") == F.col("query")) & (F.col("score") > length("vector") * longest)
-    return workspace.materialize(queries.join(last_places, unbeatable, "left_anti"))
-
-
-def _best_of_block(queries: DataFrame, ids: np.ndarray, vectors: np.ndarray, count: int) -> DataFrame:
-    """Each task multiplies its queries with the block, whose ``ids`` ascend. Only the winners become rows."""
-    step = max(_PRODUCTS_AT_ONCE // len(ids), 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            rows, asking = np.arange(len(part)), part["id"].cast("int64")
-            products = part["vector"].flatten().to_numpy().reshape(len(part), -1) @ vectors.T
-            barred_rows = np.repeat(rows, part["barred"].value_lengths().fill_null(0))
-            products[barred_rows, np.searchsorted(ids, part["barred"].flatten())] = -np.inf
-            for _ in range(count):
-                columns = products.argmax(axis=1)
-                scores, products[rows, columns] = products[rows, columns], -np.inf
-                winners = pa.record_batch({"query": asking, "item": ids[columns].astype(np.int64), "score": scores})
-                yield winners.filter(np.isfinite(scores))
-
-    # A fixed number of tasks, because the queries' size in bytes says little about the work.
-    tasks = workspace.shuffle_tasks(queries.sparkSession)
-    return queries.repartition(tasks, F.xxhash64("id")).mapInArrow(score, "query long, item long, score double")
+    best = workspace.materialize(best)
+    last_places = best.where(F.col("position") == count).select(F.col("query").alias("id"), "score")
+    needed = F.coalesce("score", F.lit(float("-inf")))
+    in_reach = F.filter(F.lit(longest[1:]), lambda size: F.col("length") * size * (1 + _ROUNDING) >= needed)
+    further = queries.withColumn("length", length("vector")).join(last_places, "id", "left")
+    further = further.withColumn("block", F.explode(F.transform(in_reach, lambda _, number: number + 1)))
+    return ranking(best_in_blocks(further).unionByName(best.drop("position")))
+
+
+def _best_of_tile(tile: pa.Table, count: int) -> pa.Table:
+    """Multiply a tile's queries with its items. Only the winners become rows."""
+    tile = tile.sort_by("id")
+    queries, items, barred = (tile.filter(pc.equal(tile["part"], part)) for part in ("query", "item", "barred"))
+    asking, offered = (side["id"].to_numpy().astype(np.int64) for side in (queries, items))
+    found = [pa.table({"query": asking[:0], "item": offered[:0], "score": np.zeros(0)})]
+    if not len(items):
+        return found[0]
+    vectors = pc.list_flatten(items["vector"]).to_numpy().reshape(len(items), -1).astype(np.float64)
+    barred = barred.filter(pc.is_in(barred["id"], queries["id"]))
+    barred_rows, barred_columns = np.searchsorted(asking, barred["id"]), np.searchsorted(offered, barred["item"])
+
+    step = max(_PRODUCTS_AT_ONCE // len(items), 1)
+    for start in range(0, len(queries), step):
+        part = queries["vector"][start : start + step]
+        rows, these = np.arange(len(part)), slice(*np.searchsorted(barred_rows, [start, start + step]))
+        products = pc.list_flatten(part).to_numpy().reshape(len(part), -1) @ vectors.T
+        products[barred_rows[these] - start, barred_columns[these]] = -np.inf
+        for _ in range(count):
+            columns = products.argmax(axis=1)
+            scores, products[rows, columns] = products[rows, columns], -np.inf
+            winners = pa.table({"query": asking[start + rows], "item": offered[columns], "score": scores})
+            found.append(winners.filter(np.isfinite(scores)))
+    return pa.concat_tables(found)
