@@ -120,6 +120,16 @@ def test_forecast_is_closer_than_repeating_last_week(spark, exports, tables):
     assert sum(abs(guess - actual) for _, _, actual, guess in rows) <= baseline_error
 
 
+@pytest.mark.parametrize("burst_at", ["2024-12-28 14:10", "2025-01-05 23:59"])
+def test_forecast_withstands_a_listen_that_is_a_third_of_all_rows_and_stray_dates(spark, exports, burst_at):
+    listens = read_table(spark, exports["large"], schemas.LISTENS).select("ts", "level")
+    burst = spark.range(listens.count() // 2).select(clock.at(at(burst_at)), F.lit("paid"))
+    strays = spark.range(3000).select(clock.at(at("2024-12-01")) - F.col("id") * F.lit(7 * clock.HOUR), F.lit("free"))
+    plain = forecast.forecast_hourly_plays(listens, LAST_WEEK).quality
+    disturbed = forecast.forecast_hourly_plays(listens.union(burst).union(strays), LAST_WEEK).quality
+    assert disturbed["forecast_error"] <= min(1.02 * plain["forecast_error"], plain["baseline_error"])
+
+
 CUT_OFF_MODELS = {
     "churn": (retention.predict_churn, schemas.LISTENS, LAST_TWO_WEEKS, ["userid", "score"]),
     "upgrade": (retention.predict_upgrade, schemas.PAGE_VIEWS, LAST_TWO_WEEKS, ["userid", "score"]),
@@ -216,6 +226,22 @@ def test_artists_of_one_genre_form_one_community(three_genres):
     assert_same_rows(kinds, [*((genre, genre, 6, 1.0) for genre in "abc"), ("s", "s", 1, None)])
 
 
+def test_niche_genres_are_not_swallowed_by_a_popular_one(spark):
+    rng = random.Random(8)
+    genres = {"popular": (300, 1500), **{f"niche {number}": (30, 45) for number in range(10)}}
+    sessions = [
+        [f"{genre}/{artist}" for artist in rng.sample(range(artists), 10)]
+        for genre, (artists, visits) in genres.items()
+        for _ in range(visits)
+    ]
+    sessions += [["popular/0", f"niche {number}/0"] for number in range(10)]
+    sessions.append(sorted({artist for session in sessions for artist in session}))
+    plays = [{"sessionid": number, "artist": artist} for number, session in enumerate(sessions) for artist in session]
+    found = taste.artist_communities(frame(spark, plays, LISTEN)).rows
+    kinds = found.select(F.substring_index("artist", "/", 1), "community", "community_artists").distinct()
+    assert_same_rows(kinds.drop("community"), [(genre, artists) for genre, (artists, _) in genres.items()])
+
+
 def test_planted_abusers_are_told_apart_from_ordinary_accounts(spark):
     """All accounts and attacks here are made up."""
     rng, start = random.Random(7), at("2025-01-01")

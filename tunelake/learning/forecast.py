@@ -9,33 +9,42 @@ from pyspark.sql import functions as F
 
 from tunelake import workspace
 from tunelake.functions import clock
-from tunelake.functions.events import FREE, PAID
+from tunelake.functions.events import FREE, PAID, present
 from tunelake.learning.common import Learned
 
-HOURS_PER_WEEK = 168
-_HALF_LIFE_DAYS = 7
+HOURS_PER_DAY, HOURS_PER_WEEK = 24, 168
+_TREND_HALF_LIFE_DAYS, _PATTERN_HALF_LIFE_DAYS = 7, 28
 _TREND_DAMPING = 0.7
 # With this many plays behind it, a level's own weekly pattern weighs as much as the smooth common one.
 _PLAYS_FOR_OWN_PATTERN = 1_000_000
+# An hour is a burst beyond this multiple of the upper quartile of its time of day, plus these plays.
+_BURST_FACTOR, _BURST_MARGIN = 3, 20
+# Quantiles take whole numbers as weights.
+_WEIGHT_STEPS = 1 << 20
 
 
-def forecast_hourly_plays(listens: DataFrame, cutoff: datetime, history_weeks: int = 8) -> Learned:
+@workspace.tidy
+def forecast_hourly_plays(listens: DataFrame, cutoff: datetime) -> Learned:
     """Forecast the week from ``cutoff`` as each level's trend times a weekly pattern.
 
-    Only the last ``history_weeks`` are read, so events with wildly wrong clocks do no harm. Events are
-    counted per hour first; all further steps see a few thousand rows. The baseline repeats last week.
+    All history counts, but an hour weighs less the older it is, the emptier its day is, and the further it
+    exceeds its like. So neither wrong clocks nor a burst of replays do harm. Events are counted per hour first,
+    and all further steps see 48 rows per day. The baseline repeats last week.
     """
-    series = _hourly_series(listens, cutoff, history_weeks)
-    history = _since_traffic_began(series.where(F.col("step") < 0))
-    pattern = workspace.checkpoint(_weekly_pattern(history))
+    step = clock.floor_div(clock.ticks("ts", clock.SECOND) - clock.ticks(clock.at(cutoff), clock.SECOND), 3600)
+    plays = listens.where(present("ts") & F.col("level").isin(FREE, PAID))
+    counts = workspace.materialize(plays.groupBy("level", step.alias("step")).agg(F.count("*").alias("actual")))
+    history = workspace.materialize(_weighted_history(counts.where(F.col("step") < 0), cutoff))
+    pattern = workspace.materialize(_weekly_pattern(history))
     trend = _trend(history.join(pattern, ["level", "slot"]))
 
-    days_ahead = F.col("step") / 24 - F.col("centre")
+    days_ahead = F.col("step") / HOURS_PER_DAY - F.col("centre")
     volume = F.greatest(F.col("volume") + _TREND_DAMPING * F.col("slope") * days_ahead, F.lit(0.0))
-    last_week = F.lag("actual", HOURS_PER_WEEK).over(Window.partitionBy("level").orderBy("step"))
-    week = workspace.checkpoint(
-        series.withColumn("baseline", last_week)
-        .where(F.col("step") >= 0)
+    last_week = counts.select("level", F.col("step") + HOURS_PER_WEEK, "actual").toDF("level", "step", "baseline")
+    week = workspace.materialize(
+        _hours_of(listens.sparkSession.range(0, 7, 1, 1).toDF("day"), counts, cutoff)
+        .join(last_week, ["level", "step"], "left")
+        .fillna({"baseline": 0})
         .join(pattern, ["level", "slot"], "left")
         .join(trend, "level", "left")
         .withColumn("forecast", volume * F.coalesce("factor", F.lit(1.0)))
@@ -44,29 +53,45 @@ def forecast_hourly_plays(listens: DataFrame, cutoff: datetime, history_weeks: i
     return Learned(week.select("level", "hour_start", "actual", "forecast"), week.agg(*errors).first().asDict())
 
 
-def _hourly_series(listens: DataFrame, cutoff: datetime, history_weeks: int) -> DataFrame:
-    """Plays for every level and ``step``, the hours counted from the cutoff. ``slot`` is the hour of the week."""
-    in_reach = clock.within(listens, "ts", cutoff - history_weeks * clock.WEEK, cutoff + clock.WEEK)
-    step = F.floor(clock.seconds_between(clock.at(cutoff), "ts") / clock.HOUR.total_seconds())
-    counts = listens.where(in_reach & F.col("level").isin(FREE, PAID)).groupBy("level", step.alias("step")).count()
-    steps = listens.sparkSession.range(-history_weeks * HOURS_PER_WEEK, HOURS_PER_WEEK, 1, 1).toDF("step")
-    grid = steps.withColumn("level", F.explode(F.lit([FREE, PAID])))
-    return workspace.checkpoint(
-        grid.join(counts, ["level", "step"], "left").select(
-            "level",
-            "step",
-            clock.floor_div("step", 24).alias("day"),
-            F.pmod("step", F.lit(HOURS_PER_WEEK)).alias("slot"),
-            (clock.at(cutoff) + F.lit(clock.HOUR) * F.col("step")).alias("hour_start"),
-            F.coalesce("count", F.lit(0)).alias("actual"),
-        )
+def _hours_of(days: DataFrame, counts: DataFrame, cutoff: datetime) -> DataFrame:
+    """Plays for every level and ``step`` of the days, both counted from the cutoff.
+
+    ``slot`` is the hour of the week, and ``hour_start`` is that hour in the week to forecast.
+    """
+    first, slot = F.col("day") * HOURS_PER_DAY, F.pmod("step", F.lit(HOURS_PER_WEEK))
+    return (
+        days.withColumn("step", F.explode(F.sequence(first, first + HOURS_PER_DAY - 1)))
+        .withColumn("level", F.explode(F.lit([FREE, PAID])))
+        .join(counts, ["level", "step"], "left")
+        .fillna({"actual": 0})
+        .withColumns({"slot": slot, "hour_start": clock.at(cutoff) + F.lit(clock.HOUR) * slot})
     )
 
 
-def _since_traffic_began(history: DataFrame) -> DataFrame:
-    """Leave out the days before the first with a twentieth of the busiest one's plays: they lack data."""
-    days = dict(history.groupBy("day").agg(F.sum("actual")).collect())
-    return history.where(F.col("day") >= min(day for day, plays in days.items() if plays >= max(days.values()) / 20))
+def _by_age(half_life_days: int) -> Column:
+    return F.pow(2.0, F.col("day") / half_life_days)
+
+
+def _quantile(value: str, share: float, weight: Column) -> Column:
+    return F.percentile(value, F.lit(share), F.ceil(_WEIGHT_STEPS * weight * _by_age(_PATTERN_HALF_LIFE_DAYS)))
+
+
+def _weighted_history(counts: DataFrame, cutoff: datetime) -> DataFrame:
+    """Every hour of the days with any play, and the ``trust`` in it, from 0 to 1.
+
+    A day's fullness adds up the logarithms of its hours' plays, which one burst hardly moves. A day that is far
+    emptier than usual holds only stray events.
+    """
+    day = clock.floor_div("step", HOURS_PER_DAY).alias("day")
+    days = counts.groupBy(day).agg(F.sum(F.log1p("actual")).alias("fullness"))
+    (usual,) = days.agg(_quantile("fullness", 0.5, F.col("fullness"))).first()
+    trust = F.pow(F.least(F.col("fullness") / (0.6 * (usual or 1)), F.lit(1.0)), 4)
+    hours = _hours_of(days.select("day", trust.alias("trust")), counts, cutoff).withColumn("hour", F.hour("hour_start"))
+
+    ceiling = _BURST_FACTOR * _quantile("actual", 0.75, F.col("trust")) + _BURST_MARGIN
+    ceilings = hours.groupBy("level", "hour").agg(ceiling.alias("ceiling"))
+    calmness = F.pow(F.col("ceiling") / F.greatest("actual", "ceiling"), 2)
+    return hours.join(ceilings, ["level", "hour"]).withColumn("trust", F.col("trust") * calmness)
 
 
 def _weekly_pattern(history: DataFrame) -> DataFrame:
@@ -74,33 +99,36 @@ def _weekly_pattern(history: DataFrame) -> DataFrame:
 
     The common pattern is a factor per weekday times one per hour of a working day or a weekend day.
     """
+    weight = F.col("trust") * _by_age(_PATTERN_HALF_LIFE_DAYS)
+    slots = history.groupBy("level", "slot", "hour_start").agg(
+        F.sum(weight * F.col("actual")).alias("plays"), F.sum(weight).alias("hours")
+    )
 
     def mean(*group: Column | str) -> Column:
-        return F.avg("actual").over(Window.partitionBy(*group))
+        return F.try_divide(*(F.sum(name).over(Window.partitionBy(*group)) for name in ("plays", "hours")))
 
     def ratio(part: Column, whole: Column) -> Column:
         return F.coalesce(F.try_divide(part, whole), F.lit(1.0))
 
     weekend = clock.is_weekend("hour_start")
-    overall = F.lit(history.agg(F.avg("actual")).first()[0])
+    overall = F.lit(slots.agg(F.try_divide(F.sum("plays"), F.sum("hours"))).first()[0])
     weekday_factor = ratio(mean(F.weekday(clock.day_of("hour_start"))), overall)
     common = weekday_factor * ratio(mean(weekend, F.hour("hour_start")), mean(weekend))
-    own = ratio(mean("level", "slot"), mean("level"))
-    plays = F.sum("actual").over(Window.partitionBy("level"))
+    own = ratio(F.try_divide("plays", "hours"), mean("level"))
+    plays = F.sum("plays").over(Window.partitionBy("level"))
     trust = plays / (plays + _PLAYS_FOR_OWN_PATTERN)
-    factors = history.select("level", "slot", (trust * own + (1 - trust) * common).alias("factor"))
-    return factors.groupBy("level", "slot").agg(F.avg("factor").alias("factor"))
+    return slots.select("level", "slot", (trust * own + (1 - trust) * common).alias("factor"))
 
 
 def _trend(history: DataFrame) -> DataFrame:
     """Per level, a line through the plays without their pattern: ``volume`` at day ``centre``, and ``slope``."""
-    day, plays = F.col("step") / 24, F.col("actual") / F.col("factor")
-    weight = F.col("factor") * F.pow(2.0, day / _HALF_LIFE_DAYS)
+    day, plays = F.col("step") / HOURS_PER_DAY, F.col("actual") / F.col("factor")
+    weight = F.col("trust") * F.col("factor") * _by_age(_TREND_HALF_LIFE_DAYS)
 
     def mean(value: Column) -> Column:
         return F.sum(weight * value) / F.sum(weight)
 
     # The added variance keeps a history of a day or two from yielding a steep slope.
     slope = (mean(day * plays) - mean(day) * mean(plays)) / (mean(day * day) - mean(day) ** 2 + 4)
-    levels = history.where(F.col("factor") > 0).groupBy("level")
+    levels = history.where(weight > 0).groupBy("level")
     return levels.agg(mean(day).alias("centre"), mean(plays).alias("volume"), slope.alias("slope"))
