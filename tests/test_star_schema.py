@@ -27,8 +27,8 @@ from tunelake.plans import facts, star
 from tunelake.plans.incremental import IncrementalStar
 from tunelake.plans.queries import RUN_DATE, star_inputs
 from tunelake.plans.wide import FACT, WIDE
-from tunelake.sources import seeds
-from tunelake.sources.journal import AlreadyRunning, exclusive_run
+from tunelake.sources import files, seeds
+from tunelake.sources.journal import AlreadyRunning
 from tunelake.specs import sql_for
 
 NEVER = dim.END_OF_TIME
@@ -104,13 +104,13 @@ def test_history_of_a_shared_account_whose_level_flips_all_the_time(spark, tmp_p
     assert_same_rows(dim.dim_users(frame(spark, listens, LISTEN)), run_sql(tmp_path, sql_for("dim_users")))
 
 
-def test_calendar_ends_with_the_run_date_or_after_its_last_hour(spark):
+def test_calendar_ends_with_any_run_date(spark):
     calendar = dim.dim_datetime(spark, date(2024, 12, 30), start=at("2024-12-29 23:00"))
     sunday, monday, *_, last = rows_of(calendar.drop("dateKey"))
     assert sunday == (at("2024-12-29 23:00"), 7, 29, 52, 12, 2024, True)
     assert monday == (at("2024-12-30 00:00"), 1, 30, 1, 12, 2024, False)
     assert last[0] == at("2024-12-30 23:00")
-    assert dim.dim_datetime(spark, date(2040, 1, 1)).count() == dim.CALENDAR_HOURS
+    assert dim.dim_datetime(spark, date(2040, 1, 1)).selectExpr("max(date)").first()[0] == at("2040-01-01 23:00")
 
 
 def test_misses_leave_null_keys_and_repeated_songs_multiply(spark, warehouse, songs, codes):
@@ -131,15 +131,15 @@ def test_hourly_job_runs_alone_stops_at_a_failed_load_and_recovers(warehouse, so
 
     warehouse.store(seeds.SONGS, songs)
     write_parquet(tmp_path / "lake/1.parquet", [listen(1)], LISTEN)
-    with exclusive_run(warehouse.spark, warehouse.checkpoint("hourly_lease")), pytest.raises(AlreadyRunning):
+    with warehouse.exclusive(), pytest.raises(AlreadyRunning):
         run()
     assert run() == 1
 
-    built = warehouse.replaceable(FACT).snapshot()
+    built = warehouse.replaceable(FACT).edition()
     (tmp_path / "lake/2.parquet").write_bytes(b"Damaged on purpose.")
     with pytest.raises(StreamingQueryException):
         run()
-    assert warehouse.replaceable(FACT).snapshot() == built
+    assert warehouse.replaceable(FACT).edition() == built
 
     write_parquet(tmp_path / "lake/2.parquet", [listen(2, "paid")], LISTEN)
     assert run() == 2
@@ -149,7 +149,7 @@ def test_batches_in_any_order_give_the_rows_of_a_full_rebuild(spark, warehouse,
     lookups, model = star_inputs(spark, exports["awkward"]), IncrementalStar(warehouse)
     listens = events(random.Random(4), 300)
     for number, batch in enumerate([listens[:200], listens[200:320], listens[320:]]):
-        model.add(frame(spark, batch, LISTEN), {"lake": number})
+        model.add(frame(spark, batch, LISTEN), number)
         stored = model.refresh(lookups.songs, lookups.state_codes, RUN_DATE)
 
     inputs = star.StarInputs(frame(spark, listens, LISTEN), lookups.songs, lookups.state_codes, RUN_DATE)
@@ -164,10 +164,10 @@ def test_a_stopped_refresh_is_finished_by_a_rerun_that_rewrites_only_affected_da
     first = frame(spark, [moved_by_late_listen, unaffected, gains_a_place, enters_calendar], LISTEN)
     late, next_day = frame(spark, [listen(2, state="unlisted")], LISTEN), january(15)
     model = IncrementalStar(warehouse)
-    model.add(first, {"lake": 0})
+    model.add(first, 0)
     before = rows_of(model.refresh(songs, codes, RUN_DATE))
 
-    model.add(late, {"lake": 1})
+    model.add(late, 1)
     with stopped_at_commit(model.dimensions[dim.USERS]):
         model.refresh(songs, codes, next_day)
     assert_same_rows(model.facts.read(), before)
@@ -175,24 +175,24 @@ def test_a_stopped_refresh_is_finished_by_a_rerun_that_rewrites_only_affected_da
 
     model = IncrementalStar(warehouse)
     for _ in range(2):
-        model.add(late, {"lake": 1})
+        model.add(late, 1)
         stored = model.refresh(songs, codes, next_day)
     assert_same_rows(stored, rebuilt(star.StarInputs(first.union(late), songs, codes, next_day)))
-    assert {folder.partition for folder in model.facts.snapshot().added} == {str(january(d)) for d in (2, 5, 7, 15)}
+    assert set(map(files.day_in, model.facts.last_commit().added)) == {str(january(d)) for d in (2, 5, 7, 15)}
 
 
 def test_a_refresh_notices_changed_seeds(spark, warehouse, songs, codes):
     listens, model = frame(spark, [listen(1)], LISTEN), IncrementalStar(warehouse)
-    model.add(listens, {"lake": 0})
+    model.add(listens, 0)
     assert model.refresh(songs.limit(0), codes.limit(0), RUN_DATE).first().songKey is None
     assert_same_rows(model.refresh(songs, codes, RUN_DATE), rebuilt(star.StarInputs(listens, songs, codes, RUN_DATE)))
 
 
 def test_a_refresh_repairs_a_catalog_that_missed_the_last_commit(spark, warehouse, songs, codes):
     model = IncrementalStar(warehouse)
-    model.add(frame(spark, [listen(1)], LISTEN), {"lake": 0})
+    model.add(frame(spark, [listen(1)], LISTEN), 0)
     model.merge_users()
-    model.add(frame(spark, [listen(2, "paid")], LISTEN), {"lake": 1})
+    model.add(frame(spark, [listen(2, "paid")], LISTEN), 1)
     with mock.patch.object(model.dimensions[dim.USERS], "publish", side_effect=Stopped), pytest.raises(Stopped):
         model.merge_users()
     model.refresh(songs, codes, RUN_DATE)

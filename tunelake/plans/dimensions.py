@@ -68,7 +68,6 @@ PLACEHOLDER_USERS = (ANONYMOUS_USER, 1)
 END_OF_TIME = date(9999, 12, 31)
 
 CALENDAR_START = datetime(2018, 10, 1)
-CALENDAR_HOURS = 100_000
 
 
 def _key(dimension: str, value_of: Callable[[str], Column] = F.col) -> Column:
@@ -168,14 +167,12 @@ def dim_user_agents(listens: DataFrame) -> DataFrame:
     return _finish(USER_AGENTS, listens.select("userAgent").distinct())
 
 
-def dim_datetime(
-    spark: SparkSession, run_date: date, start: datetime = CALENDAR_START, max_hours: int = CALENDAR_HOURS
-) -> DataFrame:
+def dim_datetime(spark: SparkSession, run_date: date, start: datetime = CALENDAR_START) -> DataFrame:
     """One row per hour from ``start`` to the end of ``run_date``, keyed by its epoch second."""
     hours = (datetime.combine(run_date, time()) + clock.DAY - start) // clock.HOUR
     hour = clock.at(start) + F.lit(clock.HOUR) * F.col("id")
     day = clock.day_of(hour)
-    return spark.range(0, min(hours, max_hours), 1, 1).select(
+    return spark.range(0, hours, 1, 1).select(
         clock.ticks(hour, clock.SECOND).alias(KEYS[DATETIME]),
         hour.alias("date"),
         (F.weekday(day) + 1).alias("dayOfWeek"),
