@@ -91,6 +91,14 @@ def test_only_one_complete_object_is_a_payload(spark):
     assert [sent for sent, read in zip(BROKEN_PAYLOADS, parsed) if read] == [b"{}", b'{"nested":{"ts":3}}']
 
 
+def test_no_payload_can_close_the_envelope_that_it_is_read_in(spark):
+    # Made up to look like the end of the envelope.
+    endings = [',"end of envelope":null} junk', ',"seal":null}} junk', ',"body":{"ts":2}', '},"more":{"body":{}', "}}"]
+    sent = [(start + ending).encode() for start in ('{"ts":1}', '{"ts":"wrong"}') for ending in endings]
+    shape = T.StructType().add("ts", "long")
+    assert evaluate(spark, lambda value: payloads.json_object(value, shape), sent, "binary") == [None] * len(sent)
+
+
 def test_payloads_with_one_wrong_byte_are_judged_as_by_python(spark):
     def is_object(sent: bytes) -> bool:
         try:

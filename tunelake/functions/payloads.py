@@ -2,25 +2,44 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_BODY, _SEAL = "body", "end of envelope"
+_BODY, _TROUBLE = "body", "trouble"
+# No producer can know this key, so no payload can close the envelope itself.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _TIME_TEXT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
-def json_object(payload: Column, shape: T.StructType | T.MapType) -> Column:
-    """The payload's bytes read as ``shape``; null unless they are exactly one UTF-8 JSON object.
+def read_json(payload: Column, shape: T.StructType | T.MapType) -> Column:
+    """The struct of ``body``, which is :func:`json_object`, and ``is_clean``: whether every field had its type.
 
-    ``from_json`` alone ignores whatever follows the first object, reads on after some syntax errors, and can't
-    tell a broken payload from ``{}``. So the payload goes into an envelope, which must show its own two keys.
+    ``from_json`` alone ignores whatever follows the first object, and can't tell a broken payload from ``{}``. So
+    the payload goes into an envelope, which must show its own two keys. After an error, ``from_json`` reads on
+    whether a type or the syntax was wrong. Only such a payload is parsed a second time, to tell which.
     """
     text = F.try_validate_utf8(payload.cast("string"))
-    envelope = F.concat(F.lit(f'{{"{_BODY}":'), text, F.lit(f',"{_SEAL}":null}}'))
-    body = F.from_json(envelope, T.MapType(T.StringType(), shape), _STANDARD_JSON)[_BODY]
-    return F.when(F.json_object_keys(envelope) == F.lit([_BODY, _SEAL]), body)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"{_BODY}":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    layout = T.StructType().add(_SEAL, T.MapType(T.StringType(), shape)).add(_TROUBLE, T.StringType())
+
+    def opened(read: Column) -> Column:
+        is_clean = read[_TROUBLE].isNull()
+        is_whole = (F.map_keys(read[_SEAL]) == F.lit([_BODY, _SEAL])) & (
+            is_clean | (F.json_object_keys(read[_TROUBLE]) == F.lit([_SEAL]))
+        )
+        return F.struct(F.when(is_whole, read[_SEAL][_BODY]).alias(_BODY), is_clean.alias("is_clean"))
+
+    read = F.from_json(envelope, layout, {**_STANDARD_JSON, "columnNameOfCorruptRecord": _TROUBLE})
+    return F.transform(F.array(read), opened)[0]
+
+
+def json_object(payload: Column, shape: T.StructType | T.MapType) -> Column:
+    """The payload's bytes read as ``shape``; null unless they are exactly one UTF-8 JSON object."""
+    return read_json(payload, shape)[_BODY]
 
 
 def wire_schema(schema: T.StructType) -> T.StructType:
