@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import contextmanager
+
 import pytest
 
 from tests.support import message, millis, write_parquet
@@ -9,6 +12,7 @@ from tunelake import schemas, workspace
 from tunelake.cli import main
 from tunelake.config import Settings, SettingsError
 from tunelake.plans import star
+from tunelake.sources.journal import AlreadyRunning, exclusive_run
 from tunelake.sources.topics import FolderBroker, KafkaBroker
 
 ICEBERG = {
@@ -35,6 +39,12 @@ def test_token_endpoint_follows_the_catalog_unless_it_is_given():
     assert elsewhere.spark_settings()[TOKEN_ENDPOINT] == "https://login.example"
 
 
+def test_further_catalog_properties_are_passed_on():
+    settings = Settings.from_env({**ICEBERG, "TUNELAKE_CATALOG_OPTIONS": "token-refresh-enabled=true&scope=all"})
+    given = {"spark.sql.catalog.lakehouse.token-refresh-enabled": "true", "spark.sql.catalog.lakehouse.scope": "all"}
+    assert given.items() <= settings.spark_settings().items()
+
+
 def test_the_broker_is_a_cluster_or_a_folder():
     assert Settings(broker="kafka://a:9092,b:9092").open_broker() == KafkaBroker("a:9092,b:9092")
     throttled = Settings(broker="kafka://a:9092", broker_options="maxOffsetsPerTrigger=1000&minPartitions=64")
@@ -76,6 +86,7 @@ def run(spark, tmp_path, capsys):
         main(list(map(str, arguments)), env)
         return capsys.readouterr().out
 
+    command.settings = Settings.from_env(env)
     command.table = lambda name: spark.table(f"{env['TUNELAKE_NAMESPACE']}.{name}")
     yield command
     spark.conf.set("spark.sql.session.timeZone", zone)
@@ -105,6 +116,21 @@ def test_the_hourly_job_can_build_one_fact_per_event(run, state_codes):
     assert keyed == [1, 2]
 
 
+def test_a_corrected_seed_reaches_the_wide_view_and_rewrites_nothing_else(spark, run, state_codes):
+    run("hourly", state_codes)
+    warehouse = run.settings.open_warehouse(spark)
+    untouched = {name: run.table(name).inputFiles() for name in (schemas.LISTENS, "dim_users", "dim_songs")}
+    state_codes.write_text("stateCode,stateName\nAA,Aspen\n")
+    with warehouse.exclusive(), pytest.raises(AlreadyRunning):
+        run("reseed", "state_codes", state_codes)
+
+    assert "dim_location" not in run("reseed", "state_codes", state_codes, "--seed-only")
+    assert run.table("wide_streams").first().state == "Alder"
+    assert "dim_location" in run("reseed", "state_codes", state_codes)
+    assert run.table("wide_streams").first().state == "Aspen"
+    assert {name: run.table(name).inputFiles() for name in untouched} == untouched
+
+
 def test_jobs_on_the_lake(run, tmp_path):
     run("ingest-lake", "--once")
     assert "month=1/day=13/hour=10" in run("list-files", tmp_path / "lake")
@@ -129,12 +155,41 @@ def test_jobs_on_the_listens_table(run):
     assert "Renée" in run("read-range", "2025-01-13", "2025-01-14")
 
 
+def test_a_second_load_or_upkeep_is_refused_while_one_runs(spark, run):
+    leases = {
+        ("load-staging",): run.settings.open_warehouse(spark).exclusive(),
+        ("nightly",): exclusive_run(spark, run.settings.upkeep_lease),
+        ("maintain", "expire"): exclusive_run(spark, run.settings.upkeep_lease),
+    }
+    for command, lease in leases.items():
+        with lease, pytest.raises(AlreadyRunning):
+            run(*command)
+
+
+@contextmanager
+def jvm_output(spark):
+    """Collects what the JVM prints, such as the rows of a console sink."""
+    printed, before = spark._jvm.java.io.ByteArrayOutputStream(), spark._jvm.scala.Console.out()
+    console = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    console.setOutDirect(spark._jvm.java.io.PrintStream(printed, True))
+    try:
+        yield printed
+    finally:
+        console.setOutDirect(before)
+
+
 def test_jobs_on_the_broker(spark, run, tmp_path):
     (tmp_path / "rides.csv").write_text("1,t,t,2,1.5,1,N,10,20,1,7,0,0,0,0,0,9.15,0\n")
     run("publish-rides", tmp_path / "rides.csv")
     report = run("check-topics")
     assert schemas.RIDES_TOPIC in report and "are readable" in report
-    run("preview-topic", "--start", "earliest", "--once")
+    shown_message = report.partition("only showing top 1 row")[0]
+    assert re.findall(r"\|\s*\S+\s*\|(\w+)\s*\|(\w+)\s*\|\n", shown_message) == [("partition", "offset"), ("0", "0")]
+    with jvm_output(spark) as printed:
+        run("preview-topic", "--start", "earliest", "--once")
+    assert re.search(r"\|1\s*\|2\s*\|1.5\s*\|10\s*\|20\s*\|1\s*\|9.15\s*\|", printed.toString())
+    run("check-topics", "--output", tmp_path / "offsets")
+    assert spark.read.parquet(str(tmp_path / "offsets")).count() == 4
     run("watch-lateness", "--once")
     assert run.table("late_messages").select("behind_ms").isEmpty()
     run("quarantine", tmp_path / "validated", "--once")

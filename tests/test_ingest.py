@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections import Counter
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import (
+    Stopped,
     assert_same_rows,
     at,
     frame,
@@ -16,13 +23,16 @@ from tests.support import (
     millis,
     parquet_files,
     plan_of,
+    rows_of,
     stopped_at_commit,
     write_parquet,
 )
 from tunelake import schemas
 from tunelake.quality import messages as quality
+from tunelake.quality.replay import start_replay
 from tunelake.schemas import LISTENS, LOGINS, MESSAGE, PAGE_VIEWS
 from tunelake.sources import sinks
+from tunelake.sources.day_table import IcebergDayTable
 from tunelake.sources.lake import Lake
 from tunelake.sources.topics import EARLIEST, LATEST, FolderBroker, KafkaBroker, publish_json
 from tunelake.streaming import ingest
@@ -66,10 +76,11 @@ def test_unparsed_messages_are_rows_of_nulls_unless_dropped(spark):
     assert_same_rows(parse_messages(sent, schemas.RIDE, drop_unparsed=True).select("vendorId"), [("2",)])
 
 
-def test_parsing_reads_each_payload_once_without_shuffle_or_python(spark, broker, send):
+def test_parsing_reads_a_clean_payload_once_without_shuffle_or_python(spark, broker, send):
     send(event(0))
     plan = plan_of(normalize_events(broker.read(spark, [LISTENS]), LISTENS))
-    assert plan.count("from_json") == 1
+    assert re.findall(r"\w*json\w*(?=\()", plan, re.IGNORECASE) == ["from_json", "jsonObjectKeys"]
+    assert re.search(r"jsonObjectKeys\([^()]*\.trouble\)", plan), "the second parse sees only payloads with an error"
     assert "Exchange" not in plan and "Python" not in plan
 
 
@@ -157,6 +168,29 @@ def test_each_message_is_accepted_or_quarantined_with_its_bytes(spark, broker, s
     assert_same_rows(quality.read_verdict(spark, path, quality.ACCEPTED).select("offset"), [(0,)])
 
 
+def test_a_replay_moves_mended_messages_out_of_the_quarantine_once(spark, broker, send, tmp_path):
+    path = str(tmp_path / "validated")
+    others = {"city": "", "level": "5", "é\"": {"zip": "7", "list": [1.5, None]}, "nothing": None}
+    hopeless = [event(n, zip=text) for n, text in enumerate([" 5", "+5", "05", "5.0", str(2**31)], start=10)]
+    deliveries = [
+        [event(0), event(1, LOGINS, userId=str(2**40), zip="", lat="-1.5e1", **others), message(2, {"ts": ""})],
+        [*hopeless, event(20, LOGINS, success="true"), event(21, PAGE_VIEWS, userId=2**40)],
+    ]
+    for delivery in deliveries:
+        send(*delivery)
+        messages = broker.stream(spark, list(schemas.EVENTS))
+        sinks.await_streams([quality.start_quarantine(messages, path, str(tmp_path / "checkpoint"))])
+        for _ in range(2):
+            sinks.await_streams([start_replay(spark, path, str(tmp_path / "replay"))])
+
+    accepted = rows_of(quality.read_verdict(spark, path, quality.ACCEPTED).select("offset", "value"))
+    assert [offset for offset, _ in accepted] == [0, 1, 21]
+    mended = {"userId": 2**40, "ts": millis("2025-01-13 23:30"), "zip": None, "lat": -15, **others}
+    assert json.loads(accepted[1][1]) == mended
+    left = [(sent["value"], "bad_field") for sent in (deliveries[0][2], *deliveries[1][:-1])]
+    assert_same_rows(quality.read_verdict(spark, path, quality.QUARANTINED).select("value", "reason"), left)
+
+
 def test_publishing_again_continues_the_offsets(spark, broker):
     rows = frame(spark, [(1, "é")], "id int, note string").coalesce(1)
     for _ in range(2):
@@ -173,3 +207,37 @@ def test_kafka_is_read_from_the_earliest_offset_and_tolerates_lost_ones():
         "failOnDataLoss": "false",
         "minPartitions": "64",
     }
+
+
+def test_the_kafka_connector_gets_its_options_and_its_times_become_utc(spark):
+    kafka, session = KafkaBroker("host:9092"), mock.Mock()
+    records = frame(spark, [event(1)], MESSAGE).withColumn("timestamp", F.expr("TIMESTAMP '2025-01-13 05:00:00Z'"))
+    session.read.load.return_value = session.readStream.load.return_value = records
+    for messages in (kafka.read(session, ["a"]), kafka.stream(session, ["a"], LATEST)):
+        assert_same_rows(messages.select("offset", "timestamp"), [(1, at("2025-01-13 05:00"))])
+    session.read.load.assert_called_once_with(format="kafka", endingOffsets="latest", **kafka.read_options(["a"]))
+    options = {**kafka.read_options(["a"]), "startingOffsets": "latest"}
+    session.readStream.load.assert_called_once_with(format="kafka", **options)
+
+    with mock.patch.object(DataFrameWriter, "save", autospec=True) as save:
+        kafka.publish(records)
+    assert save.call_args.args[0]._df.columns == ["topic", "key", "value"]
+    assert save.call_args.kwargs == {"format": "kafka", "mode": "append", "kafka.bootstrap.servers": "host:9092"}
+
+
+def test_an_iceberg_table_is_appended_to_by_name_with_its_own_checkpoint():
+    rows = mock.Mock()
+    IcebergDayTable(mock.Mock(), "lakehouse.raw.listens").append_stream(rows, "/checkpoints/listens", "1 minute")
+    writer = mock.call.writeStream.outputMode("append").option("checkpointLocation", "/checkpoints/listens")
+    writer = writer.trigger(processingTime="1 minute").format("iceberg").option("fanout-enabled", True)
+    assert rows.mock_calls == writer.toTable("lakehouse.raw.listens").call_list()
+
+
+def test_the_lake_is_written_every_two_minutes_and_the_table_every_minute(broker, send, lake, warehouse):
+    send(event(1))
+    with mock.patch.object(DataStreamWriter, "trigger", side_effect=Stopped) as trigger:
+        with pytest.raises(Stopped):
+            ingest.ingest_to_lake(broker, lake)
+        with pytest.raises(Stopped):
+            ingest.ingest_to_table(broker, warehouse.day_table("listens"), warehouse.checkpoint("ingest"))
+    assert trigger.call_args_list == [mock.call(processingTime="120 seconds"), mock.call(processingTime="1 minute")]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, plan_of, run_sql
 from tunelake.cli import named_queries
@@ -12,15 +15,37 @@ QUERIES = named_queries()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows) -> None:
+    plan = plan_of(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def written_plans_are_checked():
+    """Most queries return a stored table, so the plans that matter are those that are written on the way."""
+
+    def checked(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", checked):
+        yield
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & statement_names()))
 def test_query_returns_what_its_sql_states(spark, exports, side_by_side, name, tables):
     def run(name, tables):
         result = QUERIES[name](spark, exports[tables])
-        return result.toArrow(), plan_of(result), run_sql(exports[tables], sql_for(name))
+        assert_scalable(result)
+        return result.toArrow(), run_sql(exports[tables], sql_for(name))
 
-    actual, plan, expected = side_by_side(run)
+    actual, expected = side_by_side(run)
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
     assert expected.num_rows or tables == "empty"
+
+
+def test_inserted_users_are_read_back_in_the_order_of_their_ids(spark, exports):
+    ids = [row.id for row in QUERIES["insert_if_absent"](spark, exports["small"]).collect()]
+    assert len(ids) > 100 and ids == sorted(ids)

@@ -6,7 +6,8 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.analytics import artists, audience, charts, journeys, security, songs, traffic
+from tunelake.analytics import artists, audience, charts, journeys, listeners, security, songs, traffic
+from tunelake.operators.combine import stack
 from tunelake.plans.dimensions import dim_datetime
 from tunelake.plans.queries import RUN_DATE, listens_and_dimensions
 from tunelake.plans.wide import weighted_streams
@@ -149,3 +150,14 @@ def failed_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that move more than 500 km within thirty minutes."""
     return security.impossible_travel(read_table(spark, data_dir, LISTENS))
+
+
+def attribute_logged_out_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event without a known user, with the user seen nearest to it in its session."""
+    events = {name: read_table(spark, data_dir, name).select("sessionid", "ts", "userid") for name in EVENTS}
+    return listeners.attribute_nameless_events(stack(events, "source_table"))
+
+
+def listener_year_in_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listener's yearly recap: time listened, longest streak, favourites and rank as a fan."""
+    return listeners.year_in_review(read_table(spark, data_dir, LISTENS))

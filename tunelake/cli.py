@@ -9,22 +9,25 @@ import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunelake import schemas, workspace
 from tunelake.config import Settings, SettingsError
-from tunelake.functions.clock import utc_now
+from tunelake.functions.clock import HOUR, utc_now
 from tunelake.maintenance import upkeep
 from tunelake.maintenance.lake import compact_lake
-from tunelake.maintenance.leftovers import unused_files
-from tunelake.plans import incremental, star
+from tunelake.maintenance.leftovers import GRACE, unused_files
+from tunelake.plans import incremental, reseed, star
 from tunelake.quality.messages import start_quarantine, topic_offsets
+from tunelake.quality.replay import start_replay
 from tunelake.session import get_session
 from tunelake.sources import catalog, files, rides, seeds, sinks, staging, topics
 from tunelake.sources.day_table import read_time_range
+from tunelake.sources.journal import exclusive_run
 from tunelake.streaming import ingest, jobs
 from tunelake.streaming.listens import start_enrichment
 
@@ -48,7 +51,7 @@ COMMANDS: dict[str, Command] = {}
 
 
 def _command(name: str, needs: str, *arguments: Argument) -> Callable[[Job], Job]:
-    """Register a job with the settings it needs. A DataFrame that it returns is shown."""
+    """Register a job with the settings it needs. A DataFrame that it returns is shown, or saved with ``--output``."""
 
     def register(job: Job) -> Job:
         COMMANDS[name] = Command(job, needs.split(), arguments)
@@ -73,11 +76,18 @@ _STATE_CODES = _arg("state_codes", help="CSV file of state codes")
 _RUN_DATE = _arg("--run-date", type=date.fromisoformat, help="last day of the calendar (default: today)")
 _NOW = _arg("--now", type=datetime.fromisoformat, help="UTC time to act as of (default: now)")
 _LIVE_TABLE = _arg("table", choices=[*jobs.FROM_LAKE, jobs.LATE_MESSAGES])
-_OUTPUT = _arg("--output", help="a new folder for the whole result as Parquet")
+_OUTPUT = _arg("--output", help=f"a new folder for the whole result as Parquet (default: show {_SHOWN_ROWS} rows)")
 
 
-def _saved_or_shown(rows: DataFrame, args: argparse.Namespace) -> DataFrame | None:
-    return rows.write.parquet(args.output) if args.output else rows
+def _save_or_show(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=False)
+
+
+def _hours(text: str) -> timedelta:
+    return float(text) * HOUR
 
 
 @_command(
@@ -108,6 +118,12 @@ def _quarantine(spark, settings, args):
     sinks.await_streams([start_quarantine(messages, args.output, f"{settings.checkpoints}/quarantine", args.every)])
 
 
+@_command("replay", "checkpoints", _arg("quarantine", help="the folder that the quarantine command writes to"))
+def _replay(spark, settings, args):
+    """Return quarantined messages whose numbers can be mended to the accepted ones."""
+    sinks.await_streams([start_replay(spark, args.quarantine, f"{settings.checkpoints}/replay")])
+
+
 @_command(
     "preview-topic",
     "broker",
@@ -141,7 +157,7 @@ def _watch_lateness(spark, settings, args):
     sinks.await_streams([jobs.watch_lateness(settings.open_warehouse(spark), settings.open_broker(), args.every)])
 
 
-@_command("show-live", "warehouse", _LIVE_TABLE)
+@_command("show-live", "warehouse", _LIVE_TABLE, _OUTPUT)
 def _show_live(spark, settings, args):
     """Show a live table as of its last finished batch."""
     return jobs.open_live_table(settings.open_warehouse(spark), args.table).read()
@@ -149,8 +165,11 @@ def _show_live(spark, settings, args):
 
 @_command("compact-live", "warehouse", _LIVE_TABLE)
 def _compact_live(spark, settings, args):
-    """Merge the small files that the batches of a live table leave."""
-    jobs.open_live_table(settings.open_warehouse(spark), args.table).compact()
+    """Merge the changes that the batches of a live table have stored."""
+    warehouse = settings.open_warehouse(spark)
+    table = jobs.open_live_table(warehouse, args.table)
+    table.compact()
+    table.publish(warehouse.name(args.table))
 
 
 @_command("enrich", "lake warehouse", *_trigger(ingest.LAKE_TRIGGER))
@@ -168,16 +187,16 @@ def _publish_rides(spark, settings, args):
     rides.publish_rides(lines, settings.open_broker(), settings.open_warehouse(spark), args.now)
 
 
-@_command("check-topics", "broker", _arg("topics", nargs="*", help="default: all"))
+@_command("check-topics", "broker", _arg("topics", nargs="*", help="default: all"), _OUTPUT)
 def _check_topics(spark, settings, args):
     """Read topics from their earliest to their latest offset and report lost offsets."""
     messages = settings.open_broker().read(spark, args.topics)
     messages.select(*topics.PARTITION, "offset").show(1, truncate=False)
-    topic_offsets(messages).orderBy(*topics.PARTITION).show(_SHOWN_ROWS, truncate=False)
+    _save_or_show(topic_offsets(messages).orderBy(F.desc("lost_offsets"), *topics.PARTITION), args.output)
     print(f"The topics on {settings.broker} are readable.")
 
 
-@_command("check-table", "table")
+@_command("check-table", "table", _OUTPUT)
 def _check_table(spark, settings, args):
     """Check that the catalog lets jobs create, write and read a table. Repeating it adds nothing."""
     namespace = settings.table_name.rpartition(".")[0]
@@ -193,13 +212,33 @@ def _check_table(spark, settings, args):
 def _load_songs(spark, settings, args):
     """Replace the song catalogue by CSV deliveries, or merge them into it."""
     load = seeds.upsert_songs if args.merge else seeds.load_songs
-    load(settings.open_warehouse(spark), seeds.read_lines(spark, args.csv))
+    with (warehouse := settings.open_warehouse(spark)).exclusive():
+        load(warehouse, seeds.read_lines(spark, args.csv))
+
+
+@_command(
+    "reseed",
+    "warehouse",
+    _arg("seed", choices=list(reseed.DEPENDENT_DIMENSIONS)),
+    _arg("csv"),
+    _arg("--seed-only", action="store_true", help="leave the models to the next hourly run or refresh"),
+    _OUTPUT,
+)
+def _reseed(spark, settings, args):
+    """Reload one seed and the models that depend on it, and show what changed."""
+    warehouse = settings.open_warehouse(spark)
+    if args.seed == seeds.SONGS:
+        rows = seeds.accepted_songs(warehouse, seeds.read_lines(spark, args.csv))
+    else:
+        rows = seeds.read_state_codes(spark, args.csv)
+    return reseed.reload_seed(warehouse, args.seed, rows, with_models=not args.seed_only)
 
 
 @_command("load-staging", "lake warehouse")
 def _load_staging(spark, settings, args):
     """Load the lake's new files into the three staging tables."""
-    staging.load_events(settings.open_warehouse(spark), settings.open_lake(spark).folders())
+    with (warehouse := settings.open_warehouse(spark)).exclusive():
+        staging.load_events(warehouse, settings.open_lake(spark).folders())
 
 
 @_command(
@@ -224,19 +263,21 @@ def _refresh(spark, settings, args):
     incremental.refresh_from_lake(settings.open_warehouse(spark), listens, codes, args.run_date)
 
 
-@_command("maintain", "table", _arg("action", choices=list(upkeep.ACTIONS)), _NOW)
+@_command("maintain", "table checkpoints", _arg("action", choices=list(upkeep.ACTIONS)), _NOW)
 def _maintain(spark, settings, args):
     """Compact the listens table's small files, or expire its old snapshots."""
-    upkeep.maintain(settings.open_table(spark), args.action, args.now)
+    with exclusive_run(spark, settings.upkeep_lease):
+        upkeep.maintain(settings.open_table(spark), args.action, args.now)
 
 
-@_command("nightly", "table", _NOW)
+@_command("nightly", "table checkpoints", _NOW)
 def _nightly(spark, settings, args):
     """Compact the listens table, then expire its old snapshots."""
-    upkeep.run_daily(settings.open_table(spark), args.now)
+    with exclusive_run(spark, settings.upkeep_lease):
+        upkeep.run_daily(settings.open_table(spark), args.now)
 
 
-@_command("snapshots", "table")
+@_command("snapshots", "table", _OUTPUT)
 def _snapshots(spark, settings, args):
     """Show the newest snapshots of the listens table."""
     return upkeep.list_snapshots(settings.open_table(spark)).orderBy("committed_at", ascending=False)
@@ -253,23 +294,31 @@ def _backfill(spark, settings, args):
     "table",
     _arg("start", type=datetime.fromisoformat),
     _arg("end", type=datetime.fromisoformat),
-    _arg("--limit", type=int, default=10),
+    _arg("--limit", type=int),
+    _OUTPUT,
 )
 def _read_range(spark, settings, args):
-    """Preview the listens of a UTC time range."""
+    """Read the listens of a UTC time range."""
     return read_time_range(spark, settings.open_table(spark).name, args.start, args.end, args.limit)
 
 
-@_command("list-files", "", _arg("prefix"), _arg("--pattern", default="*.parquet"))
+@_command("list-files", "", _arg("prefix"), _arg("--pattern", default="*.parquet"), _OUTPUT)
 def _list_files(spark, settings, args):
     """Show path, size and modification time of the files below a prefix."""
     return files.list_files(spark, args.prefix, pattern=args.pattern).orderBy("path")
 
 
-@_command("list-unused", "", _arg("tables", help="a folder of stored tables"), _NOW, _OUTPUT)
+@_command(
+    "list-unused",
+    "",
+    _arg("tables", help="a folder of stored tables, or a pattern such as 'warehouse/live/*'"),
+    _arg("--grace-hours", type=_hours, default=GRACE, help=f"the longest a query takes (default: {GRACE // HOUR})"),
+    _NOW,
+    _OUTPUT,
+)
 def _list_unused(spark, settings, args):
-    """List the data files that no stored table has needed for seven days."""
-    return _saved_or_shown(unused_files(spark, args.tables, args.now or utc_now()), args)
+    """List the data files that no stored table needs any more."""
+    return unused_files(spark, args.tables, args.now or utc_now(), args.grace_hours)
 
 
 @_command("compact-lake", "lake", _arg("target"))
@@ -299,7 +348,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 )
 def _query(spark, settings, args):
     """Run a report, check or model on a folder of exported tables."""
-    return _saved_or_shown(named_queries()[args.name](spark, args.data_dir), args)
+    return named_queries()[args.name](spark, args.data_dir)
 
 
 def _describe_queries() -> None:
@@ -334,4 +383,4 @@ def main(argv: Sequence[str] | None = None, env: Mapping[str, str] = os.environ)
     logging.getLogger("tunelake").setLevel(logging.INFO)
     spark = get_session(f"tunelake {args.command}", settings=settings.spark_settings())
     if (result := command.job(spark, settings, args)) is not None:
-        result.show(_SHOWN_ROWS, truncate=False)
+        _save_or_show(result, args.output)

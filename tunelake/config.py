@@ -46,6 +46,7 @@ class Settings:
     catalog_scope: str = "catalog"
     catalog_client_id: str = ""
     catalog_client_secret: str = field(default="", repr=False)
+    catalog_options: str = field(default="", repr=False)
 
     def __post_init__(self) -> None:
         if self.table_format not in (PARQUET, ICEBERG):
@@ -76,6 +77,7 @@ class Settings:
             "scope": self.catalog_scope,
             "header.X-Iceberg-Access-Delegation": "vended-credentials",
             "credential": f"{self.catalog_client_id}:{self.catalog_client_secret}",
+            **dict(parse_qsl(self.catalog_options)),
         }
         return {
             "spark.sql.extensions": "org.apache.iceberg.spark.extensions.IcebergSparkSessionExtensions",
@@ -93,6 +95,10 @@ class Settings:
     def table_checkpoint(self) -> str:
         return f"{self.checkpoints}/tables/{self.raw_namespace}/{self.table}"
 
+    @property
+    def upkeep_lease(self) -> str:
+        return f"{self.checkpoints}/upkeep/{self.raw_namespace}/{self.table}"
+
     def raw_location(self, table: str) -> str | None:
         """Where a Parquet table of the raw namespace lies. An Iceberg catalog decides that by itself."""
         return None if self.table_format == ICEBERG else f"{self.warehouse}/{self.raw_namespace}/tables/{table}"
@@ -115,6 +121,6 @@ class Settings:
         if self.table_format == ICEBERG:
             return IcebergDayTable(spark, self.table_name)
         table = ParquetDayTable(spark, self.table_name, self.raw_location(self.table))
-        if table.exists() and not spark.catalog.tableExists(table.name):
+        if table.exists():
             table.publish()
         return table

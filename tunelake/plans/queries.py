@@ -11,10 +11,11 @@ from tunelake.operators.combine import union
 from tunelake.plans import dimensions as dim
 from tunelake.plans import facts, star
 from tunelake.plans.incremental import IncrementalStar
+from tunelake.plans.reseed import reload_seed
 from tunelake.plans.subscriptions import level_periods
 from tunelake.plans.wide import FACT, WIDE
 from tunelake.sources import seeds
-from tunelake.sources.datasets import read_table
+from tunelake.sources.datasets import read_table, table_path
 from tunelake.sources.lake import Lake
 from tunelake.sources.queries import event_sources
 from tunelake.sources.topics import exported_broker
@@ -82,6 +83,11 @@ def dim_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_dimension(spark, data_dir, dim.USER_AGENTS)
 
 
+def dim_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hourly calendar. The number of listens that it doesn't cover is reported."""
+    return star.store_calendar(Warehouse.fresh(spark, "star"), read_table(spark, data_dir, schemas.LISTENS), RUN_DATE)
+
+
 def fact_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table of listens."""
     return _stored_star(spark, data_dir).read(FACT)
@@ -121,6 +127,19 @@ def hourly_load_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.row_counts(warehouse)
 
 
+def reseed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in a built warehouse when the state codes are trimmed, and then when newer songs are merged."""
+    warehouse = _warehouse_with_songs(spark, data_dir)
+    codes = read_table(spark, data_dir, seeds.STATE_CODES)
+    star.run_hourly(warehouse, {schemas.LISTENS: table_path(spark, data_dir, schemas.LISTENS)}, codes, RUN_DATE)
+    delivered = seeds.accepted_songs(warehouse, read_table(spark, data_dir, "song_lines"))
+    corrected = {
+        seeds.STATE_CODES: seeds.trimmed_codes(codes),
+        seeds.SONGS: seeds.merge_songs(warehouse.read(seeds.SONGS), delivered),
+    }
+    return union([reload_seed(warehouse, seed, rows) for seed, rows in corrected.items()])
+
+
 def topic_to_wide_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide view of the listens on the broker, carried through the lake, staging and the star schema."""
     warehouse = _warehouse_with_songs(spark, data_dir)
@@ -134,16 +153,16 @@ def topic_to_wide_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user dimension after the listens on the broker have been merged into it."""
     model = IncrementalStar(Warehouse.fresh(spark, "incremental"))
-    model.add(read_table(spark, data_dir, schemas.LISTENS), {"lake": 0})
+    model.add(read_table(spark, data_dir, schemas.LISTENS), 0)
     model.merge_users()
-    model.add(_listens_on_broker(spark, data_dir), {"broker": 0})
+    model.add(_listens_on_broker(spark, data_dir), 1)
     return model.merge_users()
 
 
 def refresh_fact_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after the listens on the broker have been applied to it."""
     model, inputs = IncrementalStar(Warehouse.fresh(spark, "incremental")), star_inputs(spark, data_dir)
-    model.add(inputs.listens, {"lake": 0})
+    model.add(inputs.listens, 0)
     model.refresh(inputs.songs, inputs.state_codes, RUN_DATE)
-    model.add(_listens_on_broker(spark, data_dir), {"broker": 0})
+    model.add(_listens_on_broker(spark, data_dir), 1)
     return model.refresh(inputs.songs, inputs.state_codes, RUN_DATE)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,14 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tunelake import schemas
 from tunelake.functions.clock import floor_div
 from tunelake.functions.events import SONG
-from tunelake.functions.payloads import field_types, json_object
+from tunelake.functions.payloads import field_types, json_object, read_json
 from tunelake.functions.text import try_repair_text
 from tunelake.operators.ordered import with_previous
-from tunelake.sources import sinks
+from tunelake.sources import files, sinks
 from tunelake.sources.topics import PARTITION
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
-_VALIDATED = T.StructType(
+BAD_FIELD = "bad_field"
+VALIDATED = T.StructType(
     [*schemas.MESSAGE, *(T.StructField(name, T.StringType()) for name in ("reason", "bad_fields", "verdict"))]
 )
 _WORD_BITS = 64
@@ -31,28 +34,32 @@ def _as_text(names: list[str] | tuple[str, ...]) -> T.StructType:
 def _inspection(schema: T.StructType) -> Column:
     """``bad_fields`` and ``has_ts`` of a payload; null if it is no JSON object.
 
-    Any value can be read as text, so a field is bad if it has a text but no value of its declared type.
+    Any value can be read as text, so a field is bad if it has a text but no value of its declared type. A clean
+    payload has no such field and is parsed only once.
     """
     checked = sorted((field for field in schema if field.dataType != T.StringType()), key=lambda f: f.name)
     names = [field.name for field in checked]
 
-    def compare(text: Column, typed: Column) -> Column:
-        bad = F.concat_ws(",", *(F.when(text[name].isNotNull() & typed[name].isNull(), name) for name in names))
-        return F.when(text.isNotNull(), F.struct(bad.alias("bad_fields"), typed["ts"].isNotNull().alias("has_ts")))
+    def inspect(read: Column) -> Column:
+        def bad_fields(text: Column) -> Column:
+            return F.concat_ws(",", *(F.when(text[n].isNotNull() & read.body[n].isNull(), n) for n in names))
+
+        as_text = F.when(~read.is_clean, json_object(F.col("value"), _as_text(names)))
+        bad = F.transform(F.array(as_text), bad_fields)[0].alias("bad_fields")
+        return F.when(read.body.isNotNull(), F.struct(bad, read.body["ts"].isNotNull().alias("has_ts")))
 
-    readings = (F.array(json_object(F.col("value"), shape)) for shape in (_as_text(names), T.StructType(checked)))
-    return F.zip_with(*readings, compare)[0]
+    return F.transform(F.array(read_json(F.col("value"), T.StructType(checked))), inspect)[0]
 
 
-def validate_messages(messages: DataFrame) -> DataFrame:
+def validate_messages(messages: DataFrame, declared: Mapping[str, T.StructType] = schemas.EVENTS) -> DataFrame:
     """Add a ``verdict`` to event messages, and to bad ones the first ``reason`` that applies."""
-    by_topic = (F.when(F.col("topic") == topic, _inspection(schema)) for topic, schema in schemas.EVENTS.items())
+    by_topic = (F.when(F.col("topic") == topic, _inspection(schema)) for topic, schema in declared.items())
     found = F.col("_found")
     bad_fields = F.nullif(found["bad_fields"], F.lit(""))
     reason = (
         F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, "empty")
         .when(found.isNull(), "malformed")
-        .when(bad_fields.isNotNull(), "bad_field")
+        .when(bad_fields.isNotNull(), BAD_FIELD)
         .when(~found["has_ts"], "no_ts")
     )
     verdict = F.when(reason.isNull(), ACCEPTED).otherwise(QUARANTINED)
@@ -68,9 +75,29 @@ def start_quarantine(messages: DataFrame, path: str, checkpoint: str, every: str
     return sinks.write_files(validate_messages(messages), path, checkpoint, every, ["verdict"])
 
 
+def recovered_folder(path: str) -> str:
+    """Where replays put the messages that they recover from the quarantine in ``path``."""
+    return f"{path}/recovered"
+
+
+def first_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """All messages below ``path`` as they were judged on arrival."""
+    return spark.read.schema(VALIDATED).parquet(path)
+
+
+def recovered_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that replays have recovered from the quarantine in ``path``, mended."""
+    if not files.exists(spark, recovered_folder(path)):
+        return files.read_parquet(spark, [], VALIDATED)
+    return spark.read.schema(VALIDATED).parquet(recovered_folder(path))
+
+
 def read_verdict(spark: SparkSession, path: str, verdict: str) -> DataFrame:
-    """The accepted or the quarantined messages below ``path``."""
-    return spark.read.schema(_VALIDATED).parquet(path).where(F.col("verdict") == verdict).drop("verdict")
+    """The messages below ``path`` that are now accepted, or those that are still quarantined."""
+    judged, recovered = first_verdicts(spark, path).where(F.col("verdict") == verdict), recovered_messages(spark, path)
+    if verdict == ACCEPTED:
+        return judged.unionByName(recovered).drop("verdict")
+    return judged.join(recovered, [*PARTITION, "offset"], "left_anti").select(VALIDATED.names).drop("verdict")
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:

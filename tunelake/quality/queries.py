@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunelake import schemas, workspace
+from tunelake.functions.payloads import json_object
 from tunelake.operators.combine import stack
 from tunelake.plans.facts import fact_streams
 from tunelake.plans.queries import dim_users, listens_and_dimensions
-from tunelake.quality import catalogue, events, messages, star
+from tunelake.quality import catalogue, events, messages, replay, star
 from tunelake.sources import seeds, sinks, staging
 from tunelake.sources.datasets import read_table
 from tunelake.sources.topics import PARTITION, exported_broker
@@ -28,15 +31,35 @@ def repair_song_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.song_text_repairs(broker.read(spark, [schemas.LISTENS, schemas.PAGE_VIEWS]))
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event messages that were set aside, and why."""
+def _validated(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the exported event messages, sorted by verdict in ``data``."""
     folder = workspace.new_folder(spark, "validated")
     stream = exported_broker(spark, data_dir).stream(spark, list(schemas.EVENTS))
     sinks.await_streams([messages.start_quarantine(stream, f"{folder}/data", f"{folder}/checkpoint")])
-    quarantined = messages.read_verdict(spark, f"{folder}/data", messages.QUARANTINED)
+    return folder
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event messages that were set aside, and why."""
+    quarantined = messages.read_verdict(spark, f"{_validated(spark, data_dir)}/data", messages.QUARANTINED)
     return quarantined.select(*PARTITION, "offset", "reason", "bad_fields")
 
 
+def replay_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message that was set aside, whether a replay recovered it, and then its main numbers."""
+    folder, position = _validated(spark, data_dir), [*PARTITION, "offset"]
+    path = f"{folder}/data"
+    sinks.await_streams([replay.start_replay(spark, path, f"{folder}/replay_checkpoint")])
+    numbers = T.StructType.fromDDL("ts long, userId long, itemInSession int, zip int, lon double, lat double")
+    recovered = messages.recovered_messages(spark, path).withColumn("numbers", json_object(F.col("value"), numbers))
+    return (
+        messages.first_verdicts(spark, path)
+        .where(F.col("verdict") == messages.QUARANTINED)
+        .join(recovered.select(*position, "numbers"), position, "left")
+        .select(*position, "reason", F.col("numbers").isNotNull().alias("recovered"), "numbers.*")
+    )
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that producers send, against the declared ones."""
     return messages.schema_drift(exported_broker(spark, data_dir).read(spark, list(schemas.EVENTS)))
