@@ -98,7 +98,7 @@ def test_texts_are_encoded_once_and_not_shuffled(spark, corpora):
     docs = recipe.read_table(spark, corpora["awkward"], "documents")
     counting = plan_of(count_tokens(docs, tokenizer_file(recipe.TOKENIZER)).where("n_tokens > 5"))
     round_trip = plan_of(recipe.encoded_with_digests(docs))
-    assert (counting.count("in_slices("), round_trip.count("in_slices(")) == (1, 2)
+    assert (counting.count("in_slices("), round_trip.count("in_slices(")) == (1, 1)
     assert "Exchange" not in counting + round_trip
 
 

@@ -11,8 +11,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm.arrays import pack_bytes, pack_lists, unpack_bytes
-from tunelake.llm.frames import PerWorker, batch_column
+from tunelake.llm.arrays import pack_bytes, pack_lists, pack_struct, unpack_bytes
+from tunelake.llm.frames import PerWorker, batch_column, with_fields
 from tunelake.llm.pretokens import character_classes, pretokens, valid_bytes
 from tunelake.llm.token_trees import PACKED_ID, TokenTrees
 
@@ -32,32 +32,35 @@ class BytePairCodec:
         self._trees = PerWorker(spark, TokenTrees, ranks)
         self._classes = spark.sparkContext.broadcast(character_classes(_matched_by_tiktoken))
 
-    def encode(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+    def encode(self, docs: DataFrame, packed: bool = False, and_decode: bool = False) -> DataFrame:
         """Add ``token_ids``: an array, or if ``packed`` the ids as little-endian unsigned 32-bit integers.
 
         Special strings are ordinary text. Null and empty texts have no tokens, and broken UTF-8 is read as U+FFFD.
+        ``and_decode`` does :meth:`decode` in the same step, which takes half as many Python workers.
         """
         trees, classes = self._trees, self._classes
 
         def encode_all(texts: pa.Array) -> pa.Array:
             pieces, of_text = pretokens(texts, classes.value)
-            offsets, ids = unpack_bytes(trees.get().encode(pieces.dictionary).take(pieces.indices))
+            offsets, data = unpack_bytes(trees.get().encode(pieces.dictionary).take(pieces.indices))
             if packed:
-                return pack_bytes(offsets[of_text], ids)
-            return pack_lists(offsets[of_text] // PACKED_ID.itemsize, ids.view(PACKED_ID).astype(np.int32))
+                ids = pack_bytes(offsets[of_text], data)
+            else:
+                ids = pack_lists(offsets[of_text] // PACKED_ID.itemsize, data.view(PACKED_ID).astype(np.int32))
+            return pack_struct(token_ids=ids, **{"decoded": _decoded(trees.get(), ids)} if and_decode else {})
 
-        ids = batch_column(encode_all, "binary" if packed else "array<int>", valid_bytes("text"))
-        return docs.withColumn("token_ids", ids)
+        fields = f"token_ids {'binary' if packed else 'array<int>'}{', decoded binary' if and_decode else ''}"
+        return with_fields(docs, batch_column(encode_all, fields, valid_bytes("text")))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes of ``token_ids`` in either form. It is null if any id is null or unknown."""
         trees = self._trees
+        decoded = batch_column(lambda ids: _decoded(trees.get(), ids), "binary", F.col("token_ids"))
+        return rows.withColumn("decoded", decoded)
 
-        def decode_all(sequences: pa.Array) -> pa.Array:
-            decode = trees.get().decode
-            return pa.array([None if ids is None else decode(ids) for ids in map(_id_array, sequences)], pa.binary())
 
-        return rows.withColumn("decoded", batch_column(decode_all, "binary", F.col("token_ids")))
+def _decoded(trees: TokenTrees, sequences: pa.Array) -> pa.Array:
+    return pa.array([None if ids is None else trees.decode(ids) for ids in map(_id_array, sequences)], pa.binary())
 
 
 def _matched_by_tiktoken(members: str, text: str) -> str:

@@ -60,7 +60,7 @@ def encoded_with_digests(docs: DataFrame) -> DataFrame:
         "ids_sha256": F.sha2("token_ids", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return codec.decode(codec.encode(docs, packed=True)).withColumns(figures).drop("decoded")
+    return codec.encode(docs, packed=True, and_decode=True).withColumns(figures).drop("decoded")
 
 
 def pseudonym_key(spark: SparkSession) -> str:
