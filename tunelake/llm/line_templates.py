@@ -108,7 +108,8 @@ def _templates(
 
 def _lines_to_drop(lines: DataFrame, min_documents: int, copy_share: float, keep: workspace.Keep) -> DataFrame:
     """``doc`` and the numbers of its lines that go."""
-    spread = lines.groupBy("template").agg(F.count_distinct("doc").alias("documents"), F.min("doc.id").alias("first"))
+    holders = lines.select("template", "doc").distinct()
+    spread = holders.groupBy("template").agg(F.count("*").alias("documents"), F.min("doc.id").alias("first"))
     recurring = keep(spread.where(F.col("documents") >= min_documents).drop("documents"))
     line = F.struct("line", "share", F.col("doc.id").eqNullSafe(F.col("first")).alias("is_first"))
     found = lines.join(recurring, "template").groupBy("doc").agg(F.sort_array(F.collect_set(line)).alias("found"))
