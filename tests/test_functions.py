@@ -77,6 +77,12 @@ def test_marks_are_stripped_everywhere_in_a_name(spark):
     assert evaluate(spark, text.strip_marks, ['"A\\"b"', "it's", None]) == ["Ab", "it's", None]
 
 
+def test_text_can_be_repaired_as_latin_1_but_not_in_any_encoding(spark):
+    assert evaluate(spark, lambda name: text.repair_text(name, encoding="latin-1"), ['"caf\\xe9"']) == ["café"]
+    with pytest.raises(ValueError, match="utf-8"):
+        text.repair_text(F.lit("a"), encoding="utf-16")
+
+
 def test_agents_are_split_only_if_spaced_exactly(spark):
     def family(agent):
         return F.concat_ws(" ", *text.agent_family(agent).values())

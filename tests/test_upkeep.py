@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriterV2
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_same_rows, at, frame, parquet_files, rows_of, run_sql, stopped_at_commit
@@ -151,6 +152,15 @@ def test_iceberg_tables_are_handed_to_their_own_procedures():
     assert expire.endswith("older_than => TIMESTAMP '2025-01-07 03:00:00Z', retain_last => 1)")
 
 
+def test_an_iceberg_backfill_overwrites_exactly_the_days_that_it_reads(spark):
+    session = mock.Mock(**{"table.return_value": on_days(spark, BUSY_DAY, BUSY_DAY, QUIET_DAY, None)})
+    with mock.patch.object(DataFrameWriterV2, "overwrite", autospec=True) as overwrite:
+        upkeep.backfill_days(IcebergDayTable(session, "raw.listens"), BUSY_DAY, BUSY_DAY)
+    writer, condition = overwrite.call_args.args
+    assert_same_rows(writer._df, on_days(spark, BUSY_DAY))
+    assert_same_rows(session.table().where(condition), on_days(spark, BUSY_DAY, BUSY_DAY))
+
+
 LAKE_FOLDERS = f"""
 SELECT topic, month, day, hour, sum(row_count)::BIGINT, count(year) FROM ({sql_for("lake_hours")}) GROUP BY ALL
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,11 +54,11 @@ def _token_as_hex(token: Column) -> Column:
     )
 
 
-def try_repair_text(text: Column) -> Column:
+def try_repair_text(text: Column, encoding: str = "utf-8") -> Column:
     """Restore UTF-8 text that was sent escaped, quoted or read as Latin-1; null if that can't be done.
 
     Escapes are resolved from left to right, every resulting character is taken as one byte, the bytes are
-    read as UTF-8, and outer double quotes are removed. Only text with a backslash is split into tokens.
+    read in ``encoding``, and outer double quotes are removed. Only text with a backslash is split into tokens.
     """
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     sent_bytes = (
@@ -64,13 +66,20 @@ def try_repair_text(text: Column) -> Column:
         .when(text.contains("\\"), F.unhex(F.array_join(F.transform(tokens, _token_as_hex), "")))
         .otherwise(F.encode(text, "ISO-8859-1"))
     )
-    return F.btrim(F.try_validate_utf8(sent_bytes.cast("string")), F.lit('"'))
+    # Spark can tell broken bytes from sound ones, without failing the job, only in these encodings.
+    readings = {
+        "utf-8": F.try_validate_utf8(sent_bytes.cast("string")),
+        "iso8859-1": F.decode(sent_bytes, "ISO-8859-1"),
+    }
+    if codecs.lookup(encoding).name not in readings:
+        raise ValueError(f"encoding must be one of {', '.join(readings)}.")
+    return F.btrim(readings[codecs.lookup(encoding).name], F.lit('"'))
 
 
-def repair_text(text: Column, strict: bool = False) -> Column:
+def repair_text(text: Column, strict: bool = False, encoding: str = "utf-8") -> Column:
     """Like :func:`try_repair_text`, but text beyond repair stays as it is, or fails the job if ``strict``."""
     complaint = F.raise_error(F.concat(F.lit("Text can't be repaired: "), text))
-    return F.coalesce(try_repair_text(text), F.when(text.isNotNull(), complaint) if strict else text)
+    return F.coalesce(try_repair_text(text, encoding), F.when(text.isNotNull(), complaint) if strict else text)
 
 
 def agent_family(agent: Column | str, unknown: str = "NA") -> dict[str, Column]:
