@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from tests.support import assert_same_rows, frame
-from tunelake.llm.line_templates import drop_recurring_lines
+from tunelake.llm.line_templates import drop_recurring_lines, recurring_templates
 
 
 def test_templates_with_variable_fields_go_from_every_document(spark):
@@ -22,6 +22,10 @@ def test_templates_with_variable_fields_go_from_every_document(spark):
     cleaned = drop_recurring_lines(documents(spark, texts))
     assert by_id(cleaned, "text", "n_lines", "n_removed", "removed_lines") == [(b, 7, 4, [0, 4, 5, 6]) for b in bodies]
 
+    notice = f"{prose(20, 'notice').rsplit(maxsplit=2)[0]} <*> <*> <*> {prose(20, 'rest of the notice')}"
+    templates = ["Posted by <*> in <*>", "<*> request <*> served from <*>", "All rights reserved.", notice]
+    assert_same_rows(recurring_templates(documents(spark, texts)), [(template, 42) for template in templates])
+
 
 def test_prose_figures_and_rare_lines_stay(spark):
     texts = [f"It is {prose(6, n)}\n| {n} | {n * 3} |\nOf the {prose(1, n)}\n \n\n- 第{n}章" for n in range(30)]

@@ -10,6 +10,7 @@ partitioning of the input, and no leaf has to fit into a task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -21,38 +22,82 @@ from pyspark.sql import functions as F
 from tunelake import workspace
 from tunelake.llm.arrays import expand, offsets_of, pack_lists, run_starts, scramble, segment_sums
 from tunelake.llm.frames import bind, map_texts, scratch_steps, with_lookup
-from tunelake.llm.words import Words
+from tunelake.llm.words import Words, word_list
+from tunelake.operators.ranking import first_per_group
 
 # A field is one token. Longer lines are cut into this many fields of several tokens each.
 MAX_FIELDS = 16
 _VARIABLE_TOKEN = r"^[!-~]*([0-9@]|://)[!-~]*$"
-_LETTER = r"[A-Za-z\x80-\xff]"
+_LETTER = r"[A-Za-z]|[^\x00-\x7f]"
 _LINE = "doc struct<id: long, content: long>, line int, share float, leaf long, shape long, fields array<int>"
 
 
-def drop_recurring_lines(
-    docs: DataFrame, min_documents: int = 5, leading_tokens: int = 2, similarity: float = 0.6, copy_share: float = 0.8
-) -> DataFrame:
-    """Remove from ``text`` the lines whose template occurs in ``min_documents`` documents or more.
+@dataclass(frozen=True)
+class TemplateTree:
+    """A template recurs if it is in ``min_documents`` documents or more.
+
+    It keeps at least the share ``similarity`` of a line's fields, and one more than the ``leading_tokens``.
+    """
+
+    min_documents: int = 5
+    leading_tokens: int = 2
+    similarity: float = 0.6
 
-    Adds ``n_lines``, ``n_removed`` and ``removed_lines`` (numbered from 0). A template keeps at least the share
-    ``similarity`` of a line's fields, and one more than ``leading_tokens``.
+
+def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), copy_share: float = 0.8) -> DataFrame:
+    """Remove the lines of recurring templates from ``text``. Adds ``n_lines``, ``n_removed`` and ``removed_lines``.
 
     A document with more than ``copy_share`` of its words in such lines is a copy, not a page with boilerplate. It
     keeps the lines whose template no smaller id has, so that one of a group of copies stays readable.
 
-    Lines end at line feeds. Blank lines always stay, as do lines that repeat within one document only. Every row
-    is returned, and a null text stays null with no lines. Rows equal in id and text are one document.
+    Lines end at line feeds and count from 0. Blank lines always stay, as do lines that repeat within one document
+    only. Every row is returned, and a null text stays null with no lines. Rows equal in id and text are one
+    document.
     """
-    doc = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("content"))
     with scratch_steps(docs.sparkSession) as keep:
-        lines = keep(map_texts(docs.select(doc.alias("doc"), "text"), partial(_parse, depth=leading_tokens), _LINE))
-        busy_leaves = keep(lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
-        lines = keep(lines.join(busy_leaves, "leaf", "left_semi"))
-        templates = keep(_templates(lines, min_documents, leading_tokens + 1, similarity, keep))
-        lines = keep(lines.join(templates, "shape").select("doc", "line", "share", "template"))
-        dropped = workspace.materialize(_lines_to_drop(lines, min_documents, copy_share, keep))
-    return with_lookup(docs, doc, dropped, _without_lines)
+        line = F.struct("line", "share", F.col("doc.id").eqNullSafe(F.col("first")).alias("is_first"))
+        found = _recurring_lines(docs, tree, keep).groupBy("doc").agg(F.sort_array(F.collect_set(line)).alias("found"))
+        is_copy = F.round(F.aggregate("found", F.lit(0.0), lambda total, line: total + line.share), 5) > copy_share
+        going = F.when(is_copy, F.filter("found", lambda line: ~line.is_first)).otherwise(F.col("found"))
+        dropped = workspace.materialize(found.select("doc", going.getField("line").alias("lines")))
+    return with_lookup(docs, _document(), dropped, _without_lines)
+
+
+def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+    """Each recurring ``template`` as text, with ``<*>`` for variable tokens, and its number of ``documents``."""
+    with scratch_steps(docs.sparkSession) as keep:
+        firsts = first_per_group(_recurring_lines(docs, tree, keep), ["template"], ["doc", "line"])
+        examples = workspace.materialize(firsts)
+
+    def written(tokens: Column) -> Column:
+        is_variable = partial(F.regexp_like, regexp=F.lit(_VARIABLE_TOKEN))
+        has_word = F.exists(tokens, lambda token: token.rlike(_LETTER) & ~is_variable(token))
+
+        def shown(token: Column, position: Column) -> Column:
+            field = F.floor(position * F.least(F.size(tokens), F.lit(MAX_FIELDS)) / F.size(tokens))
+            is_wildcard = (F.getbit("constants", field) == 0) | is_variable(token) & has_word
+            return F.when(is_wildcard, "<*>").otherwise(token)
+
+        return F.array_join(F.transform(tokens, shown), " ")
+
+    template = bind(word_list(F.split("text", "\n")[F.col("line")]), written).alias("template")
+    return docs.select(_document().alias("doc"), "text").join(examples, "doc").select(template, "documents")
+
+
+def _document() -> Column:
+    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("content"))
+
+
+def _recurring_lines(docs: DataFrame, tree: TemplateTree, keep: workspace.Keep) -> DataFrame:
+    """Each line of a recurring template, with the template's ``documents`` and the ``first`` id among them."""
+    parse = partial(_parse, depth=tree.leading_tokens)
+    lines = keep(map_texts(docs.select(_document().alias("doc"), "text"), parse, _LINE))
+    busy_leaves = keep(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf"))
+    lines = keep(lines.join(busy_leaves, "leaf", "left_semi"))
+    lines = keep(lines.join(keep(_templates(lines, tree, keep)), "shape").drop("leaf", "shape", "fields"))
+    holders = lines.select("template", "doc").distinct()
+    spread = holders.groupBy("template").agg(F.count("*").alias("documents"), F.min("doc.id").alias("first"))
+    return lines.join(keep(spread.where(F.col("documents") >= tree.min_documents)), "template")
 
 
 def _parse(docs: pa.RecordBatch, depth: int) -> dict:
@@ -84,38 +129,26 @@ def _parse(docs: pa.RecordBatch, depth: int) -> dict:
     }
 
 
-def _templates(
-    lines: DataFrame, min_support: int, min_constants: int, similarity: float, keep: workspace.Keep
-) -> DataFrame:
-    """``shape`` and ``template``, for the shapes that have enough fields in common with other lines."""
+def _templates(lines: DataFrame, tree: TemplateTree, keep: workspace.Keep) -> DataFrame:
+    """Each ``shape`` with enough fields in common with other lines, its ``template``, and its ``constants`` as bits."""
     size = F.size("fields")
-    needed = F.least(size, F.greatest(F.ceil(F.round(size * similarity, 6)).cast("int"), F.lit(min_constants)))
+    similar_enough = F.ceil(F.round(size * tree.similarity, 6)).cast("int")
+    needed = F.least(size, F.greatest(similar_enough, F.lit(tree.leading_tokens + 1)))
     fields = (
         keep(lines.groupBy("leaf", "shape", "fields").count())
-        .select("leaf", "shape", "count", needed.alias("needed"), F.explode("fields").alias("field"))
+        .select("leaf", "shape", "count", needed.alias("needed"), F.posexplode("fields").alias("place", "field"))
         .withColumn("field", F.xxhash64("leaf", "field"))
     )
-    supports = fields.groupBy("field").agg(F.sum("count").alias("support")).where(F.col("support") >= min_support)
+    supports = fields.groupBy("field").agg(F.sum("count").alias("support"))
     ranked = (
-        fields.join(keep(supports), "field")
+        fields.join(keep(supports.where(F.col("support") >= tree.min_documents)), "field")
         .groupBy("shape", "needed")
-        .agg(F.sort_array(F.collect_list(F.struct("support", "field")), asc=False).alias("ranked"))
+        .agg(F.sort_array(F.collect_list(F.struct("support", "field", "place")), asc=False).alias("ranked"))
         .where(F.size("ranked") >= F.col("needed"))
     )
     constants = F.filter("ranked", lambda field: field.support >= F.col("ranked")[F.col("needed") - 1].support)
-    return ranked.select("shape", F.xxhash64(constants).alias("template"))
-
-
-def _lines_to_drop(lines: DataFrame, min_documents: int, copy_share: float, keep: workspace.Keep) -> DataFrame:
-    """``doc`` and the numbers of its lines that go."""
-    holders = lines.select("template", "doc").distinct()
-    spread = holders.groupBy("template").agg(F.count("*").alias("documents"), F.min("doc.id").alias("first"))
-    recurring = keep(spread.where(F.col("documents") >= min_documents).drop("documents"))
-    line = F.struct("line", "share", F.col("doc.id").eqNullSafe(F.col("first")).alias("is_first"))
-    found = lines.join(recurring, "template").groupBy("doc").agg(F.sort_array(F.collect_set(line)).alias("found"))
-    is_copy = F.round(F.aggregate("found", F.lit(0.0), lambda total, line: total + line.share), 5) > copy_share
-    going = F.when(is_copy, F.filter("found", lambda line: ~line.is_first)).otherwise(F.col("found"))
-    return found.select("doc", going.getField("line").alias("lines"))
+    bits = F.aggregate(constants, F.lit(0), lambda bits, field: bits + F.pow(2, field.place).cast("int"))
+    return ranked.select("shape", F.xxhash64(constants).alias("template"), bits.alias("constants"))
 
 
 def _without_lines(numbers: Column) -> Column:

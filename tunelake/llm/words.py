@@ -14,9 +14,14 @@ _BLANKS = r"\x20\x09-\x0D"
 _ROLLING_BASE = 0x9E3779B97F4A7C15
 
 
+def word_list(text: Column | str) -> Column:
+    """The words as an array; null for null."""
+    return F.regexp_extract_all(text, F.lit(f"[^{_BLANKS}]+"), 0)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(f"[^{_BLANKS}]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(word_list(text)), F.lit(0)).cast("long")
 
 
 def single_spaced(text: Column | str) -> Column:
