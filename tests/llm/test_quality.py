@@ -50,7 +50,7 @@ def test_scores_ignore_held_out_labels_other_columns_and_partitioning(spark, cor
     docs, labels = (recipe.read_table(spark, corpora["awkward"], table) for table in ("documents", "labels"))
     expected = by_id(recipe.quality_model(docs, labels).score(docs), "score")
 
-    flipped = labels.withColumn("quality", F.when(recipe.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))
+    flipped = labels.withColumn("quality", F.col("quality").bitwiseXOR(recipe.is_held_out().cast("int")))
     moved = docs.withColumns({"source": F.lit("other"), "lang": F.lit("xx"), "label": F.lit(0)}).repartition(5)
     model = recipe.quality_model(moved.union(moved), flipped.union(flipped))
     assert by_id(model.score(moved.withColumn("doc_id", F.col("doc_id") + 1)), "score") == expected

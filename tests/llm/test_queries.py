@@ -50,7 +50,8 @@ def test_line_dedup_removes_the_lines_it_names_and_leaves_no_common_line(result_
     texts, holders = column("documents", "text"), defaultdict(set)
     rows = result_of(queries.template_line_dedup).to_pylist()
     for row in rows:
-        kept = [line for at, line in enumerate((texts[row["doc_id"]] or "").split("\n")) if at not in row["removed_lines"]]
+        lines = (texts[row["doc_id"]] or "").split("\n")
+        kept = [line for at, line in enumerate(lines) if at not in row["removed_lines"]]
         assert (row["text"] or "") == "\n".join(kept)
         for line in filter(brute_force.words, kept):
             holders[line].add(row["doc_id"])
@@ -90,7 +91,8 @@ def test_each_source_comes_near_its_capped_target(result_of, column):
             targets[source] = min(targets[source] + excess * weight / sum(weights.values()), 2 * sizes[source])
         excess = 1.5 * sum(sizes.values()) - sum(targets.values())
     for source, rows in members.items():
-        assert all((row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source])) for row in rows)
+        assert {row["source_size"] for row in rows} == {sizes[source]}
+        assert all(row["target"] == pytest.approx(targets[source]) for row in rows)
         assert abs(sum(row["taken"] for row in rows) - targets[source]) <= max(row["size"] for row in rows) / 2 + 1
 
 

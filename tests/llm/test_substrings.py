@@ -27,7 +27,8 @@ def _tangled_texts() -> list[str | None]:
         texts.append(f"{prose(draw.randint(0, 50), number)}\n{excerpt}\t {prose(draw.randint(0, 50), -number)}")
     for _ in range(20):
         texts.append(" ".join(word if draw.random() > 0.01 else "edit" for word in prose(200, "edited").split()))
-    texts += [f"{prose(period, (period, extra))} " * (35 // period + extra) for period in (1, 2, 7) for extra in (0, 1, 2)]
+    for period in (1, 2, 7):
+        texts += [f"{prose(period, (period, extra))} " * (35 // period + extra) for extra in range(3)]
     return [*texts, f"first {prose(9000, 'long')}", f"{prose(9000, 'long')} last", *ODD_TEXTS, *ODD_TEXTS]
 
 
@@ -35,7 +36,7 @@ def _tangled_texts() -> list[str | None]:
 def test_exactly_the_words_in_repeated_windows_go(spark, side_by_side, window):
     texts = _tangled_texts()
     cleaned = side_by_side(lambda window: drop_repeated_spans(documents(spark, texts), window))
-    found = [(brute_force.words(text), total, gone) for text, total, gone in by_id(cleaned, "text", "n_words", "n_removed")]
+    found = [(brute_force.words(text), *counts) for text, *counts in by_id(cleaned, "text", "n_words", "n_removed")]
     totals = [len(brute_force.words(text)) for text in texts]
     kept = brute_force.unrepeated_words(texts, window)
     assert found == [(words, total, total - len(words)) for words, total in zip(kept, totals)]
