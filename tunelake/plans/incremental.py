@@ -138,9 +138,11 @@ class IncrementalStar:
 
     def _stale_fact_days(self, built_from: Progress, wanted: Progress) -> set[Day]:
         """The days with new listens, and those whose older listens now match other dimension rows."""
-        if built_from.get(_SEEDS) != wanted[_SEEDS]:
+        done = built_from.get(_LISTENS, 0)
+        editions = {dim.USERS: done, dim.LOCATION: built_from.get(dim.LOCATION, 0)}
+        cleaned_up = any(self.dimensions[name].edition(up_to=old) != old for name, old in editions.items())
+        if built_from.get(_SEEDS) != wanted[_SEEDS] or cleaned_up:
             return self.listens.days()
-        done = built_from[_LISTENS]
         new_in_calendar = range(built_from[_RUN_DATE] + 1, wanted[_RUN_DATE] + 1)
         return (
             self.listens.days(since=done)

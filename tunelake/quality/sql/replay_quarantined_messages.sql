@@ -2,7 +2,8 @@
 WITH texts AS (
     SELECT *, type = 'VARCHAR' AND kind IN ('int', 'long', 'double') AS is_quoted,
            type = 'NULL' OR is_quoted AND as_text = '' AS is_null,
-           if(is_quoted AND regexp_full_match(as_text, '-?(0|[1-9]\d*)'), TRY_CAST(as_text AS BIGINT), as_long) AS whole,
+           if(is_quoted AND regexp_full_match(as_text, '-?(0|[1-9]\d*)'),
+              TRY_CAST(as_text AS BIGINT), as_long) AS whole,
            if(is_quoted AND regexp_full_match(as_text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?'),
               TRY_CAST(as_text AS DOUBLE), as_double) AS number
     FROM ${message_fields} JOIN ${declared_fields} USING (topic, field)

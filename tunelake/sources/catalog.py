@@ -66,9 +66,9 @@ class ReplaceableTable:
     def __init__(self, spark: SparkSession, name: str, root: str) -> None:
         self.spark, self.name, self.root = spark, name, files.qualify(spark, root)
 
-    def edition(self) -> int:
+    def edition(self, up_to: float = math.inf) -> int:
         """The number of the newest finished folder, or -1."""
-        return max((folder.last for folder in self._finished()), default=-1)
+        return max((folder.last for folder in self._finished(up_to)), default=-1)
 
     def read(self, edition: float = math.inf) -> DataFrame:
         """The rows of the newest edition, or of an earlier one."""
