@@ -57,9 +57,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read back by the next."""
-    docs = recipe.read_table(spark, sf_dir, "documents")
+    return _through_all_stages(recipe.read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@workspace.tidy
+def _through_all_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
     *earlier, last = (stage for _, stage in STAGES)
-    with workspace.Scratch(spark) as scratch:
-        for stage in earlier:
-            docs = scratch.materialize(stage(spark, docs, sf_dir))
-        return workspace.materialize(last(spark, docs, sf_dir))
+    for stage in earlier:
+        docs = workspace.materialize(stage(docs.sparkSession, docs, sf_dir))
+    return last(docs.sparkSession, docs, sf_dir)
