@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,20 +46,29 @@ class Forest:
 def component_roots(links: DataFrame, keep: Keep) -> DataFrame:
     """From links of a ``node`` to a smaller ``root``, one link from each node to the smallest it can reach.
 
-    Each pass merges the roots of a node and then hangs every node on its root's root, which halves all paths.
-    The many members of a large group meet only in that join, where Spark can split them.
+    A pass merges the roots of each node and then hangs every node on its root's root, which halves all paths.
+    Nodes on which nothing hangs are then set aside, so the next pass sees a much smaller graph. The many members
+    of a large group meet only in joins, where Spark can split them.
     """
-    while True:
-        forest = keep(links.repartition("node").sortWithinPartitions("node").mapInArrow(_merge_roots, LINK))
-        parents = keep(forest.groupBy("node").agg(F.min("root").alias("above"), F.count("*").alias("roots")))
-        hops = keep(forest.join(parents.select(F.col("node").alias("root"), "above"), "root", "left"))
-        if hops.where(F.col("above").isNotNull()).isEmpty() and parents.where(F.col("roots") > 1).isEmpty():
-            return forest
-        links = hops.select("node", F.coalesce("above", "root").alias("root"))
+    by_node = links.repartition("node").sortWithinPartitions("node")
+    forest = keep(by_node.mapInArrow(_merge_roots, f"{LINK}, at_home boolean"))
+    parents = forest.where("at_home").selectExpr("node AS root", "root AS above")
+    hung = forest.join(parents, "root", "left").selectExpr("node", "coalesce(above, root) AS root", "at_home")
+    needed = hung.selectExpr("explode(if(at_home, array(root), array(root, node))) AS node", "true AS is_inner")
+    marked = keep(hung.join(needed.distinct(), "node", "left"))
+
+    inner, leaves = (marked.where(kind).select("node", "root") for kind in ("is_inner", "is_inner IS NULL"))
+    if inner.isEmpty():
+        return leaves
+    inner = component_roots(inner, keep)
+    leaves = leaves.join(inner.toDF("root", "above"), "root", "left").selectExpr("node", "coalesce(above, root)")
+    return keep(inner.union(leaves))
 
 
 def _merge_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A link is ``at_home`` if it comes from the one task that has seen all links of its node."""
     for links in whole_groups(batches, ["node"], _LINKS_AT_ONCE):
         forest = Forest(np.concatenate([links["node"].to_numpy(), links["root"].to_numpy()]))
         forest.link(*np.arange(2 * len(links)).reshape(2, -1))
-        yield forest.links()
+        merged = forest.links()
+        yield merged.append_column("at_home", pc.is_in(merged["node"], links["node"]))
