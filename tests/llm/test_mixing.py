@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +75,26 @@ def test_each_pattern_gives_its_amount_in_whole_documents_whatever_the_partition
     assert _plan(docs, weights, total_share=1.1, seed=1).with_copies(docs).collect() != taken
 
 
+@pytest.mark.parametrize("share", [0.2, 0.5, 1.8])
+def test_small_documents_make_up_for_one_that_holds_a_third_of_its_source(spark, share):
+    sizes, names = [3000, *[60] * 100], [f"source {number}" for number in range(60)]
+    docs = frame(spark, [(number, [name], size) for number, (name, size) in enumerate(product(names, sizes))], SIZED)
+    mixed = _plan(docs, dict.fromkeys(names, 1), total_share=share).with_copies(docs).collect()
+
+    for name in names:
+        taken = sum(row.size * row.copies for row in mixed if row.sources == [name])
+        assert taken == pytest.approx(share * sum(sizes), abs=30)
+    # Only at the middle share can the target be met both with and without the large document.
+    copies = sum(row.copies for row in mixed if row.size == 3000) / len(names)
+    assert copies == {0.2: 0, 0.5: pytest.approx(0.5, abs=0.2), 1.8: 2}[share]
+
+
+def test_a_source_of_a_few_documents_gives_the_nearest_amount_that_it_can(spark):
+    docs = frame(spark, [(number, ["a"], size) for number, size in enumerate([640, 200, 100, 50, 10])], SIZED)
+    for share, sizes in ((0.75, [640, 100, 10]), (0.4, [200, 100, 50, 10]), (0.6, [640])):
+        assert_same_rows(_plan(docs, {"a": 1}, total_share=share).take(docs).select("size"), zip(sizes))
+
+
 def test_odd_rows_have_their_stated_copies(spark):
     rows = [(1, ["a"], 5), (1, ["a"], 5), (None, ["a"], None), (2, None, 7), (3, [], 7), (4, ["b"], 7), (5, ["c"], 0)]
     docs = frame(spark, rows, SIZED).withColumns({"copies": F.lit("own"), "pattern": F.lit("own")})

@@ -2,8 +2,8 @@
 
 Documents are summed up by their pattern of memberships. A min-cost flow routes the patterns' words to the
 sources' quotas. A pattern then gives all its documents a whole number of times, and the rest of its words by
-taking documents in a seeded order. That choice is stated as a threshold on each document's own draw, so texts are
-selected where they lie and never shuffled.
+seeded choice: first among its few large documents, then among the others, which make up the difference. The
+choice is stated as a rule on each document's own draw, so texts are selected where they lie and never shuffled.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ Weights = Mapping[Source, float]
 
 MAX_PATTERNS = 200_000
 _DRAW_BITS = 63
+# A document is large if this many of its size would exceed its pattern. So a pattern has fewer large ones.
+_MOST_LARGE = 32
+_ATTEMPTS = 32
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,12 @@ class Mix:
         """Add how often the mix takes each of the documents that it was planned for."""
 
         def copies(rule: Column) -> Column:
-            once_more = F.when((self._draw < rule.cutoff) | (self._draw == rule.filler), 1).otherwise(0)
+            once_more = (
+                F.when(F.array_contains(rule.taken, self._draw), 1)
+                .when(F.array_contains(rule.left, self._draw), 0)
+                .when((self._draw < rule.cutoff) | (self._draw == rule.filler), 1)
+                .otherwise(0)
+            )
             return F.struct((F.coalesce(rule.passes, F.lit(0)) + once_more).alias(name))
 
         return with_lookup(docs, self._pattern, F.broadcast(self._rules), copies)
@@ -108,12 +116,12 @@ def plan_mix(
             given.update(amounts)
         # About as many buckets as draws in a bucket, so that neither is ever many.
         wanted = [
-            (row.pattern, *divmod(round(given[members]), row.size), _DRAW_BITS - row.draws.bit_length() // 2)
+            (row.pattern, row.size, *divmod(round(given[members]), row.size), _DRAW_BITS - row.draws.bit_length() // 2)
             for members, row in patterns.items()
             if row.size
         ]
-        wanted = _small_frame(spark, wanted, "pattern string, passes int, rest long, bucket_shift int")
-        rules = workspace.materialize(_selection_rules(draws, wanted, keep))
+        wanted = _small_frame(spark, wanted, "pattern string, total long, passes int, rest long, bucket_shift int")
+        rules = workspace.materialize(_selection_rules(draws, keep(_after_large_documents(draws, wanted)), keep))
     return Mix(source_sizes, {source: float(words) for source, words in targets.items()}, flows, rules, pattern, draw)
 
 
@@ -130,8 +138,52 @@ def _small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Da
     return spark.createDataFrame(table, schema)
 
 
+def _is_large() -> Column:
+    return F.col("size") > F.col("total") / _MOST_LARGE
+
+
+def _after_large_documents(draws: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the draws of the large documents that are ``taken`` and ``left``, and the words that the others ``offer``.
+
+    Going from the largest down, a document is taken with the chance that any word has, unless only one choice keeps
+    the ``rest`` within reach. Of several seeded attempts, the first that ends nearest counts.
+    """
+
+    def miss(rest: Column, offer: Column) -> Column:
+        return F.greatest(-rest, rest - offer, F.lit(0))
+
+    def attempt(number: Column) -> Column:
+        def decide(so_far: Column, doc: Column) -> Column:
+            offer = so_far.offer - doc.size
+            with_it, without = miss(so_far.rest - doc.size, offer), miss(so_far.rest, offer)
+            by_chance = F.pmod(F.xxhash64(doc.draw, number), so_far.offer) < so_far.rest
+            take = F.when(with_it == without, by_chance).otherwise(with_it < without)
+            return F.struct(
+                F.when(take, so_far.rest - doc.size).otherwise(so_far.rest).alias("rest"),
+                offer.alias("offer"),
+                F.when(take, F.array_append(so_far.taken, doc.draw)).otherwise(so_far.taken).alias("taken"),
+            )
+
+        start = F.struct("rest", "total", F.array()).cast("struct<rest: long, offer: long, taken: array<long>>")
+        return F.aggregate(
+            "large", start, decide, lambda end: F.struct(miss(end.rest, end.offer), number, end.alias("end"))
+        )
+
+    large = draws.join(F.broadcast(wanted), "pattern").where(_is_large()).groupBy("pattern", "total", "rest")
+    best = F.array_min(F.transform(F.sequence(F.lit(1), F.lit(_ATTEMPTS)), attempt)).end.alias("best")
+    chosen = large.agg(F.sort_array(F.collect_list(F.struct("size", "draw")), asc=False).alias("large"))
+    outcome = {
+        "rest": F.coalesce("best.rest", "rest"),
+        "offer": F.coalesce("best.offer", "total"),
+        "taken": F.col("best.taken"),
+        "left": F.array_except("large.draw", "best.taken"),
+    }
+    decided = wanted.join(F.broadcast(chosen.select("pattern", "large", best)), "pattern", "left")
+    return decided.withColumns(outcome).drop("large", "best")
+
+
 def _selection_rules(draws: DataFrame, wanted: DataFrame, keep: workspace.Keep) -> DataFrame:
-    """Per pattern: its whole ``passes``, and which draws make up the ``rest``.
+    """Per pattern: its whole ``passes``, its large documents, and which other draws make up the ``rest``.
 
     Those are all below ``cutoff``, the first that doesn't fit, and the ``filler`` that best closes the gap. The
     cutoff is found first among buckets of draws and then inside one bucket, so no task sorts a whole source.
@@ -139,7 +191,7 @@ def _selection_rules(draws: DataFrame, wanted: DataFrame, keep: workspace.Keep)
     """
     bucket = F.expr("shiftright(draw, bucket_shift)").alias("bucket")
     partial = F.broadcast(wanted.where(F.col("rest") > 0))
-    draws = draws.join(partial, "pattern").select("pattern", bucket, "draw", "size", "rest")
+    draws = draws.join(partial, "pattern").where(~_is_large()).select("pattern", bucket, "draw", "size", "rest")
     buckets = draws.groupBy("pattern", "bucket", "rest").agg(F.sum("size").alias("size"))
     draws = draws.drop("rest")
     last_buckets = draws.join(F.broadcast(keep(_first_beyond_rest(buckets, "bucket"))), ["pattern", "bucket"])
@@ -148,8 +200,10 @@ def _selection_rules(draws: DataFrame, wanted: DataFrame, keep: workspace.Keep)
     miss = F.abs(F.col("size") - F.col("rest"))
     helpful = draws.join(cutoffs, "pattern").where((F.col("draw") >= F.col("cutoff")) & (miss < F.col("rest")))
     fillers = helpful.groupBy("pattern").agg(F.min(F.struct(miss, "draw")).draw.alias("filler"))
-    rules = wanted.join(cutoffs, "pattern", "left").join(fillers, "pattern", "left")
-    return rules.select("pattern", F.struct("passes", "cutoff", "filler").alias("rule"))
+    rules = wanted.join(cutoffs.drop("rest"), "pattern", "left").join(fillers, "pattern", "left")
+    all_fit = (F.col("rest") > 0) & (F.col("rest") >= F.col("offer"))
+    cutoff = F.when(all_fit, (1 << _DRAW_BITS) - 1).otherwise(F.col("cutoff")).alias("cutoff")
+    return rules.select("pattern", F.struct("passes", "taken", "left", cutoff, "filler").alias("rule"))
 
 
 def _first_beyond_rest(rows: DataFrame, order: str) -> DataFrame:
