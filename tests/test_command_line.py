@@ -131,6 +131,13 @@ def test_a_corrected_seed_reaches_the_wide_view_and_rewrites_nothing_else(spark,
     assert {name: run.table(name).inputFiles() for name in untouched} == untouched
 
 
+def test_listed_users_are_erased_from_every_fact_table(run, state_codes, tmp_path):
+    run("hourly", state_codes, "--exact-facts")
+    write_parquet(tmp_path / "leavers.parquet", [(5,)], "userid int")
+    assert "lake/listen_events/" in run("erase", tmp_path / "leavers.parquet")
+    assert not any(run.table(name).count() for name in ("fact_streams", star.EXACT_FACT, star.SITE_FACT))
+
+
 def test_jobs_on_the_lake(run, tmp_path):
     run("ingest-lake", "--once")
     assert "month=1/day=13/hour=10" in run("list-files", tmp_path / "lake")

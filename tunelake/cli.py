@@ -19,6 +19,7 @@ from tunelake import schemas, workspace
 from tunelake.config import Settings, SettingsError
 from tunelake.functions.clock import HOUR, utc_now
 from tunelake.maintenance import upkeep
+from tunelake.maintenance.erasure import cancelled_users, erase_users
 from tunelake.maintenance.lake import compact_lake
 from tunelake.maintenance.leftovers import GRACE, unused_files
 from tunelake.plans import incremental, reseed, star
@@ -29,10 +30,11 @@ from tunelake.sources import catalog, files, rides, seeds, sinks, staging, topic
 from tunelake.sources.day_table import read_time_range
 from tunelake.sources.journal import exclusive_run
 from tunelake.streaming import ingest, jobs
-from tunelake.streaming.listens import start_enrichment
+from tunelake.streaming.listens import ENRICHED_LISTENS, start_enrichment
 
 _QUERY_PACKAGES = ("sources", "streaming", "plans", "maintenance", "quality", "analytics", "learning")
 _SHOWN_ROWS = 100
+_CANCELLED = "cancelled"
 
 Job = Callable[[SparkSession, Settings, argparse.Namespace], DataFrame | None]
 Argument = tuple[str, dict]
@@ -175,7 +177,8 @@ def _compact_live(spark, settings, args):
 @_command("enrich", "lake warehouse", *_trigger(ingest.LAKE_TRIGGER))
 def _enrich(spark, settings, args):
     """Append the lake's listens to a table, with catalogue ids and state names from the loaded seeds."""
-    warehouse, listens = settings.open_warehouse(spark), settings.open_lake(spark).stream(schemas.LISTENS)
+    warehouse = settings.open_warehouse(spark)
+    listens = settings.open_lake(spark).stream(schemas.LISTENS, warehouse.checkpoint(ENRICHED_LISTENS))
     lookups = map(warehouse.read, (seeds.SONGS, seeds.STATE_CODES))
     sinks.await_streams([start_enrichment(warehouse, listens, *lookups, args.every)])
 
@@ -263,6 +266,22 @@ def _refresh(spark, settings, args):
     incremental.refresh_from_lake(settings.open_warehouse(spark), listens, codes, args.run_date)
 
 
+@_command(
+    "erase",
+    "lake warehouse",
+    _arg("users", help=f"Parquet files with a column userid, or '{_CANCELLED}' for all who have cancelled"),
+    _OUTPUT,
+)
+def _erase(spark, settings, args):
+    """Erase users from the lake, staging and the star schema, and list the files that are then to be deleted."""
+    lake = settings.open_lake(spark)
+    if args.users == _CANCELLED:
+        users = cancelled_users(lake.read(schemas.PAGE_VIEWS))
+    else:
+        users = spark.read.parquet(args.users)
+    return erase_users(settings.open_warehouse(spark), lake, users)
+
+
 @_command("maintain", "table checkpoints", _arg("action", choices=list(upkeep.ACTIONS)), _NOW)
 def _maintain(spark, settings, args):
     """Compact the listens table's small files, or expire its old snapshots."""

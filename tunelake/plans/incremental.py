@@ -22,13 +22,14 @@ from tunelake.plans.star import StarInputs
 from tunelake.plans.wide import FACT, WIDE, wide_streams_query
 from tunelake.sources import catalog, seeds, sinks
 from tunelake.sources.batches import BatchFolders, distinct_days
-from tunelake.sources.datasets import stream_parquet
+from tunelake.sources.datasets import stream_dataset
 from tunelake.sources.day_table import Progress
 from tunelake.sources.files import Day
 from tunelake.sources.journal import Journal
 from tunelake.sources.staging import as_staged
 from tunelake.sources.warehouse import Warehouse
 
+REFRESH_JOB = "refresh"
 _LISTENS, _SEEDS, _RUN_DATE = "listens", "seeds", "run_date"
 _BATCHES_PER_FOLD = 24
 
@@ -179,8 +180,9 @@ def refresh_from_lake(
     """The incremental counterpart of the hourly job: take in the lake's new files once, then refresh."""
     with warehouse.exclusive():
         model = IncrementalStar(warehouse)
-        new_listens = stream_parquet(warehouse.spark, listens_folder, schemas.staging_schema(schemas.LISTENS))
-        sinks.await_streams([sinks.write_batches(new_listens, model.add, warehouse.checkpoint("refresh"))])
+        checkpoint = warehouse.checkpoint(REFRESH_JOB)
+        arrived = stream_dataset(warehouse.spark, listens_folder, schemas.staging_schema(schemas.LISTENS), checkpoint)
+        sinks.await_streams([sinks.write_batches(arrived, model.add, checkpoint)])
         codes = seeds.load_state_codes(warehouse, state_codes)
         model.refresh(warehouse.read(seeds.SONGS), codes, run_date or clock.utc_now().date())
         model.listens.fold(_BATCHES_PER_FOLD)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake import schemas, workspace
-from tunelake.functions.clock import utc_now
 from tunelake.operators.combine import stack
 from tunelake.plans import dimensions as dim
 from tunelake.plans import star
 from tunelake.plans.wide import FACT
-from tunelake.sources import seeds, staging
+from tunelake.sources import seeds
 from tunelake.sources.warehouse import Warehouse
 
 DEPENDENT_DIMENSIONS = {seeds.STATE_CODES: (dim.LOCATION,), seeds.SONGS: (dim.ARTISTS, dim.SONGS)}
@@ -30,12 +29,7 @@ def reload_seed(warehouse: Warehouse, seed: str, rows: DataFrame, with_models: b
         before = {name: warehouse.replaceable(name).read() for name in changing}
         warehouse.store(seed, rows.to(_SCHEMAS[seed]))
         if with_models:
-            staged = {event: staging.staged_events(warehouse, event) for event in schemas.EVENTS}
-            lookups = map(warehouse.read, (seeds.SONGS, seeds.STATE_CODES))
-            inputs = star.StarInputs(staged[schemas.LISTENS], *lookups, utc_now().date())
-            star.build_star(warehouse, inputs, dimensions)
-            if warehouse.replaceable(star.EXACT_FACT).edition() >= 0:
-                star.build_exact_facts(warehouse)
+            star.rebuild_models(warehouse, dimensions)
         changes = {name: row_changes(old, warehouse.read(name)) for name, old in before.items()}
         return workspace.materialize(stack(changes, "table_name").select(F.lit(seed).alias("seed"), "*"))
 

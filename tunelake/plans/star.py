@@ -86,6 +86,15 @@ def build_exact_facts(warehouse: Warehouse) -> None:
         warehouse.store(SITE_FACT, fact_site_events(page_views, logins, dimensions, scratch.materialize))
 
 
+def rebuild_models(warehouse: Warehouse, dimensions: Iterable[str]) -> None:
+    """Replace some dimensions and every fact table of a built warehouse, from staging and the seeds as they are."""
+    staged = {event: staging.staged_events(warehouse, event) for event in schemas.EVENTS}
+    lookups = map(warehouse.read, (seeds.SONGS, seeds.STATE_CODES))
+    build_star(warehouse, StarInputs(staged[schemas.LISTENS], *lookups, utc_now().date()), dimensions)
+    if warehouse.replaceable(EXACT_FACT).edition() >= 0:
+        build_exact_facts(warehouse)
+
+
 def run_hourly(
     warehouse: Warehouse,
     lake: Mapping[str, str],

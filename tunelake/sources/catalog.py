@@ -44,6 +44,11 @@ def create_table_statement(
     return " ".join(clauses)
 
 
+def set_location(spark: SparkSession, name: str, location: str) -> None:
+    """Point a table at another folder. Its files in the old one stay."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
+
+
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
     """Create a view or redefine it in place, so that there is no moment in which it is missing."""
     verb = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW IF NOT EXISTS"
@@ -84,7 +89,7 @@ class ReplaceableTable:
         schema, location = schema or self.read().schema, self._location()
         if self.spark.catalog.tableExists(self.name):
             if column_list(self.spark.table(self.name).schema) == column_list(schema):
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(location)}")
+                set_location(self.spark, self.name, location)
                 return
             self._forget_definition()
         self.spark.sql(create_table_statement(self.name, schema, location))

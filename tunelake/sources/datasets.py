@@ -5,11 +5,14 @@ The root of a lake is such a folder too, so jobs that need only events read it i
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tunelake import schemas
 from tunelake.sources import files
+from tunelake.sources.rewrites import Rewrites
 
 TABLES = {
     **{event: schemas.export_schema(event) for event in schemas.EVENTS},
@@ -34,7 +37,11 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the :data:`TABLES`, read by its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(spark, data_dir, table)).select(TABLES[table].names)
+
+    def load(path: str, **options: object) -> DataFrame:
+        return spark.read.load(path, "parquet", TABLES[table], **options)
+
+    return Rewrites(spark, table_path(spark, data_dir, table)).rows(load).select(TABLES[table].names)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, **options: object) -> DataFrame:
@@ -54,6 +61,12 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, **optio
     return spark.readStream.schema(schema).options(**{**defaults, **options}).parquet(path)
 
 
+def stream_dataset(spark: SparkSession, folder: str, schema: T.StructType, checkpoint: str) -> DataFrame:
+    """Stream a dataset of the lake, so that the query with ``checkpoint`` gets each row once despite rewrites."""
+    return Rewrites(spark, folder).as_begun_by(checkpoint).rows(partial(stream_parquet, spark, schema=schema))
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, **options: object) -> DataFrame:
     """One of the :data:`TABLES` as a stream of its files."""
-    return stream_parquet(spark, table_path(spark, data_dir, table), TABLES[table], **options)
+    load = partial(stream_parquet, spark, schema=TABLES[table], **options)
+    return Rewrites(spark, table_path(spark, data_dir, table)).rows(load)

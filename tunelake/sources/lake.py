@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tunelake import schemas, workspace
-from tunelake.sources.datasets import stream_parquet
+from tunelake.sources.datasets import stream_dataset
+from tunelake.sources.rewrites import Load, Rewrites
 
 
 @dataclass(frozen=True)
@@ -19,6 +22,7 @@ class Lake:
     checkpoint_root: str
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ("month", "day", "hour")
+    schema_of: Callable[[str], T.StructType] = schemas.lake_schema
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Lake:
@@ -36,10 +40,16 @@ class Lake:
     def checkpoint(self, topic: str) -> str:
         return f"{self.checkpoint_root}/{topic}"
 
+    def rewrites(self, topic: str) -> Rewrites:
+        return Rewrites(self.spark, self.folder(topic))
+
+    def loader(self, topic: str) -> Load:
+        return lambda path, **options: self.spark.read.load(path, self.file_format, self.schema_of(topic), **options)
+
     def read(self, topic: str) -> DataFrame:
         """A topic's committed events. Spark follows the sink's log and skips files of unfinished batches."""
-        return self.spark.read.load(self.folder(topic), self.file_format, schemas.lake_schema(topic))
+        return self.rewrites(topic).rows(self.loader(topic))
 
-    def stream(self, topic: str) -> DataFrame:
+    def stream(self, topic: str, checkpoint: str) -> DataFrame:
         """A topic's events as the ingest commits them to a Parquet lake, in the shape that reports read."""
-        return stream_parquet(self.spark, self.folder(topic), schemas.export_schema(topic))
+        return stream_dataset(self.spark, self.folder(topic), schemas.export_schema(topic), checkpoint)

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from tunelake import schemas, workspace
 from tunelake.functions import clock
-from tunelake.sources import sinks
-from tunelake.sources.datasets import stream_parquet
+from tunelake.sources import catalog, files, sinks
+from tunelake.sources.datasets import stream_dataset
+from tunelake.sources.rewrites import Rewrites
 from tunelake.sources.warehouse import Warehouse
 
 
@@ -21,13 +22,42 @@ def load_once(warehouse: Warehouse, table: str, source: str, schema: T.StructTyp
     Columns are matched by name whatever their case or position; surplus ones are ignored and missing ones
     are null. A checkpoint remembers files, not rows. All new files form one batch, so an error in any of
     them leaves the table as it was, and the next run tries the same files again.
+
+    After a rewrite of the source, the table is loaded anew into another folder, and pointed at it when it is whole.
     """
-    new_rows = stream_parquet(warehouse.spark, source, schema)
-    writer = sinks.stream_writer(new_rows, warehouse.checkpoint(f"load_{table}"))
-    sinks.await_streams([writer.toTable(warehouse.ensure_table(table, schema), format="parquet")])
+    spark, loaded = warehouse.spark, _register(warehouse, table, schema)
+    rewrite = max(Rewrites(spark, source).number, loaded)
+    checkpoint = warehouse.checkpoint(f"load_{_folder(table, rewrite)}")
+    new_rows = stream_dataset(spark, source, schema, checkpoint)
+    sinks.await_streams([sinks.write_files(new_rows, warehouse.location(_folder(table, rewrite)), checkpoint)])
+    if rewrite > loaded:
+        files.make_folder(spark, warehouse.checkpoint(f"reloads_of_{table}/{rewrite}"))
+        _register(warehouse, table, schema)
     return warehouse.read(table)
 
 
+def outdated_folders(warehouse: Warehouse, table: str) -> list[str]:
+    """The folders that held a table before it was loaded anew."""
+    earlier = (warehouse.location(_folder(table, rewrite)) for rewrite in range(_loaded_rewrite(warehouse, table)))
+    return [folder for folder in earlier if files.exists(warehouse.spark, folder)]
+
+
+def _folder(table: str, rewrite: int) -> str:
+    return f"{table}_reload_{rewrite}" if rewrite else table
+
+
+def _loaded_rewrite(warehouse: Warehouse, table: str) -> int:
+    return max(map(int, files.child_names(warehouse.spark, warehouse.checkpoint(f"reloads_of_{table}"))), default=0)
+
+
+def _register(warehouse: Warehouse, table: str, schema: T.StructType) -> int:
+    """Have the catalog show the table's newest whole folder, and return the rewrite that it was loaded from."""
+    name = warehouse.ensure_table(table, schema)
+    if rewrite := _loaded_rewrite(warehouse, table):
+        catalog.set_location(warehouse.spark, name, warehouse.location(_folder(table, rewrite)))
+    return rewrite
+
+
 def load_events(warehouse: Warehouse, sources: Mapping[str, str]) -> dict[str, DataFrame]:
     """Run one load per event type, side by side. ``sources`` maps each type to its folder in the lake."""
 
@@ -39,7 +69,7 @@ def load_events(warehouse: Warehouse, sources: Mapping[str, str]) -> dict[str, D
 
 def staged_events(warehouse: Warehouse, event: str) -> DataFrame:
     """An event type's staging table as it is, without loading anything."""
-    warehouse.ensure_table(event, schemas.staging_schema(event))
+    _register(warehouse, event, schemas.staging_schema(event))
     return warehouse.read(event)
 
 

@@ -35,8 +35,9 @@ def open_live_table(warehouse: Warehouse, name: str) -> LiveTable:
 
 def follow_lake(warehouse: Warehouse, lake: Lake, name: str, every: str | None = None) -> StreamingQuery:
     """Keep a table up to date with the events that the ingest commits to the lake."""
-    streams = map(lake.stream, FROM_LAKE[name][1])
-    return open_live_table(warehouse, name).start(*streams, every=every, view=warehouse.name(name))
+    table = open_live_table(warehouse, name)
+    streams = (lake.stream(topic, table.checkpoint) for topic in FROM_LAKE[name][1])
+    return table.start(*streams, every=every, view=warehouse.name(name))
 
 
 def watch_lateness(warehouse: Warehouse, broker: Broker, every: str | None = None) -> StreamingQuery:

@@ -39,6 +39,7 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self.checkpoint = f"{root}/checkpoint"
         self._tables: list[BatchFolders] = []
 
     @abstractmethod
@@ -60,7 +61,7 @@ class LiveTable(ABC):
             if view:
                 self.publish(view)
 
-        return sinks.write_batches(self.prepare(*streams), apply, f"{self.root}/checkpoint", every)
+        return sinks.write_batches(self.prepare(*streams), apply, self.checkpoint, every)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work off everything that has arrived and return the table."""
