@@ -70,6 +70,13 @@ def test_near_copies_join_their_original_and_other_texts_stay_alone(spark):
     assert by_id(near_duplicate_groups(documents(spark, texts)), "component_id") == [0, 1, 1, 1, 4, 5, 5, *[1] * 50]
 
 
+def test_different_texts_under_one_id_take_the_groups_of_their_fingerprints(spark):
+    first, second, third = (prose(50, number) for number in range(3))
+    docs = frame(spark, [(3, first), (5, first), (5, second), (5, third), (8, third)], "doc_id long, text string")
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert_same_rows(groups, [(3, 3), (5, 3), (5, 5), (5, 5), (8, 5)])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(50, 1), prose(50, 2)
     rows = [(3, text, "a", 1), (3, text, "a", 1), (4, text, "b", 2), (5, other, None, None), (None, text, "c", 3)]

@@ -42,7 +42,8 @@ def near_duplicate_vectors(
     threshold; :func:`link_recall` measures how many.
 
     Rows without an id, and vectors that are null, zero or hold null or non-finite components, link with nothing.
-    Repeated rows link with each other. Shorter vectors are padded with zeros.
+    Repeated rows link with each other. A vector goes by the smallest id that has it, and different vectors that go
+    by one id share their links. Shorter vectors are padded with zeros.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")

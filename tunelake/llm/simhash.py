@@ -53,8 +53,9 @@ def near_duplicate_groups(
     Documents link if their fingerprints differ in at most ``max_bits`` bits, and no link is missed. Texts are
     read once and never shuffled, and equal fingerprints enter the search as one.
 
-    Null and empty texts have fingerprint zero and link like any other. Rows that share an id are one document.
-    A row without an id makes no links; it takes the group of an equal fingerprint, or null.
+    Null and empty texts have fingerprint zero and link like any other. A fingerprint goes by the smallest id that
+    has it, so different texts that go by one id are one group. A row without an id makes no links; it takes the
+    group of an equal fingerprint, or null.
     """
     printed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     prints = workspace.materialize(docs.select(F.col("doc_id").cast("long"), printed))
