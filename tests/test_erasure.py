@@ -13,6 +13,7 @@ import pytest
 from tests.support import Stopped, frame, message, millis, parquet_files, write_parquet
 from tunelake import schemas, workspace
 from tunelake.maintenance.erasure import erase_users
+from tunelake.maintenance.lake import compact_lake, lake_inventory
 from tunelake.plans import star
 from tunelake.plans.wide import WIDE
 from tunelake.sources import rewrites, seeds, sinks, staging
@@ -94,6 +95,9 @@ def test_erased_users_leave_every_layer_and_later_loads_add_only_new_files(site)
     site.hourly()
     site.assert_holds(None, 6, 6, 8, 9, 10)
     assert site.follow("late") == [None, 6, 6, 8, 9, 10]
+    assert [row.row_count for row in lake_inventory(site.lake).collect()] == [6, 6, 6]
+    compacted = compact_lake(site.lake, str(site.folder / "compacted"))
+    assert users_in(compacted.read(schemas.PAGE_VIEWS)) == [None, 6, 6, 8, 9, 10]
     new_catalog = Warehouse(site.spark, site.warehouse.root, workspace.unique_name("test"))
     assert users_in(staging.staged_events(new_catalog, schemas.LOGINS)) == [None, 6, 6, 8, 9, 10]
 

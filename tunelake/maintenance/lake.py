@@ -9,7 +9,6 @@ from tunelake import schemas, workspace
 from tunelake.maintenance.planning import TARGET_FILE_BYTES
 from tunelake.operators.combine import join_null_safe, stack
 from tunelake.operators.layout import pack_files
-from tunelake.sources.files import list_files
 from tunelake.sources.journal import Journal
 from tunelake.sources.lake import Lake
 
@@ -24,7 +23,7 @@ def lake_inventory(lake: Lake) -> DataFrame:
             F.regexp_extract("path", rf".*/{part}=([^/]+)/", 1).try_cast("int").alias(part)
             for part in lake.partition_by
         ]
-        listed = list_files(lake.spark, lake.folder(topic), pattern=f"*.{lake.file_format}")
+        listed = lake.rewrites(topic).current_files(f"*.{lake.file_format}")
         on_disk = listed.groupBy(folder).agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
         content = (F.count("*").alias("row_count"), F.count_distinct("year").alias("years"))
         return join_null_safe(lake.read(topic).groupBy(*lake.partition_by).agg(*content), on_disk, lake.partition_by)
@@ -41,7 +40,11 @@ def compact_lake(lake: Lake, target: str, target_bytes: int = TARGET_FILE_BYTES)
     root = f"{target}/{workspace.unique_name('lake')}"
 
     def rewrite(topic: str) -> None:
-        _packed(lake.read(topic), target_bytes).write.partitionBy(*BY_YEAR).parquet(f"{root}/{topic}")
+        def load(path: str, **options: object) -> DataFrame:
+            return lake.loader(topic)(path, **options).select("*", "_metadata")
+
+        packed = _packed(lake.rewrites(topic).rows(load), target_bytes)
+        packed.drop("_metadata").write.partitionBy(*BY_YEAR).parquet(f"{root}/{topic}")
 
     workspace.in_parallel(lake.spark, rewrite, schemas.EVENTS)
     journal = Journal(lake.spark, f"{target}/log")

@@ -59,16 +59,28 @@ class Rewrites:
             raise AlreadyRunning(f"Another run has rewritten {self._folder} meanwhile.")
         self.number += 1
 
+    def current_files(self, pattern: str) -> DataFrame:
+        """A listing of the files that haven't been replaced, and of those that take the others' place."""
+        if not self.number:
+            return files.list_files(self._spark, self._folder, pattern=pattern)
+        rewritten = files.list_files(self._spark, self._table("rows"), pattern=pattern)
+        return union([self._written_files(pattern, "left_anti"), rewritten])
+
     def outdated_files(self, pattern: str) -> DataFrame:
         """A listing of the replaced files that are still there, and of the rows of earlier or stopped rewrites."""
         earlier = set(files.glob(self._spark, f"{self._root}/*/rows"))
         if not self.number:
             return files.list_files(self._spark, *earlier, pattern=pattern)
         earlier.remove(files.qualify(self._spark, self._table("rows")))
-        written = files.list_files(self._spark, self._folder, pattern=pattern).select("*", self._within_dataset("path"))
-        replaced = written.join(self._replaced(), FILE, "left_semi").drop(FILE)
+        replaced = self._written_files(pattern, "left_semi")
         return union([replaced, files.list_files(self._spark, *earlier, pattern=pattern)])
 
+    def _written_files(self, pattern: str, how: str) -> DataFrame:
+        """The dataset's own files, joined with the replaced ones. A listing doesn't escape its paths as a scan does."""
+        written = files.list_files(self._spark, self._folder, pattern=pattern).select("*", self._within_dataset("path"))
+        unescaped = F.url_decode(F.replace(FILE, F.lit("+"), F.lit("%2B"))).alias(FILE)
+        return written.join(self._replaced().select(unescaped), FILE, how).drop(FILE)
+
     def _within_dataset(self, path: str) -> Column:
         return F.substring_index(path, f"/{self._name}/", -1).alias(FILE)
 
