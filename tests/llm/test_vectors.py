@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_VECTORS, VECTOR
 from tests.support import assert_same_rows, frame, rows_of
+from tunelake import workspace
 from tunelake.llm import embedding_dedup, top_k
 from tunelake.llm.embedding_dedup import link_recall, near_duplicate_vectors
 from tunelake.llm.top_k import top_inner_products
@@ -56,11 +57,18 @@ def test_members_of_a_core_are_never_paired_with_each_other(spark):
     described = spark.range(5000).selectExpr(
         "id", "1 AS weight", "array(1F) AS embedding", "array(7, 8) AS nearest", "id > 0 AS core"
     )
-    tiles = embedding_dedup._tiles(described, listed_under=1, block_rows=100).groupBy("low", "high").count()
+    tiles = embedding_dedup._tiles(described, 1, 100, workspace.materialize).groupBy("low", "high").count()
     total, largest = tiles.agg(F.sum("count"), F.max("count")).first()
     assert total < 5100 and largest < 200
 
 
+def test_a_short_list_sends_each_vector_once_though_it_has_a_core(spark):
+    described = spark.range(90).selectExpr(
+        "id", "1 AS weight", "array(1F) AS embedding", "array(7, 8) AS nearest", "id < 5 AS core"
+    )
+    assert embedding_dedup._tiles(described, 1, 100, workspace.materialize).count() == 90
+
+
 def test_odd_rows_of_vectors_have_their_stated_results(spark):
     rows = [(1, [3.0, 1.0, 0.0]), (2, [3.0, 0.0, 1.0]), (None, [3.0, 1.0, 0.0]), (5, [-1e30]), (5, [-1e30])]
     rows.append((6, [-1e-30, 0.0]))

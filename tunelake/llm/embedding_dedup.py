@@ -107,30 +107,36 @@ def _links_of(points: DataFrame, threshold: float, index: IndexSettings, keep: w
     usual_list = count * index.listed_under // len(chosen)
     block_rows = max(min(2 * usual_list, VALUES_PER_BLOCK // width), _SMALLEST_BLOCK)
     search = partial(_search_tile, threshold=threshold, index=index, width=width)
-    tiles = _tiles(described, index.listed_under, block_rows).groupBy(*_TILE)
+    tiles = _tiles(described, index.listed_under, block_rows, keep).groupBy(*_TILE)
     return tiles.applyInArrow(lambda tile: search(tile), "id long, links long, root long").union(within_cores)
 
 
-def _tiles(described: DataFrame, listed_under: int, block_rows: int) -> DataFrame:
-    """Deal each pivot's list into blocks, and send a vector to every pair of blocks that needs it.
+def _tiles(described: DataFrame, listed_under: int, block_rows: int, keep: workspace.Keep) -> DataFrame:
+    """Deal each list into blocks, and send a vector to every pair of blocks that needs it. Most lists are one block.
 
-    Blocks of core vectors are numbered after the others and never meet each other.
+    Core vectors that fill a block or more get blocks of their own, numbered after the others. Those never meet.
     """
-    core, loose_blocks, core_blocks = F.col("core"), F.col("loose_blocks"), F.col("core_blocks")
     postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, listed_under)))
+    set_apart = F.when(F.count_if("core") >= block_rows, F.count_if("core")).otherwise(0)
     lists = postings.groupBy("pivot").agg(
-        F.ceil(F.count_if(~core) / block_rows).alias("loose_blocks"),
-        F.ceil(F.count_if(core) / block_rows).alias("core_blocks"),
+        F.ceil((F.count("*") - set_apart) / block_rows).alias("mixed_blocks"),
+        F.ceil(set_apart / block_rows).alias("core_blocks"),
     )
-    draw = F.xxhash64("id")
-    block = F.when(core, loose_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, loose_blocks))
-    partners = F.when(core, loose_blocks).otherwise(loose_blocks + core_blocks)
+    mixed_blocks, core_blocks = F.coalesce("mixed_blocks", F.lit(1)), F.coalesce("core_blocks", F.lit(0))
+    long_lists = keep(lists.where((mixed_blocks > 1) | (core_blocks > 0)))
+
+    draw, is_apart = F.xxhash64("id"), F.col("core") & (core_blocks > 0)
+    block = F.when(is_apart, mixed_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, mixed_blocks))
+    partners = F.when(is_apart, mixed_blocks).otherwise(mixed_blocks + core_blocks)
     return (
-        postings.join(F.broadcast(lists.where(loose_blocks > 0)), "pivot")
+        postings.join(long_lists, "pivot", "left")
+        .where(mixed_blocks > 0)
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select(*_TILE, "block", "id", "weight", "nearest", "embedding")
+        .select(*_TILE, "block", "id", "weight", "core", "nearest", "embedding")
+        # Without this, a shuffled join would leave all tiles of a list in one task.
+        .repartition(*_TILE)
     )
 
 
@@ -140,7 +146,7 @@ def _in_steps(rows: np.ndarray) -> list[np.ndarray]:
 
 def _search_tile(tile: pa.Table, threshold: float, index: IndexSettings, width: int) -> pa.Table:
     pivot, low, high = (tile[name][0].as_py() for name in _TILE)
-    ids, weights, blocks = (tile[name].to_numpy() for name in ("id", "weight", "block"))
+    ids, weights, blocks, core = (tile[name].to_numpy() for name in ("id", "weight", "block", "core"))
     nearest = pc.list_flatten(tile["nearest"]).to_numpy().reshape(len(tile), -1)
     lists = nearest[:, : index.listed_under]
     earlier_lists = np.where(lists < pivot, lists, -1)
@@ -149,6 +155,7 @@ def _search_tile(tile: pa.Table, threshold: float, index: IndexSettings, width:
     links, forest = np.zeros(len(tile), np.int64), Forest(ids)
     for rows, others in product(*(_in_steps(np.flatnonzero(blocks == block)) for block in (low, high))):
         candidates = shared_pivots(nearest[rows], nearest[others]) >= min_shared
+        candidates &= ~np.outer(core[rows], core[others])
         # Two vectors may meet in several lists. Only the first of them counts the pair.
         candidates &= shared_pivots(earlier_lists[rows], lists[others]) == 0
         if low == high:
