@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, frame, rows_of
 from tunelake import workspace
 from tunelake.llm import embedding_dedup, top_k
 from tunelake.llm.embedding_dedup import link_recall, near_duplicate_vectors
+from tunelake.llm.pivots import IndexSettings
 from tunelake.llm.top_k import top_inner_products
 
 
@@ -53,20 +54,42 @@ def test_links_are_counted_through_copies_cores_and_loose_crowds(spark):
     assert_same_rows(near_duplicate_vectors(frame(spark, vectors.items(), VECTOR)), brute_force.cosine_groups(vectors))
 
 
+def _tiles_of_one_list(spark, rows: int, core: str):
+    constants = ("1 AS weight", "array(1F) AS embedding", "array(7, 8) AS nearest", "array(0) AS sublists")
+    described = spark.range(rows).selectExpr("id", *constants, f"{core} AS core")
+    return embedding_dedup._tiles(described, listed_under=1, block_rows=100, keep=workspace.materialize)
+
+
 def test_members_of_a_core_are_never_paired_with_each_other(spark):
-    described = spark.range(5000).selectExpr(
-        "id", "1 AS weight", "array(1F) AS embedding", "array(7, 8) AS nearest", "id > 0 AS core"
-    )
-    tiles = embedding_dedup._tiles(described, 1, 100, workspace.materialize).groupBy("low", "high").count()
+    tiles = _tiles_of_one_list(spark, 5000, "id > 0").groupBy("low", "high").count()
     total, largest = tiles.agg(F.sum("count"), F.max("count")).first()
     assert total < 5100 and largest < 200
 
 
 def test_a_short_list_sends_each_vector_once_though_it_has_a_core(spark):
-    described = spark.range(90).selectExpr(
-        "id", "1 AS weight", "array(1F) AS embedding", "array(7, 8) AS nearest", "id < 5 AS core"
-    )
-    assert embedding_dedup._tiles(described, 1, 100, workspace.materialize).count() == 90
+    assert _tiles_of_one_list(spark, 90, "id < 5").count() == 90
+
+
+def test_sublists_count_each_link_once_and_keep_the_recall(spark):
+    random = np.random.default_rng(5)
+    originals = _unit(random.normal(size=(600, 64)))
+    crowd = _at_cosine(np.repeat(originals[:1], 20, axis=0), 0.99, random)
+    vectors = dict(enumerate(np.vstack([originals, _at_cosine(originals, 0.901, random), crowd]).tolist()))
+    index = IndexSettings(max_pivots=48, sublist_rows=24)
+    assert index.subpivot_count(len(vectors) * index.listed_under // 48) > 36
+    groups = near_duplicate_vectors(frame(spark, vectors.items(), VECTOR), index=index)
+
+    found, true = ([row[1] for row in rows_of(rows)] for rows in (groups, brute_force.cosine_groups(vectors)))
+    assert all(count <= most for count, most in zip(found, true, strict=True))
+    assert np.mean(np.equal(found, true)) >= 0.9
+
+
+@pytest.mark.parametrize("vectors", [10**power for power in range(4, 11)])
+def test_the_others_that_a_vector_meets_stay_bounded_as_the_table_grows(vectors):
+    index = IndexSettings()
+    list_rows = vectors * index.listed_under // index.pivot_count(vectors)
+    subpivots = index.subpivot_count(list_rows)
+    assert index.listed_under * list_rows * min(index.listed_under, subpivots) ** 2 / subpivots < 100_000
 
 
 def test_odd_rows_of_vectors_have_their_stated_results(spark):

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from tunelake import workspace
 from tunelake.llm.components import Forest, component_roots
 from tunelake.llm.frames import batch_column, scratch_steps, seeded_sample, with_fields
-from tunelake.llm.pivots import IndexSettings, choose_pivots, describe, shared_pivots
+from tunelake.llm.pivots import IndexSettings, choose_pivots, describe, random_directions, shared_pivots
 from tunelake.llm.vectors import VALUES_PER_BLOCK, as_matrix, cosines, count_and_width, is_finite, queries_against_all
 
 THRESHOLD = 0.9
 _SMALLEST_BLOCK = 64
 _ROWS_AT_ONCE = 1024
-_TILE = ("pivot", "low", "high")
+_LIST = ["pivot", "subpivot"]
+_TILE = (*_LIST, "low", "high")
 
 
 def _can_link() -> Column:
@@ -92,10 +93,12 @@ def _links_of(points: DataFrame, threshold: float, index: IndexSettings, keep: w
     wanted = index.pivot_count(count)
     sample = seeded_sample(points, "id", count, wanted, index.seed).toArrow()["embedding"]
     chosen = choose_pivots(as_matrix(sample, width), wanted, threshold, index.seed)
-    pivots = points.sparkSession.sparkContext.broadcast(chosen)
+    usual_list = count * index.listed_under // len(chosen)
+    subpivots = random_directions(index.subpivot_count(usual_list), width, index.seed + 1)
+    references = points.sparkSession.sparkContext.broadcast((chosen, subpivots))
     description = batch_column(
-        lambda vectors: describe(vectors, pivots.value, index.described_by, threshold),
-        "nearest array<int>, core boolean",
+        lambda vectors: describe(vectors, *references.value, index, threshold),
+        "nearest array<int>, sublists array<int>, core boolean",
         F.col("embedding"),
     )
     described = keep(with_fields(points.drop("content"), description))
@@ -104,7 +107,6 @@ def _links_of(points: DataFrame, threshold: float, index: IndexSettings, keep: w
     cores = members.groupBy("pivot").agg(F.sum("weight").alias("total"), F.min("id").alias("root"))
     within_cores = members.join(F.broadcast(cores), "pivot").selectExpr("id", "total - weight AS links", "root")
 
-    usual_list = count * index.listed_under // len(chosen)
     block_rows = max(min(2 * usual_list, VALUES_PER_BLOCK // width), _SMALLEST_BLOCK)
     search = partial(_search_tile, threshold=threshold, index=index, width=width)
     tiles = _tiles(described, index.listed_under, block_rows, keep).groupBy(*_TILE)
@@ -117,8 +119,9 @@ def _tiles(described: DataFrame, listed_under: int, block_rows: int, keep: works
     Core vectors that fill a block or more get blocks of their own, numbered after the others. Those never meet.
     """
     postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, listed_under)))
+    postings = postings.withColumn("subpivot", F.explode("sublists"))
     set_apart = F.when(F.count_if("core") >= block_rows, F.count_if("core")).otherwise(0)
-    lists = postings.groupBy("pivot").agg(
+    lists = postings.groupBy(_LIST).agg(
         F.ceil((F.count("*") - set_apart) / block_rows).alias("mixed_blocks"),
         F.ceil(set_apart / block_rows).alias("core_blocks"),
     )
@@ -129,12 +132,12 @@ def _tiles(described: DataFrame, listed_under: int, block_rows: int, keep: works
     block = F.when(is_apart, mixed_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, mixed_blocks))
     partners = F.when(is_apart, mixed_blocks).otherwise(mixed_blocks + core_blocks)
     return (
-        postings.join(long_lists, "pivot", "left")
+        postings.join(long_lists, _LIST, "left")
         .where(mixed_blocks > 0)
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select(*_TILE, "block", "id", "weight", "core", "nearest", "embedding")
+        .select(*_TILE, "block", "id", "weight", "core", "nearest", "sublists", "embedding")
         # Without this, a shuffled join would leave all tiles of a list in one task.
         .repartition(*_TILE)
     )
@@ -145,11 +148,13 @@ def _in_steps(rows: np.ndarray) -> list[np.ndarray]:
 
 
 def _search_tile(tile: pa.Table, threshold: float, index: IndexSettings, width: int) -> pa.Table:
-    pivot, low, high = (tile[name][0].as_py() for name in _TILE)
+    pivot, subpivot, low, high = (tile[name][0].as_py() for name in _TILE)
     ids, weights, blocks, core = (tile[name].to_numpy() for name in ("id", "weight", "block", "core"))
-    nearest = pc.list_flatten(tile["nearest"]).to_numpy().reshape(len(tile), -1)
+    nearest, sublists = (
+        pc.list_flatten(tile[name]).to_numpy().reshape(len(tile), -1) for name in ("nearest", "sublists")
+    )
     lists = nearest[:, : index.listed_under]
-    earlier_lists = np.where(lists < pivot, lists, -1)
+    earlier_lists, earlier_sublists = np.where(lists < pivot, lists, -1), np.where(sublists < subpivot, sublists, -1)
     min_shared = min(index.min_shared, nearest.shape[1])
 
     links, forest = np.zeros(len(tile), np.int64), Forest(ids)
@@ -158,6 +163,7 @@ def _search_tile(tile: pa.Table, threshold: float, index: IndexSettings, width:
         candidates &= ~np.outer(core[rows], core[others])
         # Two vectors may meet in several lists. Only the first of them counts the pair.
         candidates &= shared_pivots(earlier_lists[rows], lists[others]) == 0
+        candidates &= shared_pivots(earlier_sublists[rows], sublists[others]) == 0
         if low == high:
             candidates &= rows[:, None] < others
         asking, asked = candidates.any(axis=1), candidates.any(axis=0)

@@ -2,12 +2,15 @@
 
 Close vectors see the reference points in nearly the same order (Chavez et al., TPAMI 2008). A vector is listed
 under its first few pivots, and two vectors of one list are candidates if their descriptions share enough pivots.
+
+The pivots are bounded in number, so the lists of a huge table grow long. A second, independent set of reference
+points then cuts each list into sublists in the same way, which keeps the work per vector level.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import acos, cos, isqrt
+from math import acos, ceil, cos, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,8 @@ _ANGLE_MARGIN = 1e-6
 class IndexSettings:
     """The defaults find about 95% of the pairs at a cosine of exactly 0.9 with the most pivots, and more otherwise.
 
-    ``max_pivots`` also bounds the sample of vectors that the pivots are chosen from.
+    ``max_pivots`` also bounds the sample of vectors that the pivots are chosen from. Sublists aim at
+    ``sublist_rows`` vectors, and miss up to as many pairs again as the lists do.
     """
 
     described_by: int = 24
@@ -33,17 +37,29 @@ class IndexSettings:
     min_shared: int = 5
     max_pivots: int = 16_384
     seed: int = 0
+    sublist_rows: int = 2048
 
     def pivot_count(self, vectors: int) -> int:
         """Grows with the root of the table, which balances describing vectors against searching lists."""
         return min(max(_PIVOTS_PER_ROOT * isqrt(vectors), self.described_by), self.max_pivots)
 
+    def subpivot_count(self, list_rows: int) -> int:
+        """1, which leaves lists whole, until a vector would meet fewer others in its sublists than in the list."""
+        if list_rows <= self.listed_under * self.sublist_rows:
+            return 1
+        return min(ceil(self.listed_under * list_rows / self.sublist_rows), self.max_pivots)
+
 
 def _directions(matrix: np.ndarray) -> np.ndarray:
     matrix = near_one(matrix)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def random_directions(count: int, width: int, seed: int) -> np.ndarray:
+    """``count`` unit vectors, spread evenly."""
+    return _directions(np.random.default_rng(seed).normal(size=(count, width)))
+
+
 def choose_pivots(sample: np.ndarray, count: int, threshold: float, seed: int) -> np.ndarray:
     """Up to ``count`` unit vectors that lie at least two link angles apart.
 
@@ -52,7 +68,7 @@ def choose_pivots(sample: np.ndarray, count: int, threshold: float, seed: int) -
     """
     sample = _directions(sample)
     crowd = (sample @ sample[:_CROWD_WITNESSES].T >= threshold).sum(axis=1)
-    spare = _directions(np.random.default_rng(seed).normal(size=(count, sample.shape[1])))
+    spare = random_directions(count, sample.shape[1], seed)
     closest_allowed = cos(2 * acos(threshold))
     pivots, chosen = np.empty_like(spare), 0
     for candidate in np.vstack([sample[np.argsort(-crowd, kind="stable")], spare]):
@@ -62,21 +78,31 @@ def choose_pivots(sample: np.ndarray, count: int, threshold: float, seed: int) -
     return pivots[:chosen]
 
 
-def describe(vectors: pa.Array, pivots: np.ndarray, length: int, threshold: float) -> pa.Array:
-    """``nearest``, the first ``length`` pivots in order, and ``core``: within half a link angle of the first."""
-    length = min(length, len(pivots))
-    step = max(_PRODUCTS_AT_ONCE // len(pivots), 1)
-    nearest, angles = [], []
+def describe(
+    vectors: pa.Array, pivots: np.ndarray, subpivots: np.ndarray, index: IndexSettings, threshold: float
+) -> pa.Array:
+    """The ``nearest`` pivots in order, the ``sublists``, and ``core``: within half a link angle of the first pivot."""
+    step = max(_PRODUCTS_AT_ONCE // max(len(pivots), len(subpivots)), 1)
+    parts = []
     for start in range(0, len(vectors), step):
-        closeness = _directions(as_matrix(vectors[start : start + step], pivots.shape[1])) @ pivots.T
-        first = np.argpartition(closeness, -length, axis=1)[:, -length:]
-        order = np.argsort(-np.take_along_axis(closeness, first, axis=1), axis=1)
-        nearest.append(np.take_along_axis(first, order, axis=1).astype(np.int32).ravel())
-        angles.append(np.arccos(closeness.max(axis=1).clip(-1, 1)))
-    return pack_struct(
-        nearest=pack_lists(np.arange(len(vectors) + 1) * length, np.concatenate(nearest)),
-        core=np.concatenate(angles) < acos(threshold) / 2 - _ANGLE_MARGIN,
-    )
+        directions = _directions(as_matrix(vectors[start : start + step], pivots.shape[1]))
+        closeness = directions @ pivots.T
+        description = pack_struct(
+            nearest=_closest(closeness, index.described_by),
+            sublists=_closest(directions @ subpivots.T, index.listed_under),
+            core=np.arccos(closeness.max(axis=1).clip(-1, 1)) < acos(threshold) / 2 - _ANGLE_MARGIN,
+        )
+        parts.append(description)
+    return pa.concat_arrays(parts)
+
+
+def _closest(closeness: np.ndarray, length: int) -> pa.Array:
+    """For each row, the list of the columns with its ``length`` greatest values, the greatest first."""
+    length = min(length, closeness.shape[1])
+    first = np.argpartition(closeness, -length, axis=1)[:, -length:]
+    order = np.argsort(-np.take_along_axis(closeness, first, axis=1), axis=1)
+    columns = np.take_along_axis(first, order, axis=1).astype(np.int32)
+    return pack_lists(np.arange(len(closeness) + 1) * length, columns.ravel())
 
 
 def shared_pivots(asking: np.ndarray, listed: np.ndarray) -> np.ndarray:
