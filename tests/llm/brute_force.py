@@ -12,6 +12,7 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import sentencepiece
 import tiktoken
 import tokenizers
 import xxhash
@@ -90,6 +91,9 @@ def tiktoken_with(vocabulary: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
 
 
-def library_token_counts(texts: Iterable[str | None]) -> list[int]:
-    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file(recipe.TOKENIZER))
+def library_token_counts(texts: Iterable[str | None], name: str = recipe.TOKENIZER) -> list[int]:
+    if name.endswith(".model"):
+        model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(name))
+        return [len(model.encode(text or "")) for text in texts]
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file(name))
     return [len(tokenizer.encode(text or "", add_special_tokens=False).ids) for text in texts]

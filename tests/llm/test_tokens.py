@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import random
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -102,9 +104,33 @@ def test_texts_are_encoded_once_and_not_shuffled(spark, corpora):
     assert "Exchange" not in counting + round_trip
 
 
-def test_a_tokenizer_that_normalises_is_refused(spark):
-    with pytest.raises(ValueError, match="not a plain byte-level tokenizer"):
-        count_tokens(documents(spark, ["a"]), tokenizer_file("word_bpe_49k.json"))
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_counts_of_word_and_sentencepiece_tokenizers_are_those_of_their_libraries(spark, side_by_side, name):
+    draw = random.Random(12)
+    parts = [*"  \n\t\u2581\xa0\u0301\0aΣİ7'🙂", "the", "'s", "<s>", "<|endoftext|>", " " * 17]
+    texts = [*_hard_texts(), *("".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000))]
+    # Normalising lengthens these characters, to more tokens than an entry of the table can hold.
+    texts += ["\u0958" * 84, "\U0001d160" * 63] * 2
+
+    def run(name):
+        return by_id(count_tokens(documents(spark, texts), tokenizer_file(name)), "n_tokens")
+
+    assert side_by_side(run) == brute_force.library_token_counts(texts, name)
+
+
+@pytest.mark.parametrize(
+    "name, change",
+    [
+        (recipe.TOKENIZER, {"normalizer": {"type": "Lowercase"}}),
+        ("word_bpe_49k.json", {"pre_tokenizer": None}),
+        ("word_bpe_49k.json", {"normalizer": {"type": "Prepend", "prepend": "x"}}),
+    ],
+)
+def test_a_tokenizer_whose_counts_may_not_add_up_is_refused(spark, tmp_path, name, change):
+    definition = json.loads(Path(tokenizer_file(name)).read_bytes()) | change
+    (tmp_path / name).write_text(json.dumps(definition))
+    with pytest.raises(ValueError, match="can't be counted by pre-tokens"):
+        count_tokens(documents(spark, ["a"]), str(tmp_path / name))
 
 
 def test_the_table_returns_its_values_and_zero_for_other_keys():

@@ -1,4 +1,4 @@
-"""Cutting texts into the pre-tokens that a byte-level tokenizer encodes one by one."""
+"""Cutting texts into the pre-tokens that a tokenizer encodes one by one."""
 
 from __future__ import annotations
 
@@ -77,3 +77,14 @@ def pretokens(texts: pa.Array, classes: np.ndarray) -> tuple[pa.DictionaryArray,
 
     starts = np.flatnonzero(opens)
     return pack_bytes(starts, data).dictionary_encode(), np.searchsorted(starts, bounds)
+
+
+def space_led_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Like :func:`pretokens`, but cut only where a run of spaces begins."""
+    bounds, data = unpack_bytes(texts)
+    is_space = data == ord(" ")
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-1] = is_space[1:] & ~is_space[:-1]
+    opens[bounds] = True
+    starts = np.flatnonzero(opens)
+    return pack_bytes(starts, data).dictionary_encode(), np.searchsorted(starts, bounds)

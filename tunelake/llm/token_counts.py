@@ -6,21 +6,19 @@ goes to a cache that each worker keeps across tasks, and only what that lacks re
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.llm.arrays import hash_bytes, offsets_of, segment_sums, slices
+from tunelake.llm.arrays import hash_bytes, segment_sums, slices
 from tunelake.llm.frames import PerWorker, batch_column
 from tunelake.llm.hash_table import Table, build_table, look_up
-from tunelake.llm.pretokens import character_classes, pretokens, valid_bytes
+from tunelake.llm.pretokens import valid_bytes
+from tunelake.llm.token_rules import Rule, rule_for
 
 TABLE_ENTRIES = 1 << 18
 SAMPLE_DOCUMENTS = 10_000
@@ -28,45 +26,31 @@ CACHE_BYTES = 64 << 20
 _CACHE_ENTRY_BYTES = 100
 _SAMPLE_TASKS = 4
 _LONGEST_ENTRY = 255
-# Byte-level vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.
-_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, table_entries: int = TABLE_ENTRIES, sample_documents: int = SAMPLE_DOCUMENTS
 ) -> DataFrame:
-    """Add ``n_bytes`` (UTF-8) and ``n_tokens``, as the tokenizers library counts by a byte-level BPE ``.json`` file.
+    """Add ``n_bytes`` (UTF-8) and ``n_tokens``, as the tokenizer's own library counts them.
 
-    Nothing is added, cut or padded, and a special string in a text is one token. Null and empty texts count 0,
-    and broken UTF-8 is read as U+FFFD. Rows are independent of each other.
+    ``tokenizer_path`` is a ``.json`` file of the tokenizers library, for byte-level BPE or for a model that drops
+    white space, or a SentencePiece ``.model`` that keeps white space. Others are refused.
+
+    Nothing is added, cut or padded. A special string in a text is one token in a ``.json`` tokenizer and ordinary
+    text in SentencePiece. Null and empty texts count 0, and broken UTF-8 is read as U+FFFD. Rows are independent.
 
     The table holds up to ``table_entries`` pre-tokens, the most frequent in about ``sample_documents`` documents.
     Both settings affect only the speed, never a count.
     """
     spark, text = docs.sparkSession, valid_bytes("text")
-    counter = PerWorker(spark, _Counter, _read_definition(tokenizer_path), character_classes(_matched_by_tokenizers))
+    rule, data = rule_for(tokenizer_path)
+    counter = PerWorker(spark, lambda *given: _Counter(rule(*given)), *data)
     sample = docs.sample(min(sample_documents / max(docs.count(), 1), 1.0), seed=0).select(text)
     table = spark.sparkContext.broadcast(_frequent_table(sample, counter, table_entries))
     tokens = batch_column(lambda texts: pa.array(counter.get().count(texts, table.value)), "long", text)
     return docs.withColumns({"n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), "n_tokens": tokens})
 
 
-def _read_definition(path: str) -> str:
-    """The tokenizer file's content, provided that its counts are sums over pre-tokens of the usual pattern."""
-    content = Path(path).read_text(encoding="utf-8")
-    parsed = json.loads(content)
-    splitting = parsed.get("pre_tokenizer") or {}
-    is_plain = splitting.get("use_regex", True) and not (splitting.get("add_prefix_space") or parsed.get("normalizer"))
-    takes_context = any(token[rule] for token in parsed["added_tokens"] for rule in ("single_word", "lstrip", "rstrip"))
-    if splitting.get("type") != "ByteLevel" or not is_plain or takes_context:
-        raise ValueError(f"{path} is not a plain byte-level tokenizer, so it can't be counted by pre-tokens.")
-    return content
-
-
-def _matched_by_tokenizers(members: str, text: str) -> str:
-    return tokenizers.normalizers.Replace(tokenizers.Regex(f"[^{members}]+"), "").normalize_str(text)
-
-
 def _most_seen(tallies: pa.Table, entries: int) -> pa.Table:
     """The ``entries`` rows with the greatest sum of ``seen``, by their other columns."""
     totals = tallies.group_by(tallies.column_names[:-1], use_threads=False).aggregate([("seen", "sum")])
@@ -79,7 +63,7 @@ def _frequent_table(sample: DataFrame, counter: PerWorker[_Counter], entries: in
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = pa.schema({"piece": pa.binary(), "seen": pa.int64()}).empty_table()
         for texts in (batch[0][rows] for batch in batches for rows in slices(batch[0])):
-            pieces, _ = pretokens(texts, counter.get().classes)
+            pieces, *_ = counter.get().rule.cut(texts)
             seen = pa.table([pieces.dictionary, np.bincount(pieces.indices)], schema=tally.schema)
             tally = _most_seen(pa.concat_tables([tally, seen]), entries)
         tally = tally.filter((pc.field("seen") > 1) & (pc.binary_length(pc.field("piece")) <= _LONGEST_ENTRY))
@@ -88,7 +72,7 @@ def _frequent_table(sample: DataFrame, counter: PerWorker[_Counter], entries: in
         yield pa.record_batch({**columns, "seen": tally["seen"].to_numpy()})
 
     nominated = sample.repartition(_SAMPLE_TASKS).mapInArrow(nominate, "hash long, tokens long, seen long")
-    frequent = _most_seen(nominated.toArrow(), entries)
+    frequent = _most_seen(nominated.where(F.col("tokens").between(1, _LONGEST_ENTRY)).toArrow(), entries)
     return build_table(frequent["hash"].to_numpy().view(np.uint64), frequent["tokens"].to_numpy().astype(np.uint8))
 
 
@@ -110,30 +94,16 @@ class Cache(dict):
 class _Counter:
     """The tokenizer and the cache of one worker."""
 
-    def __init__(self, definition: str, classes: np.ndarray) -> None:
-        tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self.classes, self._model = classes, tokenizer.model
-        specials = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-        longest_first = sorted(specials, key=len, reverse=True)
-        self._specials = "|".join("".join(rf"\x{byte:02x}" for byte in special) for special in longest_first)
-        unprintable = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
-        self._spelling = [256 + unprintable.index(byte) if byte in unprintable else byte for byte in range(256)]
-        self._cache = Cache(self._encoded_length)
+    def __init__(self, rule: Rule) -> None:
+        self.rule, self._cache = rule, Cache(rule.length)
 
     def count(self, texts: pa.Array, table: Table) -> np.ndarray:
         """The number of tokens of each text."""
-        parts, part_counts = texts, np.ones(len(texts), np.int64)
-        if self._specials:
-            split = pc.split_pattern_regex(texts.fill_null(b""), self._specials)
-            parts, part_counts = split.flatten(), pc.list_value_length(split).to_numpy()
-        pieces, of_part = pretokens(parts, self.classes)
+        pieces, offsets, between = self.rule.cut(texts)
         lengths = look_up(table, hash_bytes(pieces.dictionary)).astype(np.int64)
         lengths[lengths == 0] = self.lengths(pieces.dictionary.filter(lengths == 0))
-        return segment_sums(lengths[pieces.indices], of_part[offsets_of(part_counts)]) + (part_counts - 1)
+        return segment_sums(lengths[pieces.indices], offsets) + between
 
     def lengths(self, pieces: pa.Array) -> np.ndarray:
         """The number of tokens of each pre-token, through the cache."""
         return np.fromiter(map(self._cache.__getitem__, pieces.to_numpy(zero_copy_only=False)), np.int64, len(pieces))
-
-    def _encoded_length(self, piece: bytes) -> int:
-        return len(self._model.tokenize(piece.decode("latin-1").translate(self._spelling)))
