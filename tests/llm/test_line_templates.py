@@ -6,6 +6,8 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from tests.support import assert_same_rows, frame
 from tunelake.llm.line_templates import drop_recurring_lines, recurring_templates
@@ -22,11 +24,26 @@ def test_templates_with_variable_fields_go_from_every_document(spark):
     cleaned = drop_recurring_lines(documents(spark, texts))
     assert by_id(cleaned, "text", "n_lines", "n_removed", "removed_lines") == [(b, 7, 4, [0, 4, 5, 6]) for b in bodies]
 
-    notice = f"{prose(20, 'notice').rsplit(maxsplit=2)[0]} <*> <*> <*> {prose(20, 'rest of the notice')}"
+    notice = f"{prose(20, 'notice')} <*> {prose(20, 'rest of the notice')}"
     templates = ["Posted by <*> in <*>", "<*> request <*> served from <*>", "All rights reserved.", notice]
     assert_same_rows(recurring_templates(documents(spark, texts)), [(template, 42) for template in templates])
 
 
+@pytest.mark.parametrize(("length", "holders"), [(57, 6), (400, 200)])
+def test_long_lines_with_scattered_variable_words_go(spark, length, holders):
+    def notice(fillers, step=4):
+        words = prose(length, "notice").split()
+        words[2::step] = fillers[2::step]
+        return " ".join(words)
+
+    bodies = [prose(length + 1, f"body {n}") for n in range(holders)]
+    texts = [f"{body}\n{notice(prose(length, n).split())}" for n, body in enumerate(bodies)]
+    too_different = notice(prose(length, "other").split(), step=2)
+    docs = documents(spark, [*texts, too_different])
+    assert by_id(drop_recurring_lines(docs), "removed_lines") == [*[[1]] * holders, []]
+    assert_same_rows(recurring_templates(docs), [(notice(["<*>"] * length), holders)])
+
+
 def test_prose_figures_and_rare_lines_stay(spark):
     texts = [f"It is {prose(6, n)}\n| {n} | {n * 3} |\nOf the {prose(1, n)}\n \n\n- 第{n}章" for n in range(30)]
     texts += [f"{prose(20, n)}\nSeen in four documents" for n in range(4)]
@@ -49,11 +66,13 @@ def test_repeated_rows_are_one_document_and_other_columns_pass_through(spark):
     assert_same_rows(cleaned.select("doc_id", "text", "doc", "n_removed"), expected)
 
 
-def test_random_lines_are_judged_as_by_a_plain_tree(spark):
+@pytest.mark.parametrize(("count", "longest", "part_tokens"), [(250, 12, 1 << 16), (800, 24, 50)])
+def test_random_lines_are_judged_as_by_a_plain_tree(spark, monkeypatch, count, longest, part_tokens):
+    monkeypatch.setattr("tunelake.llm.line_templates._PART_TOKENS", part_tokens)
     draw = random.Random(8)
     docs = [
-        [tuple(draw.choices("abcdefgh", [40, 20, 9, 5, 3, 2, 1, 1], k=draw.randint(1, 12))) for _ in range(6)]
-        for _ in range(250)
+        [tuple(draw.choices("abcdefgh", [40, 20, 9, 5, 3, 2, 1, 1], k=draw.randint(1, longest))) for _ in range(6)]
+        for _ in range(count)
     ]
 
     def fields(line):

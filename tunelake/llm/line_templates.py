@@ -2,7 +2,8 @@
 
 Lines are parsed with a tree of fixed depth, as log parsers do (He et al., ICWS 2017): tokens that look like
 numbers or addresses are masked, and the token count and the leading tokens lead to a leaf. Within a leaf, a
-line's template keeps the fields that most lines of the leaf agree on, and the others become wildcards.
+line's template keeps the fields that most lines of the leaf agree on, and the others become wildcards. A field is
+one token at its place, however long the line.
 
 Agreement is counted rather than found by merging lines one by one. So the templates don't depend on the order or
 partitioning of the input, and no leaf has to fit into a task.
@@ -10,6 +11,7 @@ partitioning of the input, and no leaf has to fit into a task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,16 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake import workspace
-from tunelake.llm.arrays import expand, offsets_of, pack_lists, run_starts, scramble, segment_sums
+from tunelake.llm.arrays import expand, offsets_of, pack_lists, pack_struct, scramble, segment_sums, whole_groups
 from tunelake.llm.frames import bind, map_texts, scratch_steps, with_lookup
 from tunelake.llm.words import Words, word_list
 from tunelake.operators.ranking import first_per_group
 
-# A field is one token. Longer lines are cut into this many fields of several tokens each.
-MAX_FIELDS = 16
+# A leaf is spread over tasks in parts of about this many tokens. No result depends on it.
+_PART_TOKENS = 1 << 16
 _VARIABLE_TOKEN = r"^[!-~]*([0-9@]|://)[!-~]*$"
 _LETTER = r"[A-Za-z]|[^\x00-\x7f]"
-_LINE = "doc struct<id: long, content: long>, line int, share float, leaf long, shape long, fields array<int>"
+_LINE = "doc struct<id: long, content: long>, line int, share float, leaf long, shape long, size int, fields array<int>"
+_TALLY = "leaf long, part long, start int, field int, count long"
+_SHARED = "shape long, size int, shared array<struct<support: long, field: long, place: int>>"
 
 
 @dataclass(frozen=True)
@@ -74,8 +78,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         has_word = F.exists(tokens, lambda token: token.rlike(_LETTER) & ~is_variable(token))
 
         def shown(token: Column, position: Column) -> Column:
-            field = F.floor(position * F.least(F.size(tokens), F.lit(MAX_FIELDS)) / F.size(tokens))
-            is_wildcard = (F.getbit("constants", field) == 0) | is_variable(token) & has_word
+            is_wildcard = F.array_contains("wildcards", position) | is_variable(token) & has_word
             return F.when(is_wildcard, "<*>").otherwise(token)
 
         return F.array_join(F.transform(tokens, shown), " ")
@@ -92,9 +95,7 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree, keep: workspace.Keep)
     """Each line of a recurring template, with the template's ``documents`` and the ``first`` id among them."""
     parse = partial(_parse, depth=tree.leading_tokens)
     lines = keep(map_texts(docs.select(_document().alias("doc"), "text"), parse, _LINE))
-    busy_leaves = keep(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf"))
-    lines = keep(lines.join(busy_leaves, "leaf", "left_semi"))
-    lines = keep(lines.join(keep(_templates(lines, tree, keep)), "shape").drop("leaf", "shape", "fields"))
+    lines = keep(lines.join(keep(_templates(lines, tree, keep)), "shape").drop("leaf", "shape", "size", "fields"))
     holders = lines.select("template", "doc").distinct()
     spread = holders.groupBy("template").agg(F.count("*").alias("documents"), F.min("doc.id").alias("first"))
     return lines.join(keep(spread.where(F.col("documents") >= tree.min_documents)), "template")
@@ -114,8 +115,6 @@ def _parse(docs: pa.RecordBatch, depth: int) -> dict:
     has_word = segment_sums(vocabulary.matches(_LETTER) & ~variable, tokens.offsets) > 0
     placed = scramble(np.where(variable & has_word[line], 0, vocabulary.hashes()) + scramble(position + 1))
 
-    field_counts = np.minimum(tokens.counts, MAX_FIELDS)
-    fields = np.add.reduceat(placed, run_starts(line, position * field_counts[line] // tokens.counts[line]))
     leaves = segment_sums(np.where(position < depth, placed, 0), tokens.offsets) + scramble(tokens.counts)
     words_of_doc = segment_sums(tokens.counts, offsets_of(line_counts))
     filled = np.flatnonzero(tokens.counts)
@@ -125,30 +124,75 @@ def _parse(docs: pa.RecordBatch, depth: int) -> dict:
         "share": (tokens.counts[filled] / words_of_doc[owner[filled]]).astype(np.float32),
         "leaf": leaves[filled].view(np.int64),
         "shape": segment_sums(placed, tokens.offsets)[filled].view(np.int64),
-        "fields": pack_lists(offsets_of(field_counts[filled]), fields.astype(np.int32)),
+        "size": tokens.counts[filled].astype(np.int32),
+        "fields": pack_lists(offsets_of(tokens.counts[filled]), placed.astype(np.int32)),
     }
 
 
 def _templates(lines: DataFrame, tree: TemplateTree, keep: workspace.Keep) -> DataFrame:
-    """Each ``shape`` with enough fields in common with other lines, its ``template``, and its ``constants`` as bits."""
-    size = F.size("fields")
-    similar_enough = F.ceil(F.round(size * tree.similarity, 6)).cast("int")
-    needed = F.least(size, F.greatest(similar_enough, F.lit(tree.leading_tokens + 1)))
-    fields = (
-        keep(lines.groupBy("leaf", "shape", "fields").count())
-        .select("leaf", "shape", "count", needed.alias("needed"), F.posexplode("fields").alias("place", "field"))
-        .withColumn("field", F.xxhash64("leaf", "field"))
+    """Each ``shape`` with enough fields in common with other lines, its ``template``, and its ``wildcards``' places."""
+    similar_enough = F.ceil(F.round(F.col("size") * tree.similarity, 6)).cast("int")
+    needed = F.least("size", F.greatest(similar_enough, F.lit(tree.leading_tokens + 1)))
+    similar = _shared_fields(lines, tree.min_documents, keep).where(F.size("shared") >= needed)
+    least_support = F.sort_array("shared.support", asc=False)[needed - 1]
+    constants = bind(least_support, lambda least: F.filter("shared", lambda field: field.support >= least))
+    return similar.withColumn("constants", constants).select(
+        "shape",
+        F.xxhash64(F.sort_array("constants.field")).alias("template"),
+        F.array_except(F.sequence(F.lit(0), F.col("size") - 1), "constants.place").alias("wildcards"),
     )
-    supports = fields.groupBy("field").agg(F.sum("count").alias("support"))
-    ranked = (
-        fields.join(keep(supports.where(F.col("support") >= tree.min_documents)), "field")
-        .groupBy("shape", "needed")
-        .agg(F.sort_array(F.collect_list(F.struct("support", "field", "place")), asc=False).alias("ranked"))
-        .where(F.size("ranked") >= F.col("needed"))
+
+
+def _shared_fields(lines: DataFrame, min_support: int, keep: workspace.Keep) -> DataFrame:
+    """For each ``shape``, the fields ``shared`` by ``min_support`` lines of its leaf or more."""
+    parts = F.ceil(F.sum("size") / _PART_TOKENS).alias("parts")
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), parts)
+    shapes = keep(
+        lines.join(keep(leaves.where(F.col("lines") >= min_support).drop("lines")), "leaf")
+        .groupBy("leaf", "parts", "shape", "size", "fields")
+        .count()
+        .withColumn("part", F.xxhash64("leaf", F.pmod("shape", "parts")))
+    )
+    own = shapes.drop("parts").withColumn("start", F.lit(0))
+    rows = own.unionByName(_in_other_parts(shapes.where("parts > 1"), min_support, keep), allowMissingColumns=True)
+    count = partial(_count_parts, min_support=min_support)
+    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(count, _SHARED).where("shape IS NOT NULL")
+
+
+def _in_other_parts(shapes: DataFrame, min_support: int, keep: workspace.Keep) -> DataFrame:
+    """Each shared field of each ``part``, at place ``start``, with its ``count`` in the rest of the leaf."""
+    key = ["leaf", "start", "field"]
+    by_batch = shapes.mapInArrow(lambda batches: map(_tally, batches), _TALLY)
+    tallies = keep(by_batch.groupBy("part", *key).agg(F.sum("count").alias("own")))
+    supports = keep(tallies.groupBy(*key).agg(F.sum("own").alias("support")).where(F.col("support") >= min_support))
+    return tallies.join(supports, key).selectExpr(
+        "leaf", "part", "start", "1 AS size", "array(field) AS fields", "support - own AS count"
     )
-    constants = F.filter("ranked", lambda field: field.support >= F.col("ranked")[F.col("needed") - 1].support)
-    bits = F.aggregate(constants, F.lit(0), lambda bits, field: bits + F.pow(2, field.place).cast("int"))
-    return ranked.select("shape", F.xxhash64(constants).alias("template"), bits.alias("constants"))
+
+
+def _tally(shapes: pa.RecordBatch) -> pa.RecordBatch:
+    """How many of these shapes' lines hold each field, by part."""
+    owner, place = expand(shapes["size"].to_numpy())
+    columns = {name: shapes[name].take(owner) for name in ("leaf", "part", "count")}
+    fields = pa.table({**columns, "start": place.astype(np.int32), "field": shapes["fields"].flatten()})
+    totals = fields.group_by(["leaf", "part", "start", "field"], use_threads=False).aggregate([("count", "sum")])
+    return pa.record_batch({name.removesuffix("_sum"): totals[name].to_numpy() for name in totals.column_names})
+
+
+def _count_parts(batches: Iterator[pa.RecordBatch], min_support: int) -> Iterator[pa.RecordBatch]:
+    """The shared fields of rows that are sorted by part, found without a shuffled row for each token."""
+    for rows in whole_groups(batches, ["part"], rows=1):
+        leaf, part, start, size, count = (rows[name].to_numpy() for name in ("leaf", "part", "start", "size", "count"))
+        owner, place = expand(size)
+        place += start[owner]
+        placed = scramble(place << 32 | pc.list_flatten(rows["fields"]).to_numpy().view(np.uint32))
+        codes = pa.array(scramble(part)[owner] + placed).dictionary_encode().indices.to_numpy()
+        support = np.bincount(codes, count[owner]).astype(np.int64)[codes]
+        common = support >= min_support
+        fields = (scramble(leaf)[owner] + placed).view(np.int64)
+        found = pack_struct(support=support[common], field=fields[common], place=place[common].astype(np.int32))
+        shared = pack_lists(offsets_of(segment_sums(common, offsets_of(size))), found)
+        yield pa.record_batch({"shape": rows["shape"].combine_chunks(), "size": size, "shared": shared})
 
 
 def _without_lines(numbers: Column) -> Column:
