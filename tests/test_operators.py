@@ -257,3 +257,25 @@ def test_there_are_as_many_communities_as_the_groups_hold(spark):
         members[community].append(node)
     assert sorted(members.values()) == np.arange(1200).reshape(300, 4).tolist()
     assert found.modularity == pytest.approx(1 - 1 / 300)
+
+
+def test_no_move_of_a_node_or_a_community_gains_though_groups_span_many_communities(spark):
+    rng = np.random.default_rng(3)
+    groups = [range(4 * circle, 4 * circle + 4) for circle in range(24) for _ in range(12)]
+    groups += [rng.choice(120, size, replace=False).tolist() for size in [60] * 4 + [3] * 30]
+    ties = np.zeros((120, 120))
+    for group in groups:
+        ties[np.ix_(group, group)] += (1 - np.eye(len(group))) / (len(group) + 15)
+    surplus = (ties - np.outer(ties.sum(0), ties.sum(0)) / ties.sum()) / ties.sum()
+
+    memberships = [(number, node) for number, group in enumerate(groups) for node in group]
+    found = find_communities(frame(spark, memberships, "group long, node long"))
+    inside = np.zeros((120, 120))
+    for node, community, _ in rows_of(found.rows):
+        inside[node, community] = 1
+    between = inside.T @ surplus @ inside
+    towards = (surplus - np.diag(surplus.diagonal())) @ inside
+    assert max(inside[list(group)].any(0).sum() for group in groups) > 16
+    assert found.modularity == pytest.approx(between.trace())
+    assert (towards.max(1) - (towards * inside).sum(1)).max() < 1e-9
+    assert np.triu(between, 1).max() < 1e-9

@@ -5,7 +5,9 @@ weak that it gives no member a total weight above 1. Ties are never listed: all
 of each community a group has.
 
 Every node starts as a community of its own. Nodes move to the community that suits them best, then communities
-become nodes and move as a whole, and so on until no move gains anything. All state lies in DataFrames.
+become nodes and move as a whole, and so on. Quick passes, which look at each group's strongest communities, do most
+of this. Exact passes then weigh all ties, until no move of a node or of a community gains anything. All state lies
+in DataFrames.
 """
 
 from __future__ import annotations
@@ -22,9 +24,9 @@ from tunelake.operators.ranking import first_per_group, top_per_group
 _SMALL_GROUP = 16
 # The sum of a member's ties in one group.
 _STRENGTH = f"(1 - {_SMALL_GROUP} * tie)"
-# In a pass, a group invites its members to this many of its communities: the strongest, and others by turns.
+# In a quick pass, a group invites its members to this many of its communities: the strongest, and others by turns.
 _INVITATIONS = 16
-# Once a pass adds less modularity than this, moving whole communities gets further than moving their nodes.
+# Once a quick pass adds less modularity than this, moving whole communities gets further than moving their nodes.
 _WORTH_ANOTHER_PASS = 0.02
 _ROUNDING = 1e-9
 
@@ -57,13 +59,13 @@ class _Division:
         weight = F.col("tie") * F.col("amount") * (F.col("count") - F.col("amount"))
         return self.placed.join(self.counts, ["group", "tie", "label"]).withColumn("weight", weight)
 
-    def best_moves(self, turn: int) -> DataFrame:
+    def best_moves(self, turn: int, exact: bool) -> DataFrame:
         """Each ``node`` with its ``own`` community, the ``label`` that suits it best and the ``gain`` of moving."""
         strongest = [F.desc("count"), F.xxhash64("label", F.lit(turn))]
-        invitations = top_per_group(self.counts, ["group"], strongest, _INVITATIONS).select("group", "label", "count")
+        invitations = self.counts if exact else top_per_group(self.counts, ["group"], strongest, _INVITATIONS)
         elsewhere = (
             self.placed.withColumnRenamed("label", "own")
-            .join(invitations, "group")
+            .join(invitations.select("group", "label", "count"), "group")
             .where(F.col("label") != F.col("own"))
             .selectExpr("node", "own", "label", "degree", "tie * amount * count AS weight")
         )
@@ -119,22 +121,35 @@ def find_communities(memberships: DataFrame) -> Communities:
 
     division, turn, moved = _improved(_Division(members, nodes), 0)
     while moved:
-        renamed = division.labels.selectExpr("node AS label", "label AS renamed")
-        nodes = workspace.materialize(nodes.join(renamed, "label").selectExpr("node", "renamed AS label", "degree"))
+        nodes = _carried_along(nodes, division)
         division, turn, moved = _improved(division.merged(), turn)
-    # Single nodes may have been carried along into a community that doesn't suit them.
-    division, _, _ = _improved(_Division(members, nodes), turn)
+    while True:
+        # Single nodes may have been carried along into a community that doesn't suit them.
+        division, turn, _ = _improved(_Division(members, nodes), turn, exact=True)
+        merged, turn, moved = _improved(division.merged(), turn, exact=True)
+        if not moved:
+            break
+        nodes = _carried_along(division.labels, merged)
 
     loyalty = F.round(F.sum("weight") / F.col("degree"), 9).alias("loyalty")
     rows = division.own_ties().groupBy("node", F.col("label").alias("community"), "degree").agg(loyalty)
     return Communities(rows.drop("degree"), division.modularity)
 
 
-def _improved(division: _Division, turn: int) -> tuple[_Division, int, bool]:
-    """Move nodes while that pays well. Returns the division, the next turn, and whether any node moved."""
+def _carried_along(nodes: DataFrame, merged: _Division) -> DataFrame:
+    """The nodes, each with the label that ``merged`` gives to its community."""
+    renamed = merged.labels.selectExpr("node AS label", "label AS renamed")
+    return workspace.materialize(nodes.join(renamed, "label").selectExpr("node", "renamed AS label", "degree"))
+
+
+def _improved(division: _Division, turn: int, exact: bool = False) -> tuple[_Division, int, bool]:
+    """Move nodes while that pays well or, if ``exact``, until no move gains.
+
+    Returns the division, the next turn, and whether any node moved.
+    """
     start = division
-    while not (moves := division.best_moves(turn := turn + 1)).where("label <> own").isEmpty():
+    while not (moves := division.best_moves(turn := turn + 1, exact)).where("label <> own").isEmpty():
         before, division = division, division.after(moves, turn)
-        if division.modularity - before.modularity < _WORTH_ANOTHER_PASS:
+        if not exact and division.modularity - before.modularity < _WORTH_ANOTHER_PASS:
             break
     return division, turn, division is not start
