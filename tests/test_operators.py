@@ -14,6 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, plan_of, rows_of
+from tunelake import workspace
 from tunelake.operators import asof, combine, cooccurrence, graph, history, intervals, ordered, ranking, sessions
 from tunelake.operators.communities import find_communities
 from tunelake.operators.fuzzy import join_within_edits
@@ -279,3 +280,21 @@ def test_no_move_of_a_node_or_a_community_gains_though_groups_span_many_communit
     assert found.modularity == pytest.approx(between.trace())
     assert (towards.max(1) - (towards * inside).sum(1)).max() < 1e-9
     assert np.triu(between, 1).max() < 1e-9
+
+
+def test_passes_over_communities_do_not_shuffle_the_memberships(spark):
+    groups = [(3 * circle + visit, 2 * circle + n) for circle in range(5) for visit in range(3) for n in range(2)]
+    with mock.patch.object(workspace, "materialize", wraps=workspace.materialize) as stored:
+        found = find_communities(frame(spark, groups, "group long, node long"))
+    assert found.modularity == pytest.approx(1 - 1 / 5)
+    assert not any("Exchange hashpartitioning(group" in plan_of(call.args[0]) for call in stored.call_args_list)
+    assert not spark.catalog.listTables(pattern="scratch_*")
+
+
+def test_communities_are_found_where_nothing_may_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    groups = [(1, "a"), (1, "b"), (2, "c"), (2, "d"), (3, "alone"), (None, "a"), (None, "c")]
+    found = find_communities(frame(session, groups, "group long, node string")).rows
+    members = found.groupBy("community").agg(F.min("node"), F.max("node"), F.sum("loyalty")).drop("community")
+    assert_same_rows(members, [("a", "b", 2.0), ("c", "d", 2.0)])

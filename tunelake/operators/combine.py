@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BROADCAST_BYTES = 32 << 20
+# What a value takes in a broadcast besides its text.
+_FIELD_BYTES = 16
+
 
 def union(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Columns that a frame lacks are null."""
@@ -26,6 +30,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the session allows broadcasts and ``lookup``, measured now, is small enough for every executor."""
+    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in lookup.columns))
+    [(size,)] = lookup.select(F.sum(F.octet_length(text) + _FIELD_BYTES * len(lookup.columns))).collect()
+    return (size or 0) <= _BROADCAST_BYTES
+
+
 def join_spread(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
     """An inner join in which the rows of one key are spread over the tasks by ``salt``.
 

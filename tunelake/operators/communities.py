@@ -8,16 +8,21 @@ Every node starts as a community of its own. Nodes move to the community that su
 become nodes and move as a whole, and so on. Quick passes, which look at each group's strongest communities, do most
 of this. Exact passes then weigh all ties, until no move of a node or of a community gains anything. All state lies
 in DataFrames.
+
+Memberships far outnumber nodes, so they are stored once, in buckets by group. A pass brings the labels to them and
+shuffles only sums per node and community.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tunelake import workspace
+from tunelake.functions.events import present
+from tunelake.operators.combine import fits_broadcast
 from tunelake.operators.ranking import first_per_group, top_per_group
 
 # A group in which a member meets this many others ties half as strongly as the smallest.
@@ -29,6 +34,8 @@ _INVITATIONS = 16
 # Once a quick pass adds less modularity than this, moving whole communities gets further than moving their nodes.
 _WORTH_ANOTHER_PASS = 0.02
 _ROUNDING = 1e-9
+# A bucket of memberships should be worth a task, and be sorted and summed in that task's memory.
+_MIN_BUCKET_ROWS, _MAX_BUCKET_ROWS = 10_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -39,12 +46,45 @@ class Communities:
     modularity: float
 
 
+class _Graph:
+    """The ``members`` of all groups of two or more. Nodes are numbered in the order of their ``names``."""
+
+    def __init__(self, memberships: DataFrame, scratch: workspace.Scratch) -> None:
+        memberships = workspace.materialize(memberships.where(present("group")).selectExpr("group", "node AS name"))
+        in_order = memberships.select("name").where(present("name")).distinct().orderBy("name")
+        self.names = workspace.materialize(in_order.withColumn("node", F.monotonically_increasing_id()))
+        self._few_nodes = fits_broadcast(self.names.select("node"))
+        rows, cores = memberships.count(), memberships.sparkSession.sparkContext.defaultParallelism
+        self._scratch = scratch
+        self._buckets = min(1 + rows // _MIN_BUCKET_ROWS, cores * (1 + rows // (cores * _MAX_BUCKET_ROWS)))
+        self.members = self.by_group(
+            memberships.join(self.names, "name", "left")
+            .repartition(self._buckets, "group")
+            .withColumn("size", F.count("*").over(Window.partitionBy("group")))
+            .where("size > 1")
+            .selectExpr("group", f"1 / (size - 1 + {_SMALL_GROUP}) AS tie", "node", "1L AS amount")
+        )
+
+    def by_group(self, members: DataFrame) -> DataFrame:
+        """Store members so that every pass finds those of a group together."""
+        return self._scratch.bucketed(members, "group", self._buckets)
+
+    def joined(self, rows: DataFrame, per_node: DataFrame, on: str = "node") -> DataFrame:
+        """Join a few numbers per node to ``rows``. These stay where they are, unless the nodes are too many to send."""
+        return rows.join(F.broadcast(per_node) if self._few_nodes else per_node, on)
+
+    def with_lot(self, rows: DataFrame, node: str, turn: int) -> DataFrame:
+        """Add the ``lot`` that the column ``node`` draws in this turn. It follows from the name, not the number."""
+        lots = self.names.select(F.col("node").alias(node), F.xxhash64("name", F.lit(turn)).alias("lot"))
+        return self.joined(rows, lots, node)
+
+
 class _Division:
     """One way to divide nodes into communities. A node stands for ``amount`` members of a group."""
 
-    def __init__(self, members: DataFrame, labels: DataFrame) -> None:
-        self.members, self.labels = members, labels
-        self.placed = workspace.materialize(members.join(labels, "node"))
+    def __init__(self, graph: _Graph, members: DataFrame, labels: DataFrame) -> None:
+        self.graph, self.members, self.labels = graph, members, labels
+        self.placed = graph.joined(members, labels.select("node", "label"))
         self.counts = self.placed.groupBy("group", "tie", "label").agg(F.sum("amount").alias("count"))
         inside = F.sum(F.col("tie") * F.col("count") * (F.col("count") - 1)).alias("inside")
         volumes = self.counts.groupBy("label").agg(F.expr(f"sum({_STRENGTH} * count) AS volume"), inside)
@@ -57,27 +97,29 @@ class _Division:
     def own_ties(self) -> DataFrame:
         """Each membership with its ``weight`` towards the rest of its own community."""
         weight = F.col("tie") * F.col("amount") * (F.col("count") - F.col("amount"))
-        return self.placed.join(self.counts, ["group", "tie", "label"]).withColumn("weight", weight)
+        count = F.sum("amount").over(Window.partitionBy("group", "label"))
+        return self.placed.withColumn("count", count).withColumn("weight", weight)
 
     def best_moves(self, turn: int, exact: bool) -> DataFrame:
         """Each ``node`` with its ``own`` community, the ``label`` that suits it best and the ``gain`` of moving."""
-        strongest = [F.desc("count"), F.xxhash64("label", F.lit(turn))]
-        invitations = self.counts if exact else top_per_group(self.counts, ["group"], strongest, _INVITATIONS)
+        invitations = self.counts
+        if not exact:
+            drawn = self.graph.with_lot(self.counts, "label", turn)
+            invitations = top_per_group(drawn, ["group"], [F.desc("count"), "lot"], _INVITATIONS)
         elsewhere = (
             self.placed.withColumnRenamed("label", "own")
-            .join(invitations.select("group", "label", "count"), "group")
+            .join(invitations.select("group", "label", "count").hint("merge"), "group")
             .where(F.col("label") != F.col("own"))
-            .selectExpr("node", "own", "label", "degree", "tie * amount * count AS weight")
+            .selectExpr("node", "label", "tie * amount * count AS weight")
         )
-        at_home = self.own_ties().selectExpr("node", "label AS own", "label", "degree", "weight")
+        at_home = self.own_ties().select("node", "label", "weight")
+        weights = elsewhere.union(at_home).groupBy("node", "label").agg(F.sum("weight").alias("weight"))
+        offers = self.graph.joined(weights, self.labels.selectExpr("node", "label AS own", "degree"))
         is_home = F.col("label") == F.col("own")
         by_chance = F.col("degree") / self.total * (F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0))
         surplus = F.col("weight") - by_chance + F.when(is_home, _ROUNDING * F.col("degree")).otherwise(0)
         return workspace.materialize(
-            elsewhere.union(at_home)
-            .groupBy("node", "own", "label", "degree")
-            .agg(F.sum("weight").alias("weight"))
-            .join(self.volumes, "label")
+            self.graph.joined(offers, self.volumes, "label")
             .groupBy("node", "own", "degree")
             .agg(
                 F.max(F.struct(F.round(surplus, 12).alias("surplus"), "label")).alias("best"),
@@ -92,48 +134,56 @@ class _Division:
         Nodes move at once, but a different quarter waits each turn so that two neighbours don't swap for ever. If
         moves still spoil each other, only the best one at each community is made; then their gains add up exactly.
         """
-        waits = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4)) == 0
+        waits = F.pmod("lot", F.lit(4)) == 0
         label = F.when(waits, F.col("own")).otherwise(F.col("label"))
-        bold = _Division(self.members, moves.select("node", label.alias("label"), "degree"))
+        drawn = self.graph.with_lot(moves, "node", turn)
+        bold = _Division(self.graph, self.members, drawn.select("node", label.alias("label"), "degree"))
         if bold.modularity > self.modularity + _ROUNDING:
             return bold
         ends = moves.where("label <> own").withColumn("end", F.explode(F.array("own", "label")))
         unrivalled = first_per_group(ends, ["end"], [F.desc("gain"), "node"]).groupBy("node").count()
         careful = moves.join(unrivalled, "node", "left")
-        return _Division(self.members, careful.selectExpr("node", "if(count = 2, label, own) AS label", "degree"))
+        labels = workspace.materialize(careful.selectExpr("node", "if(count = 2, label, own) AS label", "degree"))
+        return _Division(self.graph, self.members, labels)
 
     def merged(self) -> _Division:
         """The same division, with every community as a single node."""
         members = self.counts.selectExpr("group", "tie", "label AS node", "count AS amount")
         labels = self.volumes.selectExpr("label AS node", "label", "volume AS degree")
-        return _Division(workspace.materialize(members), labels)
+        return _Division(self.graph, self.graph.by_group(members), labels)
 
 
 @workspace.tidy
 def find_communities(memberships: DataFrame) -> Communities:
     """The communities of the nodes that share a group with another, from distinct ``(group, node)`` rows."""
-    memberships = workspace.materialize(memberships)
-    sizes = memberships.groupBy("group").count().where("count > 1")
-    ties = workspace.materialize(sizes.selectExpr("group", f"1 / (count - 1 + {_SMALL_GROUP}) AS tie"))
-    members = workspace.materialize(memberships.join(ties, "group").selectExpr("*", "1L AS amount"))
-    degrees = members.groupBy("node").agg(F.expr(f"round(sum({_STRENGTH}), 12) AS degree"))
+    with workspace.Scratch(memberships.sparkSession) as scratch:
+        return _communities_of(_Graph(memberships, scratch))
+
+
+def _communities_of(graph: _Graph) -> Communities:
+    degrees = graph.members.groupBy("node").agg(F.expr(f"round(sum({_STRENGTH}), 12) AS degree"))
     nodes = workspace.materialize(degrees.selectExpr("node", "node AS label", "degree"))
 
-    division, turn, moved = _improved(_Division(members, nodes), 0)
+    division, turn, moved = _improved(_Division(graph, graph.members, nodes), 0)
     while moved:
         nodes = _carried_along(nodes, division)
         division, turn, moved = _improved(division.merged(), turn)
     while True:
         # Single nodes may have been carried along into a community that doesn't suit them.
-        division, turn, _ = _improved(_Division(members, nodes), turn, exact=True)
+        division, turn, _ = _improved(_Division(graph, graph.members, nodes), turn, exact=True)
         merged, turn, moved = _improved(division.merged(), turn, exact=True)
         if not moved:
             break
         nodes = _carried_along(division.labels, merged)
 
-    loyalty = F.round(F.sum("weight") / F.col("degree"), 9).alias("loyalty")
-    rows = division.own_ties().groupBy("node", F.col("label").alias("community"), "degree").agg(loyalty)
-    return Communities(rows.drop("degree"), division.modularity)
+    inside = division.own_ties().groupBy("node").agg(F.sum("weight").alias("inside"))
+    rows = (
+        inside.join(division.labels, "node")
+        .join(graph.names, "node")
+        .join(graph.names.selectExpr("node AS label", "name AS community"), "label")
+        .selectExpr("name AS node", "community", "round(inside / degree, 9) AS loyalty")
+    )
+    return Communities(workspace.materialize(rows), division.modularity)
 
 
 def _carried_along(nodes: DataFrame, merged: _Division) -> DataFrame:

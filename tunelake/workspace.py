@@ -85,16 +85,26 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
+        self._tables: list[str] = []
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
+        for table in self._tables:
+            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
         files.remove_own_folder(self._spark, self._folder)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         return _through_parquet(self._spark, rows, f"{self._folder}/{unique_name('step')}")
 
+    def bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Store ``rows`` in buckets, so that later joins, groupings and windows by ``key`` don't shuffle them."""
+        self._tables.append(table := unique_name("scratch"))
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(table, "parquet", path=f"{self._folder}/{table}")
+        return self._spark.table(table)
+
 
 def tidy(job: Callable[..., Result]) -> Callable[..., Result]:
     """Make a job of many steps store its result and remove everything else that it has materialised.
