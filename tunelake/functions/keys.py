@@ -23,6 +23,12 @@ def coordinate_text(degrees: Column) -> Column:
     return F.when(degrees.isNotNull(), F.format_string("%.6f", unsigned_zero))
 
 
+def fingerprint(*names: str) -> list[Column]:
+    """Two 64-bit hashes that together stand for a row. Equal rows share them, nulls matching."""
+    parts = [*names, *map(F.isnull, names)]
+    return [F.xxhash64(F.lit(half), *parts).alias(f"_fingerprint_{half}") for half in range(2)]
+
+
 def content_sum(*names: str) -> Column:
     """An aggregate that is equal for two groups with the same rows, whatever their order or partitioning."""
     # A hash skips nulls, so without the flags a value could move to a neighbouring column unnoticed.

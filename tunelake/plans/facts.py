@@ -11,7 +11,7 @@ from tunelake import schemas, workspace
 from tunelake.functions import clock
 from tunelake.functions.text import strip_marks
 from tunelake.operators.asof import versions_valid_on
-from tunelake.operators.combine import stack
+from tunelake.operators.combine import fits_broadcast, stack
 from tunelake.operators.ranking import first_per_group
 from tunelake.plans import dimensions as dim
 
@@ -57,16 +57,32 @@ def _with_keys(events: DataFrame, dimensions: Dimensions, keep: workspace.Keep,
 
     Spark then knows their size and shuffles the events only if a lookup is too large to send. It can also
     split a hot key's events over many tasks, which it won't do next to a side that is partitioned already.
+
+    If the events must be shuffled, they first exchange their texts for the row numbers of the small lookups, and
+    get those lookups' keys only afterwards. A number takes far less room in a shuffle than a text or a key.
     """
+    spark = events.sparkSession
     facts = events = with_match_columns(events)
 
     def lookup(name: str) -> DataFrame:
         keys = key_lookup(name, dimensions[name], events, single)
         return keep(keys) if single or name == dim.USERS else keys
 
-    names = [name for name in MATCH_ON if name in dimensions]
-    for name, keys in workspace.in_parallel(events.sparkSession, lookup, names).items():
-        facts = facts.join(keys, list(MATCH_ON[name]), "left")
+    def with_numbers(name: str) -> DataFrame:
+        return keep(lookups[name].withColumn(f"_{name}_row", F.monotonically_increasing_id()))
+
+    lookups = workspace.in_parallel(spark, lookup, [name for name in MATCH_ON if name in dimensions])
+    fits = workspace.in_parallel(spark, lambda name: fits_broadcast(lookups[name]), lookups)
+    small, large = [name for name in lookups if fits[name]], [name for name in lookups if not fits[name]]
+    numbered = workspace.in_parallel(spark, with_numbers, small if large else ())
+    for name in small:
+        sent = numbered[name].drop(dim.KEYS[name]) if large else lookups[name]
+        facts = facts.join(F.broadcast(sent), list(MATCH_ON[name]), "left")
+    for name in large:
+        facts = facts.join(lookups[name], list(MATCH_ON[name]), "left")
+    for name, keys in numbered.items():
+        number = f"_{name}_row"
+        facts = facts.join(F.broadcast(keys.select(number, dim.KEYS[name])), number, "left").drop(number)
     return facts
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake import schemas, workspace
+from tunelake.functions.keys import fingerprint
 from tunelake.operators.combine import stack
 from tunelake.plans import dimensions as dim
 from tunelake.plans import star
@@ -35,9 +36,13 @@ def reload_seed(warehouse: Warehouse, seed: str, rows: DataFrame, with_models: b
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row with the sizes of both, and how many rows of each are left when equal rows are paired off."""
+    """One row with the sizes of both, and how many rows of each are left when equal rows are paired off.
+
+    Rows meet as 128-bit fingerprints of all their columns, which are a small part of a fact's size.
+    """
     sides = old.select(*new.columns, F.lit(True).alias("_old")).union(new.withColumn("_old", F.lit(False)))
-    counts = sides.groupBy(new.columns).agg(F.count_if("_old").alias("_was"), F.count_if(~F.col("_old")).alias("_is"))
+    equal = sides.groupBy(fingerprint(*new.columns))
+    counts = equal.agg(F.count_if("_old").alias("_was"), F.count_if(~F.col("_old")).alias("_is"))
     figures = {
         "rows_before": "_was",
         "rows_after": "_is",
