@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from dataclasses import replace
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -9,6 +11,7 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from tests.support import Stopped, frame, message, millis, parquet_files, write_parquet
 from tunelake import schemas, workspace
@@ -118,3 +121,21 @@ def test_an_erasure_waits_its_turn_and_can_be_stopped_and_repeated(site):
     site.assert_holds(None, 6, 6, 7)
     site.receive(8)
     assert site.follow("running") == [None, 5, 6, 6, 7, 8]
+
+
+def test_only_small_files_are_gathered_and_large_ones_are_rewritten_as_they_are_read(warehouse, tmp_path):
+    site, rng = Site(warehouse, tmp_path), random.Random(1)
+    site.lake = replace(site.lake, partition_by=("month",))
+    for topic in schemas.EVENTS:
+        stored = T.StructType([column for column in schemas.lake_schema(topic) if column.name != "month"])
+        for user, length in {6: 1, 7: 1, 8: 1 << 20}.items():
+            events = [{"userId": u, "userAgent": rng.randbytes(length).hex()} for u in (5, user, user)]
+            write_parquet(Path(site.lake.folder(topic), "month=1", f"{user}.parquet"), events, stored)
+    written = parquet_files(site.lake.root)
+    with mock.patch.object(staging, "load_events", side_effect=Stopped), pytest.raises(Stopped):
+        site.erase(5)
+    added = (path for path in parquet_files(site.lake.root) - written if path.parent.name == "month=1")
+    rewritten = (pq.ParquetFile(path).read()["userId"] for path in added)
+    assert sorted(sorted(users.to_pylist()) for users in rewritten) == [[6, 6, 7, 7]] * 3 + [[8, 8]] * 3
+    assert users_in(site.lake.read(schemas.LISTENS)) == [6, 6, 7, 7, 8, 8]
+    assert site.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake import schemas, workspace
 from tunelake.operators.combine import stack, union
+from tunelake.operators.layout import unsorted_writes
 from tunelake.plans import dimensions as dim
 from tunelake.plans import star
 from tunelake.plans.incremental import REFRESH_JOB
@@ -22,6 +23,7 @@ from tunelake.sources.warehouse import Warehouse
 _FROM_LISTENS = (dim.USERS, dim.LOCATION, dim.USER_AGENTS)
 # These ids stand for nobody in particular.
 _SHARED_IDS = (0, 1)
+_SMALL_FILE_BYTES = 1 << 20
 
 
 def cancelled_users(page_views: DataFrame) -> DataFrame:
@@ -43,7 +45,9 @@ def erase_users(warehouse: Warehouse, lake: Lake, users: DataFrame) -> DataFrame
         raise ValueError(f"{warehouse.namespace} is refreshed incrementally; erasing needs the hourly job's warehouse.")
     with warehouse.exclusive(), workspace.Scratch(lake.spark) as scratch:
         ids = scratch.materialize(users.select(F.col("userid").cast("long")).distinct())
-        workspace.in_parallel(lake.spark, lambda topic: _rewrite(lake, topic, ids, scratch.materialize), schemas.EVENTS)
+        rewrite = partial(_rewrite, lake, ids=ids, keep=scratch.materialize)
+        with unsorted_writes(lake.spark):
+            workspace.in_parallel(lake.spark, rewrite, schemas.EVENTS)
         staging.load_events(warehouse, lake.folders())
         star.rebuild_models(warehouse, _FROM_LISTENS)
         return workspace.materialize(_outdated_files(warehouse, lake))
@@ -69,9 +73,15 @@ def _rewrite(lake: Lake, topic: str, ids: DataFrame, keep: workspace.Keep) -> No
     affected = keep(events.select(FILE, "userid").distinct().join(ids, "userid", "left_semi").select(FILE).distinct())
     if affected.isEmpty():
         return
-    moving = union([events.join(affected, FILE, "left_semi"), events.where(F.col(FILE).isNull())]).drop(FILE)
-    # Rebalancing gathers small hours into few files and spreads a large one over many tasks.
-    staying = moving.join(ids, "userid", "left_anti").hint("rebalance", *lake.partition_by)
+
+    def staying_in(chosen_files: Column) -> DataFrame:
+        rows = dataset.rows_with_file(lambda path, **options: lake.loader(topic)(path, **options).where(chosen_files))
+        moving = union([rows.join(affected, FILE, "left_semi"), rows.where(F.col(FILE).isNull())]).drop(FILE)
+        return moving.join(ids, "userid", "left_anti")
+
+    # Rebalancing gathers small files into few. The others gain nothing by a shuffle, and are written as they are read.
+    is_small = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
+    staying = union([staying_in(~is_small), staying_in(is_small).hint("rebalance", *lake.partition_by)])
     dataset.replace(affected.dropna(), staying.write.format(lake.file_format).partitionBy(*lake.partition_by))
 
 
