@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
-from tests.support import Stopped, frame, message, millis, parquet_files, write_parquet
+from tests.support import Stopped, frame, message, millis, parquet_files, rows_read, write_parquet
 from tunelake import schemas, workspace
 from tunelake.maintenance.erasure import erase_users
 from tunelake.maintenance.lake import compact_lake, lake_inventory
@@ -139,3 +139,39 @@ def test_only_small_files_are_gathered_and_large_ones_are_rewritten_as_they_are_
     assert sorted(sorted(users.to_pylist()) for users in rewritten) == [[6, 6, 7, 7]] * 3 + [[8, 8]] * 3
     assert users_in(site.lake.read(schemas.LISTENS)) == [6, 6, 7, 7, 8, 8]
     assert site.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def fill_lake(site: Site, users_by_file: dict[str, list[int | None]]) -> None:
+    site.lake = replace(site.lake, partition_by=("month",))
+    for topic in schemas.EVENTS:
+        stored = T.StructType([schemas.lake_schema(topic)["userId"]])
+        for name, users in users_by_file.items():
+            write_parquet(Path(site.lake.folder(topic), "month=1", f"{name}.parquet"), zip(users), stored)
+
+
+def erase_from_lake(site: Site, *users: int | None) -> None:
+    with mock.patch.object(staging, "load_events", side_effect=Stopped), pytest.raises(Stopped):
+        site.erase(*users)
+
+
+def test_a_rewrite_skips_unaffected_files_and_later_reads_skip_the_replaced_ones(warehouse, tmp_path):
+    site, size = Site(warehouse, tmp_path), 1000
+    fill_lake(site, {"leaving": [5] * size, "staying": [6] * size})
+    # Per topic, both files are searched and one is read again.
+    assert rows_read(site.spark, lambda: erase_from_lake(site, 5)) // size == 3 * len(schemas.EVENTS)
+    assert rows_read(site.spark, site.lake.read(schemas.LISTENS).collect) == size
+    loaded = rows_read(site.spark, lambda: staging.load_events(warehouse, site.lake.folders()))
+    assert loaded // size == len(schemas.EVENTS)
+
+
+@pytest.mark.parametrize("most_names", [0, 100])
+def test_short_and_long_file_lists_keep_the_same_odd_rows(warehouse, tmp_path, most_names):
+    site = Site(warehouse, tmp_path)
+    fill_lake(site, {"it's 100% a+b": [5, 5, None, 6, 6], "été": [7, None, 8], "a b": [9, 9], "empty": []})
+    with mock.patch.object(rewrites, "_MOST_NAMES_IN_FILTER", most_names):
+        erase_from_lake(site, 5, 7, None)
+        assert users_in(site.lake.read(schemas.LOGINS)) == [None, None, 6, 6, 8, 9, 9]
+        # This user's rows lie only among the rewritten ones, so the list of affected files is empty.
+        erase_from_lake(site, 8)
+        for topic, staged in staging.load_events(warehouse, site.lake.folders()).items():
+            assert users_in(staged) == users_in(site.lake.read(topic)) == [None, None, 6, 6, 9, 9]

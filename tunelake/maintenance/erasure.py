@@ -17,7 +17,7 @@ from tunelake.plans.incremental import REFRESH_JOB
 from tunelake.plans.wide import FACT, WIDE
 from tunelake.sources import batches, files, staging
 from tunelake.sources.lake import Lake
-from tunelake.sources.rewrites import FILE
+from tunelake.sources.rewrites import FILE, FileList
 from tunelake.sources.warehouse import Warehouse
 
 _FROM_LISTENS = (dim.USERS, dim.LOCATION, dim.USER_AGENTS)
@@ -73,10 +73,11 @@ def _rewrite(lake: Lake, topic: str, ids: DataFrame, keep: workspace.Keep) -> No
     affected = keep(events.select(FILE, "userid").distinct().join(ids, "userid", "left_semi").select(FILE).distinct())
     if affected.isEmpty():
         return
+    replaced = FileList(affected.dropna())
 
     def staying_in(chosen_files: Column) -> DataFrame:
         rows = dataset.rows_with_file(lambda path, **options: lake.loader(topic)(path, **options).where(chosen_files))
-        moving = union([rows.join(affected, FILE, "left_semi"), rows.where(F.col(FILE).isNull())]).drop(FILE)
+        moving = union([replaced.inside(rows), rows.where(F.col(FILE).isNull())]).drop(FILE)
         return moving.join(ids, "userid", "left_anti")
 
     # Rebalancing gathers small files into few. The others gain nothing by a shuffle, and are written as they are read.

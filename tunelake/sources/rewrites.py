@@ -18,11 +18,31 @@ from tunelake.sources import files
 from tunelake.sources.journal import AlreadyRunning, Journal
 
 FILE = "dataset_file"
+# About a megabyte of names. They travel to every executor with the plan.
+_MOST_NAMES_IN_FILTER = 10_000
 
 # Reads a folder as a batch or a stream. It takes the reader's options as keywords.
 Load = Callable[..., DataFrame]
 
 
+class FileList:
+    """A table of :data:`FILE` names, none of them null, that chooses among a dataset's rows.
+
+    As a filter, the names keep Spark from opening the other files at all. A list too long for that is joined.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        names = [name for (name,) in table.take(_MOST_NAMES_IN_FILTER + 1)]
+        self._table = table
+        self._listed = F.col(FILE).isin(names) if len(names) <= _MOST_NAMES_IN_FILTER else None
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._table, FILE, "left_semi") if self._listed is None else rows.where(self._listed)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._table, FILE, "left_anti") if self._listed is None else rows.where(~self._listed)
+
+
 class Rewrites:
     """The dataset in ``folder`` as of one rewrite, by default the newest. Number 0 is the dataset as it was written."""
 
@@ -48,7 +68,7 @@ class Rewrites:
         if not self.number:
             return load(self._folder).select("*", origin)
         written = load(self._folder, ignoreMissingFiles=True).select("*", origin)
-        return union([written.join(self._replaced(), FILE, "left_anti"), load(self._table("rows"))])
+        return union([FileList(self._replaced()).outside(written), load(self._table("rows"))])
 
     def replace(self, replaced: DataFrame, rows: DataFrameWriter) -> None:
         """Let ``rows`` take the place of the ``replaced`` files and of all rows rewritten before, in one step."""
