@@ -14,6 +14,7 @@ from tunelake.operators.layout import unsorted_writes
 from tunelake.plans import dimensions as dim
 from tunelake.plans import star
 from tunelake.plans.incremental import REFRESH_JOB
+from tunelake.plans.summary import StagedSummaries
 from tunelake.plans.wide import FACT, WIDE
 from tunelake.sources import batches, files, staging
 from tunelake.sources.lake import Lake
@@ -32,7 +33,9 @@ def cancelled_users(page_views: DataFrame) -> DataFrame:
     return cancellations.select("userid").distinct()
 
 
-def erase_users(warehouse: Warehouse, lake: Lake, users: DataFrame) -> DataFrame:
+def erase_users(
+    warehouse: Warehouse, lake: Lake, users: DataFrame, summaries: StagedSummaries | None = None
+) -> DataFrame:
     """Take all rows of ``users``, a table of any size with ``userid``, out of a lake and its built warehouse.
 
     Only the lake files that hold such rows are rewritten, and the ingest may go on meanwhile. Staging is then loaded
@@ -49,7 +52,7 @@ def erase_users(warehouse: Warehouse, lake: Lake, users: DataFrame) -> DataFrame
         with unsorted_writes(lake.spark):
             workspace.in_parallel(lake.spark, rewrite, schemas.EVENTS)
         staging.load_events(warehouse, lake.folders())
-        star.rebuild_models(warehouse, _FROM_LISTENS)
+        star.rebuild_models(warehouse, _FROM_LISTENS, summaries)
         return workspace.materialize(_outdated_files(warehouse, lake))
 
 

@@ -124,15 +124,22 @@ def users_from_activity(activity: DataFrame, placeholder_history: bool = True) -
 
 
 def dim_users(
-    listens: DataFrame, placeholder_history: bool = True, keep: workspace.Keep = workspace.materialize
+    listens: DataFrame,
+    placeholder_history: bool = True,
+    keep: workspace.Keep = workspace.materialize,
+    activity: DataFrame | None = None,
 ) -> DataFrame:
     """One row per period of a person's subscription level (slowly changing, type 2, by day).
 
     A row is valid from its activation up to but excluding its expiration, so two changes in one day leave
     a row that is valid on no day. Users 0 and 1 stand for many people at once and get one row per level
     that never expires; user 1 has an ordinary history as well, unless ``placeholder_history`` is off.
+
+    A caller that has stored the listens' :func:`user_activity` already can pass it as ``activity``.
     """
-    return users_from_activity(keep(user_activity(listens, keep)), placeholder_history)
+    if activity is None:
+        activity = keep(user_activity(listens, keep))
+    return users_from_activity(activity, placeholder_history)
 
 
 def dim_artists(songs: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ def key_lookup(name: str, members: DataFrame, events: DataFrame, single: bool =
     return members.select(*(F.col(own).alias(theirs) for theirs, own in MATCH_ON[name].items()), key)
 
 
-def _with_keys(events: DataFrame, dimensions: Dimensions, keep: workspace.Keep, single: bool) -> DataFrame:
+def _with_keys(
+    events: DataFrame, dimensions: Dimensions, keep: workspace.Keep, single: bool, user_keys: DataFrame | None = None
+) -> DataFrame:
     """Lookups that take a shuffle to make are stored first.
 
     Spark then knows their size and shuffles the events only if a lookup is too large to send. It can also
@@ -65,6 +67,8 @@ def _with_keys(events: DataFrame, dimensions: Dimensions, keep: workspace.Keep,
     facts = events = with_match_columns(events)
 
     def lookup(name: str) -> DataFrame:
+        if name == dim.USERS and user_keys is not None:
+            return user_keys
         keys = key_lookup(name, dimensions[name], events, single)
         return keep(keys) if single or name == dim.USERS else keys
 
@@ -87,13 +91,17 @@ def _with_keys(events: DataFrame, dimensions: Dimensions, keep: workspace.Keep,
 
 
 def fact_streams(
-    listens: DataFrame, dimensions: Dimensions, keep: workspace.Keep = workspace.materialize
+    listens: DataFrame,
+    dimensions: Dimensions,
+    keep: workspace.Keep = workspace.materialize,
+    user_keys: DataFrame | None = None,
 ) -> DataFrame:
     """One row per listen and combination of matching dimension rows.
 
     A dimension without a match leaves its key null, and one with several multiplies the listen.
+    A caller that has stored the users' :func:`key_lookup` for these listens can pass it as ``user_keys``.
     """
-    return _with_keys(listens, dimensions, keep, single=False).select(*dim.KEYS.values(), "ts")
+    return _with_keys(listens, dimensions, keep, single=False, user_keys=user_keys).select(*dim.KEYS.values(), "ts")
 
 
 def fact_streams_one_per_listen(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from tunelake.functions.clock import DAY, utc_now, within
 from tunelake.operators.combine import union
 from tunelake.plans import dimensions as dim
 from tunelake.plans.facts import Dimensions, fact_site_events, fact_streams, fact_streams_one_per_listen
+from tunelake.plans.summary import ListenSummary, StagedSummaries
 from tunelake.plans.wide import FACT, WIDE, wide_streams_query
 from tunelake.sources import catalog, seeds, staging
 from tunelake.sources.warehouse import Warehouse
@@ -30,21 +31,23 @@ OBJECTS = {
 
 @dataclass(frozen=True)
 class StarInputs:
-    """What the dimensions are made of. The calendar ends with ``run_date``."""
+    """What the dimensions are made of. The calendar ends with ``run_date``. A ``summary`` saves scans of listens."""
 
     listens: DataFrame
     songs: DataFrame
     state_codes: DataFrame
     run_date: date
+    summary: ListenSummary | None = None
 
     def dimension(self, name: str, keep: workspace.Keep = workspace.materialize) -> DataFrame:
+        summary = self.summary
         builders: dict[str, Callable[[], DataFrame]] = {
-            dim.USERS: lambda: dim.dim_users(self.listens, keep=keep),
+            dim.USERS: lambda: dim.dim_users(self.listens, keep=keep, activity=summary.activity if summary else None),
             dim.ARTISTS: lambda: dim.dim_artists(self.songs),
             dim.SONGS: lambda: dim.dim_songs(self.songs),
             dim.DATETIME: lambda: dim.dim_datetime(self.listens.sparkSession, self.run_date),
-            dim.LOCATION: lambda: dim.dim_location(self.listens, self.state_codes),
-            dim.USER_AGENTS: lambda: dim.dim_user_agents(self.listens),
+            dim.LOCATION: lambda: dim.dim_location(summary.places if summary else self.listens, self.state_codes),
+            dim.USER_AGENTS: lambda: dim.dim_user_agents(summary.user_agents if summary else self.listens),
         }
         return builders[name]()
 
@@ -70,10 +73,15 @@ def store_calendar(warehouse: Warehouse, listens: DataFrame, run_date: date | No
 
 def build_star(warehouse: Warehouse, inputs: StarInputs, names: Iterable[str] = dim.KEYS) -> None:
     """Replace the dimensions or some of them, then the fact table, and publish the wide view over them."""
-    dimensions = store_dimensions(warehouse, inputs, names)
-    dimensions |= {name: warehouse.read(name) for name in dim.KEYS if name not in dimensions}
+    names = list(names)
     with workspace.Scratch(warehouse.spark) as scratch:
-        warehouse.store(FACT, fact_streams(inputs.listens, dimensions, scratch.materialize))
+        # Most of a summary's cost is the users' activity, so it pays only in a build that needs that anyway.
+        if inputs.summary is None and dim.USERS in names:
+            inputs = replace(inputs, summary=ListenSummary(inputs.listens, scratch.materialize))
+        dimensions = store_dimensions(warehouse, inputs, names)
+        dimensions |= {name: warehouse.read(name) for name in dim.KEYS if name not in dimensions}
+        user_keys = inputs.summary.user_keys(dimensions[dim.USERS]) if inputs.summary else None
+        warehouse.store(FACT, fact_streams(inputs.listens, dimensions, scratch.materialize, user_keys))
     catalog.publish_view(warehouse.spark, warehouse.name(WIDE), wide_streams_query(warehouse.name))
 
 
@@ -86,11 +94,12 @@ def build_exact_facts(warehouse: Warehouse) -> None:
         warehouse.store(SITE_FACT, fact_site_events(page_views, logins, dimensions, scratch.materialize))
 
 
-def rebuild_models(warehouse: Warehouse, dimensions: Iterable[str]) -> None:
+def rebuild_models(warehouse: Warehouse, dimensions: Iterable[str], summaries: StagedSummaries | None = None) -> None:
     """Replace some dimensions and every fact table of a built warehouse, from staging and the seeds as they are."""
     staged = {event: staging.staged_events(warehouse, event) for event in schemas.EVENTS}
     lookups = map(warehouse.read, (seeds.SONGS, seeds.STATE_CODES))
-    build_star(warehouse, StarInputs(staged[schemas.LISTENS], *lookups, utc_now().date()), dimensions)
+    summary = summaries.of(staged[schemas.LISTENS]) if summaries else None
+    build_star(warehouse, StarInputs(staged[schemas.LISTENS], *lookups, utc_now().date(), summary), dimensions)
     if warehouse.replaceable(EXACT_FACT).edition() >= 0:
         build_exact_facts(warehouse)
 
@@ -101,6 +110,7 @@ def run_hourly(
     state_codes: DataFrame,
     run_date: date | None = None,
     exact_facts: bool = False,
+    summaries: StagedSummaries | None = None,
 ) -> None:
     """Load the lake's new files, refresh the state lookup and rebuild the star schema.
 
@@ -111,7 +121,8 @@ def run_hourly(
         staged = staging.load_events(warehouse, lake)
         codes = seeds.load_state_codes(warehouse, state_codes)
         songs = warehouse.read(seeds.SONGS)
-        build_star(warehouse, StarInputs(staged[schemas.LISTENS], songs, codes, run_date or utc_now().date()))
+        summary = summaries.of(staged[schemas.LISTENS]) if summaries else None
+        build_star(warehouse, StarInputs(staged[schemas.LISTENS], songs, codes, run_date or utc_now().date(), summary))
         if exact_facts:
             build_exact_facts(warehouse)
 
