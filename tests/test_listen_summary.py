@@ -12,6 +12,7 @@ from tunelake import schemas, workspace
 from tunelake.plans import dimensions as dim
 from tunelake.plans import facts, star
 from tunelake.plans.queries import RUN_DATE, star_inputs
+from tunelake.plans.reseed import reload_seed
 from tunelake.plans.summary import StagedSummaries
 from tunelake.plans.wide import FACT
 from tunelake.sources import seeds, staging
@@ -69,3 +70,27 @@ def test_a_shared_summary_follows_staging_from_empty_to_odd_rows(spark, warehous
             hourly(shared)
             assert warehouse.read(schemas.LISTENS).count() == len(listens)
             assert_models_follow_staging(warehouse)
+
+
+def test_a_reload_that_shares_a_summary_reads_only_the_listens_and_both_fact_tables(warehouse, lookups, hourly, scans):
+    with StagedSummaries(warehouse.spark) as shared:
+        hourly(shared)
+        assert scans(lambda: reload_seed(warehouse, seeds.STATE_CODES, lookups.state_codes, summaries=shared)) == 3
+        assert scans(lambda: reload_seed(warehouse, seeds.SONGS, lookups.songs, summaries=shared)) == 3
+
+
+def test_reloads_that_share_a_summary_see_new_seeds_and_listens_staged_meanwhile(warehouse, lookups, hourly, tmp_path):
+    write_parquet(tmp_path / "lake/1.parquet", odd_listens(1), LISTEN)
+    with StagedSummaries(warehouse.spark) as shared:
+        hourly(shared)
+        reload_seed(warehouse, seeds.STATE_CODES, lookups.state_codes.limit(0), summaries=shared)
+        assert_models_follow_staging(warehouse)
+
+        write_parquet(tmp_path / "lake/2.parquet", odd_listens(2), LISTEN)
+        staging.load_events(warehouse, {schemas.LISTENS: str(tmp_path / "lake")})
+        reload_seed(warehouse, seeds.STATE_CODES, lookups.state_codes, summaries=shared)
+        repeated = reload_seed(warehouse, seeds.STATE_CODES, lookups.state_codes)
+        assert_same_rows(repeated.select("rows_removed", "rows_added"), [(0, 0)] * 3)
+
+        hourly(shared)
+        assert_models_follow_staging(warehouse)

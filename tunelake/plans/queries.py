@@ -13,6 +13,7 @@ from tunelake.plans import facts, star
 from tunelake.plans.incremental import IncrementalStar
 from tunelake.plans.reseed import reload_seed
 from tunelake.plans.subscriptions import level_periods
+from tunelake.plans.summary import StagedSummaries
 from tunelake.plans.wide import FACT, WIDE
 from tunelake.sources import seeds
 from tunelake.sources.datasets import read_table, table_path
@@ -131,13 +132,20 @@ def reseed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes in a built warehouse when the state codes are trimmed, and then when newer songs are merged."""
     warehouse = _warehouse_with_songs(spark, data_dir)
     codes = read_table(spark, data_dir, seeds.STATE_CODES)
-    star.run_hourly(warehouse, {schemas.LISTENS: table_path(spark, data_dir, schemas.LISTENS)}, codes, RUN_DATE)
-    delivered = seeds.accepted_songs(warehouse, read_table(spark, data_dir, "song_lines"))
-    corrected = {
-        seeds.STATE_CODES: seeds.trimmed_codes(codes),
-        seeds.SONGS: seeds.merge_songs(warehouse.read(seeds.SONGS), delivered),
-    }
-    return union([reload_seed(warehouse, seed, rows) for seed, rows in corrected.items()])
+    with StagedSummaries(spark) as shared:
+        star.run_hourly(
+            warehouse,
+            {schemas.LISTENS: table_path(spark, data_dir, schemas.LISTENS)},
+            codes,
+            RUN_DATE,
+            summaries=shared,
+        )
+        delivered = seeds.accepted_songs(warehouse, read_table(spark, data_dir, "song_lines"))
+        corrected = {
+            seeds.STATE_CODES: seeds.trimmed_codes(codes),
+            seeds.SONGS: seeds.merge_songs(warehouse.read(seeds.SONGS), delivered),
+        }
+        return union([reload_seed(warehouse, seed, rows, summaries=shared) for seed, rows in corrected.items()])
 
 
 def topic_to_wide_streams(spark: SparkSession, data_dir: str) -> DataFrame:

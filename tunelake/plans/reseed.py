@@ -10,6 +10,7 @@ from tunelake.functions.keys import fingerprint
 from tunelake.operators.combine import stack
 from tunelake.plans import dimensions as dim
 from tunelake.plans import star
+from tunelake.plans.summary import StagedSummaries
 from tunelake.plans.wide import FACT
 from tunelake.sources import seeds
 from tunelake.sources.warehouse import Warehouse
@@ -18,11 +19,15 @@ DEPENDENT_DIMENSIONS = {seeds.STATE_CODES: (dim.LOCATION,), seeds.SONGS: (dim.AR
 _SCHEMAS = {seeds.STATE_CODES: schemas.STATE_CODE, seeds.SONGS: schemas.SONG}
 
 
-def reload_seed(warehouse: Warehouse, seed: str, rows: DataFrame, with_models: bool = True) -> DataFrame:
+def reload_seed(
+    warehouse: Warehouse, seed: str, rows: DataFrame, with_models: bool = True, summaries: StagedSummaries | None = None
+) -> DataFrame:
     """Replace a seed, then its dimensions, then the facts, and return how each table's rows changed.
 
     No lake file is loaded. Every step replaces a table as a whole, so a rerun after a failure gives the same
     warehouse. In a warehouse that is refreshed incrementally, leave the models to the next refresh.
+
+    A reload that follows an hourly run can be given that run's ``summaries``, and then reads the listens only once.
     """
     dimensions = DEPENDENT_DIMENSIONS[seed]
     changing = (seed, *dimensions, FACT) if with_models else (seed,)
@@ -30,7 +35,7 @@ def reload_seed(warehouse: Warehouse, seed: str, rows: DataFrame, with_models: b
         before = {name: warehouse.replaceable(name).read() for name in changing}
         warehouse.store(seed, rows.to(_SCHEMAS[seed]))
         if with_models:
-            star.rebuild_models(warehouse, dimensions)
+            star.rebuild_models(warehouse, dimensions, summaries)
         changes = {name: row_changes(old, warehouse.read(name)) for name, old in before.items()}
         return workspace.materialize(stack(changes, "table_name").select(F.lit(seed).alias("seed"), "*"))
 

@@ -23,17 +23,18 @@ class ListenSummary:
         self.user_agents = found.where("NOT is_place").select("userAgent")
         self.activity = keep(dim.user_activity(listens, keep))
         self._keep = keep
-        self._user_keys: DataFrame | None = None
+        self._user_keys: dict[frozenset[str], DataFrame] = {}
 
     def user_keys(self, users: DataFrame) -> DataFrame:
-        """The stored :func:`key_lookup` of ``users``, the dimension of these same listens.
+        """The :func:`key_lookup` for these listens, stored once for each edition of the stored dimension ``users``.
 
         The activity has a row for every day on which a user listened, so the listens aren't read for it.
         """
-        if self._user_keys is None:
+        edition = frozenset(users.inputFiles())
+        if edition not in self._user_keys:
             days = self.activity.select("userId", clock.day_of("first_ts").alias("event_day"))
-            self._user_keys = self._keep(key_lookup(dim.USERS, users, days))
-        return self._user_keys
+            self._user_keys[edition] = self._keep(key_lookup(dim.USERS, users, days))
+        return self._user_keys[edition]
 
 
 class StagedSummaries(workspace.Scratch):
