stream_dedupe_listens: shuffle whole listens once instead of twice

Symptom: Dropping replays shuffled 380 MB for 0.03 GB of listens.
Evidence: Whole rows crossed one shuffle for distinct (179 MB) and another to gather them by day for writing (201 MB).
Fix: One shuffle by ranges of time and hash does both, with as many tasks as the batch's size asks for. All columns are still compared. Crowds of copies are combined beforehand, so they can't overfill a task, and stored replays are written out so that Spark knows their size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 425 -> 392 s, shuffle 4.02 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.32 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 226 MB; at 6 GB of input CPU 1682 -> 1652 s, shuffle 24.23 -> 11.18 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 7.85 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 471 -> 397 s, shuffle 4.03 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.31 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 218 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tunelake.operators.combine import join_null_safe
 
 _ROW_BLOCK_BITS = 10
+_FIELD_BYTES = 8
 _OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 16
 
 
@@ -32,6 +33,18 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_OPEN_FILES_SETTING)
 
 
+def advised_task_bytes(spark: SparkSession) -> int:
+    """How much data the session wants a task to get from a shuffle."""
+    setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(setting)
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About what a row of numbers, times and texts takes in a task's memory."""
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    return F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(rows.columns)
+
+
 def pack_files(scan: DataFrame, folder: Column, files_per_folder: Mapping[str | None, int]) -> DataFrame:
     """Shuffle the rows of a Parquet scan into one task per planned file of each ``folder``.
 

@@ -128,9 +128,12 @@ class BatchFolders:
             source = f"(SELECT {keys}, {merged} FROM {source} GROUP BY {keys})"
         return f"SELECT {', '.join(f'`{field.name}`' for field in shown)} FROM {source} WHERE NOT {_GONE}"
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch's new rows. Like all changes, it is ignored if the dataset has got as far as ``batch``."""
-        self._store(self._marked(rows), batch, batch)
+    def add(self, rows: DataFrame, batch: int, rebalance: bool = True) -> None:
+        """Store a batch's new rows. Like all changes, it is ignored if the dataset has got as far as ``batch``.
+
+        Rows that are partitioned by ranges of time make few files as they are, and need no ``rebalance``.
+        """
+        self._store(self._marked(rows), batch, batch, rebalance)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Store rows that take the place of all earlier ones."""
@@ -163,18 +166,22 @@ class BatchFolders:
             chosen.append(folder)
         if len(chosen) >= max(min_folders, 2):
             rows, first = self._merge(self._stored(chosen), chosen), chosen[-1].first
-            self._write(rows if first else rows.where(~F.col(_GONE)), first, chosen[0].last)
+            self._write(self._by_day(rows if first else rows.where(~F.col(_GONE))), first, chosen[0].last)
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema).withColumn(_GONE, F.lit(False))
 
-    def _store(self, rows: DataFrame, first: int, batch: int) -> None:
+    def _store(self, rows: DataFrame, first: int, batch: int, rebalance: bool = True) -> None:
         if batch > self.last_batch():
-            self._write(rows.withColumn(_BATCH, F.lit(batch).cast("long")), first, batch)
+            self._write(self._by_day(rows.withColumn(_BATCH, F.lit(batch).cast("long")), rebalance), first, batch)
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+    def _by_day(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        dated = rows.withColumn(_DAY, self._day)
         # Rebalancing gathers small days into few files and spreads a large one over many tasks.
-        write_folder(rows.withColumn(_DAY, self._day).hint("rebalance", _DAY), self.root, first, last, _DAY)
+        return dated.hint("rebalance", _DAY) if rebalance else dated
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        write_folder(rows, self.root, first, last, _DAY)
 
     def _stored(self, folders: Iterable[Folder], days: Collection[Day] | None = None) -> DataFrame:
         found = (part for folder in folders for part in self._days_in(folder.path).items())

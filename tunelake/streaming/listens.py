@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -11,15 +11,19 @@ from tunelake import schemas, workspace
 from tunelake.functions import clock
 from tunelake.functions.text import strip_marks
 from tunelake.operators.combine import join_null_safe
+from tunelake.operators.layout import advised_task_bytes, row_bytes
 from tunelake.operators.ranking import first_per_group
 from tunelake.plans.dimensions import UNKNOWN
 from tunelake.sources import sinks
 from tunelake.sources.batches import distinct_days
+from tunelake.sources.files import Day
 from tunelake.sources.warehouse import Warehouse
 from tunelake.streaming.live import LiveTable
 
 ENRICHED_LISTENS, SONG_LOOKUP, STATE_LOOKUP = "enriched_listens", "enrichment_songs", "enrichment_states"
 _HASH = "_hash"
+# Sizes are summed by buckets of hashes, so that their number grows with a batch's days and not with its listens.
+_BUCKETS = 1024
 
 
 class DistinctListens(LiveTable):
@@ -27,6 +31,7 @@ class DistinctListens(LiveTable):
 
     Events have no id, so all columns are compared. A replay has its original's time and hash, so a batch scans
     only the hashes of the stored days that it touches, and fetches whole rows only for the hashes that it repeats.
+    One shuffle by ranges of time and hash both brings a batch's copies together and arranges it for writing by day.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -41,14 +46,39 @@ class DistinctListens(LiveTable):
         return self.table.read().drop(_HASH)
 
     def apply(self, batch: DataFrame, number: int, keep: workspace.Keep) -> None:
-        arrived = keep(batch.distinct().withColumn(_HASH, F.xxhash64(*batch.columns)))
-
-        def stored_like(rows: DataFrame) -> DataFrame:
-            days = distinct_days(rows.select(clock.day_of("ts")))
+        hashed = batch.withColumn(_HASH, F.xxhash64(*batch.columns))
+        bucket, task_bytes = F.pmod(_HASH, F.lit(_BUCKETS)), advised_task_bytes(self.spark)
+        sizes = _day_sizes(hashed, bucket, task_bytes)
+        # A range can't split the copies of one listen, so those that could overfill a task are combined first.
+        in_crowd = bucket.isin([size.crowd for size in sizes if size.crowd is not None])
+        arrived = hashed.where(~in_crowd).union(hashed.where(in_crowd).distinct())
+
+        def stored_like(rows: DataFrame, days: set[Day]) -> DataFrame:
             return self.table.read(days, among=rows.select(_HASH), before=number)
 
-        suspects = keep(stored_like(arrived).select("ts", _HASH))
-        self.table.add(join_null_safe(arrived, stored_like(suspects), arrived.columns, "left_anti"), number)
+        suspects = keep(stored_like(arrived, {size.day for size in sizes}).select("ts", _HASH))
+        replayed = keep(stored_like(suspects, distinct_days(suspects.select(clock.day_of("ts")))))
+        unseen = join_null_safe(arrived, replayed, arrived.columns, "left_anti")
+        tasks = sum(size.bytes for size in sizes) // task_bytes + 1
+        self.table.add(_without_copies(unseen.repartitionByRange(tasks, "ts", _HASH)), number, rebalance=False)
+
+
+def _without_copies(hashed: DataFrame) -> DataFrame:
+    """The rows of ``distinct()``, by one sort instead of the two hash maps that it would keep in the writing task."""
+    alike = Window.partitionBy("ts", _HASH).orderBy(hashed.drop("ts", _HASH).columns)
+    firsts = hashed.withColumn("_first", F.rank().over(alike) == F.row_number().over(alike)).where("_first")
+    # Adding zero turns -0.0 into the equal 0.0, so it doesn't matter which copy came first.
+    unsigned_zeros = {name: F.col(name) + 0.0 for name, kind in hashed.dtypes if kind == "double"}
+    return firsts.drop("_first").withColumns(unsigned_zeros)
+
+
+def _day_sizes(hashed: DataFrame, bucket: Column, crowd_bytes: int) -> list[Row]:
+    """The ``bytes`` of each ``day``. A bucket with over ``crowd_bytes`` on a day is counted apart, as a ``crowd``."""
+    grouped = hashed.groupBy(clock.day_of("ts").alias("day"), bucket.alias("bucket"))
+    buckets = grouped.agg(F.sum(row_bytes(hashed)).alias("bytes"))
+    crowd = F.when(F.col("bytes") > crowd_bytes, F.col("bucket")).alias("crowd")
+    days = buckets.groupBy("day", crowd).agg(F.sum("bytes").alias("bytes"))
+    return days.withColumn("day", F.col("day").cast("string")).collect()
 
 
 def song_lookup(songs: DataFrame) -> DataFrame:
